@@ -1,0 +1,84 @@
+"""Bookkeeping on any file system that Spark can write to. Nothing here removes a file."""
+
+import json
+import uuid
+from bisect import bisect_left
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers take a file of this name for metadata."""
+    return name.startswith(("_", "."))
+
+
+class Folder:
+    """A folder, reached through the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._resolve("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _resolve(self, name: str) -> Any:
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its scheme, as other machines need it."""
+        return self._fs.makeQualified(self._resolve("")).toString()
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._resolve(""))
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._resolve(name))
+
+    def entries(self, name: str = "") -> dict[str, int]:
+        """The size of each visible file and folder directly below ``name``, by its name."""
+        statuses = self._fs.listStatus(self._resolve(name)) if self.exists(name) else []
+        sizes = {status.getPath().getName(): status.getLen() for status in statuses}
+        return {entry: size for entry, size in sizes.items() if not is_hidden(entry)}
+
+    def read(self, name: str) -> bytes:
+        stream = self._fs.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_new(self, name: str, content: bytes) -> None:
+        """Write a file that does not exist yet. It appears whole or not at all."""
+        draft = self._resolve(f"_{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if self.exists(name) or not self._fs.rename(draft, self._resolve(name)):
+            raise FileExistsError(f"another run has written {self.path}/{name}")
+
+
+class Journal:
+    """A durable, append-only series of small JSON notes, in which a job records its progress."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def _lacks(self, index: int) -> bool:
+        return not self._folder.exists(f"{index}.json")
+
+    def __len__(self) -> int:
+        """Notes are numbered without gaps, so a search finds the end without listing them all."""
+        bound = 1
+        while not self._lacks(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=self._lacks)
+
+    def last(self) -> dict[str, Any] | None:
+        count = len(self)
+        return json.loads(self._folder.read(f"{count - 1}.json")) if count else None
+
+    def append(self, note: dict[str, Any]) -> None:
+        self._folder.write_new(f"{len(self)}.json", json.dumps(note).encode())

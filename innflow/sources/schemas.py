@@ -1,0 +1,124 @@
+"""The declared schemas of the raw tables, for readers that cannot or should not infer one."""
+
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+TEXT = StringType()
+FLAG = BooleanType()
+INT = IntegerType()
+BIGINT = LongType()
+MONEY = DecimalType(12, 2)
+INSTANT = TimestampType()
+
+
+def struct(**fields: DataType) -> StructType:
+    """A struct of nullable fields, in the order given."""
+    return StructType([StructField(name, data_type) for name, data_type in fields.items()])
+
+
+GUESTS = struct(
+    id=TEXT,
+    guest_number=TEXT,
+    first_name=TEXT,
+    last_name=TEXT,
+    email=TEXT,
+    phone=TEXT,
+    nationality_code=TEXT,
+    birth_date=TEXT,
+    loyalty_code=TEXT,
+    classifications=ArrayType(TEXT),
+    guest_options=ArrayType(TEXT),
+    address=struct(
+        line1=TEXT,
+        city=TEXT,
+        country_name=TEXT,
+        geo=struct(latitude=DoubleType(), longitude=DoubleType()),
+    ),
+    notes=TEXT,
+    created_utc=TEXT,
+    updated_utc=TEXT,
+    landed_at=INSTANT,
+)
+
+RESERVATIONS = struct(
+    id=TEXT,
+    branch_code=TEXT,
+    service_id=TEXT,
+    customer_id=TEXT,
+    booking_state=TEXT,
+    adult_count=INT,
+    amount=struct(currency=TEXT, gross_value=MONEY),
+    notes=TEXT,
+    start_utc=TEXT,
+    end_utc=TEXT,
+    created_utc=TEXT,
+    updated_utc=TEXT,
+    landed_at=INSTANT,
+)
+
+API_RESPONSES = struct(
+    response_id=BIGINT,
+    request_id=BIGINT,
+    branch_code=TEXT,
+    entity=TEXT,
+    attempt=INT,
+    http_status=INT,
+    body=TEXT,
+    landed_at=INSTANT,
+)
+
+SIGNUP_FORMS = struct(
+    fill_id=BIGINT,
+    email=TEXT,
+    first_name=TEXT,
+    last_name=TEXT,
+    marketing_optin_2=TEXT,
+    account_hash=TEXT,
+    device_hash=TEXT,
+    epoch_time=BIGINT,
+    received_at=INSTANT,
+)
+
+QUIZ_FORMS = struct(
+    fill_id=BIGINT,
+    email=TEXT,
+    phone_number=TEXT,
+    marketing_consent=TEXT,
+    sms_opt_in=TEXT,
+    is_unsubscribed=INT,
+    session_key=TEXT,
+    epoch_time=BIGINT,
+    received_at=INSTANT,
+)
+
+LANDED_FILES = struct(object_key=TEXT, size_bytes=BIGINT, last_modified=INSTANT, file_text=TEXT)
+
+SCHEMAS = {
+    "guests": GUESTS,
+    "reservations": RESERVATIONS,
+    "api_responses": API_RESPONSES,
+    "signup_forms": SIGNUP_FORMS,
+    "quiz_forms": QUIZ_FORMS,
+    "landed_files": LANDED_FILES,
+}
+
+# The column that says when a row of each raw table arrived.
+ARRIVAL_COLUMNS = {
+    "guests": "landed_at",
+    "reservations": "landed_at",
+    "api_responses": "landed_at",
+    "signup_forms": "received_at",
+    "quiz_forms": "received_at",
+    "landed_files": "last_modified",
+}
