@@ -54,10 +54,12 @@ class TimeRange:
     def holds_epoch(self, seconds: Column) -> Column:
         return (seconds >= epoch_seconds(self.start)) & (seconds < epoch_seconds(self.end))
 
+    def bounds_utc_text(self, text: Column) -> Column:
+        """A cheap first test that reaches the scan: UTC text sorts the way its time does."""
+        return (text >= utc_text(self.start)) & (text < utc_text(self.end))
+
     def holds_utc_text(self, text: Column) -> Column:
-        """UTC text sorts like time, so the bounds are compared as text and reach the scan."""
-        in_bounds = (text >= utc_text(self.start)) & (text < utc_text(self.end))
-        return in_bounds & utc_instant(text).isNotNull()
+        return self.bounds_utc_text(text) & utc_instant(text).isNotNull()
 
 
 def utc_instant(text: Column) -> Column:

@@ -103,12 +103,13 @@ def filter_entity_window(
     """
     if not bases:
         return records
-    hits = {basis: span.holds_utc_text(F.col(entity.time_column(basis))) for basis in bases}
-    matching = records.where(reduce(or_, hits.values()))
-    if len(bases) == 1:
-        return matching.withColumn("pull", F.lit(bases[0]))
-    pulls = F.array(*(F.when(hit, basis) for basis, hit in hits.items()))
-    return matching.withColumn("pull", F.explode(pulls)).where(F.col("pull").isNotNull())
+    times = {basis: F.col(entity.time_column(basis)) for basis in bases}
+    pulls = F.array(*(F.when(span.holds_utc_text(time), basis) for basis, time in times.items()))
+    return (
+        records.where(reduce(or_, map(span.bounds_utc_text, times.values())))
+        .withColumn("pull", F.explode(pulls))
+        .where(F.col("pull").isNotNull())
+    )
 
 
 def extract(

@@ -27,6 +27,8 @@ LINE_FIELDS = (
     r'(?:[^,"]*+|"(?:[^"]++|"")*+")',
 )
 
+BYTES_PER_WRITER = 64 << 20
+
 
 def _with_file_count(sources: DataFrame, files: DataFrame) -> DataFrame:
     counts = files.groupBy("table_name").agg(F.count("*").alias("file_count"))
@@ -85,7 +87,7 @@ def next_files(sources: DataFrame, files: DataFrame) -> DataFrame:
         "file_count",
         _files_per_run().alias("files_per_run"),
     )
-    both = union_all([files.select("table_name", "object_key"), cursors])
+    both = union_all([files.select("table_name", "object_key", "size_bytes"), cursors])
     order = ["object_key", F.asc_nulls_first("source_name")]
     numbered = materialize(running_totals(both, "table_name", order, file_no=is_file.cast("int")))
 
@@ -98,7 +100,7 @@ def next_files(sources: DataFrame, files: DataFrame) -> DataFrame:
         last.alias("last"),
         (F.col("file_count") - last).alias("files_left"),
     )
-    by_number = numbered.where(is_file).select("table_name", "file_no", "object_key")
+    by_number = numbered.where(is_file).select("table_name", "file_no", "object_key", "size_bytes")
     return (
         expand_range(spans, "file_no", F.col("first"), F.col("last"))
         .join(by_number, ["table_name", "file_no"])
@@ -123,6 +125,13 @@ def run_summary(sources: DataFrame, taken: DataFrame) -> DataFrame:
     )
 
 
+def with_writer_count(files: DataFrame) -> DataFrame:
+    """Add ``writers``: over how many tasks to salt these files of the table, by their bytes."""
+    writers = F.floor(F.sum("size_bytes") / BYTES_PER_WRITER) + 1
+    counts = files.groupBy("table_name").agg(F.greatest(writers, F.lit(1)).alias("writers"))
+    return files.join(splittable(counts), "table_name")
+
+
 def data_lines(texts: DataFrame, layout: Layout) -> DataFrame:
     """One row per data ``line`` of the pieces of production files.
 

@@ -7,9 +7,11 @@ anew on each evaluation, so the cut is materialised before anything is derived f
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from innflow.operators.sizing import collect_config
 from innflow.workspace import materialize
 
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
@@ -35,17 +37,10 @@ def order_rows(df: DataFrame, order: Sequence[Column | str], name: str = "positi
         .sortWithinPartitions(*order)
         .withColumn("_index", F.monotonically_increasing_id() % (1 << _INDEX_BITS))
     )
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_range")
-        .count()
-        .select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumn(name, F.col("_offset") + F.col("_index") + 1)
-        .drop("_range", "_index", "_offset")
-    )
+    sizes = dict(collect_config(ranged.groupBy("_range").count(), "shuffle partitions"))
+    offsets = np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes, default=0)))])
+    position = F.lit(offsets)[F.col("_range")] + F.col("_index") + 1
+    return ranged.withColumn(name, position).drop("_range", "_index")
 
 
 def running_totals(

@@ -11,6 +11,7 @@ from innflow.operators.versions import latest_per_key
 from innflow.sources.files import Landing
 from innflow.sources.schemas import BIGINT, TEXT, struct
 from innflow.sources.tables import Warehouse
+from innflow.tasks import spread
 from innflow.workspace import materialize
 
 RAW_LINE = struct(table_name=TEXT, source_name=TEXT, object_key=TEXT, line_order=BIGINT, line=TEXT)
@@ -68,7 +69,7 @@ class Ingest:
         if resumed:
             written = narrow_to(self.lines.read(), appending, _LOAD_KEYS)
             lines = lines.join(written, [*_LOAD_KEYS, "line_order"], "left_anti")
-        self.lines.append(lines)
+        self.lines.append(lines, cluster=resumed)
 
         summary = materialize(ingestion.run_summary(sources, self._counted(taken)))
         cursors = summary.select("source_name", F.col("new_last_path").alias("last_path"))
@@ -110,19 +111,23 @@ class Ingest:
         )
 
     def _files(self) -> DataFrame:
-        routed = routing.route_files(self._landing.listing(), self._layout)
-        return routing.production_files(routed).select("table_name", "object_key")
+        files = routing.production_files(routing.route_files(self._landing.listing(), self._layout))
+        return materialize(files.select("table_name", "object_key", "size_bytes"))
 
     def _counted(self, files: DataFrame) -> DataFrame:
-        return routing.with_data_lines(self._landing.inventory(files), self._layout)
+        counted = self._landing.inventory(files.drop("size_bytes"))
+        return routing.with_data_lines(counted, self._layout)
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
-        texts = self._landing.texts(files.select(*_LOAD_KEYS))
+        """The files' data lines, arranged for writing while each file is still one compact row."""
+        chosen = materialize(ingestion.with_writer_count(files).select(*_LOAD_KEYS, "writers"))
+        salt = F.pmod(F.xxhash64(*_LOAD_KEYS, "piece_offset"), F.col("writers"))
+        texts = spread(self._landing.texts(chosen), "table_name", salt)
         return ingestion.data_lines(texts, self._layout).select(*RAW_LINE.names)
 
     def _replace(self, tables: DataFrame, files: DataFrame) -> None:
         names = (row.table_name for row in tables.select("table_name").toLocalIterator())
-        self.lines.replace_partitions(self._lines_of(files), scope=names)
+        self.lines.replace_partitions(self._lines_of(files), scope=names, cluster=False)
 
     def _update_sources(self, changes: DataFrame) -> None:
         kept = self.sources.read().drop(*set(changes.columns) - {"source_name"})

@@ -81,7 +81,7 @@ class QualityJob:
     def _bind(suite: Suite, tables: InputTables | Mapping[str, DataFrame]) -> DataFrame:
         try:
             table = tables[suite.table_name]
-        except KeyError:
+        except LookupError:
             raise RuleConfigError(f"unknown table {suite.db_name}.{suite.table_name}") from None
         suite.require_columns(table)
         return table

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import partial
 from operator import call
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,12 @@ from innflow.operators.versions import unseen_ids
 from innflow.session import concurrently
 from innflow.sources.api import SourceTransport, scan_entities
 from innflow.sources.retry import Retry
-from innflow.sources.tables import Table, Warehouse
+from innflow.sources.tables import InputTables, Table, Warehouse
 from innflow.workspace import materialize
 
+# The entities that land as input tables of their own rather than inside raw responses.
+ENTITY_TABLES = {"Customers": "guests", "Reservations": "reservations"}
+
 
 class FetchFailed(RuntimeError):
     """A request failed on every attempt, so that loading would mistake it for an empty window."""
@@ -40,6 +44,11 @@ class LandedEntities:
     responses: DataFrame
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, inputs: InputTables) -> Self:
+        tables = {entity: inputs[table] for entity, table in ENTITY_TABLES.items()}
+        return cls(inputs["api_responses"], tables)
+
     def records(self, entity: Entity) -> DataFrame:
         if entity.name in self.tables:
             return self.tables[entity.name]
@@ -86,13 +95,14 @@ class EntitySync:
 
     def run(
         self, source: LandedEntities, run: SyncRun, entity_names: Iterable[str] = ENTITIES
-    ) -> None:
-        """Load the entities side by side, and list the requests without a readable answer."""
+    ) -> DataFrame:
+        """Load the entities side by side. Stores and returns the requests left unanswered."""
         entities = [entity_named(name) for name in entity_names]
         loads = [partial(self.load, source.records(it), it, run) for it in entities]
         unanswered = responses.request_outcomes(source.responses).where(responses.is_unanswered())
-        listing = partial(self.warehouse.table("unanswered_requests").replace, unanswered)
-        concurrently(self.warehouse.spark, call, [*loads, listing])
+        listed = self.warehouse.table("unanswered_requests")
+        concurrently(self.warehouse.spark, call, [*loads, partial(listed.replace, unanswered)])
+        return listed.read()
 
     def load(self, records: DataFrame, entity: Entity, run: SyncRun) -> Table:
         """Load the records that ``run`` covers. A rebuild empties a branch that gets no rows."""
@@ -102,22 +112,24 @@ class EntitySync:
         rows = prepare_entity(extracted, entity.name, self.transforms, run.as_of)
         table = entity_table(self.warehouse, entity.name)
         if run.rebuilds(entity):
-            table.replace_partitions(rows, scope=self.registry.codes)
+            table.replace_partitions(rows, self.registry.codes, cluster=not entity.shared)
         else:
             table.append(rows)
         return table
 
     def append_all(self, records: DataFrame, entity_name: str, as_of: datetime) -> Table:
         """Prepare and append records whatever their times, as for a one-off import."""
-        assigned = assign_branch(records, entity_named(entity_name), self.registry)
-        table = entity_table(self.warehouse, entity_name)
-        table.append(prepare_entity(assigned, entity_name, self.transforms, as_of))
+        entity = entity_named(entity_name)
+        assigned = assign_branch(records, entity, self.registry)
+        rows = prepare_entity(assigned, entity.name, self.transforms, as_of)
+        table = entity_table(self.warehouse, entity.name)
+        table.append(rows, cluster=not entity.shared)
         return table
 
 
 def replace_branch(table: Table, rows: DataFrame, code: str) -> None:
     """Make ``rows`` the whole content of one branch. No rows leave the branch empty."""
-    table.replace_partitions(rows.withColumn(BRANCH, F.lit(code)), scope=[code])
+    table.replace_partitions(rows.withColumn(BRANCH, F.lit(code)), [code], cluster=False)
 
 
 def append_unseen(

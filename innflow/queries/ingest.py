@@ -1,6 +1,7 @@
 """File ingest queries: routing landed files, reconciling them with tables, and loading them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innflow.operators import ingestion, reconciliation, routing
 from innflow.plans.ingest import Ingest, ParsedLines
@@ -21,6 +22,12 @@ def _reconciliation(spark: SparkSession, data_dir: str) -> Reconciliation:
     return Reconciliation(inputs["ingest_sources"], inputs["table_stats"], landing, LAYOUT)
 
 
+def _parsed(spark: SparkSession, data_dir: str) -> ParsedLines:
+    parsed = ParsedLines(new_warehouse(spark))
+    parsed.replace(_landing(spark, data_dir), LAYOUT)
+    return parsed
+
+
 def classify_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """System, environment, table, period, batch and extension of each conventionally named file."""
     return routing.classify_files(_landing(spark, data_dir).listing(), LAYOUT)
@@ -55,6 +62,13 @@ def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reload_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each flagged source needs a reload, one row per reason."""
+    return _reconciliation(spark, data_dir).sources.select(
+        "source_name", F.explode("reload_reasons").alias("reason"), "row_count", "expected_rows"
+    )
+
+
 def reload_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored action table: new settings, a reset cursor and the runs of each flagged source."""
     return _reconciliation(spark, data_dir).store_actions(new_warehouse(spark))
@@ -80,6 +94,16 @@ def parse_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParsedLines(new_warehouse(spark)).replace(_landing(spark, data_dir), LAYOUT)
 
 
+def landed_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows that parsing all production files stores, each with its file and line."""
+    return _parsed(spark, data_dir).rows()
+
+
+def landed_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that parsing all production files quarantines, each with its file and line."""
+    return _parsed(spark, data_dir).quarantine()
+
+
 def ingest_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that have no files, no ingest source or no entry in the catalog."""
     inputs = InputTables(spark, data_dir)

@@ -105,6 +105,20 @@ SELECT source_name, table_name, source_systems, file_count, linecount, row_count
 FROM reconciled
 """
 
+RELOAD_REASONS = f"""
+WITH {RECONCILED}
+SELECT source_name, reason, row_count, expected AS expected_rows FROM reconciled, (VALUES
+    ('loaded_short', fraction < 0.98),
+    ('loaded_over', fraction > 1),
+    ('rows_without_lines', expected = 0 AND row_count > 0),
+    ('mode_differs', load_mode IS DISTINCT FROM mode_tobe),
+    ('incremental_differs', incremental IS DISTINCT FROM incremental_tobe),
+    ('not_file_by_file', mode_tobe = 'replace_on_new_data'
+        AND (incremental_tobe AND files_to_process = 1) IS NOT TRUE)
+) t(reason, holds)
+WHERE holds
+"""
+
 RELOAD_ACTIONS = f"""
 WITH {RECONCILED},
 flagged AS (
@@ -166,21 +180,38 @@ WHERE incremental GROUP BY source_name, table_name, last_path
 
 _GOOD_LINE = r'[^,]+,\d{4}-\d\d-\d\d,-?\d{1,9},-?\d{1,9}\.\d\d,([^,"]*|"([^"]|"")*")'
 
-PARSE_LANDED_ROWS = rf"""
-WITH {FILES},
+_LINES = rf"""
+{FILES},
+split_files AS (SELECT *, regexp_split_to_array(file_text, '\r?\n') AS parts FROM files),
 lines AS (
-    SELECT object_key, unnest(regexp_split_to_array(file_text, '\r?\n')[headers + 1:linecount]) line
-    FROM files
-),
-good AS (
-    SELECT object_key, string_split(line, ',') AS fields FROM lines
-    WHERE regexp_full_match(line, '{_GOOD_LINE}')
-        AND fields[2] >= '0001' AND try_cast(fields[2] AS DATE) IS NOT NULL
-)
+    SELECT object_key, table_name, line_order, line, string_split(line, ',') AS fields,
+        regexp_full_match(line, '{_GOOD_LINE}')
+            AND fields[2] >= '0001' AND try_cast(fields[2] AS DATE) IS NOT NULL AS is_good
+    FROM (SELECT *, unnest(parts) line, generate_subscripts(parts, 1) line_order FROM split_files)
+    WHERE line_order > headers AND line_order <= linecount
+)"""
+
+PARSE_LANDED_ROWS = f"""
+WITH {_LINES}
 SELECT object_key, table_name, count(fields) AS good_rows, data_lines - count(fields) AS bad_rows,
     coalesce(sum(fields[3]::BIGINT), 0)::BIGINT AS quantity_sum,
     coalesce(sum(fields[4]::DECIMAL(11, 2)), 0)::DECIMAL(28, 2) AS amount_sum
-FROM files LEFT JOIN good USING (object_key) GROUP BY object_key, table_name, data_lines
+FROM files LEFT JOIN (FROM lines WHERE is_good) USING (object_key, table_name)
+GROUP BY object_key, table_name, data_lines
+"""
+
+_NOTE = "array_to_string(fields[5:], ',')"
+
+LANDED_TYPED_ROWS = f"""
+WITH {_LINES}
+SELECT table_name, object_key, line_order, fields[1] AS ref, fields[2]::DATE AS booked_on,
+    fields[3]::INT AS quantity, fields[4]::DECIMAL(11, 2) AS amount,
+    if(starts_with({_NOTE}, '"'), replace({_NOTE}[2:-2], '""', '"'), {_NOTE}) AS note
+FROM lines WHERE is_good
+"""
+
+LANDED_BAD_LINES = f"""
+WITH {_LINES} SELECT table_name, object_key, line_order, line FROM lines WHERE NOT is_good
 """
 
 INGEST_COVERAGE_GAPS = f"""

@@ -14,7 +14,6 @@ from innflow.operators.entities import (
     BILLS,
     BOOKINGS,
     COMPANIES,
-    CUSTOMERS,
     ENTITIES,
     RATES,
     Entity,
@@ -27,7 +26,7 @@ from innflow.operators.shaping import union_all
 from innflow.operators.versions import current_versions
 from innflow.plans import sync
 from innflow.plans.catch_up import CatchUp
-from innflow.plans.sync import EntitySync, LandedEntities, entity_table
+from innflow.plans.sync import ENTITY_TABLES, EntitySync, LandedEntities, entity_table
 from innflow.queries.settings import (
     FULL_SYNC,
     INCREMENTAL_SYNC,
@@ -41,9 +40,6 @@ from innflow.sources.snapshots import scan_json_snapshots, write_json_snapshots
 from innflow.sources.tables import InputTables
 from innflow.workspace import new_folder
 
-# The entities that land as tables of their own rather than inside raw responses.
-ENTITY_TABLES = {CUSTOMERS.name: "guests", BOOKINGS.name: "reservations"}
-
 
 def _records(inputs: InputTables, entity: Entity) -> DataFrame:
     if entity.name in ENTITY_TABLES:
@@ -77,11 +73,10 @@ def _load(spark: SparkSession, data_dir: str, entity: Entity, *runs: SyncRun) ->
 def _sync_all(spark: SparkSession, data_dir: str, *runs: SyncRun) -> DataFrame:
     """The rows and ids of each entity and branch after the given runs."""
     inputs = InputTables(spark, data_dir)
-    tables = {entity: inputs[table] for entity, table in ENTITY_TABLES.items()}
     registry = BranchRegistry(inputs["branches"])
     job = EntitySync(new_warehouse(spark), registry, default_transforms(inputs["countries"]))
     for run in runs:
-        job.run(LandedEntities(inputs["api_responses"], tables), run)
+        job.run(LandedEntities.of(inputs), run)
     ids = (
         entity_table(job.warehouse, name)
         .read()
@@ -135,6 +130,14 @@ def reservations_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reservations_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reservations that an incremental sync appends when it keeps each record only once."""
+    inputs = InputTables(spark, data_dir)
+    job = EntitySync(new_warehouse(spark), BranchRegistry(inputs["branches"]), drop_repeats=True)
+    table = job.load(inputs["reservations"], BOOKINGS, INCREMENTAL_SYNC)
+    return table.read().select("id", BRANCH, "booking_state", "updated_utc", "landed_at")
+
+
 def accounting_items_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounting items that a full sync parses and loads."""
     return _load(spark, data_dir, ACCOUNTING_ITEMS, FULL_SYNC).select(

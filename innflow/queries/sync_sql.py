@@ -119,6 +119,16 @@ FROM (
 )
 """
 
+RESERVATIONS_WITHOUT_REPEATS = f"""
+WITH {_ELIGIBLE}
+SELECT id, branch_code AS internal_property_code, booking_state,
+    {spaced("updated_utc")} AS updated_utc, last_landed AS landed_at
+FROM (
+    SELECT * EXCLUDE (landed_at), max(landed_at) AS last_landed FROM eligible
+    WHERE {_last_day("created_utc")} OR {_last_day("updated_utc")} GROUP BY ALL
+)
+"""
+
 ACCOUNTING_ITEMS_BACKFILL = f"""
 WITH {RECORDS}
 SELECT {field("Id")} AS id, branch_code AS internal_property_code,

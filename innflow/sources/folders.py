@@ -1,16 +1,38 @@
 """Bookkeeping on any file system that Spark can write to. Nothing here removes a file."""
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Spark's folder name for a partition value that is empty or null, and the characters it escapes.
+_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED_IN_PARTITIONS = r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers take a file of this name for metadata."""
-    return name.startswith(("_", "."))
+
+def _escape(pattern: str, text: str) -> str:
+    return re.sub(pattern, lambda found: f"%{ord(found[0]):02X}", text)
+
+
+def safe_name(name: str) -> str:
+    """A name from data or configuration as one visible path segment within its parent."""
+    return _escape(r"[^\w\x80-\U0010ffff-]|^_", name)
+
+
+def partition_name(column: str, value: object) -> str:
+    """The folder in which Spark keeps the rows with this value of a partition column."""
+    text = _BLANK_PARTITION if value in (None, "") else _escape(_ESCAPED_IN_PARTITIONS, str(value))
+    return f"{column}={text}"
+
+
+def partition_value(folder_name: str) -> str:
+    """The value that a partition folder stands for, as text."""
+    value = folder_name.partition("=")[2]
+    return "" if value == _BLANK_PARTITION else unquote(value)
 
 
 class Folder:
@@ -39,7 +61,7 @@ class Folder:
         """The size of each visible file and folder directly below ``name``, by its name."""
         statuses = self._fs.listStatus(self._resolve(name)) if self.exists(name) else []
         sizes = {status.getPath().getName(): status.getLen() for status in statuses}
-        return {entry: size for entry, size in sizes.items() if not is_hidden(entry)}
+        return {entry: size for entry, size in sizes.items() if not entry.startswith(("_", "."))}
 
     def read(self, name: str) -> bytes:
         stream = self._fs.open(self._resolve(name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from innflow.operators.shaping import union_all
-from innflow.operators.sizing import broadcast_if_small
+from innflow.operators.sizing import is_small
 from innflow.sources.evolution import widen
 from innflow.sources.folders import Folder, Journal
 from innflow.workspace import materialize
@@ -16,13 +16,19 @@ from innflow.workspace import materialize
 # Files under this size are rewritten by every merge, so that they never pile up.
 SMALL_FILE_BYTES = 2 << 20
 
+Combine = Callable[[DataFrame], DataFrame]
+FileSizes = dict[str, int]
+
 
 class KeyedTable:
     """A table with one row per non-null key, changed by merging batches into it.
 
-    A merge rewrites only the files that hold one of the batch's keys. It writes to a new folder
-    and then notes which files now make up the table, so a merge that stops midway leaves the
-    previous table readable. Files that drop out of ``files()`` are left to the retention policy.
+    A small batch rewrites only the files that hold one of its keys, without shuffling them. A large
+    one would touch nearly all files anyway, and meets the whole table in a single shuffle.
+
+    A merge writes to a new folder and then notes which files now make up the table, so one that
+    stops midway leaves the previous table readable. Files that drop out of ``files()`` are left to
+    the storage's retention policy.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -47,7 +53,7 @@ class KeyedTable:
     def merge(
         self,
         batch: DataFrame,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combine: Combine | None = None,
         batch_id: int | None = None,
     ) -> None:
         """Insert the batch's new keys and update the others.
@@ -56,33 +62,42 @@ class KeyedTable:
         must have one row per key, which replaces the stored one. A ``batch_id`` that is not above
         the last one merged marks a replay, which changes nothing.
         """
-        changes = materialize(combine(batch) if combine else batch)
-        empty = {"files": {}, "schema": changes.schema.jsonValue(), "batch_id": -1}
-        current = self._merges.last() or empty
+        current = self._merges.last() or {"files": {}, "batch_id": -1}
         if batch_id is not None and batch_id <= current["batch_id"]:
             return
 
-        schema = widen(StructType.fromJson(current["schema"]), changes.schema)
-        files, rows = current["files"], changes
-        if files:
-            changed_keys = broadcast_if_small(changes.select(*self.keys))
-            outdated = self._files_to_rewrite(files, schema, changed_keys)
-            files = {name: size for name, size in files.items() if name not in outdated}
-            if outdated:
-                stored = self._scan(outdated, schema)
-                if combine:
-                    matched = stored.join(changed_keys, self.keys, "left_semi")
-                    rows = combine(union_all([matched, changes]))
-                rows = union_all([stored.join(changed_keys, self.keys, "left_anti"), rows])
-
+        if current["files"]:
+            schema = StructType.fromJson(current["schema"])
+            kept, rows = self._merged(current["files"], schema, materialize(batch), combine)
+        else:
+            kept, rows = {}, combine(batch) if combine else batch
+            schema = rows.schema
         self._merges.append(
             {
-                "files": files | self._write(rows),
-                "schema": schema.jsonValue(),
+                "schema": widen(schema, rows.schema).jsonValue(),
+                "files": kept | self._write(rows),
                 "batch_id": current["batch_id"] if batch_id is None else batch_id,
             }
         )
 
+    def _merged(
+        self, files: FileSizes, schema: StructType, batch: DataFrame, combine: Combine | None
+    ) -> tuple[FileSizes, DataFrame]:
+        """The files that can stay as they are, and the rows that take the place of the others."""
+        keys = batch.select(*self.keys)
+        if is_small(keys):
+            keys = F.broadcast(keys)
+            kept = self._files_without(keys, files, schema)
+        elif combine:
+            return {}, combine(union_all([self._scan(files, schema), batch]))
+        else:
+            kept = {}
+
+        stored = self._scan(files.keys() - kept.keys(), schema)
+        if combine:
+            batch = combine(union_all([stored.join(keys, self.keys, "left_semi"), batch]))
+        return kept, union_all([stored.join(keys, self.keys, "left_anti"), batch])
+
     def _current(self) -> dict:
         current = self._merges.last()
         if current is None:
@@ -92,24 +107,21 @@ class KeyedTable:
     def _scan(self, files: Collection[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in files))
 
-    def _files_to_rewrite(
-        self, files: dict[str, int], schema: StructType, changed_keys: DataFrame
-    ) -> set[str]:
-        """The small files, and the large ones whose key columns show a changed key."""
-        small = {name for name, size in files.items() if size < SMALL_FILE_BYTES}
-        large = files.keys() - small
+    def _files_without(self, keys: DataFrame, files: FileSizes, schema: StructType) -> FileSizes:
+        """The large files that hold none of the keys. Only their key columns are read."""
+        large = {name: size for name, size in files.items() if size >= SMALL_FILE_BYTES}
         if not large:
-            return small
+            return {}
         hits = (
             self._scan(large, schema)
             .select(*self.keys, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
-            .join(changed_keys, self.keys, "left_semi")
+            .join(keys, self.keys, "left_semi")
             .select("_file")
             .distinct()
         )
-        return small | {row["_file"] for row in hits.collect()}
+        return {name: large[name] for name in large.keys() - {hit for (hit,) in hits.collect()}}
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+    def _write(self, rows: DataFrame) -> FileSizes:
         folder = f"merge-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
         return {f"{folder}/{name}": size for name, size in self._folder.entries(folder).items()}

@@ -133,7 +133,8 @@ class Outbox:
         elif count > 1:
             spark = pending.sparkSession
             staged = Table(spark, new_folder(spark, "waves"), partition_by=["wave"])
-            cut = pending.repartitionByRange(count, "request_key")
-            staged.replace(cut.withColumn("wave", F.spark_partition_id()), cluster=False)
+            tasks = count * math.ceil(spark.sparkContext.defaultParallelism / count)
+            cut = pending.repartitionByRange(tasks, "request_key")
+            staged.replace(cut.withColumn("wave", F.spark_partition_id() % count), cluster=False)
             for wave in sorted(map(int, staged.partition_values())):
                 yield staged.read_partition(wave=wave)

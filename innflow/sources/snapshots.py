@@ -23,7 +23,7 @@ _DOCUMENT_PATH = r"\A(?:(.*)/)?([^/]*)_(-?[0-9]+)\.json\z"
 def write_json_snapshots(records: DataFrame, root: str, as_of: datetime) -> None:
     """Write each record as ``{"data": record, "ts": clock}`` into its ``branch_code``'s folder.
 
-    A branch's new snapshot takes the place of its old one. A branch without rows is not touched.
+    ``root`` must not exist yet, so no earlier snapshot is lost. No rows write nothing.
     """
     envelopes = records.select(
         F.col("branch_code").alias(BRANCH),
@@ -32,7 +32,7 @@ def write_json_snapshots(records: DataFrame, root: str, as_of: datetime) -> None
     )
     writer = envelopes.hint("rebalance", BRANCH).write.partitionBy(BRANCH).options(**JSON_OPTIONS)
     if not records.isEmpty():
-        writer.option("partitionOverwriteMode", "dynamic").json(root, mode="overwrite")
+        writer.json(root)
 
 
 def scan_json_snapshots(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

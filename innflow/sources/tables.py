@@ -1,8 +1,7 @@
 """Warehouse tables: plain Parquet folders, written with Spark's append and overwrite modes."""
 
-import re
-from collections.abc import Collection, Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +10,12 @@ from pyspark.sql.types import StringType, StructType
 from innflow.functions.columns import named
 from innflow.session import concurrently
 from innflow.sources.evolution import nullable, widen
-from innflow.sources.folders import Folder, Journal
+from innflow.sources.folders import Folder, Journal, partition_name, partition_value, safe_name
 from innflow.sources.keyed import KeyedTable
 
-# Spark's folder name for a partition value that is empty or null.
-_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-
-def _escape(name: object) -> str:
-    """A name from data or configuration as one path segment, which cannot leave its parent."""
-    return re.sub(r"[^\w\x80-\U0010ffff-]|^_", lambda found: f"%{ord(found[0]):02X}", str(name))
+class MissingTable(LookupError):
+    """An input table does not exist."""
 
 
 class InputTables:
@@ -46,9 +41,9 @@ class InputTables:
             table = f"{self._location.removeprefix(self._CATALOG)}.`{name.replace('`', '``')}`"
             if self.spark.catalog.tableExists(table):
                 return self.spark.table(table)
-        elif Folder(self.spark, self._location).exists(file := f"{_escape(name)}.parquet"):
+        elif Folder(self.spark, self._location).exists(file := f"{safe_name(name)}.parquet"):
             return self.spark.read.parquet(f"{self._location}/{file}")
-        raise KeyError(f"no table {name!r} in {self._location}")
+        raise MissingTable(f"no table {name!r} in {self._location}")
 
 
 class Table:
@@ -57,6 +52,10 @@ class Table:
     The noted schema lets an empty table be read and a table gain columns without a scan of every
     file's footer. It also marks the folder as a table: one that holds other files is never
     written to. Text partition columns do not tell null from ``''``; both read back as ``''``.
+
+    A partitioned write is first rebalanced, which gives each partition well-sized files and splits
+    a hot one over many tasks. ``cluster=False`` saves that shuffle where the rows are arranged
+    already, or go to so few partitions that every task may write to all of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -99,44 +98,45 @@ class Table:
 
     def partition_values(self, **values: object) -> list[str]:
         """The stored values, as text, of the partition column that follows the given ones."""
-        return [self._value(name) for name in self._folder.entries(self._partition_folder(values))]
+        return list(map(partition_value, self._folder.entries(self._partition_folder(values))))
 
-    def append(self, batch: DataFrame) -> None:
+    def append(self, batch: DataFrame, *, cluster: bool = True) -> None:
         """Add rows, matching columns by name. New fields become columns of the table.
 
         An empty batch is skipped: it writes no file and adds no column to an existing table.
         """
         self.create(batch.schema)
-        if not batch.isEmpty():
-            self._admit(batch.schema)
-            self._writer(batch).mode("append").parquet(self.path)
+        stored = self.schema()
+        widened = widen(stored, batch.schema)
+        # A partitioned write of no rows makes no file, so the batch need not be computed twice.
+        if (widened != stored or not self.partition_by) and batch.isEmpty():
+            return
+        self._note(widened)
+        self._writer(batch, cluster).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, *, cluster: bool = True) -> None:
-        """Make ``rows`` the table's whole content and schema.
-
-        ``cluster=False`` saves the shuffle where there are so few partitions that every task may
-        write to all of them.
-        """
+        """Make ``rows`` the table's whole content and schema."""
         self.create(rows.schema)
         writer = self._writer(rows, cluster).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
         self._note(nullable(rows.schema))
 
-    def replace_partitions(self, rows: DataFrame, scope: Collection[object] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, scope: Iterable[object] = (), *, cluster: bool = True
+    ) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave the others as they are.
 
         Spark swaps the new files in only after all input has been read. Values of the first
         partition column that are in ``scope`` but get no rows end empty.
         """
         self._admit(rows.schema)
-        wanted = {str(value) for value in scope}
-        in_scope = [name for name in self._folder.entries() if self._value(name) in wanted]
+        folders = {partition_value(name): name for name in self._folder.entries()}
+        in_scope = [folders[it] for it in map(str, scope) if it in folders] if folders else []
         before = {name: self._folder.entries(name) for name in in_scope}
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, cluster).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        untouched = [name for name in in_scope if self._folder.entries(name) == before[name]]
-        nothing = self._scan([])
-        concurrently(self.spark, lambda name: self._overwrite(name, nothing, depth=1), untouched)
+        if untouched := [name for name in in_scope if self._folder.entries(name) == before[name]]:
+            concurrently(self.spark, partial(self._overwrite, self._scan([]), 1), untouched)
 
     def write_partition(self, rows: DataFrame, **values: object) -> None:
         """Stamp ``rows`` with values of the leading partition columns and make them its content.
@@ -145,7 +145,7 @@ class Table:
         """
         stamped = rows.withColumns({name: F.lit(value) for name, value in values.items()})
         self._admit(stamped.schema)
-        self._overwrite(self._partition_folder(values), stamped, depth=len(values))
+        self._overwrite(stamped, len(values), self._partition_folder(values))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         schema = self.schema()
@@ -165,7 +165,6 @@ class Table:
         )
 
     def _writer(self, rows: DataFrame, cluster: bool = True, depth: int = 0) -> DataFrameWriter:
-        """Rebalancing gives each partition well-sized files, and a hot one many writing tasks."""
         columns = self.partition_by[depth:]
         rows = rows.drop(*self.partition_by[:depth])
         if columns and cluster:
@@ -173,7 +172,7 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         return writer.partitionBy(*columns)
 
-    def _overwrite(self, folder: str, rows: DataFrame, depth: int) -> None:
+    def _overwrite(self, rows: DataFrame, depth: int, folder: str) -> None:
         writer = self._writer(rows, depth=depth).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(f"{self.path}/{folder}")
 
@@ -189,15 +188,7 @@ class Table:
         leading = self.partition_by[: len(values)]
         if set(values) != set(leading):
             raise ValueError(f"{list(values)} are not the leading columns of {self.partition_by}")
-        return "/".join(
-            f"{name}={_BLANK_PARTITION if values[name] in (None, '') else _escape(values[name])}"
-            for name in leading
-        )
-
-    @staticmethod
-    def _value(folder_name: str) -> str:
-        value = folder_name.partition("=")[2]
-        return "" if value == _BLANK_PARTITION else unquote(value)
+        return "/".join(partition_name(name, values[name]) for name in leading)
 
 
 class Warehouse:
@@ -210,7 +201,7 @@ class Warehouse:
     def path(self, *names: str) -> str:
         if not all(names):
             raise ValueError(f"empty name in {names}")
-        return "/".join([self.root, *map(_escape, names)])
+        return "/".join([self.root, *map(safe_name, names)])
 
     def table(self, *names: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.path(*names), partition_by)

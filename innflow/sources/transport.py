@@ -43,7 +43,7 @@ class Transport(Protocol):
 
 
 class FileTransport:
-    """Writes requests as JSON lines into a shared folder: a dry run that can be inspected."""
+    """Writes requests as JSON lines into a shared folder. A feed counts them as delivered."""
 
     def __init__(self, spark: SparkSession, folder: str):
         location = Folder(spark, folder)

@@ -48,7 +48,8 @@ class FileTotalStream:
         return start_batches(totals, self.load, self._warehouse, "file_totals", every, "update")
 
     def load(self, changed_totals: DataFrame, batch_id: int) -> None:
-        self._totals.merge(changed_totals, batch_id=batch_id)
+        """Totals replace the stored ones. A replayed batch must run too, to rebuild the state."""
+        self._totals.merge(changed_totals)
 
     def report(self, table_stats: DataFrame) -> DataFrame:
         """The totals, with each table's ``row_count`` and its ``fraction`` of the data lines."""

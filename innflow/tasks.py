@@ -9,7 +9,7 @@ from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,7 +69,7 @@ def map_records(
     return map_batches(df, run, schema)
 
 
-def spread(df: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+def spread(df: DataFrame, *keys: Column | str, tasks: int | None = None) -> DataFrame:
     """Deal small rows that each stand for slow work over ``tasks`` tasks, by default one per core.
 
     Spark sizes partitions by their bytes and would otherwise give all such rows to one task.

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innflow.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.RLock()
@@ -35,9 +37,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of executors."""
-    context = df.sparkSession.sparkContext
+    spark = df.sparkSession
     with _setup_lock:
-        folder = shared_folder(df.sparkSession)
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
+        folder = Folder(spark, shared_folder(spark)).uri
+        if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{folder}/"):
+            spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint()

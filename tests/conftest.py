@@ -3,13 +3,15 @@ import pytest
 from innflow.session import build_session
 from innflow.sources.tables import Warehouse
 from innflow.tasks import ship_package
+from tests.awkward_data import awkward_tables, write_data_set
+from tests.support import data_set
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone is far from UTC, because no result may depend on it."""
+    """A local session that retries a failed task once, in a time zone that no result may show."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
@@ -24,6 +26,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_data_set(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def data_dir(request, awkward_dir):
+    return awkward_dir if request.param == "awkward" else data_set("sf0.01")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

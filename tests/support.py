@@ -2,12 +2,15 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,9 +72,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """Both give the same column names, column types and multiset of rows."""
-    actual, expected = df.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
+    expected = duck(data_dir).sql(sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     got, wanted = (Counter(map(_hashable, it.to_pylist())) for it in (actual, expected))
@@ -82,3 +85,19 @@ def executed_plan(df: DataFrame) -> str:
     """The final physical plan after running ``df``."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def data_files(folder: str) -> list[Path]:
+    """The Parquet files at any depth below a folder."""
+    return sorted(Path(folder).rglob("*.parquet"))
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str) -> Iterator[None]:
+    """Run the block until it calls the method, as if the job were killed just before that."""
+    with mock.patch.object(owner, method, side_effect=Stop), pytest.raises(Stop):
+        yield

@@ -1,28 +1,37 @@
-"""Every query whose result SQL can state gives exactly that result."""
+"""Every query whose result SQL can state gives exactly that, on sample and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from pathlib import Path
 
 import pytest
 
 from innflow.queries.catalog import QUERIES
-from tests.support import assert_matches_sql, data_set
+from tests.support import assert_matches_sql
 
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
-def queries_with_sql():
-    for name, query in QUERIES.items():
-        if sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
-            yield pytest.param(query, sql, id=name)
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected queries, run side by side because one small query leaves most cores idle."""
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def data_dir(request):
-    folder = data_set(request.param)
-    if request.param == "odd" and not Path(folder).exists():
-        pytest.skip("the data set with extra nulls and repeats is not installed")
-    return folder
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
 
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    futures = {name: pool.submit(run, name) for name in names}
+    pool.shutdown()
+    return futures
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_sql(results, data_dir, name):
+    result = results[name].result()
+    assert result.num_rows > 0
+    assert_matches_sql(result, SQL[name], data_dir)
