@@ -77,6 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. Each sets ``run`` to the function that carries it out."""
     parser = argparse.ArgumentParser(prog="innflow", description="Customer-data jobs on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    parser.set_defaults(drop_repeats=False, ledger=None, shards=1)
     session, job, sending, landing = _option_groups()
 
     def add(run: Callable, *options: argparse.ArgumentParser) -> Callable[..., argparse.Action]:
@@ -116,6 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = add(commands.reconcile, job, landing)
     option("--tables", nargs="+", help="only the sources of these tables")
+    option("--own", action="store_true", help="use the warehouse's cursors and row counts")
     option("--reload", action="store_true", help="also clear and load the flagged tables")
 
     add(commands.ingest, job, landing)

@@ -34,9 +34,9 @@ from innflow.plans.reconcile import Reconciliation
 from innflow.plans.sms_feed import SmsFeed
 from innflow.plans.sync import EntitySync, LandedEntities, fetch_responses
 from innflow.queries.catalog import QUERIES
+from innflow.schemas import SCHEMAS
 from innflow.sources.files import LandedTable, Landing, LandingFolder
 from innflow.sources.outbox import Delivery
-from innflow.sources.schemas import SCHEMAS
 from innflow.sources.tables import InputTables, Warehouse
 from innflow.sources.transport import FileTransport
 from innflow.streaming import entities, feeds, monitors
@@ -96,7 +96,7 @@ class Context:
             self.warehouse,
             BranchRegistry(self.inputs["branches"]),
             default_transforms(self.inputs["countries"]),
-            getattr(self.options, "drop_repeats", False),
+            self.options.drop_repeats,
         )
 
     @cached_property
@@ -116,8 +116,7 @@ class Context:
     @property
     def sms_feed(self) -> SmsFeed:
         target = self.settings("subscription_list", SubscriptionList)
-        ledger, shards = getattr(self.options, "ledger", None), getattr(self.options, "shards", 1)
-        return SmsFeed(self.warehouse, target, ledger, shards)
+        return SmsFeed(self.warehouse, target, self.options.ledger, self.options.shards)
 
     def suite(self, table_name: str) -> Suite:
         suite = suite_for(self.inputs["rule_config"], self.options.database, table_name)
@@ -196,9 +195,14 @@ def raw_feed(context: Context) -> None:
 
 def reconcile(context: Context) -> None:
     """Compare landed files with loaded rows, and list the sources that need a reload."""
+    if context.options.own:
+        loaded = _ingest(context)
+        sources, row_counts = loaded.sources.read(), loaded.row_counts()
+    else:
+        sources, row_counts = context.inputs["ingest_sources"], context.inputs["table_stats"]
     comparison = Reconciliation(
-        context.inputs["ingest_sources"],
-        context.inputs["table_stats"],
+        sources,
+        row_counts,
         context.landing,
         context.layout,
         context.settings("tolerance", Tolerance),

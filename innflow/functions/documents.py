@@ -8,30 +8,41 @@ ANY_OBJECT = MapType(StringType(), VariantType())
 
 
 def parse_document(text: Column) -> Column:
-    """The top-level members of ``text`` as a map, or null unless it is wholly one JSON object.
+    """``text`` parsed for ``objects_under``, or null unless it is wholly one JSON object.
 
     Spark's parsers stop after the first value and ignore whatever follows it. So the text is
     parsed as the first element of an array whose second is the text's own hash. The hash is only
     found in that place if the text was exactly one value.
     """
     seal = F.xxhash64(text)
+
+    def holds_one_object(pair: Column) -> Column:
+        is_object = F.try_variant_get(pair, "$[0]", "struct<>").isNotNull()
+        return is_object & (F.try_variant_get(pair, "$[1]", "bigint") == seal)
+
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda it: F.try_variant_get(it, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", ANY_OBJECT.simpleString())
+    return F.get(F.filter(F.array(sealed), holds_one_object), 0)
+
+
+def _elements_under(document: Column, key: Column | str, shape: DataType) -> Column:
+    """A constant key is read in place. One from the data may hold anything, so it needs a map."""
+    if isinstance(key, str):
+        return F.try_variant_get(document, f'$[0]["{key}"]', ArrayType(shape).simpleString())
+    members = F.try_variant_get(document, "$[0]", ANY_OBJECT.simpleString())
+    return F.try_element_at(members, key).try_cast(ArrayType(shape))
 
 
-def objects_under(document: Column, key: Column, shape: DataType) -> Column:
+def objects_under(document: Column, key: Column | str, shape: DataType) -> Column:
     """The objects in the array under ``key``, cast to a struct or map. Null without such an array.
 
     Field names match by exact case. A field that is absent or does not fit its type is null.
     """
-    elements = F.try_element_at(document, key).try_cast(ArrayType(shape))
-    return F.filter(elements, lambda element: element.isNotNull())
+    return F.filter(_elements_under(document, key, shape), lambda element: element.isNotNull())
 
 
-def raw_objects_under(document: Column, key: Column) -> Column:
+def raw_objects_under(document: Column, key: Column | str) -> Column:
     """The objects in the array under ``key``, as variants. Null without such an array."""
-    elements = F.try_element_at(document, key).try_cast(ArrayType(VariantType()))
+    elements = _elements_under(document, key, VariantType())
     return F.filter(elements, lambda element: element.try_cast(StructType()).isNotNull())
 
 

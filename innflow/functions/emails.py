@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from innflow.functions.columns import is_true
 from innflow.functions.text import PLACEHOLDER, matches_whole, scrub, strip_lower
 
+# What the valid_email rule accepts.
 QUALITY_GRAMMAR = r"[A-Za-z0-9_.-]+@(?:[A-Za-z0-9_-]++\.)++[A-Za-z0-9_-]{2,4}"
 
+# What the e-mail and SMS feeds accept.
 CONTACT_GRAMMAR = (
     r"[A-Za-z0-9][A-Za-z0-9._+-]*[A-Za-z0-9_-]@[A-Za-z0-9][A-Za-z0-9._+-]*[A-Za-z0-9]\.[A-Za-z]+"
 )

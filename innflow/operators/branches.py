@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innflow.operators.sizing import broadcast_if_small, collect_config
+from innflow.operators.sizing import broadcast_if_small, collect_config, row_bytes
 
 # The column that names a row's branch in every warehouse table.
 BRANCH = "internal_property_code"
@@ -28,24 +28,22 @@ class BranchRegistry:
     def __init__(self, branches: DataFrame):
         self.branches = branches.withColumn("service_ids", bookable_services(F.col("services")))
         by_seniority = self.branches.orderBy(F.asc_nulls_last("subscription"), BRANCH)
-        self._service_counts = dict(
-            collect_config(by_seniority.select(BRANCH, F.size("service_ids")), "branches")
-        )
-
-    @property
-    def codes(self) -> list[str]:
-        return list(self._service_counts)
+        # Each lookup has at most one row per branch and service, none larger than the branch's own.
+        most_bytes = row_bytes("*") * (F.size("service_ids") + 1)
+        sizes = dict(collect_config(by_seniority.select(BRANCH, most_bytes), "branches"))
+        self.codes: list[str] = list(sizes)
+        self._bytes = sum(sizes.values())
 
     @property
     def primary_branch(self) -> str | None:
         """The branch with the least subscription, which holds the entities that all share."""
-        return next(iter(self._service_counts), None)
+        return self.codes[0] if self.codes else None
 
     def lookup(self, *columns: str) -> DataFrame:
         """Each branch's code and the given columns."""
-        return broadcast_if_small(self.branches.select(BRANCH, *columns), len(self.codes))
+        return broadcast_if_small(self.branches.select(BRANCH, *columns), self._bytes)
 
     def services(self) -> DataFrame:
         """One row per branch and bookable service."""
         pairs = self.branches.select(BRANCH, F.explode("service_ids").alias("service_id"))
-        return broadcast_if_small(pairs, sum(self._service_counts.values()))
+        return broadcast_if_small(pairs, self._bytes)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innflow.functions.columns import record
-from innflow.operators.skew import splittable
-from innflow.sources.schemas import struct
+from innflow.operators.sizing import splittable
+from innflow.schemas import struct
 from innflow.tasks import map_batches
 from innflow.workspace import materialize
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from innflow.functions.columns import named
 from innflow.functions.text import strip_lower
-from innflow.operators.sizing import broadcast_if_small
+from innflow.operators.sizing import broadcast_if_small, row_bytes
 
 # How an upstream export spells a missing name.
 MISSING_NAME = "none"
@@ -40,12 +40,13 @@ def resolve_country(df: DataFrame, column: str, countries: DataFrame) -> DataFra
     makes both steps hash lookups.
     """
     length = F.length(F.lower("country_name")).cast("bigint")
-    sizes = countries.agg(
-        (F.count("*") * 2).alias("names"), F.sum(length * (length + 1) / 2).alias("fragments")
+    size = row_bytes("alpha2", "country_name", "short_name")
+    names_bytes, fragments_bytes = countries.agg(
+        F.sum(size * 2), F.sum(size * length * (length + 1) / 2).cast("bigint")
     ).first()
-    exact = broadcast_if_small(_exact_names(countries), sizes.names)
+    exact = broadcast_if_small(_exact_names(countries), names_bytes)
     fragments = _name_fragments(countries).where(F.col("_fragment") != MISSING_NAME)
-    fuzzy = broadcast_if_small(fragments, int(sizes.fragments or 0))
+    fuzzy = broadcast_if_small(fragments, fragments_bytes)
 
     kind = (
         F.when(F.col("_exact_code").isNotNull(), "exact")

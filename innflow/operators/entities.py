@@ -7,8 +7,9 @@ from enum import StrEnum
 
 from pyspark.sql.types import DataType, StructField, StructType
 
+from innflow import schemas
 from innflow.functions.times import TimeRange
-from innflow.sources.schemas import FLAG, GUESTS, MONEY, RESERVATIONS, TEXT, struct
+from innflow.schemas import FLAG, MONEY, TEXT, struct
 
 # The states of the reservations that a sync loads.
 BOOKING_STATES = (
@@ -77,7 +78,7 @@ class Entity:
         return self.column(f"{basis.capitalize()}Utc")
 
 
-CUSTOMERS = Entity("Customers", _record_part(GUESTS), ("created", "updated"), shared=True)
+CUSTOMERS = Entity("Customers", _record_part(schemas.GUESTS), ("created", "updated"), shared=True)
 
 COMPANIES = Entity(
     "Companies",
@@ -96,9 +97,9 @@ RATES = Entity(
     "Rates", struct(Id=TEXT, ServiceId=TEXT, Name=TEXT, IsActive=FLAG), needs_service=True
 )
 
-BOOKINGS = Entity(
+RESERVATIONS = Entity(
     "Reservations",
-    _record_part(RESERVATIONS),
+    _record_part(schemas.RESERVATIONS),
     ("created", "updated"),
     needs_service=True,
     states=BOOKING_STATES,
@@ -135,7 +136,7 @@ BILLS = Entity(
 
 ENTITIES: Mapping[str, Entity] = {
     entity.name: entity
-    for entity in (CUSTOMERS, COMPANIES, RATES, BOOKINGS, ACCOUNTING_ITEMS, BILLS)
+    for entity in (CUSTOMERS, COMPANIES, RATES, RESERVATIONS, ACCOUNTING_ITEMS, BILLS)
 }
 
 

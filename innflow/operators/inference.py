@@ -1,6 +1,8 @@
 """Typing raw records for which nobody has declared a schema."""
 
 import re
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,31 +33,22 @@ def infer_record_types(records: DataFrame) -> dict[str, StructType]:
     return {entity: parse(text) for entity, text in collect_config(merged, "entities")}
 
 
-def storable(found: DataType, stored: DataType | None = None) -> DataType:
-    """The column type for values of type ``found``, chosen to stay the same from batch to batch.
+class _Types(NamedTuple):
+    """One type under the JSON's field names, and under the table's column names."""
 
-    Numbers with a fraction become doubles. Values of mixed type are kept as JSON text, and so are
-    objects without fields. A field that the table already has keeps its type wherever the new
-    values fit into it.
-    """
+    json: DataType
+    table: DataType
+
+
+def _plain_type(found: DataType, stored: DataType | None) -> DataType:
+    """A type for values without fields or elements, chosen to stay the same between batches."""
     match found, stored:
-        case _, StringType():
+        case (_, StringType()) | (NullType(), DataType()):
             return stored
-        case StructType(fields=[]), StructType():
-            return stored
-        case StructType(fields=[_, *_]), _:
-            known = {it.name: it.dataType for it in getattr(stored, "fields", [])}
-            return StructType(
-                [StructField(it.name, storable(it.dataType, known.get(it.name))) for it in found]
-            )
-        case ArrayType(), _:
-            return ArrayType(storable(found.elementType, getattr(stored, "elementType", None)))
-        case NullType(), _:
-            return StringType() if stored is None else stored
-        case VariantType() | StructType(), _:
-            return StringType()
         case LongType(), DoubleType() | DecimalType():
             return stored
+        case NullType() | VariantType() | StructType(), _:
+            return StringType()
         case DecimalType(scale=0), _:
             return DecimalType(38, 0)
         case DecimalType(), _:
@@ -63,23 +56,41 @@ def storable(found: DataType, stored: DataType | None = None) -> DataType:
     return found
 
 
-def _with_distinct_names(data_type: DataType) -> DataType:
-    """JSON tells ``Id`` from ``id`` but Spark does not, so the later one gets a ``_`` appended."""
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_with_distinct_names(data_type.elementType))
-    if not isinstance(data_type, StructType):
-        return data_type
-    fields = {}
-    for field in data_type:
-        name = field.name or "_"
-        while name.lower() in fields:
-            name += "_"
-        fields[name.lower()] = StructField(name, _with_distinct_names(field.dataType))
-    return StructType(list(fields.values()))
+def _fit(found: DataType, stored: DataType | None) -> _Types | None:
+    """How to keep values in a new column or in one of type ``stored``. None if they do not fit."""
+    match found, stored:
+        case (StructType(), StructType()) | (StructType(fields=[_, *_]), None):
+            return _fit_fields(found, stored)
+        case ArrayType(), ArrayType() | None:
+            elements = _fit(found.elementType, getattr(stored, "elementType", None))
+            return elements and _Types(*map(ArrayType, elements))
+    plain = _plain_type(found, stored)
+    return _Types(plain, plain) if stored in (None, plain) else None
+
+
+def _fit_fields(found: StructType, stored: StructType | None) -> _Types:
+    """Give each field the first of ``name``, ``name__2``, ... that is free or that it fits."""
+    columns = {column.name.lower(): column for column in stored or []}
+    fitted = _Types(StructType(), StructType())
+    for field in found:
+        for number in count(1):
+            name = field.name if field.name and number == 1 else f"{field.name}__{number}"
+            column = columns.get(name.lower())
+            types = _fit(field.dataType, column.dataType if column else None)
+            if types and (column is None or column.name == name):
+                break
+        columns[name.lower()] = StructField(name, types.table)
+        fitted.json.add(field.name, types.json)
+        fitted.table.add(name, types.table)
+    return fitted
 
 
 def typed_records(records: DataFrame, found: StructType, stored: StructType | None) -> DataFrame:
-    """One entity's ``raw_records`` as a struct ``record`` that fits the ``stored`` table."""
-    schema = storable(found, stored) if found.fields else found
-    typed = F.col("record").try_cast(schema).cast(_with_distinct_names(schema))
-    return records.withColumn("record", typed)
+    """One entity's ``raw_records`` as a struct ``record`` that can join the ``stored`` table.
+
+    Numbers with a fraction become doubles, and values of mixed type stay JSON text. No value is
+    lost to a conflict: a field whose type has changed, or whose name differs from another's only
+    by case, gets a numbered column of its own.
+    """
+    types = _fit_fields(found, stored)
+    return records.withColumn("record", F.col("record").try_cast(types.json).cast(types.table))

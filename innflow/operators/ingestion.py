@@ -15,7 +15,7 @@ from innflow.operators.ordering import expand_range, running_totals
 from innflow.operators.reconciliation import APPEND
 from innflow.operators.routing import Layout
 from innflow.operators.shaping import union_all
-from innflow.operators.skew import splittable
+from innflow.operators.sizing import splittable
 from innflow.workspace import materialize
 
 # The fields of a data line: ref, booked_on, quantity, amount, and a plain or quoted note.
@@ -30,6 +30,11 @@ LINE_FIELDS = (
 BYTES_PER_WRITER = 64 << 20
 
 
+def cursor() -> Column:
+    """The key after which a source's pending files come. Without a ``last_path``, all do."""
+    return F.coalesce("last_path", F.lit(""))
+
+
 def _with_file_count(sources: DataFrame, files: DataFrame) -> DataFrame:
     counts = files.groupBy("table_name").agg(F.count("*").alias("file_count"))
     joined = sources.join(splittable(counts), "table_name", "left")
@@ -81,7 +86,7 @@ def next_files(sources: DataFrame, files: DataFrame) -> DataFrame:
     is_file = F.col("source_name").isNull()
     cursors = _with_file_count(sources, files).select(
         "table_name",
-        F.coalesce("last_path", F.lit("")).alias("object_key"),
+        cursor().alias("object_key"),
         "source_name",
         "load_mode",
         "file_count",
@@ -96,6 +101,7 @@ def next_files(sources: DataFrame, files: DataFrame) -> DataFrame:
         "source_name",
         "table_name",
         "load_mode",
+        F.col("object_key").alias("cursor"),
         (F.col("file_no") + 1).alias("first"),
         last.alias("last"),
         (F.col("file_count") - last).alias("files_left"),

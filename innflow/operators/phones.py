@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from innflow.functions import phones
 from innflow.functions.columns import is_true, record
 from innflow.functions.text import MIN_MEANINGFUL_LENGTH, matches_whole
-from innflow.operators.sizing import broadcast_if_small, collect_config
+from innflow.operators.sizing import broadcast_if_small, collect_config, row_bytes
 
 
 class DialPlan:
@@ -29,9 +29,9 @@ class DialPlan:
         return listed.where(F.col("prefix") != "")
 
     @cached_property
-    def prefix_counts(self) -> dict[int, int]:
-        """The number of prefixes of each length."""
-        lengths = self._listed_prefixes.groupBy(F.length("prefix")).count()
+    def prefix_sizes(self) -> dict[int, int]:
+        """Each length that prefixes have, and the bytes that those take."""
+        lengths = self._listed_prefixes.groupBy(F.length("prefix")).agg(F.sum(row_bytes("*")))
         return dict(collect_config(lengths, "prefix lengths"))
 
     @cached_property
@@ -41,7 +41,7 @@ class DialPlan:
             prefix=F.col("prefix"), alpha2=F.col("alpha2"), is_mobile=is_true(F.col("is_mobile"))
         )
         owners = self._listed_prefixes.groupBy("prefix").agg(F.min(owner).alias("_owner"))
-        return broadcast_if_small(owners.select("_owner"), sum(self.prefix_counts.values()))
+        return broadcast_if_small(owners.select("_owner"), sum(self.prefix_sizes.values()))
 
 
 def standardize_phones(df: DataFrame, dial_plan: DialPlan) -> DataFrame:
@@ -84,7 +84,7 @@ def enrich_phones(df: DataFrame, dial_plan: DialPlan) -> DataFrame:
     Each prefix length is one hash lookup in the same table, so no row is compared with them all.
     """
     owners = []
-    for length in sorted(dial_plan.prefix_counts, reverse=True):
+    for length in sorted(dial_plan.prefix_sizes, reverse=True):
         owner = f"_owner{length}"
         starts = F.substring("phone_digits", 1, length) == F.col(f"{owner}.prefix")
         df = df.join(dial_plan.prefixes.toDF(owner), starts, "left")

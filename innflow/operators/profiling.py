@@ -11,7 +11,7 @@ from innflow.functions.sketches import distinct_sketch
 from innflow.functions.times import MICROS_PER_SECOND, parse_date_text
 from innflow.operators.quality import rule_counts, suite_names
 from innflow.operators.rules import BUILT_IN_RULES, Check, Suite
-from innflow.operators.shaping import text_columns
+from innflow.operators.shaping import text_columns, union_all
 from innflow.operators.sizing import for_sketching
 
 # A quantile's rank is off by at most the number of rows divided by this.
@@ -26,11 +26,15 @@ def suggest_rules(df: DataFrame, configured: Sequence[Check], min_percent: int =
     in_use = {(check.column, check.rule.name) for check in configured}
     candidates = [rule for rule in BUILT_IN_RULES.values() if rule.test and not rule.takes_param]
     # One row per cell keeps the generated code the same size however wide the table is.
-    cells = df.unpivot([], [named(name) for name in text_columns(df)], "column_name", "cell")
+    names = text_columns(df)
+    cells = df.unpivot([], [named(name) for name in names], "column_name", "cell")
+    # These rows count nothing, but they list each column even if the table is empty.
+    headings = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)))
+    cells = union_all([cells.withColumn("is_cell", F.lit(True)), headings.toDF("column_name")])
     trials = (
         record(
             rule_name=rule.name,
-            tested_count=F.count("*" if rule.broken_by_null else "cell"),
+            tested_count=F.count("is_cell" if rule.broken_by_null else "cell"),
             passed_count=F.count_if(Check("cell", rule).passes()),
             configured=F.col("column_name").isin(
                 [column for column, rule_name in in_use if rule_name == rule.name]

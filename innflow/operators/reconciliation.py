@@ -10,7 +10,7 @@ from innflow.functions.text import sorted_list
 from innflow.operators.ordering import order_rows
 from innflow.operators.routing import Layout, size_in_mb
 from innflow.operators.shaping import union_all
-from innflow.operators.skew import splittable
+from innflow.operators.sizing import splittable
 
 APPEND = "append"
 REPLACE_ON_NEW_DATA = "replace_on_new_data"

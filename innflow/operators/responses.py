@@ -19,7 +19,7 @@ from innflow.functions.documents import (
 from innflow.functions.text import sorted_list
 from innflow.operators.entities import Entity
 from innflow.operators.versions import latest_per_key
-from innflow.sources.schemas import TEXT, struct
+from innflow.schemas import TEXT, struct
 
 HTTP_OK = 200
 
@@ -37,7 +37,7 @@ def _document() -> Column:
 
 def records_to_table(responses: DataFrame, entity: Entity) -> DataFrame:
     """One typed row per record of the entity, with the response that it came in."""
-    records = objects_under(_document(), F.lit(entity.name), entity.json_schema)
+    records = objects_under(_document(), entity.name, entity.json_schema)
     return responses.where(succeeded() & (F.col("entity") == entity.name)).select(
         F.inline(records.cast(ArrayType(entity.schema))), *_ORIGIN
     )
@@ -53,7 +53,7 @@ def raw_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def inspect_documents(df: DataFrame, text: Column) -> DataFrame:
+def _inspect_documents(df: DataFrame, text: Column) -> DataFrame:
     """Add ``readable``, and ``record_ids``: the Id of each record, or null without an array.
 
     The document passes through a generator, which keeps Spark from parsing it once per use.
@@ -70,7 +70,7 @@ def document_counts(documents: DataFrame, text: str) -> DataFrame:
     """Add whether each document is ``readable``, and its ``record_count`` and ``id_count``."""
     ids = F.coalesce("record_ids", F.array())
     return (
-        inspect_documents(documents, F.col(text))
+        _inspect_documents(documents, F.col(text))
         .withColumn("record_count", F.size(ids).cast("bigint"))
         .withColumn("id_count", F.size(F.array_distinct(F.array_compact(ids))).cast("bigint"))
         .drop("record_ids")
@@ -88,7 +88,7 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        inspect_documents(responses, F.when(succeeded(), F.col("body")))
+        _inspect_documents(responses, F.when(succeeded(), F.col("body")))
         .withColumn("outcome", outcome)
         .withColumn("record_count", F.coalesce(records, F.lit(0)).cast("bigint"))
         .drop("readable", "record_ids")

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Only keys and lookup rows of some hundred bytes are broadcast, so this stays under 100 MB.
-MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+# What a row takes in a hash table besides its values.
+ROW_OVERHEAD_BYTES = 64
 
 MAX_CONFIG_ROWS = 100_000
 
@@ -22,29 +24,44 @@ def collect_config(df: DataFrame, what: str) -> list[Row]:
     return rows
 
 
-def is_small(df: DataFrame, known_rows: int | None = None) -> bool:
-    """Whether ``df`` may be broadcast. Without a known count, reads only until that is clear."""
-    if known_rows is not None:
-        return known_rows <= MAX_BROADCAST_ROWS
-    return df.select().offset(MAX_BROADCAST_ROWS).isEmpty()
+def row_bytes(*columns: Column | str) -> Column:
+    """About how much memory the given columns of a row take when they are broadcast."""
+    return F.octet_length(F.struct(*columns).cast("string")).cast("bigint") + ROW_OVERHEAD_BYTES
+
+
+def is_small(df: DataFrame, known_bytes: int | None = None) -> bool:
+    """Whether ``df`` may be broadcast. It is measured unless its ``row_bytes`` total is given."""
+    if known_bytes is None:
+        known_bytes = df.agg(F.sum(row_bytes("*"))).first()[0] or 0
+    return known_bytes <= MAX_BROADCAST_BYTES
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare the per-key side of a join so that Spark can split the other side's hot keys.
+
+    Adaptive execution splits a skewed partition only if both sides are shuffled for the join. A
+    side that an aggregate has just partitioned by the same key is not, unless it is rebalanced.
+    """
+    return lookup.hint("rebalance")
 
 
-def broadcast_if_small(df: DataFrame, known_rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast if it is small, else left to an adaptive shuffle join."""
-    return F.broadcast(df) if is_small(df, known_rows) else df
+def broadcast_if_small(df: DataFrame, known_bytes: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast if it is small, else for a shuffle join that splits hot keys."""
+    return F.broadcast(df) if is_small(df, known_bytes) else splittable(df)
 
 
 def narrow_to(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], known_rows: int | None = None
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], known_bytes: int | None = None
 ) -> DataFrame:
     """At least the rows of ``stored`` whose keys occur in ``batch``.
 
     A small batch filters the large table where it is read, so that a later join or aggregate
     shuffles only the matches. With a large batch there is nothing to gain, and all rows stay.
     """
-    if not is_small(batch, known_rows):
+    wanted = batch.select(*keys)
+    if not is_small(wanted, known_bytes):
         return stored
-    return stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    return stored.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
 def for_sketching(df: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.functions.columns import named, record
+from innflow.operators.sizing import is_small
+from innflow.workspace import materialize
 
 HOT_KEY_ROWS = 100_000
 
@@ -15,43 +17,43 @@ def with_group_value(df: DataFrame, key: str, name: str, aggregate: Column) -> D
     """Add ``aggregate`` over the rows that share a row's ``key``, as the column ``name``.
 
     It is null where the key is null or stands in no other row. A window would do the same by
-    moving each group into one task. Here the aggregate is combined on the map side, and the
-    hottest keys get theirs by broadcast. All other keys get theirs in a shuffle join, during which
-    the rows that need no partner stay spread as they were read.
+    moving each group into one task. Here the aggregate is combined on the map side and joined
+    back. While few keys repeat, as in a column that should be unique, the rows are not shuffled.
     """
     value = named(key)
-    groups = (
+    groups = materialize(
         df.where(value.isNotNull())
         .groupBy(value.alias("_key"))
-        .agg(F.count("*").alias("_rows"), aggregate.alias("_cold"))
+        .agg(F.count("*").alias("_rows"), aggregate.alias("_value"))
         .where(F.col("_rows") > 1)
     )
+    if is_small(groups):
+        joined = df.join(F.broadcast(groups), value == F.col("_key"), "left")
+    else:
+        joined = _join_around_hot_keys(df, value, groups)
+    return joined.select(*map(named, df.columns), F.col("_value").alias(name))
+
+
+def _join_around_hot_keys(df: DataFrame, value: Column, groups: DataFrame) -> DataFrame:
+    """The hottest keys get their ``_value`` by broadcast, and all others in a shuffle join.
+
+    In that join, the rows that need no partner are salted so that they stay spread as they were.
+    """
     hot = (
         groups.where(F.col("_rows") >= HOT_KEY_ROWS)
         .orderBy(F.desc("_rows"), "_key")
         .limit(MAX_HOT_KEYS)
-        .select(record(key=F.col("_key"), value=F.col("_cold")).alias("_hot"))
+        .select(F.struct("_key", "_value").alias("_hot"))
     )
-    cold = groups.select(record(key=F.col("_key"), salt=-1).alias("_slot"), "_cold")
-
+    cold = groups.select(record(key=F.col("_key"), salt=-1).alias("_slot"), "_value")
     needs_partner = value.isNotNull() & F.col("_hot").isNull()
     slot = record(
         key=F.when(needs_partner, value),
         salt=F.when(needs_partner, -1).otherwise(F.spark_partition_id()),
     )
     return (
-        df.join(F.broadcast(hot), value == F.col("_hot.key"), "left")
+        df.join(F.broadcast(hot), value == F.col("_hot._key"), "left")
         .withColumn("_slot", slot)
         .join(cold, "_slot", "left")
-        .withColumn(name, F.coalesce("_hot.value", "_cold"))
-        .drop("_slot", "_hot", "_cold")
+        .withColumn("_value", F.coalesce("_hot._value", "_value"))
     )
-
-
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare the per-key side of a join so that Spark can split the other side's hot keys.
-
-    Adaptive execution splits a skewed partition only if both sides are shuffled for the join. A
-    side that an aggregate has just partitioned by the same key is not, unless it is rebalanced.
-    """
-    return lookup.hint("rebalance")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from innflow.functions.columns import named
 from innflow.functions.times import utc_instant
-from innflow.operators.skew import splittable
+from innflow.operators.sizing import splittable
 
 
 def latest_per_key(

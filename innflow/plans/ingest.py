@@ -3,19 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from innflow.functions.columns import zero_if_null
 from innflow.operators import ingestion, routing
 from innflow.operators.reconciliation import APPEND
 from innflow.operators.routing import Layout
 from innflow.operators.sizing import broadcast_if_small, narrow_to
 from innflow.operators.versions import latest_per_key
-from innflow.sources.files import Landing
-from innflow.sources.schemas import BIGINT, TEXT, struct
+from innflow.schemas import BIGINT, TEXT, struct
+from innflow.sources.files import Landing, tasks_for
 from innflow.sources.tables import Warehouse
 from innflow.tasks import spread
 from innflow.workspace import materialize
 
 RAW_LINE = struct(table_name=TEXT, source_name=TEXT, object_key=TEXT, line_order=BIGINT, line=TEXT)
 
+_STARTED, _FINISHED = {"state": "started"}, {"state": "finished"}
+
 _LOAD_KEYS = ["table_name", "source_name", "object_key"]
 _LINE_COLUMNS = ["table_name", "object_key", "line_order", "line"]
 _SETTINGS = ["load_mode", "incremental", "files_to_process", "last_path"]
@@ -38,6 +41,7 @@ class Ingest:
         self.lines = warehouse.table("raw_lines", partition_by=["table_name"])
         self.lines.create(RAW_LINE)
         self.sources = warehouse.keyed_table("ingest_sources", keys=["source_name"])
+        self._choice = warehouse.table("ingest_last_choice")
         self._runs = warehouse.journal("ingest_runs")
 
     def register(self, sources: DataFrame) -> None:
@@ -46,19 +50,30 @@ class Ingest:
             sources = sources.join(self.sources.read(), "source_name", "left_anti")
         self.sources.merge(sources)
 
+    def row_counts(self) -> DataFrame:
+        """The ``row_count`` of each source's table, for reconciling this warehouse itself."""
+        counts = self.lines.read().groupBy("table_name").agg(F.count("*").alias("row_count"))
+        tables = self.sources.read().select("table_name").distinct()
+        return tables.join(counts, "table_name", "left").withColumns(zero_if_null("row_count"))
+
     def load_new_files(self) -> DataFrame:
         """Run each incremental source once, and return what it took.
 
         An appending source adds its files' lines. Any other makes its last file the table's
         content, before the appends; of two such sources, the one with the later file wins.
-        Cursors move only after that, and a run that follows an unfinished one skips the lines
-        that are already there.
+        Cursors move only after that. A run that follows an unfinished one completes that run's
+        choice of files, and skips the lines that are already there.
         """
-        resumed = (self._runs.last() or {}).get("state") == "started"
-        self._runs.append({"state": "started"})
-
         sources = self.sources.read().where("incremental")
-        taken = materialize(ingestion.next_files(sources, self._files()))
+        resumed = self._runs.last() == _STARTED
+        if not resumed:
+            self._choice.replace(ingestion.next_files(sources, self._files()))
+            self._runs.append(_STARTED)
+        taken = self._choice.read()
+        if resumed:
+            unmoved = sources.select("source_name", ingestion.cursor().alias("cursor"))
+            taken = taken.join(unmoved, unmoved.columns, "left_semi")
+
         replacing = latest_per_key(
             taken.where(~_appends()), ["table_name"], ["object_key", "source_name"]
         )
@@ -74,7 +89,7 @@ class Ingest:
         summary = materialize(ingestion.run_summary(sources, self._counted(taken)))
         cursors = summary.select("source_name", F.col("new_last_path").alias("last_path"))
         self._update_sources(cursors)
-        self._runs.append({"state": "finished"})
+        self._runs.append(_FINISHED)
         return summary
 
     def reload(self, actions: DataFrame) -> DataFrame:
@@ -120,9 +135,10 @@ class Ingest:
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
         """The files' data lines, arranged for writing while each file is still one compact row."""
-        chosen = materialize(ingestion.with_writer_count(files).select(*_LOAD_KEYS, "writers"))
+        chosen = materialize(ingestion.with_writer_count(files.select(*_LOAD_KEYS, "size_bytes")))
         salt = F.pmod(F.xxhash64(*_LOAD_KEYS, "piece_offset"), F.col("writers"))
-        texts = spread(self._landing.texts(chosen), "table_name", salt)
+        texts = self._landing.texts(chosen.drop("size_bytes"))
+        texts = spread(texts, "table_name", salt, tasks=tasks_for(chosen))
         return ingestion.data_lines(texts, self._layout).select(*RAW_LINE.names)
 
     def _replace(self, tables: DataFrame, files: DataFrame) -> None:

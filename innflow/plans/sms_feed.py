@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from innflow.operators import subscriptions
 from innflow.operators.forms import distinct_contacts, quiz_contacts
 from innflow.operators.subscriptions import SubscriptionList
-from innflow.sources.outbox import Delivery, Outbox
-from innflow.sources.schemas import BIGINT, TEXT, struct
+from innflow.schemas import BIGINT, TEXT, struct
+from innflow.sources.outbox import Delivery, DeliveryInterrupted, Outbox
 from innflow.sources.tables import Table, Warehouse
 from innflow.workspace import materialize
 
@@ -70,7 +70,15 @@ class SmsFeed:
             return payloads.withColumns({"request_key": key, "route": route})
 
         self.outbox.store(dispatch, requests)
-        self.outbox.deliver(dispatch, delivery)
+        try:
+            self.outbox.deliver(dispatch, delivery)
+        except DeliveryInterrupted:
+            self._record(dispatch)
+            raise
+        return self._record(dispatch)
+
+    def _record(self, dispatch: str) -> DataFrame:
+        """Enter what the service has confirmed so far into the ledger, and return its profiles."""
         sent = self.outbox.confirmed(dispatch).select("shard", "batch_no", F.inline("profiles"))
         entries = sent.where("recorded").select("x_value", F.col("epoch_time").alias("record_time"))
         self.ledger.write_partition(entries, dispatch=dispatch)

@@ -1,5 +1,6 @@
 """The entity sync: fetch the hotel system's records, and load them into one table per entity."""
 
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -11,6 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innflow.functions.times import utc_text
 from innflow.operators import responses
 from innflow.operators.branches import BRANCH, BranchRegistry
 from innflow.operators.entities import ENTITIES, Entity, SyncRun, entity_named
@@ -29,6 +31,8 @@ from innflow.sources.retry import Retry
 from innflow.sources.tables import InputTables, Table, Warehouse
 from innflow.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # The entities that land as input tables of their own rather than inside raw responses.
 ENTITY_TABLES = {"Customers": "guests", "Reservations": "reservations"}
 
@@ -105,16 +109,28 @@ class EntitySync:
         return listed.read()
 
     def load(self, records: DataFrame, entity: Entity, run: SyncRun) -> Table:
-        """Load the records that ``run`` covers. A rebuild empties a branch that gets no rows."""
+        """Load the records that ``run`` covers. A rebuild empties a branch that gets no rows.
+
+        An entity whose last load was this very append is skipped, so that a sync that failed on
+        another entity can be started again.
+        """
+        table = entity_table(self.warehouse, entity.name)
+        loads = self.warehouse.journal(f"sync-{entity.table_name}")
+        span = run.time_range
+        note = {"mode": run.mode, "start": utc_text(span.start), "end": utc_text(span.end)}
+        if not run.rebuilds(entity) and loads.last() == note:
+            log.info("%s already holds the run of %s", entity.table_name, note["end"])
+            return table
+
         extracted = extract(records, entity, self.registry, run)
         if self.drop_repeats:
             extracted = drop_repeated_records(extracted, entity)
         rows = prepare_entity(extracted, entity.name, self.transforms, run.as_of)
-        table = entity_table(self.warehouse, entity.name)
         if run.rebuilds(entity):
             table.replace_partitions(rows, self.registry.codes, cluster=not entity.shared)
         else:
             table.append(rows)
+        loads.append(note)
         return table
 
     def append_all(self, records: DataFrame, entity_name: str, as_of: datetime) -> Table:

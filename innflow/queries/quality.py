@@ -21,7 +21,7 @@ from innflow.operators.rules import (
 from innflow.operators.shaping import union_all
 from innflow.plans.quality import QualityJob, SplitTables
 from innflow.queries.settings import TODAY, new_warehouse
-from innflow.sources.schemas import ARRIVAL_COLUMNS
+from innflow.schemas import ARRIVAL_COLUMNS
 from innflow.sources.tables import InputTables
 
 FORM_TABLES = ("signup_forms", "quiz_forms")

@@ -152,8 +152,9 @@ FROM counts
 
 _TEXT_CELLS = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, column_name, json_extract_string(cells, column_name) AS cell
-    FROM (SELECT to_json(t) AS cells FROM {table} t), (DESCRIBE {table})
+    SELECT '{table}' AS table_name, column_name, cells,
+        json_extract_string(cells, column_name) AS cell
+    FROM (DESCRIBE {table}) LEFT JOIN (SELECT to_json(t) AS cells FROM {table} t) ON true
     WHERE column_type = 'VARCHAR'"""
     for table in ("guests", "reservations", "signup_forms", "quiz_forms")
 )
@@ -167,7 +168,7 @@ WITH candidates AS (
 ),
 counts AS (
     SELECT table_name, column_name, rule_name,
-        count(*) FILTER (cell IS NOT NULL OR rule_name = 'valid_is_not_null') AS tested_count,
+        count(cells) FILTER (cell IS NOT NULL OR rule_name = 'valid_is_not_null') AS tested_count,
         count(*) FILTER ({_PASSES}) AS passed_count
     FROM ({_TEXT_CELLS}), candidates GROUP BY table_name, column_name, rule_name
 ),

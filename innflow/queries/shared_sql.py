@@ -1,7 +1,7 @@
 """DuckDB expressions and common table expressions that several ``*_sql`` modules build on.
 
-They are written from the jobs' definitions and share no pattern or constant with the Spark code,
-so that a mistake in one shows up against the other.
+They are written from the jobs' definitions and import nothing from the Spark code, so that a
+mistake in one shows up against the other.
 """
 
 NOW = "TIMESTAMPTZ '2025-01-08 00:00:00+00'"
@@ -9,6 +9,12 @@ NOW_SECONDS = 1736294400
 
 SPACE = r"\s\pZ\x0b\x{85}"
 
+# The addresses that the feeds accept.
+_FEED_ADDRESS = (
+    r"[A-Za-z0-9][A-Za-z0-9._+-]*[A-Za-z0-9_-]@[A-Za-z0-9][A-Za-z0-9._+-]*[A-Za-z0-9]\.[A-Za-z]+"
+)
+
+# The states of the reservations that a sync loads.
 STATES = "('Started', 'Confirmed', 'Processed', 'Canceled', 'Optional', 'Requested', 'Enquired')"
 
 
@@ -25,9 +31,7 @@ def scrubbed(text: str) -> str:
 
 def contactable(email: str) -> str:
     """Whether the feeds accept the address."""
-    local = "[A-Za-z0-9][A-Za-z0-9._+-]*[A-Za-z0-9_-]"
-    domain = r"[A-Za-z0-9][A-Za-z0-9._+-]*[A-Za-z0-9]\.[A-Za-z]+"
-    return f"regexp_full_match({email}, '{local}@{domain}')"
+    return f"regexp_full_match({email}, '{_FEED_ADDRESS}')"
 
 
 def utc(text: str) -> str:

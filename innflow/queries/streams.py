@@ -18,8 +18,8 @@ from innflow.plans.quality import CLEAN, QUARANTINE
 from innflow.plans.sms_feed import SmsFeed
 from innflow.plans.sync import EntitySync
 from innflow.queries.settings import LAYOUT, QUIZ_LIST, WELCOME, new_transport, new_warehouse
+from innflow.schemas import ARRIVAL_COLUMNS, SCHEMAS
 from innflow.sources.outbox import Delivery
-from innflow.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
 from innflow.sources.tables import InputTables
 from innflow.streaming.entities import (
     CurrentGuestStream,

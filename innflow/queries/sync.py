@@ -6,16 +6,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innflow import schemas
 from innflow.functions.times import midnight
 from innflow.operators import audits, responses
 from innflow.operators.branches import BRANCH, BranchRegistry
 from innflow.operators.entities import (
     ACCOUNTING_ITEMS,
     BILLS,
-    BOOKINGS,
     COMPANIES,
     ENTITIES,
     RATES,
+    RESERVATIONS,
     Entity,
     SyncRun,
 )
@@ -35,7 +36,6 @@ from innflow.queries.settings import (
     TODAY,
     new_warehouse,
 )
-from innflow.sources.schemas import RESERVATIONS, struct
 from innflow.sources.snapshots import scan_json_snapshots, write_json_snapshots
 from innflow.sources.tables import InputTables
 from innflow.workspace import new_folder
@@ -100,16 +100,16 @@ def sync_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch reservations up to today, across a stop after the first pull of 5 January."""
     inputs = InputTables(spark, data_dir)
     registry, reservations = BranchRegistry(inputs["branches"]), inputs["reservations"]
-    job = CatchUp(EntitySync(new_warehouse(spark), registry), BOOKINGS, FULL_SYNC.years)
+    job = CatchUp(EntitySync(new_warehouse(spark), registry), RESERVATIONS, FULL_SYNC.years)
     job.run_through(reservations, date(2025, 1, 4))
-    job.write_pulls(reservations, job.next_day(), bases=BOOKINGS.bases[:1])
+    job.write_pulls(reservations, job.next_day(), bases=RESERVATIONS.bases[:1])
     job.run_through(reservations, TODAY)
     return _row_counts(job.table.read(), "run_day", BRANCH)
 
 
 def reservations_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reservations that a full sync loads, each with its extraction window."""
-    return _load(spark, data_dir, BOOKINGS, FULL_SYNC).select(
+    return _load(spark, data_dir, RESERVATIONS, FULL_SYNC).select(
         "id",
         BRANCH,
         "service_id",
@@ -125,7 +125,7 @@ def reservations_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reservations_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reservations that an incremental sync appends, once for each pull that takes them."""
-    return _load(spark, data_dir, BOOKINGS, INCREMENTAL_SYNC).select(
+    return _load(spark, data_dir, RESERVATIONS, INCREMENTAL_SYNC).select(
         "pull", "id", BRANCH, "booking_state", "created_utc", "updated_utc", "insert_timestamp"
     )
 
@@ -134,7 +134,7 @@ def reservations_without_repeats(spark: SparkSession, data_dir: str) -> DataFram
     """The reservations that an incremental sync appends when it keeps each record only once."""
     inputs = InputTables(spark, data_dir)
     job = EntitySync(new_warehouse(spark), BranchRegistry(inputs["branches"]), drop_repeats=True)
-    table = job.load(inputs["reservations"], BOOKINGS, INCREMENTAL_SYNC)
+    table = job.load(inputs["reservations"], RESERVATIONS, INCREMENTAL_SYNC)
     return table.read().select("id", BRANCH, "booking_state", "updated_utc", "landed_at")
 
 
@@ -204,7 +204,7 @@ def replace_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all reservations, reload one branch, empty another, and count what each load left."""
     rows = _reservations(spark, data_dir)
     backfilled = rows.where(FULL_SYNC.time_range.holds_utc_text(F.col("created_utc")))
-    table = entity_table(new_warehouse(spark), BOOKINGS.name)
+    table = entity_table(new_warehouse(spark), RESERVATIONS.name)
     table.append(rows.withColumn("load_no", F.lit(1)))
     reloads = {"H007": backfilled.where(F.col(BRANCH) == "H007"), "H001": rows.where(F.lit(False))}
     for load_no, (code, batch) in enumerate(reloads.items(), start=2):
@@ -219,7 +219,7 @@ def append_with_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_warehouse(spark).table(BILLS.table_name)
     for batch_no, belongs in ((1, is_old), (2, F.lit(False)), (2, ~is_old)):
         records = responses.raw_records(raw.where(belongs))
-        found = infer_record_types(records).get(BILLS.name, struct())
+        found = infer_record_types(records).get(BILLS.name, schemas.struct())
         typed = typed_records(records, found, table.schema())
         lineage = [F.lit(batch_no).alias("batch_no"), F.col("branch_code").alias(BRANCH)]
         table.append(typed.select("record.*", *lineage))
@@ -244,9 +244,9 @@ def append_unseen_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     yesterday = NOW - timedelta(days=1)
     rows = stamp_lineage(_reservations(spark, data_dir), F.col("landed_at"))
     loaded_before = F.col("landed_at") < F.lit(yesterday)
-    table = entity_table(new_warehouse(spark), BOOKINGS.name)
+    table = entity_table(new_warehouse(spark), RESERVATIONS.name)
     table.append(rows.where(loaded_before))
-    appended = sync.append_unseen(table, rows.where(~loaded_before), BOOKINGS, yesterday)
+    appended = sync.append_unseen(table, rows.where(~loaded_before), RESERVATIONS, yesterday)
     return appended.select("id", BRANCH, "booking_state", "updated_utc", "landed_at")
 
 
@@ -309,7 +309,7 @@ def json_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all reservations as JSON snapshots per branch, and return what reads back."""
     root = new_folder(spark, "snapshots")
     write_json_snapshots(InputTables(spark, data_dir)["reservations"], root, NOW)
-    return scan_json_snapshots(spark, root, RESERVATIONS).select(
+    return scan_json_snapshots(spark, root, schemas.RESERVATIONS).select(
         BRANCH, "ts", "data.id", "data.amount.gross_value", "data.notes", "data.updated_utc"
     )
 
@@ -322,5 +322,5 @@ def sync_lookback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reservations, bills and accounting items whose customer a full sync does not load."""
     inputs = InputTables(spark, data_dir)
-    records = {it.name: _records(inputs, it) for it in (BOOKINGS, BILLS, ACCOUNTING_ITEMS)}
+    records = {it.name: _records(inputs, it) for it in (RESERVATIONS, BILLS, ACCOUNTING_ITEMS)}
     return audits.orphan_check(records, inputs["guests"], FULL_SYNC.time_range)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from innflow.operators.branches import BRANCH, CREDENTIAL_COLUMNS, BranchRegistry
 from innflow.operators.responses import HTTP_OK
+from innflow.schemas import API_RESPONSES
 from innflow.sources.retry import Retry
-from innflow.sources.schemas import API_RESPONSES
 from innflow.tasks import Record, map_records, spread
 
 log = logging.getLogger(__name__)

@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from innflow.folders import Folder
 from innflow.functions.lines import line_count
 from innflow.operators.shaping import union_all
 from innflow.operators.sizing import broadcast_if_small
-from innflow.sources.folders import Folder
-from innflow.sources.schemas import BIGINT, FLAG, INSTANT, TEXT, struct
+from innflow.schemas import BIGINT, FLAG, INSTANT, TEXT, struct
 from innflow.tasks import Record, map_records, spread
 from innflow.workspace import materialize
 
 PIECE_BYTES = 16 << 20
+BYTES_PER_TASK = 1 << 30
 
 # Hadoop's names for the schemes that Arrow calls otherwise.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -59,6 +60,12 @@ class Landing(Protocol):
         """
 
 
+def tasks_for(files: DataFrame) -> int:
+    """Enough tasks to keep every core busy and each task's share of the files' bytes bounded."""
+    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    return max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
+
+
 def _only(files: DataFrame, chosen: DataFrame | None) -> DataFrame:
     return files if chosen is None else files.join(broadcast_if_small(chosen), "object_key")
 
@@ -155,8 +162,9 @@ class LandingFolder:
     def _pieces(self, chosen: DataFrame | None) -> DataFrame:
         last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
         offsets = F.sequence(F.lit(0), last_byte, F.lit(self._piece_bytes))
-        pieces = _only(self._files, chosen).withColumn("piece_offset", F.explode(offsets))
-        return spread(pieces, "object_key", "piece_offset")
+        files = _only(self._files, chosen)
+        pieces = files.withColumn("piece_offset", F.explode(offsets))
+        return spread(pieces, "object_key", "piece_offset", tasks=tasks_for(files))
 
     def listing(self) -> DataFrame:
         return self._files

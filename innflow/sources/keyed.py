@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from innflow.folders import Folder, Journal
 from innflow.operators.shaping import union_all
 from innflow.operators.sizing import is_small
 from innflow.sources.evolution import widen
-from innflow.sources.folders import Folder, Journal
 from innflow.workspace import materialize
 
 # Files under this size are rewritten by every merge, so that they never pile up.

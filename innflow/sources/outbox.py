@@ -9,8 +9,8 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innflow.schemas import INT, TEXT, struct
 from innflow.sources.retry import Retry
-from innflow.sources.schemas import INT, TEXT, struct
 from innflow.sources.tables import Table, Warehouse
 from innflow.sources.transport import Rejected, Request, Transport
 from innflow.tasks import Record, map_records, spread

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from innflow.folders import Folder
 from innflow.functions.text import null_if_empty
 from innflow.functions.times import epoch_seconds
 from innflow.operators.branches import BRANCH
+from innflow.schemas import BIGINT, TEXT, struct
 from innflow.sources.files import LandingFolder
-from innflow.sources.folders import Folder
-from innflow.sources.schemas import BIGINT, TEXT, struct
 
 # Spark's default format would cut timestamps to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "ignoreNullFields": "false"}

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from innflow.folders import Folder, Journal, partition_name, partition_value, safe_name
 from innflow.functions.columns import named
 from innflow.session import concurrently
 from innflow.sources.evolution import nullable, widen
-from innflow.sources.folders import Folder, Journal, partition_name, partition_value, safe_name
 from innflow.sources.keyed import KeyedTable
 
 
@@ -117,8 +117,11 @@ class Table:
     def replace(self, rows: DataFrame, *, cluster: bool = True) -> None:
         """Make ``rows`` the table's whole content and schema."""
         self.create(rows.schema)
-        writer = self._writer(rows, cluster).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        if len(self.partition_by) == 1 and (stored := self.partition_values()):
+            self._swap_partitions(rows, stored, cluster)
+        else:
+            writer = self._writer(rows, cluster).option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").parquet(self.path)
         self._note(nullable(rows.schema))
 
     def replace_partitions(
@@ -126,17 +129,10 @@ class Table:
     ) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave the others as they are.
 
-        Spark swaps the new files in only after all input has been read. Values of the first
-        partition column that are in ``scope`` but get no rows end empty.
+        Values of the first partition column that are in ``scope`` but get no rows end empty.
         """
         self._admit(rows.schema)
-        folders = {partition_value(name): name for name in self._folder.entries()}
-        in_scope = [folders[it] for it in map(str, scope) if it in folders] if folders else []
-        before = {name: self._folder.entries(name) for name in in_scope}
-        writer = self._writer(rows, cluster).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        if untouched := [name for name in in_scope if self._folder.entries(name) == before[name]]:
-            concurrently(self.spark, partial(self._overwrite, self._scan([]), 1), untouched)
+        self._swap_partitions(rows, scope, cluster)
 
     def write_partition(self, rows: DataFrame, **values: object) -> None:
         """Stamp ``rows`` with values of the leading partition columns and make them its content.
@@ -147,13 +143,16 @@ class Table:
         self._admit(stamped.schema)
         self._overwrite(stamped, len(values), self._partition_folder(values))
 
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return self.spark.range(0).select(*blanks).limit(0)
+
     def _scan(self, paths: list[str]) -> DataFrame:
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         if not paths:
-            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*blanks).limit(0)
+            return self._no_rows(schema)
         scan = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return scan.select(
             *(
@@ -172,6 +171,17 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         return writer.partitionBy(*columns)
 
+    def _swap_partitions(self, rows: DataFrame, scope: Iterable[object], cluster: bool) -> None:
+        """Spark swaps the new files in after all input has been read, but skips empty results."""
+        folders = {partition_value(name): name for name in self._folder.entries()}
+        in_scope = [folders[it] for it in map(str, scope) if it in folders] if folders else []
+        before = {name: self._folder.entries(name) for name in in_scope}
+        writer = self._writer(rows, cluster).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+        if untouched := [name for name in in_scope if self._folder.entries(name) == before[name]]:
+            nothing = self._no_rows(rows.schema)
+            concurrently(self.spark, partial(self._overwrite, nothing, 1), untouched)
+
     def _overwrite(self, rows: DataFrame, depth: int, folder: str) -> None:
         writer = self._writer(rows, depth=depth).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(f"{self.path}/{folder}")

@@ -9,9 +9,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innflow.folders import Folder
+from innflow.schemas import TEXT, struct
 from innflow.sources.files import open_folder
-from innflow.sources.folders import Folder
-from innflow.sources.schemas import TEXT, struct
 
 
 class AuthenticationError(RuntimeError):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innflow.operators.sizing import collect_config, narrow_to
+from innflow.operators.sizing import collect_config, narrow_to, row_bytes
 from innflow.sources.tables import Warehouse
 from innflow.workspace import materialize
 
@@ -29,10 +29,11 @@ class FirstArrivals:
             rows.withColumns({"month": F.trunc(self._day, "month"), "batch_id": F.lit(batch_id)})
         )
         self.table.create(rows.schema)
-        months = dict(collect_config(rows.groupBy("month").count(), "months"))
+        key_bytes = rows.groupBy("month").agg(F.sum(row_bytes(*self._keys)))
+        months = dict(collect_config(key_bytes, "months"))
 
         stored = self.table.read_partitions([{"month": month} for month in months])
         earlier = stored.where(F.col("batch_id") < batch_id).select(*self._keys)
-        repeats = narrow_to(earlier, rows, self._keys, known_rows=sum(months.values()))
+        repeats = narrow_to(earlier, rows, self._keys, known_bytes=sum(months.values()))
         self.table.replace_partitions(rows.join(repeats, self._keys, "left_anti"))
         return self.table.read_partitions([{"month": it, "batch_id": batch_id} for it in months])

@@ -1,6 +1,5 @@
 """Running Python inside Spark tasks, for the work that the JVM cannot do: calls and file access."""
 
-import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -9,13 +8,11 @@ from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from innflow.sources.folders import Folder
-from innflow.workspace import new_folder
-
 Record = dict[str, Any]
 
 _BATCH_ROWS = 10_000
@@ -25,18 +22,21 @@ _shipping_lock = threading.Lock()
 
 
 def ship_package(spark: SparkSession, package: str) -> None:
-    """Make a top-level package importable on executors, unless ``<package>.zip`` already is."""
+    """Make a top-level package importable on executors, unless ``<package>.zip`` already is.
+
+    The archive lies among Spark's own files, which Spark serves to every executor that ever joins.
+    """
     name = f"{package}.zip"
     with _shipping_lock:
         if any(file.endswith(f"/{name}") for file in spark.sparkContext.listFiles):
             return
-        root, archive = Path(import_module(package).__file__).parent, io.BytesIO()
+        root = Path(import_module(package).__file__).parent
+        archive = Path(SparkFiles.getRootDirectory(), "shipped-code", name)
+        archive.parent.mkdir(exist_ok=True)
         with zipfile.ZipFile(archive, "w") as modules:
             for module in root.rglob("*.py"):
                 modules.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, new_folder(spark, "code"))
-        folder.write_new(name, archive.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
+        spark.sparkContext.addPyFile(str(archive))
 
 
 def map_batches(

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innflow.sources.folders import Folder
+from innflow.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

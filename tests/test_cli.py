@@ -40,7 +40,8 @@ def run(warehouse, tmp_path):
         ("email-feed --send-to-folder {folder}/sent", "receipts/email-welcome"),
         ("sms-feed --send-to-folder {folder}/sent --shards 2", "ledgers/sms-list-1"),
         ("raw-feed --send-to-folder {folder}/sent --connections 2", "receipts/raw-records"),
-        ("reconcile --reload", "raw_lines"),
+        ("reconcile --own --reload", "raw_lines"),
+        ("reconcile --tables db_raw.kiosk", "load_reconciliation"),
         ("ingest", "ingest_sources"),
         ("parse", "parsed_lines"),
     ],

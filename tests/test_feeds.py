@@ -11,9 +11,9 @@ from innflow.plans.sms_feed import SmsFeed
 from innflow.queries import feeds
 from innflow.queries.feeds_sql import AUDIENCE, MESSAGES
 from innflow.queries.settings import QUIZ_LIST, WELCOME
+from innflow.schemas import QUIZ_FORMS, SIGNUP_FORMS
 from innflow.sources.outbox import Delivery, DeliveryInterrupted
 from innflow.sources.retry import Retry
-from innflow.sources.schemas import QUIZ_FORMS, SIGNUP_FORMS
 from innflow.sources.transport import AuthenticationError, FileTransport
 from tests.services import LockedService, UnreliableService, WorkerKillingService
 from tests.support import at, duck, frame, rows_of, stopping_at
@@ -120,6 +120,7 @@ def test_the_ledger_never_runs_ahead_of_the_service(spark, warehouse, inbox):
     with pytest.raises(DeliveryInterrupted):
         feed.send_new(forms, "daily", Delivery(down, retry=NO_PAUSE))
     assert feed.ledger.read().where("x_value = '+12025550000'").count() == 0
+    assert feed.ledger.read().count() == 50 * len(received_keys(spark, inbox)) > 0
 
     delivery = Delivery(FileTransport(spark, inbox))
     with stopping_at(feed.ledger, "write_partition"):

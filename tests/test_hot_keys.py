@@ -46,6 +46,7 @@ def largest_share(df):
 def test_duplicates_are_exact_whichever_keys_are_broadcast(
     skewed, monkeypatch, hot_rows, max_hot_keys
 ):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
     flagged = rows_of(flag_duplicates(skewed, "key"), "key", "key_copies", F.spark_partition_id())
@@ -109,7 +110,7 @@ def test_a_hot_id_of_a_batch_is_split_in_the_anti_join(skewed, configure):
 
 
 def test_a_large_side_is_neither_broadcast_nor_collected(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 700)
     monkeypatch.setattr(sizing, "MAX_CONFIG_ROWS", 10)
     stored = spark.range(100)
     for rows, small in ((10, True), (11, False)):
@@ -117,6 +118,7 @@ def test_a_large_side_is_neither_broadcast_nor_collected(spark, monkeypatch):
         assert ("BroadcastHashJoin" in executed_plan(joined)) == small
         assert joined.count() == rows
         assert sizing.narrow_to(stored, spark.range(rows), ["id"]).count() == (10 if small else 100)
+    assert not sizing.is_small(spark.range(1).withColumn("notes", F.lit("x" * 700)))
     with pytest.raises(ValueError, match="more than 10 rules"):
         sizing.collect_config(stored, "rules")
 

@@ -128,7 +128,7 @@ def test_each_run_takes_the_next_files_and_a_restart_loads_none_twice(spark, war
         job.load_new_files()
     assert rows_of(job.sources.read(), "last_path") == [(key("C_9.csv"),), (None,), (None,)]
 
-    ingest({}).load_new_files()
+    ingest({key("A_0.csv"): "head\nlanded behind the stopped run\n"}).load_new_files()
     assert contents(job) == {"a": ["a1", "a2"], "b": ["b1"], "c": ["old"]}
 
     summary = ingest({key("B_1a.csv"): "header only\n"}).load_new_files()
@@ -166,6 +166,10 @@ def test_a_reload_touches_only_flagged_tables_and_can_be_repeated(spark, warehou
         ("two", "append", True, key("A_3.csv")),
     ]
 
+    # By the warehouse's own counts, only the table whose statistics were wrong is still short.
+    afterwards = Reconciliation(job.sources.read(), job.row_counts(), landing, LAYOUT)
+    assert rows_of(afterwards.sources.where("needs_reload"), "table_name") == [("db_raw.c",)]
+
 
 def test_a_report_honours_its_arguments_and_lists_skipped_files(spark, warehouse, land):
     sources = frame(spark, SOURCES, [source("one", "a"), source("two", "b")])

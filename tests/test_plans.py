@@ -8,7 +8,7 @@ import pytest
 from innflow.operators import forms, quality, responses
 from innflow.operators.branches import BranchRegistry
 from innflow.operators.cleansing import cleanse_customers
-from innflow.operators.entities import BILLS, BOOKINGS
+from innflow.operators.entities import BILLS, RESERVATIONS
 from innflow.operators.extraction import extract
 from innflow.operators.phones import DialPlan
 from innflow.operators.rules import suite_for
@@ -53,7 +53,7 @@ def test_all_rules_of_a_table_share_one_scan_of_their_columns(inputs):
 
 def test_time_ranges_reach_the_scan(inputs):
     registry = BranchRegistry(inputs["branches"])
-    pulls = extract(inputs["reservations"], BOOKINGS, registry, INCREMENTAL_SYNC)
+    pulls = extract(inputs["reservations"], RESERVATIONS, registry, INCREMENTAL_SYNC)
     for column in ("created_utc", "updated_utc"):
         assert f"GreaterThanOrEqual({column},2025-01-07T00:00:00Z)" in pushed_filters(pulls)
     assert shuffle_keys(executed_plan(pulls)) == []

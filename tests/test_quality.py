@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from innflow.operators.profiling import suggest_rules
 from innflow.operators.quality import TAGS, quarantine_rows, rule_counts, tag_violations
 from innflow.operators.rules import BUILT_IN_RULES, Check, RuleConfigError, Suite, custom_rule
 from innflow.plans.quality import QualityJob, SplitTables
@@ -82,6 +83,11 @@ def test_a_rerun_replaces_its_own_day_and_the_split(spark, warehouse, people):
     assert totals == [(1736208000, 4)] * 2 + [(1736294400, 0)] * 2
 
 
+def test_an_empty_table_suggests_nothing(people):
+    suggestions = suggest_rules(people.where("age > 99"), configured=[]).drop("rule_name")
+    assert rows_of(suggestions) == [("name", 0, 0, False, False)] * 8
+
+
 def test_a_custom_rule_leaves_the_built_in_ones_alone():
     assert "mine" in custom_rule("mine", lambda value: value > 0) and "mine" not in BUILT_IN_RULES
     with pytest.raises(RuleConfigError, match="already exists"):

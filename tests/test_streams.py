@@ -7,8 +7,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from innflow import schemas
 from innflow.operators.branches import BranchRegistry
-from innflow.operators.entities import BOOKINGS, RATES
+from innflow.operators.entities import RATES, RESERVATIONS
 from innflow.operators.rules import BUILT_IN_RULES, Check, Suite
 from innflow.plans.email_feed import EmailFeed
 from innflow.plans.sms_feed import SmsFeed
@@ -17,7 +18,6 @@ from innflow.queries import streams
 from innflow.queries.feeds_sql import AUDIENCE
 from innflow.queries.settings import LAYOUT, QUIZ_LIST, WELCOME
 from innflow.queries.shared_sql import spaced, utc
-from innflow.sources import schemas
 from innflow.sources.outbox import Delivery
 from innflow.sources.tables import InputTables
 from innflow.sources.transport import FileTransport
@@ -116,7 +116,7 @@ def test_a_version_is_remembered_however_late_it_comes_again(warehouse, run_with
 
 def test_a_watermark_drops_the_repeats_of_overlapping_pulls(spark, warehouse, run_with_a_replay):
     registry = BranchRegistry(InputTables(spark, data_set("sf0.001"))["branches"])
-    job = entities.EntityStream(EntitySync(warehouse, registry), BOOKINGS, timedelta(days=2))
+    job = entities.EntityStream(EntitySync(warehouse, registry), RESERVATIONS, timedelta(days=2))
     first, second = [version(EARLY, MONDAY)] * 2, [version(EARLY, TUESDAY), version(LATE, TUESDAY)]
     run_with_a_replay(job.start, (job, "load"), schemas.RESERVATIONS, first, second)
     assert rows_of(job.table.read(), "landed_at") == [(MONDAY,), (TUESDAY,)]

@@ -10,8 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from innflow import schemas
+from innflow.folders import Journal
 from innflow.operators.branches import BRANCH, BranchRegistry
-from innflow.operators.entities import BOOKINGS, ENTITIES, RATES, SyncMode, SyncRun
+from innflow.operators.entities import ENTITIES, RATES, RESERVATIONS, SyncMode, SyncRun
 from innflow.operators.extraction import date_windows, extraction_grid
 from innflow.operators.preparation import default_transforms
 from innflow.operators.responses import document_counts
@@ -22,10 +24,8 @@ from innflow.plans.sync import EntitySync, LandedEntities, entity_table
 from innflow.queries.shared_sql import RECORDS
 from innflow.queries.sync import load_with_inferred_schema
 from innflow.sources.api import Credentials, SourceRequest
-from innflow.sources.folders import Journal
 from innflow.sources.outbox import Delivery
 from innflow.sources.retry import Retry
-from innflow.sources.schemas import API_RESPONSES, RESERVATIONS
 from innflow.sources.snapshots import scan_json_documents
 from innflow.sources.tables import InputTables
 from tests.services import HotelSystem, KeyCheckingService
@@ -55,7 +55,7 @@ def answers(spark, entity, records_by_branch):
         (number, number, branch, entity, 1, 200, json.dumps({entity: records}), NOW)
         for number, (branch, records) in enumerate(records_by_branch.items())
     ]
-    return frame(spark, API_RESPONSES, rows)
+    return frame(spark, schemas.API_RESPONSES, rows)
 
 
 def bookings(spark, *times):
@@ -64,7 +64,7 @@ def bookings(spark, *times):
         common | {"id": created, "created_utc": created, "updated_utc": updated, "landed_at": NOW}
         for created, updated in times
     ]
-    return frame(spark, RESERVATIONS, rows)
+    return frame(spark, schemas.RESERVATIONS, rows)
 
 
 def test_windows_tile_the_years_and_a_leap_year_gets_a_short_one(spark):
@@ -121,13 +121,14 @@ def test_a_branch_that_lost_its_services_ends_without_rates(spark, warehouse):
 
 
 @pytest.mark.parametrize(("drop_repeats", "appended"), [(False, 4), (True, 1)])
-def test_an_incremental_run_only_appends(spark, warehouse, drop_repeats, appended):
+def test_an_incremental_run_appends_once(spark, warehouse, drop_repeats, appended):
     new = ("2025-01-07T01:00:00Z", "2025-01-07T02:00:00Z")
     records = bookings(spark, ("2024-05-05T00:00:00Z", ""), new, new)
     job = EntitySync(warehouse, branches(spark), drop_repeats=drop_repeats)
-    table = job.load(records, BOOKINGS, SyncRun(NOW, SyncMode.FULL))
+    table = job.load(records, RESERVATIONS, SyncRun(NOW, SyncMode.FULL))
     backfill = set(data_files(table.path))
-    job.load(records, BOOKINGS, SyncRun(NOW))
+    for _ in range(2):
+        job.load(records, RESERVATIONS, SyncRun(NOW))
     assert table.read().count() == 1 + appended and backfill < set(data_files(table.path))
 
 
@@ -141,7 +142,7 @@ def test_catching_up_redoes_only_the_interrupted_run(spark, warehouse):
     records = bookings(spark, *((f"{day}T10:00:00Z",) * 2 for day in days))
 
     def job():
-        return CatchUp(EntitySync(warehouse, branches(spark)), BOOKINGS)
+        return CatchUp(EntitySync(warehouse, branches(spark)), RESERVATIONS)
 
     job().run_through(records, date(2025, 1, 2))
     finished = set(data_files(job().table.path))
@@ -179,9 +180,9 @@ def test_inferred_tables_take_their_types_from_the_json_and_grow(spark, warehous
         **dict.fromkeys(["AtUtc", "Bare", "Id", "Mixed", "Never", "New"], "string"),
         "Sum": "struct<Net:double,Tax:boolean>",
         "a.b `c": "array<array<bigint>>",
-        "id_": "bigint",
+        "id__2": "bigint",
     }
-    assert rows_of(loaded, "Id", "id_", "Sum.Net", "Mixed", "Never", "AtUtc") == [
+    assert rows_of(loaded, "Id", "id__2", "Sum.Net", "Mixed", "Never", "AtUtc") == [
         ("007", 1, 1.0, "1", None, None),
         ("008", None, 2.5, '{"x":1}', None, "1 2"),
         ("9", 2, 3.0, None, "4", None),
@@ -189,6 +190,17 @@ def test_inferred_tables_take_their_types_from_the_json_and_grow(spark, warehous
     ]
 
 
+def test_a_field_that_changes_its_type_gets_a_second_column(spark, warehouse):
+    batches = [{"Sum": 1, "Tags": [1]}, {"Sum": 1.5, "Tags": [{"a": 1}]}, {"Sum": 2.5, "sum": "x"}]
+    for record in batches:
+        tables = sync.load_inferred(answers(spark, "Vouchers", {"H1": [record]}), warehouse, NOW)
+    assert rows_of(tables["Vouchers"].read(), "Sum", "Sum__2", "sum__3", "Tags", "Tags__2") == [
+        (1, None, None, [1], None),
+        (None, 1.5, None, None, [{"a": 1}]),
+        (None, 2.5, "x", None, None),
+    ]
+
+
 def test_inferred_tables_hold_every_value_of_the_sample(spark):
     def as_stored(record):
         times = {name: it and it.replace("T", " ") for name, it in record.items() if "Utc" in name}

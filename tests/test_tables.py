@@ -51,9 +51,16 @@ def test_a_failed_replacement_keeps_the_old_rows(spark, by_branch):
     before = rows_of(by_branch.read())
     with pytest.raises(PySparkException):
         by_branch.replace_partitions(failing(stays(spark, [("007", 9)])), scope=["007", ""])
+    with pytest.raises(PySparkException):
+        by_branch.replace(failing(stays(spark, [("007", 9)])))
     assert rows_of(by_branch.read()) == before
 
 
+def test_a_replacement_may_change_the_schema(spark, by_branch):
+    by_branch.replace(frame(spark, "n string, branch string", [("one", "007")]))
+    assert rows_of(by_branch.read()) == [("one", "007")]
+
+
 def test_a_table_gains_fields_at_any_depth_and_keeps_old_ones(spark, warehouse):
     table = warehouse.table("bills")
     table.append(frame(spark, "id int, old string, sum struct<net:int>", [(1, "x", {"net": 5})]))
@@ -102,12 +109,12 @@ def versions(spark, rows):
     return frame(spark, "id int, version int", rows)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
+@pytest.mark.parametrize("broadcast_limit", [0, 10_000])
 @pytest.mark.parametrize(("combine", "kept_version"), [(newest, 5), (None, 4)])
 def test_merges_insert_and_update(
     spark, warehouse, monkeypatch, broadcast_limit, combine, kept_version
 ):
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", broadcast_limit)
     table = warehouse.keyed_table("current", keys=["id"])
     for batch in ([], [(1, 5), (2, 5), (3, 5)], [(1, 6), (2, 4), (4, 1)], []):
         table.merge(versions(spark, batch), combine)
