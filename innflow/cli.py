@@ -111,6 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(commands.sms_feed, job, sending)
     option("--ledger", help="the ledger's folder (default: in the warehouse)")
     option("--shards", type=int, default=1, help="cut batches within this many shards")
+    option("--within", type=minutes, metavar="MINUTES", help="only submissions this recent")
+    option("--skip-unsubscribed", action="store_true", help="require is_unsubscribed to be 0")
     option("--resend-all", action="store_true", help="send everything, whatever the ledger says")
 
     add(commands.raw_feed, job, sending)

@@ -16,6 +16,7 @@ from innflow.functions.times import epoch_seconds
 from innflow.operators.branches import BranchRegistry
 from innflow.operators.entities import CUSTOMERS, ENTITIES, SyncRun, entity_named
 from innflow.operators.extraction import extraction_grid
+from innflow.operators.forms import filter_contactable, filter_trailing
 from innflow.operators.messages import Campaign
 from innflow.operators.preparation import default_transforms
 from innflow.operators.quality import daily_report
@@ -177,9 +178,13 @@ def email_feed(context: Context) -> None:
 
 def sms_feed(context: Context) -> None:
     """Subscribe the consenting phones that are newer than the ledger."""
-    feed = context.sms_feed
-    send = feed.send_all if context.options.resend_all else feed.send_new
-    sent = send(context.inputs["quiz_forms"], context.dispatch, context.delivery)
+    options, feed, quizzes = context.options, context.sms_feed, context.inputs["quiz_forms"]
+    if options.within:
+        quizzes = filter_trailing(quizzes, context.as_of, options.within)
+    if options.skip_unsubscribed:
+        quizzes = filter_contactable(quizzes, unsubscribed="is_unsubscribed")
+    send = feed.send_all if options.resend_all else feed.send_new
+    sent = send(quizzes, context.dispatch, context.delivery)
     log.info("%d profiles delivered", sent.count())
 
 

@@ -71,13 +71,16 @@ def membership_flags(df: DataFrame) -> DataFrame:
 
 
 def cleanse_customers(df: DataFrame, dial_plan: DialPlan) -> DataFrame:
-    """Add every cleansed column, without a shuffle. Works on a batch and on a stream."""
+    """Add every cleansed column, without a shuffle. Works on a batch and on a stream.
+
+    The joins come first: fused with the text work, they make a method too long for the JIT.
+    """
     return (
-        df.transform(clean_names)
-        .transform(clean_emails)
-        .transform(standardize_phones, dial_plan)
-        .transform(clean_phones)
+        df.transform(standardize_phones, dial_plan)
         .transform(enrich_phones, dial_plan)
+        .transform(clean_phones)
+        .transform(clean_names)
+        .transform(clean_emails)
         .transform(membership_flags)
         .drop("phone_digits", "phone_standard", "matched_prefix")
     )

@@ -1,4 +1,4 @@
-"""Attaching a per-key aggregate to every row without sending a hot key to one task."""
+"""Joining and writing by a key without sending a hot key's rows to one task."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,18 @@ HOT_KEY_ROWS = 100_000
 # Bounds the broadcast. A key outside the hottest 2,000 holds at most 0.05% of the rows.
 MAX_HOT_KEYS = 2_000
 
+WRITE_SALTS = 4
+
+
+def for_writing(df: DataFrame, partition: str) -> DataFrame:
+    """Arrange rows so that each value of a partition column gets few, well-sized files.
+
+    A salt spreads a hot value over several tasks from the start, and rebalancing splits whatever
+    is still too large by its bytes.
+    """
+    salted = df.withColumn("_salt", F.spark_partition_id() % WRITE_SALTS)
+    return salted.hint("rebalance", partition, "_salt").drop("_salt")
+
 
 def with_group_value(df: DataFrame, key: str, name: str, aggregate: Column) -> DataFrame:
     """Add ``aggregate`` over the rows that share a row's ``key``, as the column ``name``.

@@ -8,6 +8,7 @@ from innflow.operators import ingestion, routing
 from innflow.operators.reconciliation import APPEND
 from innflow.operators.routing import Layout
 from innflow.operators.sizing import broadcast_if_small, narrow_to
+from innflow.operators.skew import for_writing
 from innflow.operators.versions import latest_per_key
 from innflow.schemas import BIGINT, TEXT, struct
 from innflow.sources.files import Landing, tasks_for
@@ -83,8 +84,9 @@ class Ingest:
         lines = self._lines_of(appending)
         if resumed:
             written = narrow_to(self.lines.read(), appending, _LOAD_KEYS)
-            lines = lines.join(written, [*_LOAD_KEYS, "line_order"], "left_anti")
-        self.lines.append(lines, cluster=resumed)
+            missing = lines.join(written, [*_LOAD_KEYS, "line_order"], "left_anti")
+            lines = for_writing(missing, "table_name")
+        self.lines.append(lines)
 
         summary = materialize(ingestion.run_summary(sources, self._counted(taken)))
         cursors = summary.select("source_name", F.col("new_last_path").alias("last_path"))
@@ -143,7 +145,7 @@ class Ingest:
 
     def _replace(self, tables: DataFrame, files: DataFrame) -> None:
         names = (row.table_name for row in tables.select("table_name").toLocalIterator())
-        self.lines.replace_partitions(self._lines_of(files), scope=names, cluster=False)
+        self.lines.replace_partitions(self._lines_of(files), scope=names)
 
     def _update_sources(self, changes: DataFrame) -> None:
         kept = self.sources.read().drop(*set(changes.columns) - {"source_name"})
@@ -168,7 +170,7 @@ class ParsedLines:
         lines = ingestion.data_lines(routed(landing.texts()), layout)
         parsed = ingestion.parse_lines(lines.select(*_LINE_COLUMNS))
         raw_text = F.when(~F.col("is_good"), F.col("line"))
-        self._both.replace(parsed.withColumn("line", raw_text), cluster=False)
+        self._both.replace(parsed.withColumn("line", raw_text))
         return ingestion.parse_summary(routed(landing.listing()), self._both.read())
 
     def rows(self) -> DataFrame:

@@ -36,7 +36,7 @@ class SplitTables:
         self.suite.require_columns(source)
         tagged = quality.tag_violations(source, self.suite.checks)
         verdict = F.when(quality.is_clean(), CLEAN).otherwise(QUARANTINE)
-        self._both.replace(tagged.withColumn(VERDICT, verdict), cluster=False)
+        self._both.replace(tagged.withColumn(VERDICT, verdict))
         for empty in {CLEAN, QUARANTINE}.difference(self._both.partition_values()):
             self._both.write_partition(tagged.limit(0), **{VERDICT: empty})
 
@@ -110,7 +110,7 @@ class QualityJob:
             arrival = arrivals[suite.table_name]
             return quality.rule_history(table, suite, arrival, first_day, last_day)
 
-        self.history.replace_partitions(self.over_suites(history))
+        self.history.replace_partitions(self.over_suites(history).repartition("report_day"))
 
     def run(self, day: date) -> DataFrame:
         """Store the day's report and split every table. Returns the report with the split sizes."""

@@ -24,6 +24,7 @@ from innflow.operators.preparation import (
     prepare_entity,
     stamp_lineage,
 )
+from innflow.operators.skew import for_writing
 from innflow.operators.versions import unseen_ids
 from innflow.session import concurrently
 from innflow.sources.api import SourceTransport, scan_entities
@@ -125,9 +126,9 @@ class EntitySync:
         extracted = extract(records, entity, self.registry, run)
         if self.drop_repeats:
             extracted = drop_repeated_records(extracted, entity)
-        rows = prepare_entity(extracted, entity.name, self.transforms, run.as_of)
+        rows = self._prepared(extracted, entity, run.as_of)
         if run.rebuilds(entity):
-            table.replace_partitions(rows, self.registry.codes, cluster=not entity.shared)
+            table.replace_partitions(rows, self.registry.codes)
         else:
             table.append(rows)
         loads.append(note)
@@ -136,16 +137,19 @@ class EntitySync:
     def append_all(self, records: DataFrame, entity_name: str, as_of: datetime) -> Table:
         """Prepare and append records whatever their times, as for a one-off import."""
         entity = entity_named(entity_name)
-        assigned = assign_branch(records, entity, self.registry)
-        rows = prepare_entity(assigned, entity.name, self.transforms, as_of)
         table = entity_table(self.warehouse, entity.name)
-        table.append(rows, cluster=not entity.shared)
+        table.append(self._prepared(assign_branch(records, entity, self.registry), entity, as_of))
         return table
 
+    def _prepared(self, records: DataFrame, entity: Entity, as_of: datetime) -> DataFrame:
+        """Rows ready to write. A shared entity's all go to one branch and need no shuffle."""
+        rows = prepare_entity(records, entity.name, self.transforms, as_of)
+        return rows if entity.shared else for_writing(rows, BRANCH)
+
 
 def replace_branch(table: Table, rows: DataFrame, code: str) -> None:
     """Make ``rows`` the whole content of one branch. No rows leave the branch empty."""
-    table.replace_partitions(rows.withColumn(BRANCH, F.lit(code)), [code], cluster=False)
+    table.replace_partitions(rows.withColumn(BRANCH, F.lit(code)), [code])
 
 
 def append_unseen(
@@ -159,7 +163,7 @@ def append_unseen(
     table.create(batch.schema)
     keys = [BRANCH, entity.column("Id")]
     unseen = materialize(unseen_ids(batch, table.read(), keys, "insert_timestamp", as_of - memory))
-    table.append(unseen)
+    table.append(for_writing(unseen, BRANCH))
     return unseen
 
 

@@ -24,6 +24,7 @@ from innflow.operators.extraction import extraction_grid
 from innflow.operators.inference import infer_record_types, typed_records
 from innflow.operators.preparation import default_transforms, stamp_lineage
 from innflow.operators.shaping import union_all
+from innflow.operators.skew import for_writing
 from innflow.operators.versions import current_versions
 from innflow.plans import sync
 from innflow.plans.catch_up import CatchUp
@@ -205,7 +206,7 @@ def replace_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _reservations(spark, data_dir)
     backfilled = rows.where(FULL_SYNC.time_range.holds_utc_text(F.col("created_utc")))
     table = entity_table(new_warehouse(spark), RESERVATIONS.name)
-    table.append(rows.withColumn("load_no", F.lit(1)))
+    table.append(for_writing(rows, BRANCH).withColumn("load_no", F.lit(1)))
     reloads = {"H007": backfilled.where(F.col(BRANCH) == "H007"), "H001": rows.where(F.lit(False))}
     for load_no, (code, batch) in enumerate(reloads.items(), start=2):
         sync.replace_branch(table, batch.withColumn("load_no", F.lit(load_no)), code)
@@ -245,7 +246,7 @@ def append_unseen_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stamp_lineage(_reservations(spark, data_dir), F.col("landed_at"))
     loaded_before = F.col("landed_at") < F.lit(yesterday)
     table = entity_table(new_warehouse(spark), RESERVATIONS.name)
-    table.append(rows.where(loaded_before))
+    table.append(for_writing(rows.where(loaded_before), BRANCH))
     appended = sync.append_unseen(table, rows.where(~loaded_before), RESERVATIONS, yesterday)
     return appended.select("id", BRANCH, "booking_state", "updated_utc", "landed_at")
 

@@ -135,6 +135,6 @@ class Outbox:
             staged = Table(spark, new_folder(spark, "waves"), partition_by=["wave"])
             tasks = count * math.ceil(spark.sparkContext.defaultParallelism / count)
             cut = pending.repartitionByRange(tasks, "request_key")
-            staged.replace(cut.withColumn("wave", F.spark_partition_id() % count), cluster=False)
+            staged.replace(cut.withColumn("wave", F.spark_partition_id() % count))
             for wave in sorted(map(int, staged.partition_values())):
                 yield staged.read_partition(wave=wave)

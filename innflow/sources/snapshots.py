@@ -10,6 +10,7 @@ from innflow.folders import Folder
 from innflow.functions.text import null_if_empty
 from innflow.functions.times import epoch_seconds
 from innflow.operators.branches import BRANCH
+from innflow.operators.skew import for_writing
 from innflow.schemas import BIGINT, TEXT, struct
 from innflow.sources.files import LandingFolder
 
@@ -30,7 +31,7 @@ def write_json_snapshots(records: DataFrame, root: str, as_of: datetime) -> None
         F.struct("*").alias("data"),
         F.lit(epoch_seconds(as_of)).alias("ts"),
     )
-    writer = envelopes.hint("rebalance", BRANCH).write.partitionBy(BRANCH).options(**JSON_OPTIONS)
+    writer = for_writing(envelopes, BRANCH).write.partitionBy(BRANCH).options(**JSON_OPTIONS)
     if not records.isEmpty():
         writer.json(root)
 

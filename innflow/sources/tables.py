@@ -53,9 +53,7 @@ class Table:
     file's footer. It also marks the folder as a table: one that holds other files is never
     written to. Text partition columns do not tell null from ``''``; both read back as ``''``.
 
-    A partitioned write is first rebalanced, which gives each partition well-sized files and splits
-    a hot one over many tasks. ``cluster=False`` saves that shuffle where the rows are arranged
-    already, or go to so few partitions that every task may write to all of them.
+    Rows are written as they lie. Where they go to many partitions, pass them ``for_writing``.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -100,7 +98,7 @@ class Table:
         """The stored values, as text, of the partition column that follows the given ones."""
         return list(map(partition_value, self._folder.entries(self._partition_folder(values))))
 
-    def append(self, batch: DataFrame, *, cluster: bool = True) -> None:
+    def append(self, batch: DataFrame) -> None:
         """Add rows, matching columns by name. New fields become columns of the table.
 
         An empty batch is skipped: it writes no file and adds no column to an existing table.
@@ -112,27 +110,25 @@ class Table:
         if (widened != stored or not self.partition_by) and batch.isEmpty():
             return
         self._note(widened)
-        self._writer(batch, cluster).mode("append").parquet(self.path)
+        self._writer(batch).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame, *, cluster: bool = True) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content and schema."""
         self.create(rows.schema)
         if len(self.partition_by) == 1 and (stored := self.partition_values()):
-            self._swap_partitions(rows, stored, cluster)
+            self._swap_partitions(rows, stored)
         else:
-            writer = self._writer(rows, cluster).option("partitionOverwriteMode", "static")
+            writer = self._writer(rows).option("partitionOverwriteMode", "static")
             writer.mode("overwrite").parquet(self.path)
         self._note(nullable(rows.schema))
 
-    def replace_partitions(
-        self, rows: DataFrame, scope: Iterable[object] = (), *, cluster: bool = True
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, scope: Iterable[object] = ()) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave the others as they are.
 
         Values of the first partition column that are in ``scope`` but get no rows end empty.
         """
         self._admit(rows.schema)
-        self._swap_partitions(rows, scope, cluster)
+        self._swap_partitions(rows, scope)
 
     def write_partition(self, rows: DataFrame, **values: object) -> None:
         """Stamp ``rows`` with values of the leading partition columns and make them its content.
@@ -163,27 +159,24 @@ class Table:
             )
         )
 
-    def _writer(self, rows: DataFrame, cluster: bool = True, depth: int = 0) -> DataFrameWriter:
-        columns = self.partition_by[depth:]
-        rows = rows.drop(*self.partition_by[:depth])
-        if columns and cluster:
-            rows = rows.hint("rebalance", *columns)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        return writer.partitionBy(*columns)
+    def _writer(self, rows: DataFrame, depth: int = 0) -> DataFrameWriter:
+        """A writer for the folder that lies ``depth`` partition columns down."""
+        writer = rows.drop(*self.partition_by[:depth]).write.partitionBy(*self.partition_by[depth:])
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
-    def _swap_partitions(self, rows: DataFrame, scope: Iterable[object], cluster: bool) -> None:
+    def _swap_partitions(self, rows: DataFrame, scope: Iterable[object]) -> None:
         """Spark swaps the new files in after all input has been read, but skips empty results."""
         folders = {partition_value(name): name for name in self._folder.entries()}
         in_scope = [folders[it] for it in map(str, scope) if it in folders] if folders else []
         before = {name: self._folder.entries(name) for name in in_scope}
-        writer = self._writer(rows, cluster).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         if untouched := [name for name in in_scope if self._folder.entries(name) == before[name]]:
             nothing = self._no_rows(rows.schema)
             concurrently(self.spark, partial(self._overwrite, nothing, 1), untouched)
 
     def _overwrite(self, rows: DataFrame, depth: int, folder: str) -> None:
-        writer = self._writer(rows, depth=depth).option("partitionOverwriteMode", "static")
+        writer = self._writer(rows, depth).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _admit(self, schema: StructType) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.operators.sizing import collect_config, narrow_to, row_bytes
+from innflow.operators.skew import for_writing
 from innflow.sources.tables import Warehouse
 from innflow.workspace import materialize
 
@@ -35,5 +36,6 @@ class FirstArrivals:
         stored = self.table.read_partitions([{"month": month} for month in months])
         earlier = stored.where(F.col("batch_id") < batch_id).select(*self._keys)
         repeats = narrow_to(earlier, rows, self._keys, known_bytes=sum(months.values()))
-        self.table.replace_partitions(rows.join(repeats, self._keys, "left_anti"))
+        new = rows.join(repeats, self._keys, "left_anti")
+        self.table.replace_partitions(for_writing(new, "month"))
         return self.table.read_partitions([{"month": it, "batch_id": batch_id} for it in months])

@@ -39,6 +39,7 @@ def run(warehouse, tmp_path):
         ("customers", "name_gender_predictions"),
         ("email-feed --send-to-folder {folder}/sent", "receipts/email-welcome"),
         ("sms-feed --send-to-folder {folder}/sent --shards 2", "ledgers/sms-list-1"),
+        ("sms-feed --send-to-folder {folder}/sent --within 10 --skip-unsubscribed", "outbox"),
         ("raw-feed --send-to-folder {folder}/sent --connections 2", "receipts/raw-records"),
         ("reconcile --own --reload", "raw_lines"),
         ("reconcile --tables db_raw.kiosk", "load_reconciliation"),
