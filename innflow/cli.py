@@ -21,6 +21,8 @@ _EXPECTED_FAILURES = (
     AuthenticationError,
     DeliveryInterrupted,
     FetchFailed,
+    FileExistsError,
+    FileNotFoundError,
     MissingTable,
     RuleConfigError,
     commands.UsageError,
@@ -41,6 +43,13 @@ def years(text: str) -> range:
     return range(int(first), int(last or first) + 1)
 
 
+def count(text: str) -> int:
+    """A whole number from 1 up."""
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 def minutes(text: str) -> timedelta:
     """A number of minutes."""
     return timedelta(minutes=float(text))
@@ -67,7 +76,7 @@ def _option_groups() -> tuple[argparse.ArgumentParser, ...]:
     target = sending.add_mutually_exclusive_group()
     target.add_argument("--transport", metavar="MODULE:FACTORY", help="makes a service's client")
     target.add_argument("--send-to-folder", metavar="FOLDER", help="deliver as JSON lines instead")
-    sending.add_argument("--connections", type=int, help="parallel senders (default: one per core)")
+    sending.add_argument("--connections", type=count, help="senders (default: one per core)")
 
     landing.add_argument("--landing", help="a folder of files (default: the table landed_files)")
     return session, job, sending, landing
@@ -99,18 +108,19 @@ def build_parser() -> argparse.ArgumentParser:
     option("--entities", nargs="+", choices=list(ENTITIES), default=list(ENTITIES))
     option("--drop-repeats", action="store_true", help="load a record once if both pulls take it")
     option("--source", metavar="MODULE:FACTORY", help="fetch first, through this transport")
-    option("--connections", type=int, help="parallel callers (default: one per core)")
+    option("--connections", type=count, help="callers (default: one per core)")
 
     option = add(commands.catch_up, job)
     option("entity", choices=[name for name, entity in ENTITIES.items() if entity.bases])
     option("--years", type=years, default=SyncRun.years, help="to backfill, like 2019-2024")
 
+    add(commands.load_inferred, job)
     add(commands.customers, job)
     add(commands.email_feed, job, sending)
 
     option = add(commands.sms_feed, job, sending)
     option("--ledger", help="the ledger's folder (default: in the warehouse)")
-    option("--shards", type=int, default=1, help="cut batches within this many shards")
+    option("--shards", type=count, default=1, help="cut batches within this many shards")
     option("--within", type=minutes, metavar="MINUTES", help="only submissions this recent")
     option("--skip-unsubscribed", action="store_true", help="require is_unsubscribed to be 0")
     option("--resend-all", action="store_true", help="send everything, whatever the ledger says")

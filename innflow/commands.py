@@ -33,7 +33,7 @@ from innflow.plans.quality import QualityJob
 from innflow.plans.raw_feed import send_raw_records
 from innflow.plans.reconcile import Reconciliation
 from innflow.plans.sms_feed import SmsFeed
-from innflow.plans.sync import EntitySync, LandedEntities, fetch_responses
+from innflow.plans.sync import EntitySync, LandedEntities, append_inferred, fetch_responses
 from innflow.queries.catalog import QUERIES
 from innflow.schemas import SCHEMAS
 from innflow.sources.files import LandedTable, Landing, LandingFolder
@@ -159,6 +159,12 @@ def catch_up(context: Context) -> None:
     job.run_through(LandedEntities.of(context.inputs).records(entity), context.as_of.date())
 
 
+def load_inferred(context: Context) -> None:
+    """Append the raw records of any entities to tables whose schemas come from the JSON."""
+    tables = append_inferred(context.inputs["api_responses"], context.warehouse, context.as_of)
+    log.info("loaded %s", ", ".join(tables) or "nothing")
+
+
 def customers(context: Context) -> None:
     """Rebuild the combined customer table and the name-to-gender tables."""
     inputs, warehouse = context.inputs, context.warehouse

@@ -4,7 +4,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from typing import Any
+from typing import Any, Self
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -57,6 +57,12 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def required(self) -> Self:
+        """This folder, which must exist."""
+        if not self.exists():
+            raise FileNotFoundError(f"no folder {self.path}")
+        return self
+
     def entries(self, name: str = "") -> dict[str, int]:
         """The size of each visible file and folder directly below ``name``, by its name."""
         statuses = self._fs.listStatus(self._resolve(name)) if self.exists(name) else []

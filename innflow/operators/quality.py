@@ -78,12 +78,10 @@ def quality_report(df: DataFrame, suite: Suite, day: date) -> DataFrame:
 
 
 def daily_report(results: DataFrame, day: date) -> DataFrame:
-    """One day of the stored count reports, with the counts formatted for reading."""
-    return (
-        results.where(F.col("report_time") == report_time(day))
-        .withColumns({name: F.format_number(name, 0) for name in COUNT_COLUMNS})
-        .drop("report_time")
-    )
+    """One day of the stored count reports, with every count formatted for reading."""
+    report = results.where(F.col("report_time") == report_time(day)).drop("report_time")
+    counts = [name for name, data_type in report.dtypes if data_type == "bigint"]
+    return report.withColumns({name: F.format_number(name, 0) for name in counts})
 
 
 def flag_duplicates(df: DataFrame, column: str, prefix: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Joining and writing by a key without sending a hot key's rows to one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,22 +34,40 @@ def with_group_value(df: DataFrame, key: str, name: str, aggregate: Column) -> D
     moving each group into one task. Here the aggregate is combined on the map side and joined
     back. While few keys repeat, as in a column that should be unique, the rows are not shuffled.
     """
-    value = named(key)
-    groups = materialize(
-        df.where(value.isNotNull())
-        .groupBy(value.alias("_key"))
-        .agg(F.count("*").alias("_rows"), aggregate.alias("_value"))
-        .where(F.col("_rows") > 1)
+    repeated = _groups(df, named(key), aggregate.alias("_value")).where(F.col("_rows") > 1)
+    return _join_groups(df, named(key), repeated).withColumnRenamed("_value", name)
+
+
+def without_keys(df: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti-join on non-null keys, in which a key may be hot on either side."""
+    key = F.struct(*keys)
+    marks = unwanted.select(key.alias("_key"), F.lit(True).alias("_value")).distinct()
+    groups = _groups(df, key).join(marks, "_key", "left")
+    # A hot key must be known as hot even if it is wanted.
+    notable = groups.where(F.col("_value") | (F.col("_rows") >= HOT_KEY_ROWS))
+    return _join_groups(df, key, notable).where(F.col("_value").isNull()).drop("_value")
+
+
+def _groups(df: DataFrame, key: Column, *aggregates: Column) -> DataFrame:
+    return (
+        df.where(key.isNotNull())
+        .groupBy(key.alias("_key"))
+        .agg(F.count("*").alias("_rows"), *aggregates)
     )
+
+
+def _join_groups(df: DataFrame, key: Column, groups: DataFrame) -> DataFrame:
+    """Add the ``_value`` of each row's group, or null if that is not among ``groups``."""
+    groups = materialize(groups)
     if is_small(groups):
-        joined = df.join(F.broadcast(groups), value == F.col("_key"), "left")
+        joined = df.join(F.broadcast(groups), key == F.col("_key"), "left")
     else:
-        joined = _join_around_hot_keys(df, value, groups)
-    return joined.select(*map(named, df.columns), F.col("_value").alias(name))
+        joined = _join_around_hot_keys(df, key, groups)
+    return joined.select(*map(named, df.columns), "_value")
 
 
-def _join_around_hot_keys(df: DataFrame, value: Column, groups: DataFrame) -> DataFrame:
-    """The hottest keys get their ``_value`` by broadcast, and all others in a shuffle join.
+def _join_around_hot_keys(df: DataFrame, key: Column, groups: DataFrame) -> DataFrame:
+    """The hottest keys get their value by broadcast, and all others in a shuffle join.
 
     In that join, the rows that need no partner are salted so that they stay spread as they were.
     """
@@ -58,13 +78,13 @@ def _join_around_hot_keys(df: DataFrame, value: Column, groups: DataFrame) -> Da
         .select(F.struct("_key", "_value").alias("_hot"))
     )
     cold = groups.select(record(key=F.col("_key"), salt=-1).alias("_slot"), "_value")
-    needs_partner = value.isNotNull() & F.col("_hot").isNull()
+    needs_partner = key.isNotNull() & F.col("_hot").isNull()
     slot = record(
-        key=F.when(needs_partner, value),
+        key=F.when(needs_partner, key),
         salt=F.when(needs_partner, -1).otherwise(F.spark_partition_id()),
     )
     return (
-        df.join(F.broadcast(hot), value == F.col("_hot._key"), "left")
+        df.join(F.broadcast(hot), key == F.col("_hot._key"), "left")
         .withColumn("_slot", slot)
         .join(cold, "_slot", "left")
         .withColumn("_value", F.coalesce("_hot._value", "_value"))

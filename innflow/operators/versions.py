@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from innflow.functions.columns import named
 from innflow.functions.times import utc_instant
-from innflow.operators.sizing import splittable
+from innflow.operators.skew import without_keys
 
 
 def latest_per_key(
@@ -38,6 +38,4 @@ def unseen_ids(
     batch: DataFrame, target: DataFrame, keys: Sequence[str], loaded_at: str, since: datetime
 ) -> DataFrame:
     """The rows of ``batch`` whose keys were not loaded into ``target`` at or after ``since``."""
-    recent = target.where(F.col(loaded_at) >= F.lit(since)).select(*keys).distinct()
-    unseen = batch.join(splittable(recent), list(keys), "left_anti")
-    return unseen.select(*map(named, batch.columns))
+    return without_keys(batch, target.where(F.col(loaded_at) >= F.lit(since)), keys)

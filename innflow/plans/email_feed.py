@@ -1,6 +1,5 @@
 """The e-mail feed: one transactional message for each sign-up."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +27,7 @@ class EmailFeed:
         self.name = f"email-{campaign.name}"
         self.outbox = Outbox(warehouse, self.name)
         self._campaign = campaign
+        self._polls = warehouse.journal(self.name)
 
     def send_recent(
         self,
@@ -38,7 +38,8 @@ class EmailFeed:
     ) -> DataFrame:
         """One poll: a message per row submitted in the ``span`` before ``as_of``.
 
-        Returns the delivered messages, numbered from the newest.
+        What earlier polls stored but could not send goes out too, since no later span covers it.
+        Returns this poll's delivered messages, numbered from the newest.
         """
         dispatch = f"poll-{epoch_seconds(as_of)}"
 
@@ -47,16 +48,22 @@ class EmailFeed:
             numbered = order_rows(messages, [F.desc("epoch_time"), F.asc("fill_id")])
             return self._requests(numbered, F.lit(dispatch), F.col("position"))
 
-        return self._send(dispatch, build, delivery)
+        self.outbox.store(dispatch, build)
+        unfinished = sorted({*(self._polls.last() or {}).get("unfinished", []), dispatch})
+        self._polls.append({"unfinished": unfinished})
+        left = [poll for poll in unfinished if not self.outbox.deliver(poll, delivery)]
+        self._polls.append({"unfinished": left})
+        return self.outbox.confirmed(dispatch)
 
-    def send_rows(self, signups: DataFrame, dispatch: str, delivery: Delivery) -> DataFrame:
-        """A message per row of any time, repeats included. Returns the delivered messages."""
+    def send_rows(self, signups: DataFrame, dispatch: str, delivery: Delivery) -> None:
+        """Send a message per row of any time, repeats included."""
 
         def build() -> DataFrame:
             messages = signup_messages(signups, self._campaign)
             return self._requests(messages, F.lit(dispatch), F.monotonically_increasing_id())
 
-        return self._send(dispatch, build, delivery)
+        self.outbox.store(dispatch, build)
+        self.outbox.deliver(dispatch, delivery)
 
     def store_fills(self, signups: DataFrame, dispatch: str) -> None:
         """Put a backlog into the outbox for later delivery: one message per distinct fill."""
@@ -71,8 +78,3 @@ class EmailFeed:
         return message_payloads(messages, self._campaign).withColumns(
             {"request_key": key, "route": F.col("message_key")}
         )
-
-    def _send(self, dispatch: str, build: Callable[[], DataFrame], delivery: Delivery) -> DataFrame:
-        self.outbox.store(dispatch, build)
-        self.outbox.deliver(dispatch, delivery)
-        return self.outbox.confirmed(dispatch)

@@ -167,7 +167,7 @@ def append_unseen(
     return unseen
 
 
-def load_inferred(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> dict[str, Table]:
+def append_inferred(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> dict[str, Table]:
     """Append the records of any entities to tables whose columns come from the JSON itself.
 
     A table gains the fields that later batches bring. Lineage stands in the struct ``_source``, so

@@ -271,7 +271,7 @@ def reservations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_with_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every entity's records under schemas taken from the JSON, and return them all."""
     raw = InputTables(spark, data_dir)["api_responses"]
-    tables = sync.load_inferred(raw, new_warehouse(spark), NOW)
+    tables = sync.append_inferred(raw, new_warehouse(spark), NOW)
     loaded = (
         table.read().select(F.lit(name).alias("entity"), "_source.*", "*").drop("_source")
         for name, table in tables.items()

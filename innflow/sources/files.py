@@ -142,7 +142,7 @@ class LandingFolder:
 
     def __init__(self, spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES):
         self._spark = spark
-        self._uri = Folder(spark, root).uri
+        self._uri = Folder(spark, root).required().uri
         self._piece_bytes = piece_bytes
 
     @cached_property

@@ -27,8 +27,8 @@ class KeyedTable:
     one would touch nearly all files anyway, and meets the whole table in a single shuffle.
 
     A merge writes to a new folder and then notes which files now make up the table, so one that
-    stops midway leaves the previous table readable. Files that drop out of ``files()`` are left to
-    the storage's retention policy.
+    stops midway leaves the previous table readable. Superseded files stay on disk, so read the
+    table through ``read()``. Housekeeping may delete any data file that is not in ``files()``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):

@@ -2,9 +2,9 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from innflow.schemas import INT, TEXT, struct
 from innflow.sources.retry import Retry
 from innflow.sources.tables import Table, Warehouse
-from innflow.sources.transport import Rejected, Request, Transport
+from innflow.sources.transport import Rejected, Request, Send, Transport
 from innflow.tasks import Record, map_records, spread
 from innflow.workspace import new_folder
 
@@ -41,10 +41,10 @@ class Delivery:
     max_waves: int | None = None
 
 
-def _send_one(send: Callable[[Request], None], request: Request, retry: Retry) -> Record:
+def _send_one(connected: Callable[[], Send], request: Request, retry: Retry) -> Record:
     for attempt in retry:
         try:
-            send(request)
+            connected()(request)
             status, error = CONFIRMED, None
         except Exception as failure:
             # The message may quote credentials, so only the error's type is kept.
@@ -57,9 +57,11 @@ def _send_one(send: Callable[[Request], None], request: Request, retry: Retry) -
 
 def _send_all(delivery: Delivery, token: str | None, rows: Iterator[Record]) -> Iterator[Record]:
     """Ends quietly when the service is down, so that the task's receipts are still committed."""
-    with delivery.transport.connect(token) as send:
+    with ExitStack() as connections:
+        # Connecting on the first request makes a failure to connect one of its failed attempts.
+        connected = cache(lambda: connections.enter_context(delivery.transport.connect(token)))
         for row in rows:
-            receipt = _send_one(send, Request(**row), delivery.retry)
+            receipt = _send_one(connected, Request(**row), delivery.retry)
             yield receipt
             if receipt["status"] == FAILED:
                 return
@@ -102,15 +104,17 @@ class Outbox:
         dispatch: str,
         delivery: Delivery,
         add_credential: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Send the dispatch's pending requests. Nothing is sent if authentication fails.
+    ) -> bool:
+        """Send the dispatch's pending requests. False if ``max_waves`` left some of them.
 
-        ``add_credential`` adds a ``credential`` column on the way out, so that none is stored.
+        Nothing is sent if authentication fails. ``add_credential`` adds a ``credential`` column on
+        the way out, so that none is stored.
         """
         token = delivery.transport.authenticate()
         run = 1 + max(map(int, self.receipts.partition_values(dispatch=dispatch)), default=0)
-        waves = islice(self._waves(self.pending(dispatch), delivery.wave_size), delivery.max_waves)
-        for number, wave in enumerate(waves):
+        for number, wave in enumerate(self._waves(self.pending(dispatch), delivery.wave_size)):
+            if number == delivery.max_waves:
+                return False
             calls = spread(wave, "request_key", tasks=delivery.connections)
             fields = [F.col("request_key").alias("key"), "route", "payload"]
             if add_credential:
@@ -123,6 +127,7 @@ class Outbox:
             failures = self.receipts.read_partition(**place).where(F.col("status") == FAILED)
             if error := failures.agg(F.min("error")).first()[0]:
                 raise DeliveryInterrupted(f"dispatch {dispatch} stopped on repeated {error}")
+        return True
 
     @staticmethod
     def _waves(pending: DataFrame, wave_size: int) -> Iterator[DataFrame]:

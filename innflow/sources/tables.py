@@ -125,8 +125,10 @@ class Table:
     def replace_partitions(self, rows: DataFrame, scope: Iterable[object] = ()) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave the others as they are.
 
-        Values of the first partition column that are in ``scope`` but get no rows end empty.
+        Values in ``scope`` that get no rows end empty. It needs a single partition column.
         """
+        if scope and len(self.partition_by) != 1:
+            raise ValueError(f"a scope cannot name partitions by {self.partition_by}")
         self._admit(rows.schema)
         self._swap_partitions(rows, scope)
 

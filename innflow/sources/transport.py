@@ -32,14 +32,18 @@ class Request:
     credential: str | None = field(default=None, repr=False)
 
 
+# Returns once the service has the request. An exception other than ``Rejected`` asks for a retry.
+Send = Callable[[Request], None]
+
+
 class Transport(Protocol):
     """A client of an outbound service. It is pickled and sent to the executors."""
 
     def authenticate(self) -> str | None:
         """Get a token, once per delivery and before anything is sent, or raise."""
 
-    def connect(self, token: str | None) -> AbstractContextManager[Callable[[Request], None]]:
-        """Open one task's connection. Its function returns once the service has the request."""
+    def connect(self, token: str | None) -> AbstractContextManager[Send]:
+        """Open one task's connection."""
 
 
 class FileTransport:
@@ -54,7 +58,7 @@ class FileTransport:
         return None
 
     @contextmanager
-    def connect(self, token: str | None) -> Iterator[Callable[[Request], None]]:
+    def connect(self, token: str | None) -> Iterator[Send]:
         filesystem, folder = open_folder(self.uri)
         with filesystem.open_output_stream(f"{folder}/{uuid.uuid4().hex}.jsonl") as file:
 

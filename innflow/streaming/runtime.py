@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from innflow.folders import Folder
 from innflow.session import concurrently
 from innflow.sources.snapshots import JSON_OPTIONS
 from innflow.sources.tables import Table, Warehouse
@@ -28,8 +29,9 @@ def read_landing(
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The rows of the files that appear in ``folder``, as a stream."""
-    reader = spark.readStream.options(**format_options(file_format))
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).load(folder, file_format, schema)
+    options = format_options(file_format) | {"maxBytesPerTrigger": max_batch_bytes}
+    path = Folder(spark, folder).required().path
+    return spark.readStream.load(path, file_format, schema, **options)
 
 
 def batch_table(warehouse: Warehouse, *names: str) -> Table:

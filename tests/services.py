@@ -43,6 +43,11 @@ class LockedService(FileTransport):
         raise AuthenticationError("the service refused the key")
 
 
+class UnreachableService(FileTransport):
+    def connect(self, token):
+        raise ConnectionRefusedError
+
+
 class UnreliableService(FileTransport):
     """Rejects or times out on the requests whose payload holds one of the given words."""
 

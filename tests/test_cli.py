@@ -36,6 +36,7 @@ def run(warehouse, tmp_path):
         ("quality", "validation_results"),
         ("sync --mode full --years 2023-2024 --entities Companies", "companies"),
         ("catch-up Companies", "companies_by_run"),
+        ("load-inferred", "inferred/Bills"),
         ("customers", "name_gender_predictions"),
         ("email-feed --send-to-folder {folder}/sent", "receipts/email-welcome"),
         ("sms-feed --send-to-folder {folder}/sent --shards 2", "ledgers/sms-list-1"),
@@ -66,9 +67,18 @@ def test_a_query_can_be_saved(spark, tmp_path):
     assert "skip_reason" in spark.read.parquet(output).columns
 
 
-def test_a_feed_without_a_transport_says_so(run):
-    with pytest.raises(SystemExit, match="needs --transport"):
-        run("email-feed")
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("email-feed", "needs --transport"),
+        ("parse --landing {folder}/absent", "no folder"),
+        ("stream intake --from {folder}/absent", "no folder"),
+        ("stream split --from {folder}", "--database must name"),
+    ],
+)
+def test_a_mistake_ends_with_a_plain_message(run, line, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run(line)
 
 
 def test_the_example_settings_are_those_of_the_queries():

@@ -15,7 +15,12 @@ from innflow.schemas import QUIZ_FORMS, SIGNUP_FORMS
 from innflow.sources.outbox import Delivery, DeliveryInterrupted
 from innflow.sources.retry import Retry
 from innflow.sources.transport import AuthenticationError, FileTransport
-from tests.services import LockedService, UnreliableService, WorkerKillingService
+from tests.services import (
+    LockedService,
+    UnreachableService,
+    UnreliableService,
+    WorkerKillingService,
+)
 from tests.support import at, duck, frame, rows_of, stopping_at
 
 CLOCK = at("1970-01-01 00:05")
@@ -72,6 +77,16 @@ def test_an_outage_keeps_the_receipts_so_far(spark, warehouse, signups, inbox):
     assert list(received_keys(spark, inbox).values()) == [1] * 40
 
 
+def test_the_next_poll_sends_what_an_outage_left(spark, warehouse, signups, inbox):
+    down = Delivery(UnreachableService(spark, inbox), retry=NO_PAUSE)
+    with pytest.raises(DeliveryInterrupted, match="ConnectionRefusedError"):
+        EmailFeed(warehouse, WELCOME).send_recent(signups, CLOCK, down)
+
+    later, up = at("1970-01-01 00:10"), Delivery(FileTransport(spark, inbox))
+    assert EmailFeed(warehouse, WELCOME).send_recent(signups, later, up).count() == 0
+    assert list(received_keys(spark, inbox).values()) == [1] * 40
+
+
 def test_a_rejected_request_neither_blocks_others_nor_comes_again(spark, warehouse, signups, inbox):
     feed = EmailFeed(warehouse, WELCOME)
     picky = UnreliableService(spark, inbox, rejects=["guest0"])

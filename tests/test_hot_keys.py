@@ -95,18 +95,34 @@ def test_latest_rows_are_chosen_before_the_shuffle(skewed):
     assert "partial_max_by" in executed_plan(latest)
 
 
-def test_a_hot_id_of_a_batch_is_split_in_the_anti_join(skewed, configure):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_hot_id_stays_spread_in_an_anti_join(skewed, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    batch = skewed.fillna("hot and new")
+    target = skewed.where("id < 300").withColumn("loaded", F.lit(at("2025-01-07")))
+    unseen = unseen_ids(batch, target, ["key"], "loaded", since=at("2025-01-06"))
+
+    seen = {key for (key,) in rows_of(target, "key")}
+    assert rows_of(unseen) == [row for row in rows_of(batch) if row[1] not in seen]
+    assert largest_share(unseen) < 0.25
+
+
+def test_spark_can_split_a_hot_key_when_a_lookup_is_too_large(skewed, configure, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    batch = skewed.fillna("hot")
-    target = skewed.where("id < 300").withColumn("loaded", F.lit(at("2025-01-07")))
-    unseen = unseen_ids(batch, target, ["key"], "loaded", since=at("2025-01-06"))
-    assert "skew=true" in executed_plan(unseen)
-    assert unseen.where("key = 'hot'").count() == 0
+    lookup = sizing.broadcast_if_small(skewed.groupBy("key").count())
+    assert "skew=true" in executed_plan(skewed.fillna("hot").join(lookup, "key", "left"))
+
+
+def test_a_hot_partition_is_written_by_several_tasks(skewed):
+    arranged = rows_of(skew.for_writing(skewed, "key"), "key", F.spark_partition_id())
+    assert len({task for key, task in arranged if key == "hot"}) > 1
 
 
 def test_a_large_side_is_neither_broadcast_nor_collected(spark, monkeypatch):

@@ -186,6 +186,21 @@ def test_a_file_counts_once_in_its_table(spark, warehouse, run_with_a_replay):
     ]
 
 
+def test_a_polling_stream_keeps_running(spark, warehouse, tmp_path):
+    landing, job = tmp_path / "landing", quality.SplitStream(warehouse, EMAIL_RULES)
+    landing.mkdir()
+    signups = read_landing(spark, str(landing), schemas.SIGNUP_FORMS)
+    query = job.start(signups, every=timedelta(milliseconds=100))
+    try:
+        frame(spark, schemas.SIGNUP_FORMS, FILLS[0]).write.parquet(str(landing), mode="append")
+        # The first wait can end on a poll that listed the folder just before the files appeared.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert query.isActive and job.clean.read().count() == 2
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("arrivals", [[], [None], [MONDAY] * 4, [None, MONDAY, TUESDAY, NEXT_YEAR]])
 def test_a_replay_delivers_every_row_once(spark, arrivals):
     rows = frame(spark, "arrived timestamp", [(it,) for it in arrivals])

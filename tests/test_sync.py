@@ -21,7 +21,7 @@ from innflow.plans import sync
 from innflow.plans.catch_up import CatchUp
 from innflow.plans.raw_feed import send_raw_records
 from innflow.plans.sync import EntitySync, LandedEntities, entity_table
-from innflow.queries.shared_sql import RECORDS
+from innflow.queries.shared_sql import RECORDS, field
 from innflow.queries.sync import load_with_inferred_schema
 from innflow.sources.api import Credentials, SourceRequest
 from innflow.sources.outbox import Delivery
@@ -173,7 +173,7 @@ def test_inferred_tables_take_their_types_from_the_json_and_grow(spark, warehous
     ]
     second = [{"Id": 9, "id": 2, "Sum": {"Net": 3, "Tax": True}, "Never": 4, "New": "n"}, {}]
     for records in (first, second):
-        tables = sync.load_inferred(answers(spark, "Vouchers", {"H1": records}), warehouse, NOW)
+        tables = sync.append_inferred(answers(spark, "Vouchers", {"H1": records}), warehouse, NOW)
 
     loaded = tables["Vouchers"].read()
     assert dict(loaded.drop("_source").dtypes) == {
@@ -193,7 +193,7 @@ def test_inferred_tables_take_their_types_from_the_json_and_grow(spark, warehous
 def test_a_field_that_changes_its_type_gets_a_second_column(spark, warehouse):
     batches = [{"Sum": 1, "Tags": [1]}, {"Sum": 1.5, "Tags": [{"a": 1}]}, {"Sum": 2.5, "sum": "x"}]
     for record in batches:
-        tables = sync.load_inferred(answers(spark, "Vouchers", {"H1": [record]}), warehouse, NOW)
+        tables = sync.append_inferred(answers(spark, "Vouchers", {"H1": [record]}), warehouse, NOW)
     assert rows_of(tables["Vouchers"].read(), "Sum", "Sum__2", "sum__3", "Tags", "Tags__2") == [
         (1, None, None, [1], None),
         (None, 1.5, None, None, [{"a": 1}]),
@@ -216,6 +216,13 @@ def test_inferred_tables_hold_every_value_of_the_sample(spark):
     assert [as_stored(row) for row in fields.toArrow().to_pylist()] == expected
 
 
+def test_inferred_tables_hold_every_awkward_record(spark, awkward_dir):
+    sql = f"WITH {RECORDS} SELECT response_id, position, {field('Id')}, {field('id')} FROM records"
+    loaded = load_with_inferred_schema(spark, awkward_dir)
+    expected = sorted(duck(awkward_dir).sql(sql).fetchall())
+    assert rows_of(loaded, "response_id", "position", "Id", "id__2") == expected
+
+
 def test_an_unreadable_document_gives_no_data(spark, tmp_path):
     # Deliberately corrupted files, made up for the test.
     contents = [b'{\n"Bills": [{"Id": "a"}, {"Id": "a"}, {}, 3]}', b"", b'{"Bills": [{}', b"\xff{}"]
