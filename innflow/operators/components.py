@@ -24,7 +24,7 @@ from innflow.workspace import materialize
 EDGES_PER_TASK = 1_000_000
 
 
-def least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+def _least_connected(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to."""
     root = np.arange(node_count)
     while (apart := root[left] != root[right]).any():
@@ -44,7 +44,7 @@ def _name_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     ends = pa.chunked_array(edges["low"].chunks + edges["high"].chunks).combine_chunks()
     nodes = ends.sort().field("node").unique()
     numbers = pc.index_in(ends.field("node"), nodes).to_numpy()
-    roots = least_connected(numbers[: len(edges)], numbers[len(edges) :], len(nodes))
+    roots = _least_connected(numbers[: len(edges)], numbers[len(edges) :], len(nodes))
     yield pa.RecordBatch.from_pydict({"node": nodes, "root": nodes.take(roots)})
 
 

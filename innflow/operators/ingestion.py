@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.functions.columns import is_true, zero_if_null
-from innflow.functions.lines import split_lines
+from innflow.functions.lines import line_count, split_lines
 from innflow.functions.text import matches_whole
 from innflow.functions.times import parse_date_text
 from innflow.operators.ordering import expand_range, running_totals
@@ -16,6 +16,7 @@ from innflow.operators.reconciliation import APPEND
 from innflow.operators.routing import Layout
 from innflow.operators.shaping import union_all
 from innflow.operators.sizing import splittable
+from innflow.operators.versions import latest_per_key
 from innflow.workspace import materialize
 
 # The fields of a data line: ref, booked_on, quantity, amount, and a plain or quoted note.
@@ -62,8 +63,7 @@ def run_schedule(sources: DataFrame, files: DataFrame) -> DataFrame:
     def taken_by_end_of(run: Column) -> Column:
         return F.least(run * _files_per_run(), F.col("file_count"))
 
-    appends = F.col("mode_tobe") == APPEND
-    rows = F.when(appends, F.col("lines_so_far")).otherwise(F.col("data_lines"))
+    rows = F.when(appends("mode_tobe"), F.col("lines_so_far")).otherwise(F.col("data_lines"))
     return (
         runs.withColumn("file_no", taken_by_end_of(F.col("run_no")))
         .join(numbered, ["table_name", "file_no"], "left")
@@ -114,12 +114,26 @@ def next_files(sources: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(sources: DataFrame, taken: DataFrame) -> DataFrame:
-    """Per source: its ``next_files``, their ``data_lines``, and where its cursor then stands."""
-    totals = taken.groupBy("source_name").agg(
-        F.count("*").alias("files_taken"),
+def appends(mode: str = "load_mode") -> Column:
+    """Whether a source adds to its table. Any other mode, or none, replaces the table's content."""
+    return F.col(mode).eqNullSafe(APPEND)
+
+
+def mark_replacing(taken: DataFrame) -> DataFrame:
+    """Add ``replaces``: true on the last file that a table's replacing sources take, only once."""
+    keys = ["table_name", "object_key", "source_name"]
+    winners = latest_per_key(taken.where(~appends()).select(*keys), keys[:1], keys[1:])
+    return taken.join(winners.withColumn("replaces", F.lit(True)), keys, "left")
+
+
+def run_summary(sources: DataFrame, texts: DataFrame, layout: Layout) -> DataFrame:
+    """Per source: what the texts of its ``next_files`` hold, and where its cursor then stands."""
+    starts_file = F.col("piece_offset") == 0
+    headers = F.when(starts_file, layout.header_lines()).otherwise(0)
+    totals = texts.groupBy("source_name").agg(
+        F.count_if(starts_file).alias("files_taken"),
         F.max("files_left").alias("files_left"),
-        F.sum("data_lines").alias("rows_read"),
+        F.sum(F.greatest(line_count(F.col("file_text")) - headers, F.lit(0))).alias("rows_read"),
         F.max("object_key").alias("new_last_path"),
     )
     return (

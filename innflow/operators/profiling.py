@@ -77,7 +77,10 @@ def estimate_distinct_values(df: DataFrame) -> DataFrame:
 def sampled_pass_rates(
     df: DataFrame, suite: Suite, sample_rows: int = 20_000, seed: int = 0
 ) -> DataFrame:
-    """Each row-level check's pass rate on a repeatable, uniform sample of about that many rows."""
+    """Each row-level check's pass rate on a uniform sample of about that many rows.
+
+    The sample is the same on every run that reads the table in the same partitions.
+    """
     total = df.count()
     sample = df if total <= sample_rows else df.sample(fraction=sample_rows / total, seed=seed)
     return rule_counts(sample, suite.row_checks()).select(

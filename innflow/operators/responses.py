@@ -4,6 +4,8 @@ A response's records are the objects in the array under its entity's name. It ha
 status is 200 and its whole body is one JSON object, so a cut-off body never loads in part.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -35,12 +37,14 @@ def _document() -> Column:
     return parse_document(F.col("body"))
 
 
+def _typed_records(document: Column, entity: Entity) -> Column:
+    return objects_under(document, entity.name, entity.json_schema).cast(ArrayType(entity.schema))
+
+
 def records_to_table(responses: DataFrame, entity: Entity) -> DataFrame:
     """One typed row per record of the entity, with the response that it came in."""
-    records = objects_under(_document(), entity.name, entity.json_schema)
-    return responses.where(succeeded() & (F.col("entity") == entity.name)).select(
-        F.inline(records.cast(ArrayType(entity.schema))), *_ORIGIN
-    )
+    own = responses.where(succeeded() & (F.col("entity") == entity.name))
+    return own.select(F.inline(_typed_records(_document(), entity)), *_ORIGIN)
 
 
 def raw_records(responses: DataFrame) -> DataFrame:
@@ -53,59 +57,71 @@ def raw_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def _inspect_documents(df: DataFrame, text: Column) -> DataFrame:
-    """Add ``readable``, and ``record_ids``: the Id of each record, or null without an array.
-
-    The document passes through a generator, which keeps Spark from parsing it once per use.
-    """
-    ids = objects_under(F.col("_document"), F.col("entity"), struct(Id=TEXT))["Id"]
-    return (
-        df.select("*", row_per([record(_document=parse_document(text))]))
-        .withColumns({"readable": F.col("_document").isNotNull(), "record_ids": ids})
-        .drop("_document")
-    )
+def _with_document(df: DataFrame, text: Column) -> DataFrame:
+    """Add ``_document`` through a generator, which keeps Spark from parsing it once per use."""
+    return df.select("*", row_per([record(_document=parse_document(text))]))
 
 
 def document_counts(documents: DataFrame, text: str) -> DataFrame:
     """Add whether each document is ``readable``, and its ``record_count`` and ``id_count``."""
-    ids = F.coalesce("record_ids", F.array())
+    records = objects_under(F.col("_document"), F.col("entity"), struct(Id=TEXT))
     return (
-        _inspect_documents(documents, F.col(text))
-        .withColumn("record_count", F.size(ids).cast("bigint"))
-        .withColumn("id_count", F.size(F.array_distinct(F.array_compact(ids))).cast("bigint"))
-        .drop("record_ids")
+        _with_document(documents, F.col(text))
+        .withColumn("_ids", F.coalesce(records["Id"], F.array()))
+        .withColumn("readable", F.col("_document").isNotNull())
+        .withColumn("record_count", F.size("_ids").cast("bigint"))
+        .withColumn("id_count", F.size(F.array_distinct(F.array_compact("_ids"))).cast("bigint"))
+        .drop("_document", "_ids")
     )
 
 
-def response_outcomes(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome`` and ``record_count``."""
-    records = F.array_size("record_ids")
+def parse_responses(responses: DataFrame, entities: Iterable[Entity] = ()) -> DataFrame:
+    """Add each response's ``outcome`` and ``record_count``, and a column of records per entity.
+
+    This is for jobs that need several of these, which then parse each body only once.
+    """
+    document = F.col("_document")
+    records = {
+        entity.name: F.when(F.col("entity") == entity.name, _typed_records(document, entity))
+        for entity in entities
+    }
+    untyped = objects_under(document, F.col("entity"), struct())
+    count = F.coalesce(*map(F.array_size, records), F.array_size(untyped))
     outcome = (
         F.when(~succeeded(), "failed")
-        .when(~F.col("readable"), "unreadable")
-        .when(records.isNull(), "missing_key")
-        .when(records == 0, "empty")
+        .when(document.isNull(), "unreadable")
+        .when(F.col("_count").isNull(), "missing_key")
+        .when(F.col("_count") == 0, "empty")
         .otherwise("ok")
     )
     return (
-        _inspect_documents(responses, F.when(succeeded(), F.col("body")))
+        _with_document(responses, F.when(succeeded(), F.col("body")))
+        .withColumns(records)
+        .withColumn("_count", count)
         .withColumn("outcome", outcome)
-        .withColumn("record_count", F.coalesce(records, F.lit(0)).cast("bigint"))
-        .drop("readable", "record_ids")
+        .withColumn("record_count", F.coalesce("_count", F.lit(0)).cast("bigint"))
+        .drop("_document", "_count")
     )
 
 
-def request_outcomes(responses: DataFrame) -> DataFrame:
-    """One row per request, judged by its first successful attempt or else by its last one."""
-    reported = ["branch_code", "entity", "attempts", "http_status", "outcome", "record_count"]
+def parsed_records(parsed: DataFrame, entity: Entity) -> DataFrame:
+    """What ``records_to_table`` gives, taken from the result of ``parse_responses``."""
+    return parsed.where(F.col("entity") == entity.name).select(F.inline(entity.name), *_ORIGIN)
+
+
+def request_outcomes(parsed: DataFrame) -> DataFrame:
+    """One row per request of ``parse_responses``: its first successful attempt, or its last."""
+    reported = ["branch_code", "entity", "http_status", "outcome", "record_count"]
     precedence = [
         succeeded(),
         F.when(succeeded(), -F.col("attempt")).otherwise(F.col("attempt")),
         -F.col("response_id"),
     ]
-    judged = response_outcomes(responses).drop("body", "landed_at")
-    deciding = latest_per_key(judged, ["request_id"], precedence, attempts=F.count("*"))
-    return deciding.select("request_id", *reported)
+    attempts = parsed.select("request_id", "response_id", "attempt", *reported)
+    deciding = latest_per_key(attempts, ["request_id"], precedence, attempts=F.count("*"))
+    return deciding.select(
+        "request_id", "branch_code", "entity", "attempts", "http_status", "outcome", "record_count"
+    )
 
 
 def is_unanswered() -> Column:

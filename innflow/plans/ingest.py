@@ -1,15 +1,13 @@
 """Loading landed files into raw tables: incrementally, as a reload, or as typed rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innflow.functions.columns import zero_if_null
 from innflow.operators import ingestion, routing
-from innflow.operators.reconciliation import APPEND
 from innflow.operators.routing import Layout
 from innflow.operators.sizing import broadcast_if_small, narrow_to
 from innflow.operators.skew import for_writing
-from innflow.operators.versions import latest_per_key
 from innflow.schemas import BIGINT, TEXT, struct
 from innflow.sources.files import Landing, tasks_for
 from innflow.sources.tables import Warehouse
@@ -25,10 +23,6 @@ _LINE_COLUMNS = ["table_name", "object_key", "line_order", "line"]
 _SETTINGS = ["load_mode", "incremental", "files_to_process", "last_path"]
 
 
-def _appends() -> Column:
-    return F.col("load_mode").eqNullSafe(APPEND)
-
-
 class Ingest:
     """The raw tables of a warehouse, and the sources that fill them from a landing area.
 
@@ -75,20 +69,17 @@ class Ingest:
             unmoved = sources.select("source_name", ingestion.cursor().alias("cursor"))
             taken = taken.join(unmoved, unmoved.columns, "left_semi")
 
-        replacing = latest_per_key(
-            taken.where(~_appends()), ["table_name"], ["object_key", "source_name"]
-        )
-        self._replace(tables=replacing, files=replacing)
-
-        appending = taken.where(_appends())
-        lines = self._lines_of(appending)
+        texts = materialize(self._texts(ingestion.mark_replacing(taken)))
+        replacing = taken.where(~ingestion.appends()).select("table_name").distinct()
+        self._replace(replacing, texts.where("replaces"))
+        lines = self._lines(texts.where(ingestion.appends()))
         if resumed:
-            written = narrow_to(self.lines.read(), appending, _LOAD_KEYS)
+            written = narrow_to(self.lines.read(), taken, _LOAD_KEYS)
             missing = lines.join(written, [*_LOAD_KEYS, "line_order"], "left_anti")
             lines = for_writing(missing, "table_name")
         self.lines.append(lines)
 
-        summary = materialize(ingestion.run_summary(sources, self._counted(taken)))
+        summary = materialize(ingestion.run_summary(sources, texts, self._layout))
         cursors = summary.select("source_name", F.col("new_last_path").alias("last_path"))
         self._update_sources(cursors)
         self._runs.append(_FINISHED)
@@ -107,9 +98,9 @@ class Ingest:
         clearing = actions.where("clears_table").select("table_name", "source_name", "load_mode")
         tables = materialize(clearing.join(available, "table_name", "left"))
         chosen = files.join(broadcast_if_small(tables), "table_name").where(
-            _appends() | (F.col("object_key") == F.col("last_path"))
+            ingestion.appends() | (F.col("object_key") == F.col("last_path"))
         )
-        self._replace(tables, chosen)
+        self._replace(tables, self._texts(chosen.select(*_LOAD_KEYS, "size_bytes")))
 
         cursors = tables.select("table_name", F.coalesce("last_path", F.lit("")).alias("last_path"))
         settings = actions.drop("last_path").join(cursors, "table_name")
@@ -120,7 +111,7 @@ class Ingest:
         return tables.join(stored, "table_name", "left").select(
             "table_name",
             "load_mode",
-            F.when(_appends(), file_count)
+            F.when(ingestion.appends(), file_count)
             .otherwise(F.least(file_count, F.lit(1)))
             .alias("files_loaded"),
             F.coalesce("count", F.lit(0)).alias("rows_loaded"),
@@ -131,21 +122,20 @@ class Ingest:
         files = routing.production_files(routing.route_files(self._landing.listing(), self._layout))
         return materialize(files.select("table_name", "object_key", "size_bytes"))
 
-    def _counted(self, files: DataFrame) -> DataFrame:
-        counted = self._landing.inventory(files.drop("size_bytes"))
-        return routing.with_data_lines(counted, self._layout)
-
-    def _lines_of(self, files: DataFrame) -> DataFrame:
-        """The files' data lines, arranged for writing while each file is still one compact row."""
-        chosen = materialize(ingestion.with_writer_count(files.select(*_LOAD_KEYS, "size_bytes")))
+    def _texts(self, files: DataFrame) -> DataFrame:
+        """The files' content, arranged for writing while each piece is still one compact row."""
+        chosen = materialize(ingestion.with_writer_count(files))
         salt = F.pmod(F.xxhash64(*_LOAD_KEYS, "piece_offset"), F.col("writers"))
         texts = self._landing.texts(chosen.drop("size_bytes"))
-        texts = spread(texts, "table_name", salt, tasks=tasks_for(chosen))
+        return spread(texts, "table_name", salt, tasks=tasks_for(chosen))
+
+    def _lines(self, texts: DataFrame) -> DataFrame:
         return ingestion.data_lines(texts, self._layout).select(*RAW_LINE.names)
 
-    def _replace(self, tables: DataFrame, files: DataFrame) -> None:
+    def _replace(self, tables: DataFrame, texts: DataFrame) -> None:
+        """The tables are named too, because one whose files have no lines must end empty."""
         names = (row.table_name for row in tables.select("table_name").toLocalIterator())
-        self.lines.replace_partitions(self._lines_of(files), scope=names)
+        self.lines.replace_partitions(self._lines(texts), scope=names)
 
     def _update_sources(self, changes: DataFrame) -> None:
         kept = self.sources.read().drop(*set(changes.columns) - {"source_name"})

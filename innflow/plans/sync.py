@@ -30,7 +30,7 @@ from innflow.session import concurrently
 from innflow.sources.api import SourceTransport, scan_entities
 from innflow.sources.retry import Retry
 from innflow.sources.tables import InputTables, Table, Warehouse
-from innflow.workspace import materialize
+from innflow.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -101,12 +101,22 @@ class EntitySync:
     def run(
         self, source: LandedEntities, run: SyncRun, entity_names: Iterable[str] = ENTITIES
     ) -> DataFrame:
-        """Load the entities side by side. Stores and returns the requests left unanswered."""
-        entities = [entity_named(name) for name in entity_names]
-        loads = [partial(self.load, source.records(it), it, run) for it in entities]
-        unanswered = responses.request_outcomes(source.responses).where(responses.is_unanswered())
+        """Load the entities side by side. Stores and returns the requests left unanswered.
+
+        The raw responses are read and parsed once, into columns of which each load reads its own.
+        """
+        spark, entities = self.warehouse.spark, [entity_named(name) for name in entity_names]
+        in_responses = [it for it in entities if it.name not in source.tables]
+        staged = Table(spark, new_folder(spark, "parsed"))
+        staged.replace(responses.parse_responses(source.responses, in_responses).drop("body"))
+        parsed = staged.read()
+
+        records = {it.name: responses.parsed_records(parsed, it) for it in in_responses}
+        records.update(source.tables)
+        loads = [partial(self.load, records[it.name], it, run) for it in entities]
+        unanswered = responses.request_outcomes(parsed).where(responses.is_unanswered())
         listed = self.warehouse.table("unanswered_requests")
-        concurrently(self.warehouse.spark, call, [*loads, partial(listed.replace, unanswered)])
+        concurrently(spark, call, [*loads, partial(listed.replace, unanswered)])
         return listed.read()
 
     def load(self, records: DataFrame, entity: Entity, run: SyncRun) -> Table:

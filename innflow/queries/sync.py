@@ -298,7 +298,8 @@ def extraction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source request brought records, was really empty, or failed."""
-    return responses.request_outcomes(InputTables(spark, data_dir)["api_responses"])
+    parsed = responses.parse_responses(InputTables(spark, data_dir)["api_responses"])
+    return responses.request_outcomes(parsed)
 
 
 def entity_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

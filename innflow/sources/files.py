@@ -5,6 +5,7 @@ whole tree in one process. Reconciliation needs every file, so executors list an
 """
 
 import io
+import itertools
 import posixpath
 from collections.abc import Iterator
 from functools import cached_property, partial
@@ -18,11 +19,11 @@ from pyspark.sql.types import StructField, StructType
 
 from innflow.folders import Folder
 from innflow.functions.lines import line_count
-from innflow.operators.shaping import union_all
 from innflow.operators.sizing import broadcast_if_small
 from innflow.schemas import BIGINT, FLAG, INSTANT, TEXT, struct
+from innflow.sources.tables import Table
 from innflow.tasks import Record, map_records, spread
-from innflow.workspace import materialize
+from innflow.workspace import new_folder
 
 PIECE_BYTES = 16 << 20
 BYTES_PER_TASK = 1 << 30
@@ -42,21 +43,19 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 class Landing(Protocol):
-    """A set of landed text files, each named by its ``object_key``.
-
-    Given ``chosen``, a method reads only the files whose keys it holds, and keeps its columns.
-    """
+    """A set of landed text files, each named by its ``object_key``."""
 
     def listing(self) -> DataFrame:
         """Each file's key, ``size_bytes`` and ``last_modified``, without reading any."""
 
-    def inventory(self, chosen: DataFrame | None = None) -> DataFrame:
+    def inventory(self) -> DataFrame:
         """``listing`` plus each file's ``linecount``."""
 
     def texts(self, chosen: DataFrame | None = None) -> DataFrame:
         """``listing`` plus each file's content, in one or more pieces of whole lines.
 
         A piece is ``file_text`` and its ``piece_offset``, which is 0 at the start of a file.
+        Given ``chosen``, only the files whose keys it holds are read, and its columns are kept.
         """
 
 
@@ -79,9 +78,8 @@ class LandedTable:
     def listing(self) -> DataFrame:
         return self._files.select(*_FILE)
 
-    def inventory(self, chosen: DataFrame | None = None) -> DataFrame:
-        counted = self._files.select(*_FILE, line_count(F.col("file_text")).alias("linecount"))
-        return _only(counted, chosen)
+    def inventory(self) -> DataFrame:
+        return self._files.select(*_FILE, line_count(F.col("file_text")).alias("linecount"))
 
     def texts(self, chosen: DataFrame | None = None) -> DataFrame:
         return _only(self._files, chosen).withColumn("piece_offset", F.lit(0).cast("bigint"))
@@ -147,37 +145,38 @@ class LandingFolder:
 
     @cached_property
     def _files(self) -> DataFrame:
-        """Walk the tree one level at a time, with all folders of a level listed in parallel."""
+        """Walk the tree one level at a time, with all folders of a level listed in parallel.
+
+        The levels are written as Parquet, which tells Spark their true size. A checkpoint would
+        keep the estimate for the single row that they came from, and invite a broadcast.
+        """
         task, schema = partial(_list_folders, self._uri), struct(**_FILE, is_folder=FLAG)
+        tree = Table(self._spark, new_folder(self._spark, "listing"), partition_by=["depth"])
         folders = self._spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
-        levels = []
-        while True:
-            entries = materialize(map_records(folders, task, schema))
-            levels.append(entries.where(~F.col("is_folder")).select(*_FILE))
-            subfolders = entries.where("is_folder").select("object_key")
+        for depth in itertools.count():
+            tree.write_partition(map_records(folders, task, schema), depth=depth)
+            subfolders = tree.read_partition(depth=depth).where("is_folder").select("object_key")
             if subfolders.isEmpty():
-                return union_all(levels)
+                break
             folders = spread(subfolders, "object_key")
+        return tree.read().where(~F.col("is_folder")).select(*_FILE)
 
-    def _pieces(self, chosen: DataFrame | None) -> DataFrame:
+    def _pieces(self, files: DataFrame) -> DataFrame:
         last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
         offsets = F.sequence(F.lit(0), last_byte, F.lit(self._piece_bytes))
-        files = _only(self._files, chosen)
         pieces = files.withColumn("piece_offset", F.explode(offsets))
         return spread(pieces, "object_key", "piece_offset", tasks=tasks_for(files))
 
     def listing(self) -> DataFrame:
         return self._files
 
-    def inventory(self, chosen: DataFrame | None = None) -> DataFrame:
-        pieces = self._pieces(chosen)
-        schema = StructType([*pieces.schema, StructField("linecount", BIGINT)])
-        counted = map_records(pieces, partial(_count_lines, self._uri, self._piece_bytes), schema)
-        file_columns = pieces.drop("piece_offset").columns
-        return counted.groupBy(*file_columns).agg(F.sum("linecount").alias("linecount"))
+    def inventory(self) -> DataFrame:
+        task = partial(_count_lines, self._uri, self._piece_bytes)
+        counted = map_records(self._pieces(self._files), task, struct(**_FILE, linecount=BIGINT))
+        return counted.groupBy(*_FILE).agg(F.sum("linecount").alias("linecount"))
 
     def texts(self, chosen: DataFrame | None = None) -> DataFrame:
-        pieces = self._pieces(chosen)
+        pieces = self._pieces(_only(self._files, chosen))
         schema = StructType([*pieces.schema, StructField("file_text", TEXT)])
         return map_records(pieces, partial(_decode_pieces, self._uri, self._piece_bytes), schema)
 

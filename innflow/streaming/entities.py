@@ -19,6 +19,7 @@ from innflow.plans.sync import EntitySync
 from innflow.sources.tables import Warehouse
 from innflow.streaming.first_arrivals import FirstArrivals
 from innflow.streaming.runtime import batch_table, start_batches, write_batch
+from innflow.workspace import materialize
 
 
 class EntityStream:
@@ -68,15 +69,16 @@ class ResponseStream:
         return start_batches(landed, self.load, self._warehouse, "responses", every)
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
-        judged = responses.response_outcomes(batch)
         unusable = responses.is_unanswered() | ~F.col("entity").isin(list(self._entities))
-        outputs = {self.set_aside: judged.where(unusable)}
+        parsed = responses.parse_responses(batch, self._entities.values())
+        parsed = materialize(parsed.withColumn("body", F.when(unusable, F.col("body"))))
+        outputs = {self.set_aside: parsed.where(unusable).drop(*self._entities)}
         now = datetime.now(UTC)
         for name, entity in self._entities.items():
-            records = responses.records_to_table(batch, entity)
+            records = responses.parsed_records(parsed, entity)
             assigned = records.withColumn(BRANCH, F.col("branch_code"))
             outputs[self.tables[name]] = prepare_entity(assigned, name, self._transforms, now)
-        write_batch(batch, batch_id, outputs)
+        write_batch(batch.sparkSession, batch_id, outputs)
 
 
 class VersionStream:

@@ -13,6 +13,7 @@ from innflow.operators.rules import Suite
 from innflow.sources.tables import Warehouse
 from innflow.streaming.first_arrivals import FirstArrivals
 from innflow.streaming.runtime import batch_table, start_batches, write_batch
+from innflow.workspace import materialize
 
 
 class SplitStream:
@@ -33,12 +34,13 @@ class SplitStream:
         name = f"split-{self._suite.db_name}-{self._suite.table_name}"
         return start_batches(tagged, self.load, self._warehouse, name, every)
 
-    def load(self, tagged: DataFrame, batch_id: int) -> None:
+    def load(self, batch: DataFrame, batch_id: int) -> None:
+        tagged = materialize(batch)
         outputs = {
             self.clean: quality.clean_rows(tagged),
             self.quarantine: quality.quarantine_rows(tagged),
         }
-        write_batch(tagged, batch_id, outputs)
+        write_batch(batch.sparkSession, batch_id, outputs)
 
 
 class DailyCountStream:

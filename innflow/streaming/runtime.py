@@ -39,17 +39,13 @@ def batch_table(warehouse: Warehouse, *names: str) -> Table:
     return warehouse.table("streamed", *names, partition_by=["batch_id"])
 
 
-def write_batch(batch: DataFrame, batch_id: int, outputs: Mapping[Table, DataFrame]) -> None:
-    """Write several frames that derive from one micro-batch, which is read only once."""
+def write_batch(spark: SparkSession, batch_id: int, outputs: Mapping[Table, DataFrame]) -> None:
+    """Write one micro-batch's rows to several ``batch_table``s, side by side."""
 
     def write(table: Table) -> None:
         table.write_partition(outputs[table], batch_id=batch_id)
 
-    batch.persist()
-    try:
-        concurrently(batch.sparkSession, write, outputs)
-    finally:
-        batch.unpersist()
+    concurrently(spark, write, outputs)
 
 
 def start_batches(

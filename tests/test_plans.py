@@ -8,7 +8,7 @@ import pytest
 from innflow.operators import forms, quality, responses
 from innflow.operators.branches import BranchRegistry
 from innflow.operators.cleansing import cleanse_customers
-from innflow.operators.entities import BILLS, RESERVATIONS
+from innflow.operators.entities import BILLS, ENTITIES, RESERVATIONS
 from innflow.operators.extraction import extract
 from innflow.operators.phones import DialPlan
 from innflow.operators.rules import suite_for
@@ -65,7 +65,7 @@ def test_time_ranges_reach_the_scan(inputs):
 def test_a_body_is_parsed_once(inputs):
     raw, registry = inputs["api_responses"], BranchRegistry(inputs["branches"])
     bills = extract(responses.records_to_table(raw, BILLS), BILLS, registry, INCREMENTAL_SYNC)
-    unanswered = responses.response_outcomes(raw).where(responses.is_unanswered())
+    unanswered = responses.parse_responses(raw, ENTITIES.values()).where(responses.is_unanswered())
     for df in (bills, unanswered, responses.field_inventory(raw)):
         assert executed_plan(df).count("parseJson") == 1
     assert "EqualTo(entity,Bills)" in pushed_filters(bills)
