@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     # Jobs repeat a few plans per entity, table and micro-batch; let them share generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task can then write both sides of a split without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",

@@ -11,6 +11,7 @@ from innflow.folders import Folder
 from innflow.session import concurrently
 from innflow.sources.snapshots import JSON_OPTIONS
 from innflow.sources.tables import Table, Warehouse
+from innflow.tasks import ship_package
 
 # A backlog is worked off in batches of this size, so a failure never repeats more than that.
 MAX_BATCH_BYTES = 256 << 30
@@ -60,6 +61,8 @@ def start_batches(
 
     Its progress is saved in the warehouse, next to the tables whose batch numbers depend on it.
     """
+    # Code shipped from inside a micro-batch would belong to that one run of the query.
+    ship_package(stream.sparkSession)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     if every is None:
         writer = writer.trigger(availableNow=True)

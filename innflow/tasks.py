@@ -21,7 +21,7 @@ _BATCH_CHARACTERS = 16 << 20
 _shipping_lock = threading.Lock()
 
 
-def ship_package(spark: SparkSession, package: str) -> None:
+def ship_package(spark: SparkSession, package: str = __package__) -> None:
     """Make a top-level package importable on executors, unless ``<package>.zip`` already is.
 
     The archive lies among Spark's own files, which Spark serves to every executor that ever joins.
@@ -45,7 +45,7 @@ def map_batches(
     schema: StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a task from this package, which executors need not have installed."""
-    ship_package(df.sparkSession, __package__)
+    ship_package(df.sparkSession)
     return df.mapInArrow(task, schema)
 
 
