@@ -1,4 +1,4 @@
-"""Running Python inside Spark tasks, for the work that the JVM cannot do: calls and file access."""
+"""Running this package's code inside Spark tasks, for work that column expressions cannot do."""
 
 import threading
 import zipfile
@@ -42,7 +42,7 @@ def ship_package(spark: SparkSession, package: str = __package__) -> None:
 def map_batches(
     df: DataFrame,
     task: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
-    schema: StructType,
+    schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a task from this package, which executors need not have installed."""
     ship_package(df.sparkSession)

@@ -43,3 +43,10 @@ def materialize(df: DataFrame) -> DataFrame:
         if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{folder}/"):
             spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet, from which readers take single columns."""
+    folder = new_folder(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
