@@ -3,14 +3,19 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innflow.llm.language_model import train_language_model
+from innflow.llm.languages import train_language_identifier
 from innflow.llm.near_copies import near_copy_groups
 from innflow.llm.packing import pack_documents
 from innflow.llm.passages import remove_repeated_passages
+from innflow.llm.quality import fit_label_model, measure_quality
+from innflow.llm.secret_scan import train_secret_scanner
 from innflow.llm.words import words_of
 from innflow.sources.tables import InputTables
+from innflow.workspace import stored
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -19,6 +24,48 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return InputTables(spark, data_dir)["documents"]
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether the checksum of a document's id puts it in this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, and whether the weighed rules keep it."""
+    texts = _documents(spark, data_dir).select("doc_id", "text")
+    signals = stored(measure_quality(texts).drop("text"), "quality-signals")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    verdict = "base_failed", "kept", "quality_probability", "objections"
+    return fit_label_model(signals).judge(signals).select("doc_id", *counts, *verdict)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents is held out of training."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(4, 2)
+    predicted = train_language_identifier(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability. A fifth of the documents is held out of training."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(5, 1)
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, and its text with them redacted."""
+    docs = _documents(spark, data_dir)
+    return train_secret_scanner(docs).scan(docs)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the least id in its group of near copies."""
     groups = near_copy_groups(_documents(spark, data_dir))

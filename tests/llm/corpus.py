@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 from collections.abc import Iterable
 
 import pyarrow.parquet as pq
@@ -27,6 +28,10 @@ def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def in_fold(doc_id: int, folds: int, fold: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % folds == fold
+
+
 def prose(seed: int, words: int, syllables: str = "ta ri mon el ka su der ing po lu") -> str:
     """Sentences of random words, a few to a line."""
     pick, parts, text = random.Random(seed), syllables.split(), []
