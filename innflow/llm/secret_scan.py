@@ -83,8 +83,9 @@ class SecretScanner:
             value = F.regexp_replace(match, f"^{ASSIGNMENT}", "")
             return record(before=F.concat(gaps[at], lead), value=value, after=gaps[at + 1])
 
-        def features(it: Column) -> Column:
-            around = it["before"], it["after"], F.col("row")[path]
+        def features(it: Column, at: Column) -> Column:
+            before = F.concat_ws("", F.get(matches, at - 1), it["before"])
+            around = before, it["after"], F.col("row")[path]
             return candidate_features(it["value"], *around, self.dictionary)
 
         def finding(it: Column) -> Column:
