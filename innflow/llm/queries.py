@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 
 from innflow.llm.language_model import train_language_model
 from innflow.llm.languages import train_language_identifier
+from innflow.llm.mixing import Mix
 from innflow.llm.near_copies import near_copy_groups
+from innflow.llm.neighbours import top_inner_products
 from innflow.llm.packing import pack_documents
+from innflow.llm.page_text import deduce_templates, extract_main_text
 from innflow.llm.passages import remove_repeated_passages
 from innflow.llm.quality import fit_label_model, measure_quality
 from innflow.llm.secret_scan import train_secret_scanner
 from innflow.llm.words import words_of
+from innflow.operators.ordering import order_rows
 from innflow.sources.tables import InputTables
 from innflow.workspace import stored
 
 TOKENIZER = "byte_bpe_50k.json"
+SOURCE_WEIGHTS = [5, 2, 1]
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,15 +85,46 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` is packed, with a checksum in place of its ids."""
+def weigh_in_turn(sources: DataFrame) -> DataFrame:
+    """Hand out ``SOURCE_WEIGHTS`` again and again, to the sources by name with null last."""
+    turn = ((F.col("position") - 1) % len(SOURCE_WEIGHTS)).cast("int")
+    ranked = order_rows(sources, [F.asc_nulls_last("source")])
+    return ranked.withColumn("weight", F.get(F.lit(SOURCE_WEIGHTS), turn)).drop("position")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix as large as the corpus takes from each document."""
+    return Mix(_documents(spark, data_dir), weigh_in_turn).plan()
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of ``docs`` with their ids, and a checksum of those."""
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_documents(docs, str(tokenizer_file)).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_manifest`` of all documents."""
-    return packing_manifest(_documents(spark, data_dir))
+    """Where each piece of each document is packed, with a checksum in place of its ids."""
+    return packed_pieces(_documents(spark, data_dir)).drop("ids")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its length."""
+    pages = InputTables(spark, data_dir)["pages"]
+    texts = extract_main_text(pages, deduce_templates(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding, in whole steps of 1/64."""
+
+    def in_steps(component: Column) -> Column:
+        steps = component.cast("double") * 64
+        return F.when(~F.isnan(steps), F.floor(steps))
+
+    embeddings = InputTables(spark, data_dir)["embeddings"]
+    vectors = embeddings.select("vec_id", F.transform("embedding", in_steps).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
