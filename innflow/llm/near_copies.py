@@ -98,21 +98,18 @@ def link_fingerprints(
     fingerprints: DataFrame, radius: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """``(left, right)`` edges that connect just what all pairs within ``radius`` bits connect."""
-    spark = fingerprints.sparkSession
     # Members that differ in only ``radius`` free bits are all linked, and no mask parts them.
     bucket_size = max(bucket_size, 1 << radius)
     crowded = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")).distinct()
     masks, buckets = [0], []
     while masks:
-        pairs = [(mask, finer) for mask in masks for finer in covering_masks(radius, mask)]
-        family = spark.createDataFrame(pa.table(list(zip(*pairs, strict=True)), ["mask", "finer"]))
-        placed = crowded.join(F.broadcast(family), "mask").select(
-            "fingerprint",
-            F.col("finer").alias("mask"),
-            F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bucket"),
+        families = F.array(*(F.lit(np.array(covering_masks(radius, mask))) for mask in masks))
+        finer = F.map_from_arrays(F.lit(np.array(masks)), families)[F.col("mask")]
+        placed = crowded.select("fingerprint", F.explode(finer).alias("mask"))
+        # Different masks can be refined into the same one.
+        placed = (placed.distinct() if len(masks) > 1 else placed).withColumn(
+            "bucket", F.col("fingerprint").bitwiseAND(F.col("mask"))
         )
-        if len({finer for _, finer in pairs}) < len(pairs):
-            placed = placed.distinct()
         shared = placed.groupBy("mask", "bucket").count().where(F.col("count") > 1)
         members = stored(placed.join(splittable(shared), ["mask", "bucket"]), "simhash-buckets")
         buckets.append(
