@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.llm.expressions import with_fields
-from innflow.llm.rows import text_or_empty
+from innflow.llm.rows import ROW_KEY, row_key, text_or_empty, with_decisions
 from innflow.llm.signals import text_signals
 from innflow.operators.sizing import collect_config
+from innflow.workspace import stored
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -144,7 +145,8 @@ def fit_label_model(
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows that a model fitted on ``docs`` keeps, with all their columns unchanged.
 
-    Texts are measured twice, to fit and to filter, which is cheaper than shuffling them.
+    Measuring a text costs far more than moving it, so verdicts are stored and joined back.
     """
-    signals = measure_quality(docs.select(F.struct("*").alias("document"), "text"))
-    return fit_label_model(signals, rules).judge(signals).where("kept").select("document.*")
+    signals = stored(measure_quality(docs.select(*row_key(), "text")).drop("text"), "signals")
+    kept = fit_label_model(signals, rules).judge(signals).where("kept")
+    return with_decisions(docs, kept.select(*ROW_KEY).distinct()).select("row.*")

@@ -47,7 +47,8 @@ def test_filter_keeps_clean_rows_whole_without_leaving_the_jvm(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), *junk, one_objection]))
     kept = drop_low_quality(docs)
     assert rows_of(kept) == [it for it in rows_of(docs) if it[1] and it[0] not in (3, 4, 5, 30, 31)]
-    assert not re.search("Exchange|Eval|InArrow|InPandas", executed_plan(kept.select("doc_id")))
+    assert not re.search("Eval|InArrow|InPandas", executed_plan(kept))
+    assert not re.search("Exchange|Eval|InArrow|InPandas", executed_plan(measure_quality(docs)))
 
 
 def test_accuracies_are_recovered_without_labels(spark):
