@@ -1,13 +1,13 @@
 """Removal of passages that occur more than once in a corpus.
 
 1. Every window of consecutive words gets a Rabin-Karp hash, and the hashes are counted.
-2. The windows whose hash repeats are counted again by a 128-bit digest of their text. The first
-   count can therefore do with short hashes: a collision costs time, but removes no word.
+2. The windows whose hash repeats are counted again by an independent digest of their text, and
+   those that stand alone there are cleared. The first count can therefore do with short hashes.
 3. A document's repeated windows are merged into maximal intervals, which are cut out.
 
 There are about as many windows as words, too many for a row each. They travel in blocks, one per
-batch of documents and range of hashes, at about seven bytes a window. A batch sends each hash only
-once, so a passage that stands in every document does not swell the range that it falls into.
+batch of documents and range of hashes, at about six bytes a window. A batch sends a hash at most
+twice, so a passage that stands in every document does not swell the range that it falls into.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from innflow.functions.columns import record
+from innflow.llm.expressions import let
 from innflow.llm.rows import ROW_KEY, row_key, text_or_empty
 from innflow.llm.words import Words, enumerate_groups, hash_strings, small_batches, word_count
 from innflow.tasks import map_batches
@@ -30,8 +31,10 @@ WINDOW_WORDS = 35
 # One range of hashes is counted per this much text: some two million windows of prose.
 TEXT_BYTES_PER_RANGE = 12 << 20
 
-# Within a range of that size, one window in 500,000 shares this many bytes by chance.
-_SCREEN_BYTES = 5
+# Within such a range one window in 2,000 shares its hash by chance. That any of these also shares
+# its digest has a chance of one in ten million for 100 TB of text.
+_HASH_BYTES = 4
+_DIGEST_BYTES = 10
 
 _BASE = 0x9E3779B97F4A7C15
 _BLOCKS = "hash_range bigint, keys binary, places binary, windows bigint"
@@ -67,19 +70,22 @@ def _number_keys(keys: bytes, count: int) -> np.ndarray:
 
 
 def _blocks(
-    hashes: np.ndarray, keys: np.ndarray, places: np.ndarray, ranges: int
+    hashes: np.ndarray, keys: np.ndarray, places: np.ndarray, ranges: int, send_surplus: bool
 ) -> Iterator[pa.RecordBatch]:
     """Deal one batch's windows to the ranges of their hashes.
 
-    Only a key's first window is counted. Those that already repeat within the batch travel
-    without their key, to a range that depends on their document.
+    A key's first and last window suffice to show that it repeats. The surplus between them, if it
+    is wanted, travels without its key to a range that depends on its document.
     """
     if not len(hashes):
         return
     numbers = _number_keys(np.hstack([hashes[:, None].view(np.uint8), keys]).tobytes(), len(keys))
-    is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-    repeats, by_document = np.bincount(numbers)[numbers] > 1, places[:, 0].view(np.uint64)
-    for chosen, spread, counted in ((is_first, hashes, True), (repeats, by_document, False)):
+    decisive = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+    lasts = np.flatnonzero(decisive)
+    np.maximum.at(lasts, numbers, np.arange(len(numbers)))
+    decisive[lasts] = True
+    surplus, by_document = ~decisive & send_surplus, places[:, 0].view(np.uint64)
+    for chosen, spread, counted in ((decisive, hashes, True), (surplus, by_document, False)):
         target = (spread[chosen] % ranges).astype(np.min_scalar_type(ranges))
         order = np.flatnonzero(chosen)[np.argsort(target, kind="stable")]
         used, sizes = np.unique(target, return_counts=True)
@@ -103,9 +109,9 @@ def _screening_blocks(
         distinct, codes = words.encoded()
         row, start = enumerate_groups(np.maximum(words.counts - window + 1, 0))
         hashes = rabin_karp(hash_strings(distinct)[codes], window)[words.offsets[row] + start]
-        keys = hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, -_SCREEN_BYTES:]
+        keys = hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, -_HASH_BYTES:]
         places = np.column_stack([batch["row_id"].to_numpy()[row], start])
-        yield from _blocks(hashes, keys, places, ranges)
+        yield from _blocks(hashes, keys, places, ranges, send_surplus=True)
 
 
 def _confirming_blocks(
@@ -121,13 +127,14 @@ def _confirming_blocks(
         row, start = row[inside], start[inside]
         first = words.offsets[row] + start
         digests = np.fromiter(map(xxh3_128_digest, words.runs(first, first + window)), "S16")
-        keys = digests.view(np.uint8).reshape(-1, 16)
+        hashes = digests.view("<u8")[::2].copy()
+        keys = digests.view(np.uint8).reshape(-1, 16)[:, -_DIGEST_BYTES:]
         places = np.column_stack([*(batch[name].to_numpy()[row] for name in ROW_KEY), start])
-        yield from _blocks(digests.view(np.uint64)[::2].copy(), keys, places, ranges)
+        yield from _blocks(hashes, keys, places, ranges, send_surplus=False)
 
 
-def _repeated_starts(blocks: DataFrame, owner: list[str]) -> DataFrame:
-    """Per ``owner``, the ascending ``starts`` of its windows whose key occurs more than once."""
+def _counted_starts(blocks: DataFrame, owner: list[str], repeating: bool) -> DataFrame:
+    """Per ``owner``, the ascending ``starts`` of the windows whose key repeats, or does not."""
 
     def count_range(table: pa.Table) -> pa.Table:
         sizes, keys = table["windows"].to_numpy(), table["keys"].to_pylist()
@@ -137,7 +144,7 @@ def _repeated_starts(blocks: DataFrame, owner: list[str]) -> DataFrame:
         if counted.any():
             numbers = _number_keys(b"".join(keys), counted.sum())
             repeated[counted] = np.bincount(numbers)[numbers] > 1
-        found = pa.table(list(places[repeated].T), [*owner, "start"])
+        found = pa.table(list(places[repeated == repeating].T), [*owner, "start"])
         grouped = found.group_by(owner, use_threads=False).aggregate([("start", "list")])
         return grouped.rename_columns({"start_list": "starts"})
 
@@ -181,7 +188,7 @@ def _cut_out(marked: DataFrame) -> DataFrame:
     )
     return marked.withColumn("words", spaced_words).select(
         "doc_id",
-        word_count(text).alias("n_words"),
+        "n_words",
         n_removed.alias("n_removed"),
         "removed",
         F.when(touched, F.concat_ws("", indent, kept)).otherwise(text).alias("text"),
@@ -205,21 +212,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     ranges = max(math.ceil(text_bytes / TEXT_BYTES_PER_RANGE), 2 * partitions)
 
     screen = partial(_screening_blocks, window=window, ranges=ranges)
-    suspects = _repeated_starts(
-        map_batches(texts.select("row_id", "text"), screen, _BLOCKS), ["row_id"]
-    )
+    hashed = map_batches(texts.select("row_id", "text"), screen, _BLOCKS)
+    suspects = _counted_starts(hashed, ["row_id"], repeating=True)
 
-    # Both joins are outer joins of the same columns on the same key, so they share one shuffle.
-    suspected = texts.join(suspects.hint("shuffle_hash"), "row_id", "left").withColumn(
-        "text", F.when(F.col("starts").isNotNull(), F.col("text")).otherwise("")
-    )
+    # Both uses of this join read all its rows and columns, so that they share its shuffles.
+    suspected = texts.join(suspects.hint("shuffle_hash"), "row_id", "left")
+    needed_text = F.when(F.col("starts").isNotNull(), F.col("text")).otherwise("")
     confirm = partial(_confirming_blocks, window=window, ranges=ranges)
-    confirmed = _repeated_starts(map_batches(suspected, confirm, _BLOCKS), ROW_KEY)
+    digested = map_batches(suspected.withColumn("text", needed_text), confirm, _BLOCKS)
+    cleared = (
+        _counted_starts(digested, ROW_KEY, repeating=False)
+        .groupBy("row_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("row_digest", "starts"))).alias("cleared"))
+    )
 
-    by_text = F.struct("row_digest", _merge_windows(F.col("starts"), window))
-    intervals = confirmed.groupBy("row_id").agg(
-        F.map_from_entries(F.collect_list(by_text)).alias("intervals")
+    own = F.filter("starts", lambda start: start + window <= F.col("n_words"))
+    repeated = F.array_except(own, F.coalesce(F.try_element_at("cleared", "row_digest"), F.array()))
+    removed = let(repeated, lambda starts: _merge_windows(starts, window))
+    return _cut_out(
+        suspected.join(cleared.hint("shuffle_hash"), "row_id", "left")
+        .withColumn("n_words", word_count(F.col("text")))
+        .withColumn("removed", F.coalesce(removed, F.array()))
     )
-    removed = F.coalesce(F.try_element_at("intervals", "row_digest"), F.array())
-    marked = texts.join(intervals.hint("shuffle_hash"), "row_id", "left")
-    return _cut_out(marked.withColumn("removed", removed))

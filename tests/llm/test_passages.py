@@ -26,7 +26,6 @@ def test_sample_documents_match_brute_force(spark):
     result = queries.repeated_passages(spark, data_set("sf0.01")).drop("removed")
     expected = brute_force(sample_rows(), 35)
     assert rows_of(result) == [(*it[:3], sha256(it[3].encode()).hexdigest()) for it in expected]
-    assert "ReusedExchange" in executed_plan(result), "texts are shuffled once"
 
 
 @pytest.mark.parametrize("window", [1, 3, 35])
@@ -57,7 +56,9 @@ def test_colliding_rolling_hashes_remove_nothing(spark):
     texts = [[pair[n.bit_count() % 2] for n in range(1024)] for pair in ("ab", "ba")]
     assert np.array_equal(*(rabin_karp(hash_strings(pa.array(it)), 1024) for it in texts))
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    assert rows_of(remove_repeated_passages(docs, 1024), "n_removed") == [(0,), (0,)]
+    result = remove_repeated_passages(docs, 1024)
+    assert rows_of(result, "n_removed") == [(0,), (0,)]
+    assert executed_plan(result).count("ReusedExchange") == 2, "texts and suspects move once"
 
 
 def test_empty_table_gives_no_rows(spark):
