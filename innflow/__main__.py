@@ -1,4 +1,4 @@
-"""``python -m innflow``, and the file to hand to spark-submit."""
+"""Runs the command line. This is also the file to hand to spark-submit."""
 
 from innflow.cli import main
 

@@ -99,7 +99,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command.add_argument
 
-    add(commands.quality, job)
+    option = add(commands.quality, job)
+    option("--databases", help="a folder with a subfolder per database, or catalog:")
 
     option = add(commands.sync, job)
     option("--mode", type=SyncMode, choices=list(SyncMode), default=SyncRun.mode)
@@ -132,7 +133,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--own", action="store_true", help="use the warehouse's cursors and row counts")
     option("--reload", action="store_true", help="also clear and load the flagged tables")
 
-    add(commands.ingest, job, landing)
+    option = add(commands.ingest, job, landing)
+    option("--until-idle", action="store_true", help="take all pending files, in a single load")
+
     add(commands.parse, job, landing)
 
     option = add(commands.stream, job, sending)

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from innflow.functions.times import epoch_seconds
 from innflow.operators.branches import BranchRegistry
 from innflow.operators.entities import CUSTOMERS, ENTITIES, SyncRun, entity_named
-from innflow.operators.extraction import extraction_grid
 from innflow.operators.forms import filter_contactable, filter_trailing
 from innflow.operators.messages import Campaign
 from innflow.operators.preparation import default_transforms
@@ -28,17 +27,18 @@ from innflow.operators.subscriptions import SubscriptionList
 from innflow.plans import customers as lookups
 from innflow.plans.catch_up import CatchUp
 from innflow.plans.email_feed import EmailFeed
+from innflow.plans.fetch import Source
 from innflow.plans.ingest import Ingest, ParsedLines
 from innflow.plans.quality import QualityJob
 from innflow.plans.raw_feed import send_raw_records
 from innflow.plans.reconcile import Reconciliation
 from innflow.plans.sms_feed import SmsFeed
-from innflow.plans.sync import EntitySync, LandedEntities, append_inferred, fetch_responses
+from innflow.plans.sync import EntitySync, LandedEntities, append_inferred
 from innflow.queries.catalog import QUERIES
 from innflow.schemas import SCHEMAS
 from innflow.sources.files import LandedTable, Landing, LandingFolder
 from innflow.sources.outbox import Delivery
-from innflow.sources.tables import InputTables, Warehouse
+from innflow.sources.tables import Databases, InputTables, Warehouse
 from innflow.sources.transport import FileTransport
 from innflow.streaming import entities, feeds, monitors
 from innflow.streaming.quality import DailyCountStream, SplitStream
@@ -128,7 +128,9 @@ class Context:
 
 def quality(context: Context) -> None:
     """Run the configured quality rules, split each table, and print the day's report."""
-    job = QualityJob(context.inputs["rule_config"], context.inputs, context.warehouse)
+    location = context.options.databases
+    tables = Databases(context.spark, location) if location else context.inputs
+    job = QualityJob(context.inputs["rule_config"], tables, context.warehouse)
     day = context.as_of.date()
     report = daily_report(job.run(day), day).orderBy("db_name", "table_name", "column_name")
     report.show(MAX_CONFIG_ROWS, truncate=False)
@@ -136,19 +138,17 @@ def quality(context: Context) -> None:
 
 def sync(context: Context) -> None:
     """Load the hotel entities of every branch, incrementally or in full."""
-    options, job = context.options, context.entity_sync
+    options, inputs = context.options, context.inputs
     run = SyncRun(context.as_of, options.mode, options.years, options.lookback)
     if options.source:
-        requests = extraction_grid(job.registry, map(entity_named, options.entities), run)
         transport = pkgutil.resolve_name(options.source)()
-        source = LandedEntities(
-            fetch_responses(
-                requests, job.registry, transport, job.warehouse, connections=options.connections
-            )
+        source = Source(transport, context.warehouse, connections=options.connections)
+        transforms = default_transforms(inputs["countries"])
+        _, unanswered = source.sync(
+            inputs["branches"], run, transforms, options.entities, options.drop_repeats
         )
     else:
-        source = LandedEntities.of(context.inputs)
-    unanswered = job.run(source, run, options.entities)
+        unanswered = context.entity_sync.run(LandedEntities.of(inputs), run, options.entities)
     log.info("%d requests gave no readable answer", unanswered.count())
 
 
@@ -170,8 +170,8 @@ def customers(context: Context) -> None:
     inputs, warehouse = context.inputs, context.warehouse
     guests, names = inputs["guests"], inputs["given_names"]
     forms = inputs["signup_forms"], inputs["quiz_forms"]
-    lookups.rebuild_combined_customers(guests, *forms, warehouse)
-    lookups.rebuild_gender_lookup(guests, names, warehouse)
+    combined = lookups.rebuild_combined_customers(guests, *forms, warehouse)
+    lookups.rebuild_enriched_customers(combined, names, warehouse)
     lookups.rebuild_gender_predictions(guests, names, warehouse)
 
 
@@ -233,8 +233,9 @@ def _ingest(context: Context) -> Ingest:
 
 
 def ingest(context: Context) -> None:
-    """Run each incremental ingest source once."""
-    taken = _ingest(context).load_new_files()
+    """Run each incremental ingest source once, or until none finds a file."""
+    job = _ingest(context)
+    taken = job.load_until_idle() if context.options.until_idle else job.load_new_files()
     log.info("%d sources took new files", taken.where("files_taken > 0").count())
 
 

@@ -69,6 +69,10 @@ class Folder:
         sizes = {status.getPath().getName(): status.getLen() for status in statuses}
         return {entry: size for entry, size in sizes.items() if not entry.startswith(("_", "."))}
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below ``name``."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def read(self, name: str) -> bytes:
         stream = self._fs.open(self._resolve(name))
         try:

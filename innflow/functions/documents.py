@@ -1,49 +1,124 @@
-"""Strict reading of the JSON documents that the hotel system answers with."""
+"""Strict reading of the JSON documents that the hotel system answers with.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
-
-ANY_OBJECT = MapType(StringType(), VariantType())
-
-
-def parse_document(text: Column) -> Column:
-    """``text`` parsed for ``objects_under``, or null unless it is wholly one JSON object.
-
-    Spark's parsers stop after the first value and ignore whatever follows it. So the text is
-    parsed as the first element of an array whose second is the text's own hash. The hash is only
-    found in that place if the text was exactly one value.
-    """
-    seal = F.xxhash64(text)
+Spark's own parsers ignore text after the first value, give null past their size limits and
+respell what they pass on. So a document is only checked and cut into its records here, one record
+at a time. Spark then parses each record, and raises if even that exceeds a limit.
+"""
 
-    def holds_one_object(pair: Column) -> Column:
-        is_object = F.try_variant_get(pair, "$[0]", "struct<>").isNotNull()
-        return is_object & (F.try_variant_get(pair, "$[1]", "bigint") == seal)
+import json
+import re
+from collections.abc import Iterator
+from typing import Any, NoReturn
 
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return F.get(F.filter(F.array(sealed), holds_one_object), 0)
-
-
-def _elements_under(document: Column, key: Column | str, shape: DataType) -> Column:
-    """A constant key is read in place. One from the data may hold anything, so it needs a map."""
-    if isinstance(key, str):
-        return F.try_variant_get(document, f'$[0]["{key}"]', ArrayType(shape).simpleString())
-    members = F.try_variant_get(document, "$[0]", ANY_OBJECT.simpleString())
-    return F.try_element_at(members, key).try_cast(ArrayType(shape))
-
-
-def objects_under(document: Column, key: Column | str, shape: DataType) -> Column:
-    """The objects in the array under ``key``, cast to a struct or map. Null without such an array.
-
-    Field names match by exact case. A field that is absent or does not fit its type is null.
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, MapType, VariantType
+
+from innflow.schemas import FLAG, TEXT, struct
+
+ANY_OBJECT = MapType(TEXT, VariantType())
+
+_SPLIT = struct(readable=FLAG, records=ArrayType(TEXT))
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+class _Number(str):
+    """A number as it was written."""
+
+
+def _refuse(word: str) -> NoReturn:
+    raise ValueError(f"{word} is not JSON")
+
+
+def _spell(value: Any) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{_spell(it)}" for key, it in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_spell, value)) + "]"
+    return value if isinstance(value, _Number) else json.dumps(value)
+
+
+class _Splitter:
+    """Walks a document's outer object and one array in it. The ``json`` module reads the rest."""
+
+    def __init__(self, verbatim: bool):
+        self._decoder = json.JSONDecoder(
+            object_pairs_hook=None if verbatim else self._note_repeats,
+            parse_int=_Number,
+            parse_float=_Number,
+            parse_constant=_refuse,
+        )
+        self._text, self._at, self._has_repeats = "", 0, False
+
+    def records(self, text: str, key: str) -> list[str] | None:
+        """Raises ``ValueError`` unless ``text`` is wholly one object."""
+        self._text, self._at, records = text, 0, None
+        self._expect("{")
+        for _ in self._members("}"):
+            name, _ = self._value()
+            if type(name) is not str:
+                raise ValueError("a key must be a string")
+            self._expect(":")
+            if name == key and self._take("["):
+                elements = (self._value() for _ in self._members("]"))
+                records = [spelt for value, spelt in elements if isinstance(value, dict)]
+            else:
+                self._value()
+                records = None if name == key else records
+        if self._skip_space() < len(text):
+            raise ValueError("text follows the object")
+        return records
+
+    def _note_repeats(self, pairs: list[tuple[str, Any]]) -> dict[str, Any]:
+        members = dict(pairs)
+        self._has_repeats |= len(members) < len(pairs)
+        return members
+
+    def _value(self) -> tuple[Any, str]:
+        start, self._has_repeats = self._skip_space(), False
+        value, self._at = self._decoder.raw_decode(self._text, start)
+        return value, _spell(value) if self._has_repeats else self._text[start : self._at]
+
+    def _members(self, closing: str) -> Iterator[None]:
+        if not self._take(closing):
+            yield
+            while self._take(","):
+                yield
+            self._expect(closing)
+
+    def _skip_space(self) -> int:
+        self._at = _SPACE.match(self._text, self._at).end()
+        return self._at
+
+    def _take(self, sign: str) -> bool:
+        found = self._text.startswith(sign, self._skip_space())
+        self._at += found
+        return found
+
+    def _expect(self, sign: str) -> None:
+        if not self._take(sign):
+            raise ValueError(f"{sign} is missing")
+
+
+def split_document(text: Column, key: Column, verbatim: bool = False) -> Column:
+    """Whether ``text`` is ``readable`` as one JSON object, and its ``records`` as JSON texts.
+
+    They are the objects in the array under ``key``, or null without such an array. Each keeps its
+    own text, except that of a repeated key only the last value stays, unless ``verbatim``.
     """
-    return F.filter(_elements_under(document, key, shape), lambda element: element.isNotNull())
 
+    def split(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        splitter, results = _Splitter(verbatim), []
+        for body, name in zip(texts.cast(pa.large_binary()), keys.to_pylist(), strict=True):
+            try:
+                results.append((True, splitter.records((body.as_py() or b"").decode(), name)))
+            except ValueError:
+                results.append((False, None))
+        return pa.array(results, to_arrow_type(_SPLIT))
 
-def raw_objects_under(document: Column, key: Column | str) -> Column:
-    """The objects in the array under ``key``, as variants. Null without such an array."""
-    elements = _elements_under(document, key, VariantType())
-    return F.filter(elements, lambda element: element.try_cast(StructType()).isNotNull())
+    return F.arrow_udf(split, _SPLIT)(text, key)
 
 
 def json_type(value: Column) -> Column:

@@ -134,6 +134,9 @@ BILLS = Entity(
     ("created", "closed"),
 )
 
+# What a branch offers. Services steer a sync's requests and get no table.
+SERVICES = Entity("Services", struct(id=TEXT, is_active=FLAG, data=struct(discriminator=TEXT)))
+
 ENTITIES: Mapping[str, Entity] = {
     entity.name: entity
     for entity in (CUSTOMERS, COMPANIES, RATES, RESERVATIONS, ACCOUNTING_ITEMS, BILLS)

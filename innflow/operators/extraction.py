@@ -112,6 +112,21 @@ def filter_entity_window(
     )
 
 
+def is_pulled(text: Column, entity_name: Column, entities: Sequence[Entity], run: SyncRun) -> Column:
+    """A first test of a record's JSON text, which fails if no pull of ``run`` can take it."""
+
+    def in_range(parsed: Column, entity: Entity) -> Column:
+        paths = [f"$.{basis.capitalize()}Utc" for basis in run.bases(entity)]
+        times = [F.try_variant_get(parsed, path, "string") for path in paths]
+        return reduce(or_, map(run.time_range.bounds_utc_text, times), F.lit(not times))
+
+    def is_wanted(parsed: Column) -> Column:
+        tests = ((entity_name == it.name) & in_range(parsed, it) for it in entities)
+        return reduce(or_, tests, F.lit(False))
+
+    return F.exists(F.array(F.parse_json(text)), is_wanted)
+
+
 def extract(
     records: DataFrame, entity: Entity, registry: BranchRegistry, run: SyncRun
 ) -> DataFrame:

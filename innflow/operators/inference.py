@@ -1,10 +1,11 @@
-"""Typing raw records for which nobody has declared a schema."""
+"""Typing the fields of raw records that nobody has declared."""
 
 import re
+from collections.abc import Callable, Collection
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -19,12 +20,21 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from innflow.functions.columns import named, quoted
+from innflow.operators.entities import Entity
 from innflow.operators.sizing import collect_config
 
+LINEAGE = "_source"
+
+# Fractions are kept exactly, and in one type wherever it holds them, so that batches agree.
+_FRACTION = DecimalType(38, 18)
+
+_NUMBERED = re.compile(r"__[0-9]+\Z")
+
 
 def infer_record_types(records: DataFrame) -> dict[str, StructType]:
     """Each entity's type, merged over all of its ``raw_records`` in one distributed pass."""
-    merged = records.groupBy("entity").agg(F.schema_of_variant_agg("record"))
+    merged = records.groupBy("entity").agg(F.schema_of_variant_agg(F.parse_json("record")))
 
     def parse(text: str) -> StructType:
         ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda found: found[1] or "STRUCT<", text)
@@ -40,19 +50,23 @@ class _Types(NamedTuple):
     table: DataType
 
 
+def _holds(wide: DecimalType, narrow: DecimalType) -> bool:
+    return 0 <= wide.scale - narrow.scale <= wide.precision - narrow.precision
+
+
 def _plain_type(found: DataType, stored: DataType | None) -> DataType:
     """A type for values without fields or elements, chosen to stay the same between batches."""
     match found, stored:
         case (_, StringType()) | (NullType(), DataType()):
             return stored
-        case LongType(), DoubleType() | DecimalType():
+        case LongType(), DoubleType() | DecimalType(scale=0 | _FRACTION.scale):
+            return stored
+        case DecimalType(), DecimalType() if _holds(stored, found):
             return stored
         case NullType() | VariantType() | StructType(), _:
             return StringType()
-        case DecimalType(scale=0), _:
-            return DecimalType(38, 0)
-        case DecimalType(), _:
-            return DoubleType()
+        case DecimalType(scale=scale), _:
+            return _FRACTION if scale and _holds(_FRACTION, found) else DecimalType(38, scale)
     return found
 
 
@@ -68,16 +82,29 @@ def _fit(found: DataType, stored: DataType | None) -> _Types | None:
     return _Types(plain, plain) if stored in (None, plain) else None
 
 
-def _fit_fields(found: StructType, stored: StructType | None) -> _Types:
-    """Give each field the first of ``name``, ``name__2``, ... that is free or that it fits."""
+def _field_of(column: str) -> str:
+    """The JSON field whose values a column holds."""
+    return _NUMBERED.sub("", column)
+
+
+def _fit_fields(
+    found: StructType, stored: StructType | None, reserved: Collection[str] = ()
+) -> _Types:
+    """Give each field the first of ``name``, ``name__2``, ... that is free or that it fits.
+
+    A name that is empty or looks numbered itself starts at ``name__1``, so a column always tells
+    its field.
+    """
     columns = {column.name.lower(): column for column in stored or []}
+    barred = {name.lower() for name in reserved}
     fitted = _Types(StructType(), StructType())
     for field in found:
+        is_plain = field.name and _field_of(field.name) == field.name
         for number in count(1):
-            name = field.name if field.name and number == 1 else f"{field.name}__{number}"
+            name = field.name if is_plain and number == 1 else f"{field.name}__{number}"
             column = columns.get(name.lower())
             types = _fit(field.dataType, column.dataType if column else None)
-            if types and (column is None or column.name == name):
+            if types and (column is None or column.name == name) and name.lower() not in barred:
                 break
         columns[name.lower()] = StructField(name, types.table)
         fitted.json.add(field.name, types.json)
@@ -88,9 +115,67 @@ def _fit_fields(found: StructType, stored: StructType | None) -> _Types:
 def typed_records(records: DataFrame, found: StructType, stored: StructType | None) -> DataFrame:
     """One entity's ``raw_records`` as a struct ``record`` that can join the ``stored`` table.
 
-    Numbers with a fraction become doubles, and values of mixed type stay JSON text. No value is
+    Numbers with a fraction become decimals, and values of mixed type stay JSON text. No value is
     lost to a conflict: a field whose type has changed, or whose name differs from another's only
     by case, gets a numbered column of its own.
     """
-    types = _fit_fields(found, stored)
-    return records.withColumn("record", F.col("record").try_cast(types.json).cast(types.table))
+    types = _fit_fields(found, stored, [LINEAGE])
+    return records.withColumn("record", F.parse_json("record").try_cast(types.json).cast(types.table))
+
+
+def field_text(table: DataFrame, field: str) -> Column:
+    """A JSON field as text, from whichever of its columns holds it. Null if the table has none."""
+
+    def as_text(column: StructField) -> Column:
+        value = named(column.name)
+        if isinstance(column.dataType, StructType | ArrayType):
+            return F.to_json(value)
+        if isinstance(column.dataType, DecimalType) and column.dataType.scale:
+            return F.regexp_replace(value.cast("string"), r"\.?0+$", "")
+        return value.cast("string")
+
+    columns = [column for column in table.schema if _field_of(column.name) == field]
+    return F.coalesce(*map(as_text, columns), F.lit(None).cast("string"))
+
+
+def _struct_under(schema: StructType | None, name: str) -> StructType | None:
+    types = (it.dataType for it in schema or [] if it.name == name)
+    return next((it for it in types if isinstance(it, StructType)), None)
+
+
+def _undeclared(
+    parsed: Column,
+    found: StructType,
+    declared: _Types,
+    stored: StructType | None,
+    present: Collection[str],
+    value_of: Callable[[str], Column],
+) -> dict[str, Column]:
+    """By name: the undeclared fields of an object, and its declared structs that gain fields."""
+    further = StructType([field for field in found if field.name not in declared.json.names])
+    types = _fit_fields(further, stored, present)
+    values = parsed.try_cast(types.json).cast(types.table)
+    changes = {name: values[name] for name in types.table.names}
+    for field, column in zip(*declared, strict=True):
+        if isinstance(field.dataType, StructType) and (inner := _struct_under(found, field.name)):
+            nested = value_of(column.name)
+            gains = _undeclared(
+                F.variant_get(parsed, f"$.{field.name}", "variant"),
+                inner,
+                _Types(field.dataType, column.dataType),
+                _struct_under(stored, column.name),
+                column.dataType.names,
+                nested.getField,
+            )
+            for name, value in gains.items():
+                changes[column.name] = nested = nested.withField(quoted(name), value)
+    return changes
+
+
+def with_undeclared_fields(
+    rows: DataFrame, entity: Entity, found: StructType, stored: StructType | None
+) -> DataFrame:
+    """Add what each row's JSON ``record`` holds, at any depth, beyond the entity's own columns."""
+    declared = _Types(entity.json_schema, entity.schema)
+    parsed = F.parse_json("record")
+    return rows.withColumns(_undeclared(parsed, found, declared, stored, rows.columns, named))

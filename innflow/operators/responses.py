@@ -4,24 +4,17 @@ A response's records are the objects in the array under its entity's name. It ha
 status is 200 and its whole body is one JSON object, so a cut-off body never loads in part.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from innflow.functions.columns import record, row_per
-from innflow.functions.documents import (
-    ANY_OBJECT,
-    json_type,
-    objects_under,
-    parse_document,
-    raw_objects_under,
-)
+
+from innflow.functions.columns import row_per
+from innflow.functions.documents import ANY_OBJECT, json_type, split_document
 from innflow.functions.text import sorted_list
 from innflow.operators.entities import Entity
 from innflow.operators.versions import latest_per_key
-from innflow.schemas import TEXT, struct
+from innflow.tasks import ship_package
 
 HTTP_OK = 200
 
@@ -33,80 +26,72 @@ def succeeded() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK)
 
 
-def _document() -> Column:
-    return parse_document(F.col("body"))
-
-
-def _typed_records(document: Column, entity: Entity) -> Column:
-    return objects_under(document, entity.name, entity.json_schema).cast(ArrayType(entity.schema))
-
-
-def records_to_table(responses: DataFrame, entity: Entity) -> DataFrame:
-    """One typed row per record of the entity, with the response that it came in."""
-    own = responses.where(succeeded() & (F.col("entity") == entity.name))
-    return own.select(F.inline(_typed_records(_document(), entity)), *_ORIGIN)
+def _with_records(responses: DataFrame, body: Column, verbatim: bool = False) -> DataFrame:
+    """Add ``readable`` and ``records`` through a generator, so that each body is split once."""
+    ship_package(responses.sparkSession)
+    return responses.select("*", row_per([split_document(body, F.col("entity"), verbatim)]))
 
 
-def raw_records(responses: DataFrame) -> DataFrame:
-    """One row per record of any entity: the variant ``record`` and its ``position``, from 1."""
-    records = raw_objects_under(_document(), F.col("entity"))
+def raw_records(responses: DataFrame, verbatim: bool = False) -> DataFrame:
+    """One row per record of any entity: its JSON text ``record`` and its ``position``, from 1."""
     return (
-        responses.where(succeeded())
-        .select("entity", *_ORIGIN, F.posexplode(records).alias("position", "record"))
+        _with_records(responses.where(succeeded()), F.col("body"), verbatim)
+        .select("entity", *_ORIGIN, F.posexplode("records").alias("position", "record"))
         .withColumn("position", F.col("position") + 1)
     )
 
 
-def _with_document(df: DataFrame, text: Column) -> DataFrame:
-    """Add ``_document`` through a generator, which keeps Spark from parsing it once per use."""
-    return df.select("*", row_per([record(_document=parse_document(text))]))
+def declared_fields(records: DataFrame, entity: Entity, *kept: str) -> DataFrame:
+    """The entity's columns from each JSON ``record``, with the response that it came in.
+
+    Field names match by exact case. A field that is absent or does not fit its type is null.
+    """
+    typed = F.parse_json("record").try_cast(entity.json_schema).cast(entity.schema)
+    return records.select(row_per([typed]), *_ORIGIN, *kept)
 
 
-def document_counts(documents: DataFrame, text: str) -> DataFrame:
-    """Add whether each document is ``readable``, and its ``record_count`` and ``id_count``."""
-    records = objects_under(F.col("_document"), F.col("entity"), struct(Id=TEXT))
+def records_to_table(responses: DataFrame, entity: Entity) -> DataFrame:
+    """One row of ``declared_fields`` per record of the entity."""
+    return declared_fields(raw_records(responses.where(F.col("entity") == entity.name)), entity)
+
+
+def document_counts(documents: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: whether each ``body`` is ``readable``, its ``record_count`` and ``id_count``."""
+    record_id = F.try_variant_get(F.parse_json("record"), "$.Id", "string")
     return (
-        _with_document(documents, F.col(text))
-        .withColumn("_ids", F.coalesce(records["Id"], F.array()))
-        .withColumn("readable", F.col("_document").isNotNull())
-        .withColumn("record_count", F.size("_ids").cast("bigint"))
-        .withColumn("id_count", F.size(F.array_distinct(F.array_compact("_ids"))).cast("bigint"))
-        .drop("_document", "_ids")
+        _with_records(documents, F.col("body"))
+        .select(*by, "readable", F.explode_outer("records").alias("record"))
+        .groupBy(*by)
+        .agg(
+            F.every("readable").alias("readable"),
+            F.count("record").alias("record_count"),
+            F.count_distinct(record_id).alias("id_count"),
+        )
     )
 
 
-def parse_responses(responses: DataFrame, entities: Iterable[Entity] = ()) -> DataFrame:
-    """Add each response's ``outcome`` and ``record_count``, and a column of records per entity.
-
-    This is for jobs that need several of these, which then parse each body only once.
-    """
-    document = F.col("_document")
-    records = {
-        entity.name: F.when(F.col("entity") == entity.name, _typed_records(document, entity))
-        for entity in entities
-    }
-    untyped = objects_under(document, F.col("entity"), struct())
-    count = F.coalesce(*map(F.array_size, records), F.array_size(untyped))
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Add each response's ``outcome``, its ``record_count`` and its ``records`` as JSON texts."""
+    count = F.array_size("records")
     outcome = (
         F.when(~succeeded(), "failed")
-        .when(document.isNull(), "unreadable")
-        .when(F.col("_count").isNull(), "missing_key")
-        .when(F.col("_count") == 0, "empty")
+        .when(~F.col("readable"), "unreadable")
+        .when(count.isNull(), "missing_key")
+        .when(count == 0, "empty")
         .otherwise("ok")
     )
     return (
-        _with_document(responses, F.when(succeeded(), F.col("body")))
-        .withColumns(records)
-        .withColumn("_count", count)
+        _with_records(responses, F.when(succeeded(), F.col("body")))
         .withColumn("outcome", outcome)
-        .withColumn("record_count", F.coalesce("_count", F.lit(0)).cast("bigint"))
-        .drop("_document", "_count")
+        .withColumn("record_count", F.coalesce(count, F.lit(0)).cast("bigint"))
+        .drop("readable")
     )
 
 
 def parsed_records(parsed: DataFrame, entity: Entity) -> DataFrame:
     """What ``records_to_table`` gives, taken from the result of ``parse_responses``."""
-    return parsed.where(F.col("entity") == entity.name).select(F.inline(entity.name), *_ORIGIN)
+    own = parsed.where(F.col("entity") == entity.name)
+    return declared_fields(own.withColumn("record", F.explode("records")), entity)
 
 
 def request_outcomes(parsed: DataFrame) -> DataFrame:
@@ -131,11 +116,10 @@ def is_unanswered() -> Column:
 
 def field_inventory(responses: DataFrame) -> DataFrame:
     """Per entity and top-level field: how often it occurs, its JSON types and when it was seen."""
-    records = objects_under(_document(), F.col("entity"), ANY_OBJECT)
+    fields = F.explode(F.parse_json("record").cast(ANY_OBJECT))
     return (
-        responses.where(succeeded())
-        .select("entity", "landed_at", F.explode(records).alias("record"))
-        .select("entity", "landed_at", F.explode("record").alias("field_name", "value"))
+        raw_records(responses)
+        .select("entity", "landed_at", fields.alias("field_name", "value"))
         .withColumn("json_type", json_type(F.col("value")))
         .groupBy("entity", "field_name")
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from innflow.functions.columns import record
 from innflow.functions.consent import is_ticked
 from innflow.operators.ordering import order_rows, running_totals
-from innflow.operators.sizing import narrow_to
+from innflow.operators.sizing import narrow_to, row_bytes
 
 
 @dataclass(frozen=True)
@@ -45,9 +45,14 @@ def newest_per_phone(audience: DataFrame) -> DataFrame:
 
 
 def unseen_in_ledger(profiles: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The profiles, one per phone, that are strictly newer than the phone's ledger entries."""
+    """The profiles, one per phone, that are strictly newer than the phone's ledger entries.
+
+    Entries older than every profile cannot matter, so a recent batch skips most of the ledger.
+    """
+    oldest, key_bytes = profiles.agg(F.min("epoch_time"), F.sum(row_bytes("x_value"))).first()
+    recent = ledger.where(F.col("record_time") >= F.lit(oldest))
     marks = (
-        narrow_to(ledger, profiles, ["x_value"])
+        narrow_to(recent, profiles, ["x_value"], key_bytes or 0)
         .groupBy(F.col("x_value").alias("_phone"))
         .agg(F.max("record_time").alias("_time"))
     )

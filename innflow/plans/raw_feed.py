@@ -18,15 +18,16 @@ def send_raw_records(
 ) -> DataFrame:
     """Send each record of a known branch to its entity's table, under that branch's access token.
 
-    The token is joined in while sending and is never stored. Returns the delivered requests.
+    The payload is the record's own text. The token is joined in while sending and is never stored.
+    Returns the delivered requests.
     """
 
     def requests() -> DataFrame:
-        records = raw_records(responses).withColumnRenamed("branch_code", BRANCH)
+        records = raw_records(responses, verbatim=True).withColumnRenamed("branch_code", BRANCH)
         return records.join(registry.lookup(), BRANCH, "left_semi").select(
             F.concat_ws("-", "response_id", "position").alias("request_key"),
             F.lower("entity").alias("route"),
-            F.to_json("record").alias("payload"),
+            F.col("record").alias("payload"),
             "response_id",
             "position",
             BRANCH,

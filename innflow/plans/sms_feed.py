@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from innflow.operators import subscriptions
 from innflow.operators.forms import distinct_contacts, quiz_contacts
 from innflow.operators.subscriptions import SubscriptionList
-from innflow.schemas import BIGINT, TEXT, struct
+from innflow.schemas import BIGINT, FLAG, INT, TEXT, struct
+from innflow.sources.layers import LayeredTable, clustered_by
 from innflow.sources.outbox import Delivery, DeliveryInterrupted, Outbox
-from innflow.sources.tables import Table, Warehouse
+from innflow.sources.tables import Warehouse
 from innflow.workspace import materialize
 
+# What sending adds to a profile.
+_PLACE = {"shard": INT, "batch_no": BIGINT, "position": BIGINT, "recorded": FLAG}
+
 
 class SmsFeed:
     """Sends profiles to a subscription list, with a ledger of the (phone, time) pairs sent.
 
     A pair enters the ledger only after the service has confirmed it, so a stopped run loses no
-    profile. Each dispatch adds one partition to the ledger, so running it again adds nothing.
+    profile. The ledger only ever grows, and running a dispatch again adds no pair twice.
     """
 
     def __init__(
@@ -32,44 +36,42 @@ class SmsFeed:
         self.name = f"sms-{target.list_id}"
         self.outbox = Outbox(warehouse, self.name)
         ledger_path = ledger_path or warehouse.path("ledgers", self.name)
-        self.ledger = Table(warehouse.spark, ledger_path, partition_by=["dispatch"])
+        by_time = clustered_by("record_time", "x_value")
+        self.ledger = LayeredTable(warehouse.spark, ledger_path, by_time)
         self.ledger.create(struct(x_value=TEXT, record_time=BIGINT, dispatch=TEXT))
         self._target = target
         self._shards = shards
 
     def send_new(self, quizzes: DataFrame, dispatch: str, delivery: Delivery) -> DataFrame:
         """Send and return each phone's newest submission, if the ledger has nothing as new."""
-
-        def batches() -> DataFrame:
+        if not self.outbox.holds(dispatch):
             audience = subscriptions.sms_audience(quiz_contacts(quizzes))
-            newest = materialize(subscriptions.newest_per_phone(audience))
-            unseen = subscriptions.unseen_in_ledger(newest, self.ledger.read())
-            return self._batched(unseen).withColumn("recorded", F.lit(True))
-
-        return self._send(dispatch, batches, delivery)
+            unseen = materialize(subscriptions.newest_per_phone(audience))
+            if self.ledger.layers():
+                unseen = materialize(subscriptions.unseen_in_ledger(unseen, self.ledger.read()))
+            if unseen.isEmpty():
+                return unseen.withColumns({name: F.lit(None).cast(it) for name, it in _PLACE.items()})
+            self._store(dispatch, self._batched(unseen).withColumn("recorded", F.lit(True)))
+        return self._deliver(dispatch, delivery)
 
     def send_all(self, quizzes: DataFrame, dispatch: str, delivery: Delivery) -> DataFrame:
         """Send and return every distinct submission, whatever the ledger says."""
-
-        def batches() -> DataFrame:
-            audience = subscriptions.sms_audience(distinct_contacts(quizzes))
-            return subscriptions.mark_ledger_entries(self._batched(audience), self.ledger.read())
-
-        return self._send(dispatch, batches, delivery)
+        if not self.outbox.holds(dispatch):
+            batched = self._batched(subscriptions.sms_audience(distinct_contacts(quizzes)))
+            self._store(dispatch, subscriptions.mark_ledger_entries(batched, self.ledger.read()))
+        return self._deliver(dispatch, delivery)
 
     def _batched(self, profiles: DataFrame) -> DataFrame:
         return subscriptions.assign_batches(profiles, self._target.batch_size, self._shards)
 
-    def _send(
-        self, dispatch: str, batches: Callable[[], DataFrame], delivery: Delivery
-    ) -> DataFrame:
-        def requests() -> DataFrame:
-            route = F.lit(self._target.list_id)
-            key = F.concat_ws("-", route, F.lit(dispatch), "shard", "batch_no")
-            payloads = subscriptions.subscription_payloads(batches(), self._target)
-            return payloads.withColumns({"request_key": key, "route": route})
+    def _store(self, dispatch: str, batched: DataFrame) -> None:
+        route = F.lit(self._target.list_id)
+        key = F.concat_ws("-", route, F.lit(dispatch), "shard", "batch_no")
+        payloads = subscriptions.subscription_payloads(batched, self._target)
+        requests = payloads.withColumns({"request_key": key, "route": route})
+        self.outbox.store(dispatch, lambda: requests)
 
-        self.outbox.store(dispatch, requests)
+    def _deliver(self, dispatch: str, delivery: Delivery) -> DataFrame:
         try:
             self.outbox.deliver(dispatch, delivery)
         except DeliveryInterrupted:
@@ -81,5 +83,7 @@ class SmsFeed:
         """Enter what the service has confirmed so far into the ledger, and return its profiles."""
         sent = self.outbox.confirmed(dispatch).select("shard", "batch_no", F.inline("profiles"))
         entries = sent.where("recorded").select("x_value", F.col("epoch_time").alias("record_time"))
-        self.ledger.write_partition(entries, dispatch=dispatch)
+        entered = self.ledger.read().where(F.col("dispatch") == dispatch)
+        new = entries.join(entered, entries.columns, "left_anti")
+        self.ledger.add(new.withColumn("dispatch", F.lit(dispatch)))
         return sent

@@ -1,8 +1,6 @@
-"""The entity sync: fetch the hotel system's records, and load them into one table per entity."""
+"""The entity sync: load the hotel system's landed records into one table per entity."""
 
-import logging
-import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import partial
@@ -11,37 +9,36 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from innflow.functions.times import utc_text
 from innflow.operators import responses
 from innflow.operators.branches import BRANCH, BranchRegistry
 from innflow.operators.entities import ENTITIES, Entity, SyncRun, entity_named
-from innflow.operators.extraction import assign_branch, drop_repeated_records, extract
-from innflow.operators.inference import infer_record_types, typed_records
+from innflow.operators.extraction import assign_branch, drop_repeated_records, extract, is_pulled
+from innflow.operators.inference import (
+    LINEAGE,
+    infer_record_types,
+    typed_records,
+    with_undeclared_fields,
+)
 from innflow.operators.preparation import (
     Transforms,
     normalize_utc_columns,
-    prepare_entity,
     stamp_lineage,
+    transform_entity,
 )
 from innflow.operators.skew import for_writing
 from innflow.operators.versions import unseen_ids
 from innflow.session import concurrently
-from innflow.sources.api import SourceTransport, scan_entities
-from innflow.sources.retry import Retry
+from innflow.sources.entity_tables import EntityTable, Load, commit
 from innflow.sources.tables import InputTables, Table, Warehouse
 from innflow.workspace import materialize, new_folder
 
-log = logging.getLogger(__name__)
-
 # The entities that land as input tables of their own rather than inside raw responses.
 ENTITY_TABLES = {"Customers": "guests", "Reservations": "reservations"}
 
 
-class FetchFailed(RuntimeError):
-    """A request failed on every attempt, so that loading would mistake it for an empty window."""
-
-
 @dataclass(frozen=True)
 class LandedEntities:
     """What has been fetched: raw responses, and tables of the entities that land parsed."""
@@ -60,37 +57,30 @@ class LandedEntities:
         return responses.records_to_table(self.responses, entity)
 
 
-def entity_table(warehouse: Warehouse, entity_name: str) -> Table:
-    """An entity's table, which is partitioned by branch."""
-    return warehouse.table(entity_name.lower(), partition_by=[BRANCH])
-
+def stage_responses(raw: DataFrame, entities: Sequence[Entity], run: SyncRun) -> DataFrame:
+    """Read raw responses once, into a stored row per ``record`` that the run may pull.
 
-def fetch_responses(
-    requests: DataFrame,
-    registry: BranchRegistry,
-    transport: SourceTransport,
-    warehouse: Warehouse,
-    retry: Retry = Retry(),
-    connections: int | None = None,
-) -> DataFrame:
-    """Make the requests of an extraction grid, land every answer in a new folder and return them.
-
-    Raises ``FetchFailed`` if a request never succeeded. No entity table has changed by then.
+    Every response keeps one row with its outcome, marked ``is_first``, even if no record stays.
     """
-    landed = warehouse.table("fetched", uuid.uuid4().hex)
-    landed.replace(scan_entities(requests, registry, transport, retry, connections))
-    gave_up = ~responses.succeeded() & (F.col("attempt") == retry.attempts)
-    if failed := landed.read().where(gave_up).count():
-        raise FetchFailed(f"{failed} requests failed {retry.attempts} times; see {landed.path}")
-    return landed.read()
+    wanted = F.filter("records", lambda record: is_pulled(record, F.col("entity"), entities, run))
+    rows = (
+        responses.parse_responses(raw)
+        .select("*", F.posexplode_outer(wanted).alias("index", "record"))
+        .withColumn("is_first", F.coalesce("index", F.lit(0)) == 0)
+        .drop("body", "records", "index")
+    )
+    staged = Table(raw.sparkSession, new_folder(raw.sparkSession, "records"), ["entity"])
+    staged.replace(rows)
+    return staged.read()
 
 
 @dataclass(frozen=True)
 class EntitySync:
     """Loads landed records into a warehouse's entity tables.
 
-    An incremental load appends, and is not an upsert: a record that both pulls return is stored
-    twice unless ``drop_repeats`` is set.
+    A rebuild empties a branch that gets no rows. An incremental load appends, and is not an
+    upsert: a record that both pulls return is stored twice unless ``drop_repeats`` is set. Each
+    run owns its rows, so running it again replaces them with what has landed by then.
     """
 
     warehouse: Warehouse
@@ -101,69 +91,73 @@ class EntitySync:
     def run(
         self, source: LandedEntities, run: SyncRun, entity_names: Iterable[str] = ENTITIES
     ) -> DataFrame:
-        """Load the entities side by side. Stores and returns the requests left unanswered.
+        """Load the entities with every field sent. Stores and returns the unanswered requests.
 
-        The raw responses are read and parsed once, into columns of which each load reads its own.
+        The tables change only at the end, and all at once.
         """
-        spark, entities = self.warehouse.spark, [entity_named(name) for name in entity_names]
+        entities = [entity_named(name) for name in entity_names]
         in_responses = [it for it in entities if it.name not in source.tables]
-        staged = Table(spark, new_folder(spark, "parsed"))
-        staged.replace(responses.parse_responses(source.responses, in_responses).drop("body"))
-        parsed = staged.read()
-
-        records = {it.name: responses.parsed_records(parsed, it) for it in in_responses}
-        records.update(source.tables)
-        loads = [partial(self.load, records[it.name], it, run) for it in entities]
-        unanswered = responses.request_outcomes(parsed).where(responses.is_unanswered())
+        staged = stage_responses(source.responses, in_responses, run)
+        raw = staged.where(F.col("record").isNotNull())
+
+        def stage(entity: Entity) -> Load:
+            if entity.name in source.tables:
+                return self._stage(source.tables[entity.name], entity, run)
+            own = raw.where(F.col("entity") == entity.name)
+            found = infer_record_types(own).get(entity.name, StructType())
+            return self._stage(responses.declared_fields(own, entity, "record"), entity, run, found)
+
+        outcomes = responses.request_outcomes(staged.where("is_first"))
         listed = self.warehouse.table("unanswered_requests")
-        concurrently(spark, call, [*loads, partial(listed.replace, unanswered)])
+        list_unanswered = partial(listed.replace, outcomes.where(responses.is_unanswered()))
+        steps = [*(partial(stage, entity) for entity in entities), list_unanswered]
+        *loads, _ = concurrently(self.warehouse.spark, call, steps)
+        commit(self.warehouse, loads)
         return listed.read()
 
-    def load(self, records: DataFrame, entity: Entity, run: SyncRun) -> Table:
-        """Load the records that ``run`` covers. A rebuild empties a branch that gets no rows.
+    def load(self, records: DataFrame, entity: Entity, run: SyncRun) -> EntityTable:
+        """Load those of one entity's typed records that ``run`` covers."""
+        load = self._stage(records, entity, run)
+        commit(self.warehouse, [load])
+        return load.table
 
-        An entity whose last load was this very append is skipped, so that a sync that failed on
-        another entity can be started again.
-        """
-        table = entity_table(self.warehouse, entity.name)
-        loads = self.warehouse.journal(f"sync-{entity.table_name}")
-        span = run.time_range
-        note = {"mode": run.mode, "start": utc_text(span.start), "end": utc_text(span.end)}
-        if not run.rebuilds(entity) and loads.last() == note:
-            log.info("%s already holds the run of %s", entity.table_name, note["end"])
-            return table
+    def append_all(self, records: DataFrame, entity_name: str, as_of: datetime) -> EntityTable:
+        """Prepare and append records whatever their times, as for a one-off import."""
+        entity, table = entity_named(entity_name), EntityTable(self.warehouse, entity_name)
+        table.append(self._prepared(assign_branch(records, entity, self.registry), entity, as_of))
+        return table
 
+    def _stage(
+        self, records: DataFrame, entity: Entity, run: SyncRun, found: StructType | None = None
+    ) -> Load:
         extracted = extract(records, entity, self.registry, run)
         if self.drop_repeats:
             extracted = drop_repeated_records(extracted, entity)
-        rows = self._prepared(extracted, entity, run.as_of)
-        if run.rebuilds(entity):
-            table.replace_partitions(rows, self.registry.codes)
-        else:
-            table.append(rows)
-        loads.append(note)
-        return table
-
-    def append_all(self, records: DataFrame, entity_name: str, as_of: datetime) -> Table:
-        """Prepare and append records whatever their times, as for a one-off import."""
-        entity = entity_named(entity_name)
-        table = entity_table(self.warehouse, entity.name)
-        table.append(self._prepared(assign_branch(records, entity, self.registry), entity, as_of))
-        return table
+        return EntityTable(self.warehouse, entity.name).stage(
+            self._prepared(extracted, entity, run.as_of, found),
+            f"{run.mode} {utc_text(run.time_range.start)} {utc_text(run.time_range.end)}",
+            self.registry.codes if run.rebuilds(entity) else (),
+        )
 
-    def _prepared(self, records: DataFrame, entity: Entity, as_of: datetime) -> DataFrame:
+    def _prepared(
+        self, records: DataFrame, entity: Entity, as_of: datetime, found: StructType | None = None
+    ) -> DataFrame:
         """Rows ready to write. A shared entity's all go to one branch and need no shuffle."""
-        rows = prepare_entity(records, entity.name, self.transforms, as_of)
+        rows = stamp_lineage(transform_entity(records, entity.name, self.transforms), as_of)
+        if found is not None:
+            stored = EntityTable(self.warehouse, entity.name).schema()
+            rows = with_undeclared_fields(rows, entity, found, stored).drop("record")
+        rows = normalize_utc_columns(rows)
         return rows if entity.shared else for_writing(rows, BRANCH)
 
 
-def replace_branch(table: Table, rows: DataFrame, code: str) -> None:
+def replace_branch(table: EntityTable, rows: DataFrame, code: str) -> None:
     """Make ``rows`` the whole content of one branch. No rows leave the branch empty."""
-    table.replace_partitions(rows.withColumn(BRANCH, F.lit(code)), [code])
+    table.replace_branches(rows.withColumn(BRANCH, F.lit(code)), [code])
 
 
 def append_unseen(
-    table: Table,
+    table: EntityTable,
     batch: DataFrame,
     entity: Entity,
     as_of: datetime,
@@ -180,19 +174,19 @@ def append_unseen(
 def append_inferred(raw: DataFrame, warehouse: Warehouse, as_of: datetime) -> dict[str, Table]:
     """Append the records of any entities to tables whose columns come from the JSON itself.
 
-    A table gains the fields that later batches bring. Lineage stands in the struct ``_source``, so
-    that no field of a record can collide with it.
+    Tables are named in lower case, and gain the fields that later batches bring. Lineage stands
+    in the struct ``_source``, whose name no field of a record is given.
     """
-    found = infer_record_types(responses.raw_records(raw))
+    table_name = F.lower("entity")
+    found = infer_record_types(responses.raw_records(raw).withColumn("entity", table_name))
     tables = {name: warehouse.table("inferred", name) for name in sorted(found)}
 
     def load(name: str) -> None:
-        records = responses.raw_records(raw.where(F.col("entity") == name))
+        records = responses.raw_records(raw.where(table_name == name))
         typed = stamp_lineage(typed_records(records, found[name], tables[name].schema()), as_of)
-        lineage = F.struct(
-            F.col("branch_code").alias(BRANCH), "response_id", "position", "insert_timestamp"
-        )
-        rows = typed.select(F.inline(F.array("record")), lineage.alias("_source"))
+        branch = F.col("branch_code").alias(BRANCH)
+        lineage = F.struct("entity", branch, "response_id", "position", "insert_timestamp")
+        rows = typed.select("record", lineage.alias(LINEAGE)).select("record.*", LINEAGE)
         tables[name].append(normalize_utc_columns(rows))
 
     concurrently(warehouse.spark, load, tables)

@@ -1,8 +1,8 @@
 """Outbound feed queries: e-mail messages, SMS subscriptions, raw records and their audiences."""
 
-import math
 from datetime import timedelta
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +16,7 @@ from innflow.plans.sms_feed import SmsFeed
 from innflow.queries.settings import NEW_YEAR, NOW, QUIZ_LIST, WELCOME, new_transport, new_warehouse
 from innflow.sources.outbox import Delivery
 from innflow.sources.tables import InputTables
+from innflow.sources.transport import Killed, KillingTransport
 
 PROFILE = ("x_value", "other_x_value", "epoch_time")
 
@@ -61,13 +62,20 @@ def email_message_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def email_delivery_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver an outbox of all sign-ups in three runs, the first of which stops halfway."""
+    """Deliver an outbox of all sign-ups in three runs, the first of which is killed halfway."""
     feed, transport = EmailFeed(new_warehouse(spark), WELCOME), new_transport(spark)
     feed.store_fills(_signups(spark, data_dir), "backlog")
-    half = max(math.ceil(feed.outbox.pending("backlog").count() / 2), 1)
-    stopping = Delivery(transport, wave_size=min(half, Delivery.wave_size), max_waves=1)
-    for delivery in (stopping, Delivery(transport), Delivery(transport)):
-        feed.outbox.deliver("backlog", delivery)
+    backlog = feed.outbox.pending("backlog").count()
+    connections = max(min(spark.sparkContext.defaultParallelism, backlog // 2), 1)
+    half = max(backlog // (2 * connections), 1)
+    killing, chunk_size = KillingTransport(transport, half), min(half, Delivery.chunk_size)
+    try:
+        feed.outbox.deliver("backlog", Delivery(killing, connections, chunk_size=chunk_size))
+    except PySparkException as error:
+        if Killed.__name__ not in str(error):
+            raise
+    for _ in range(2):
+        feed.outbox.deliver("backlog", Delivery(transport))
 
     received = transport.received(spark).groupBy("request_key").count()
     return received.join(feed.outbox.confirmed("backlog"), "request_key", "left").select(
@@ -158,7 +166,7 @@ def deliver_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     received = transport.received(spark).select(
         "request_key",
         F.col("route").alias("target_table"),
-        F.try_variant_get(F.parse_json("payload"), "$.Id", "string").alias("id"),
+        F.from_json("payload", "Id string")["Id"].alias("id"),
     )
     return (
         received.distinct()

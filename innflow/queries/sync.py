@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innflow import schemas
+from innflow.functions.columns import named, record
 from innflow.functions.times import midnight
 from innflow.operators import audits, responses
 from innflow.operators.branches import BRANCH, BranchRegistry
@@ -21,14 +22,14 @@ from innflow.operators.entities import (
     SyncRun,
 )
 from innflow.operators.extraction import extraction_grid
-from innflow.operators.inference import infer_record_types, typed_records
+from innflow.operators.inference import LINEAGE, field_text, infer_record_types, typed_records
 from innflow.operators.preparation import default_transforms, stamp_lineage
 from innflow.operators.shaping import union_all
 from innflow.operators.skew import for_writing
 from innflow.operators.versions import current_versions
 from innflow.plans import sync
 from innflow.plans.catch_up import CatchUp
-from innflow.plans.sync import ENTITY_TABLES, EntitySync, LandedEntities, entity_table
+from innflow.plans.sync import ENTITY_TABLES, EntitySync, LandedEntities
 from innflow.queries.settings import (
     FULL_SYNC,
     INCREMENTAL_SYNC,
@@ -37,6 +38,7 @@ from innflow.queries.settings import (
     TODAY,
     new_warehouse,
 )
+from innflow.sources.entity_tables import EntityTable
 from innflow.sources.snapshots import scan_json_snapshots, write_json_snapshots
 from innflow.sources.tables import InputTables
 from innflow.workspace import new_folder
@@ -68,7 +70,7 @@ def _load(spark: SparkSession, data_dir: str, entity: Entity, *runs: SyncRun) ->
     job = EntitySync(new_warehouse(spark), BranchRegistry(inputs["branches"]))
     for run in runs:
         job.load(_records(inputs, entity), entity, run)
-    return entity_table(job.warehouse, entity.name).read()
+    return EntityTable(job.warehouse, entity.name).read()
 
 
 def _sync_all(spark: SparkSession, data_dir: str, *runs: SyncRun) -> DataFrame:
@@ -79,7 +81,7 @@ def _sync_all(spark: SparkSession, data_dir: str, *runs: SyncRun) -> DataFrame:
     for run in runs:
         job.run(LandedEntities.of(inputs), run)
     ids = (
-        entity_table(job.warehouse, name)
+        EntityTable(job.warehouse, name)
         .read()
         .select(F.lit(name).alias("entity"), BRANCH, F.col(entity.column("Id")).alias("id"))
         for name, entity in ENTITIES.items()
@@ -205,7 +207,7 @@ def replace_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all reservations, reload one branch, empty another, and count what each load left."""
     rows = _reservations(spark, data_dir)
     backfilled = rows.where(FULL_SYNC.time_range.holds_utc_text(F.col("created_utc")))
-    table = entity_table(new_warehouse(spark), RESERVATIONS.name)
+    table = EntityTable(new_warehouse(spark), RESERVATIONS.name)
     table.append(for_writing(rows, BRANCH).withColumn("load_no", F.lit(1)))
     reloads = {"H007": backfilled.where(F.col(BRANCH) == "H007"), "H001": rows.where(F.lit(False))}
     for load_no, (code, batch) in enumerate(reloads.items(), start=2):
@@ -222,21 +224,17 @@ def append_with_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         records = responses.raw_records(raw.where(belongs))
         found = infer_record_types(records).get(BILLS.name, schemas.struct())
         typed = typed_records(records, found, table.schema())
-        lineage = [F.lit(batch_no).alias("batch_no"), F.col("branch_code").alias(BRANCH)]
-        table.append(typed.select("record.*", *lineage))
+        lineage = record(batch_no=batch_no, branch=F.col("branch_code")).alias(LINEAGE)
+        table.append(typed.select("record", lineage).select("record.*", LINEAGE))
 
     bills = table.read()
-
-    def text(field: str) -> Column:
-        return (F.col(field) if field in bills.columns else F.lit(None)).cast("string")
-
     return bills.select(
-        "batch_no",
-        text("Id").alias("id"),
-        BRANCH,
-        text("Number").alias("bill_number"),
-        text("LegacyRef").alias("legacy_ref"),
-        text("DueUtc").alias("due_utc"),
+        f"{LINEAGE}.batch_no",
+        field_text(bills, "Id").alias("id"),
+        F.col(f"{LINEAGE}.branch").alias(BRANCH),
+        field_text(bills, "Number").alias("bill_number"),
+        field_text(bills, "LegacyRef").alias("legacy_ref"),
+        field_text(bills, "DueUtc").alias("due_utc"),
     )
 
 
@@ -245,7 +243,7 @@ def append_unseen_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     yesterday = NOW - timedelta(days=1)
     rows = stamp_lineage(_reservations(spark, data_dir), F.col("landed_at"))
     loaded_before = F.col("landed_at") < F.lit(yesterday)
-    table = entity_table(new_warehouse(spark), RESERVATIONS.name)
+    table = EntityTable(new_warehouse(spark), RESERVATIONS.name)
     table.append(for_writing(rows.where(loaded_before), BRANCH))
     appended = sync.append_unseen(table, rows.where(~loaded_before), RESERVATIONS, yesterday)
     return appended.select("id", BRANCH, "booking_state", "updated_utc", "landed_at")
@@ -255,9 +253,11 @@ def reservations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reservation's current version, after merging last year, this year and last again."""
     rows = _reservations(spark, data_dir)
     last_year = F.col("landed_at") < F.lit(NEW_YEAR)
-    table = new_warehouse(spark).keyed_table("current_reservations", keys=[BRANCH, "id"])
+    keys = [BRANCH, "id"]
+    current = partial(current_versions, keys=keys)
+    table = new_warehouse(spark).keyed_table("current_reservations", keys=keys, combine=current)
     for belongs in (last_year, ~last_year, last_year):
-        table.merge(rows.where(belongs), partial(current_versions, keys=table.keys))
+        table.merge(rows.where(belongs))
     return table.read().select(
         *table.keys,
         "customer_id",
@@ -269,14 +269,19 @@ def reservations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_with_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every entity's records under schemas taken from the JSON, and return them all."""
+    """Load every entity's records under schemas taken from the JSON, and return them all.
+
+    A row has its lineage in ``_source``, and its fields in the struct named after its table.
+    """
     raw = InputTables(spark, data_dir)["api_responses"]
     tables = sync.append_inferred(raw, new_warehouse(spark), NOW)
-    loaded = (
-        table.read().select(F.lit(name).alias("entity"), "_source.*", "*").drop("_source")
-        for name, table in tables.items()
-    )
-    return union_all([raw.select("entity").where(F.lit(False)), *loaded])
+
+    def nested(name: str) -> DataFrame:
+        rows = tables[name].read()
+        fields = [named(column) for column in rows.columns if column != LINEAGE]
+        return rows.select(LINEAGE, *([F.struct(*fields).alias(name)] if fields else []))
+
+    return union_all(map(nested, tables)) if tables else raw.select("entity").limit(0)
 
 
 def extraction_plan(spark: SparkSession, data_dir: str) -> DataFrame:

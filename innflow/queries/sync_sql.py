@@ -13,7 +13,7 @@ from innflow.queries.shared_sql import (
 )
 
 
-def _backfilled(text: str) -> str:
+def backfilled(text: str) -> str:
     return between(text, "2019-01-01", "2025-01-01")
 
 
@@ -42,7 +42,7 @@ rates AS (
 )"""
 
 # Defines loadable: every entity's records, with the two times by which they are pulled.
-_LOADABLE = f"""
+LOADABLE = f"""
 {RECORDS}, {_ELIGIBLE}, {_RATES},
 loadable(entity, internal_property_code, id, first_time, second_time) AS (
     SELECT 'Customers', {PRIMARY_BRANCH}, id, created_utc, updated_utc FROM guests
@@ -71,13 +71,13 @@ spans AS (
 _COUNTS = "count(*) AS row_count, count(DISTINCT id) AS id_count"
 
 SYNC_FULL = f"""
-WITH {_LOADABLE}
+WITH {LOADABLE}
 SELECT entity, internal_property_code, {_COUNTS} FROM loadable
-WHERE entity = 'Rates' OR {_backfilled("first_time")} GROUP BY ALL
+WHERE entity = 'Rates' OR {backfilled("first_time")} GROUP BY ALL
 """
 
 SYNC_INCREMENTAL = f"""
-WITH {_LOADABLE}
+WITH {LOADABLE}
 SELECT entity, internal_property_code, {_COUNTS} FROM (
     FROM loadable WHERE entity = 'Rates' OR {_last_day("first_time")}
     UNION ALL FROM loadable WHERE {_last_day("second_time")}
@@ -90,7 +90,7 @@ WITH {_ELIGIBLE},
 pulls AS (SELECT branch_code, id, unnest([created_utc, updated_utc]) AS moment FROM eligible)
 SELECT run_day, branch_code AS internal_property_code, {_COUNTS} FROM (
     SELECT DATE '2025-01-01' AS run_day, branch_code, id FROM eligible
-    WHERE {_backfilled("created_utc")}
+    WHERE {backfilled("created_utc")}
     UNION ALL
     SELECT ({utc("moment")})::DATE + 1, branch_code, id FROM pulls
     WHERE {between("moment", "2025-01-01", "2025-01-08")}
@@ -137,7 +137,7 @@ SELECT {field("Id")} AS id, branch_code AS internal_property_code,
     try_cast({field("Amount.GrossValue")} AS DECIMAL(12, 2)) AS gross_value,
     {spaced(field("ConsumedUtc"))} AS consumed_utc, {spaced(field("ClosedUtc"))} AS closed_utc
 FROM records
-WHERE entity = 'AccountingItems' AND {_KNOWN_BRANCH} AND {_backfilled(field("ConsumedUtc"))}
+WHERE entity = 'AccountingItems' AND {_KNOWN_BRANCH} AND {backfilled(field("ConsumedUtc"))}
 """
 
 BILLS_INCREMENTAL = f"""
@@ -159,7 +159,7 @@ SELECT {field("Id")} AS id, {PRIMARY_BRANCH} AS internal_property_code,
     {field("Name")} AS company_name, {field("Address.City")} AS city,
     {field("Address.CountryCode")} AS country_code,
     {spaced(field("CreatedUtc"))} AS created_utc, {spaced(field("UpdatedUtc"))} AS updated_utc
-FROM records WHERE entity = 'Companies' AND {_backfilled(field("CreatedUtc"))}
+FROM records WHERE entity = 'Companies' AND {backfilled(field("CreatedUtc"))}
 """
 
 RATES_REBUILD = f"""
@@ -172,7 +172,7 @@ FROM rates
 REPLACE_BRANCH = f"""
 SELECT branch_code AS internal_property_code, if(branch_code = 'H007', 2, 1) AS load_no, {_COUNTS}
 FROM reservations
-WHERE branch_code <> 'H001' AND (branch_code <> 'H007' OR {_backfilled("created_utc")})
+WHERE branch_code <> 'H001' AND (branch_code <> 'H007' OR {backfilled("created_utc")})
 GROUP BY ALL
 """
 
@@ -281,7 +281,7 @@ SYNC_ORPHAN_CHECK = f"""
 WITH {RECORDS},
 pointers AS (
     SELECT *, customer_id IS NOT NULL AND customer_id NOT IN (
-        SELECT id FROM guests WHERE {_backfilled("created_utc")}
+        SELECT id FROM guests WHERE {backfilled("created_utc")}
     ) AS orphaned
     FROM (
         SELECT 'Reservations' AS entity, branch_code, customer_id FROM reservations

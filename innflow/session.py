@@ -12,7 +12,6 @@ SESSION_DEFAULTS = {
     # A speculative copy of a delivery task would send its requests a second time.
     "spark.speculation": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs repeat a few plans per entity, table and micro-batch; let them share generated code.
@@ -22,7 +21,6 @@ SESSION_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "2",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

@@ -2,17 +2,19 @@
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
-from typing import Any
+from itertools import count
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from innflow.operators.branches import BRANCH, CREDENTIAL_COLUMNS, BranchRegistry
 from innflow.operators.responses import HTTP_OK
-from innflow.schemas import API_RESPONSES
+from innflow.schemas import API_RESPONSES, INT
 from innflow.sources.retry import Retry
 from innflow.tasks import Record, map_records, spread
 
@@ -46,10 +48,11 @@ class SourceRequest:
     end_utc: str | None
     service_ids: list[str] | None
     states: list[str] | None
+    cursor: str | None = None
 
     def filters(self) -> dict[str, Any]:
         """The request's filters, as the members of the JSON body that the hotel system expects."""
-        filters = {"ServiceIds": self.service_ids, "States": self.states}
+        filters = {"ServiceIds": self.service_ids, "States": self.states, "Cursor": self.cursor}
         if self.basis:
             window = {"StartUtc": self.start_utc, "EndUtc": self.end_utc}
             basis = self.basis.capitalize()
@@ -57,31 +60,52 @@ class SourceRequest:
         return {name: value for name, value in filters.items() if value is not None}
 
 
-# Makes one call and returns its HTTP status and body. An exception counts as a timeout.
-SourceTransport = Callable[[SourceRequest, Credentials], tuple[int, str]]
+class Answer(NamedTuple):
+    """With a ``cursor``, the body is only one page, and a request with that cursor gets the next."""
+
+    status: int | None
+    body: str | None
+    cursor: str | None = None
+
+
+# Makes one call and returns the fields of an ``Answer``. An exception counts as a timeout.
+SourceTransport = Callable[[SourceRequest, Credentials], tuple]
+
+
+def _attempts(
+    transport: SourceTransport, retry: Retry, request: SourceRequest, credentials: Credentials
+) -> Iterator[tuple[int, Answer]]:
+    for attempt in retry:
+        try:
+            answer = Answer(*transport(request, credentials))
+        except Exception as error:
+            # The message may quote credentials, so only the error's type is logged.
+            log.warning("attempt %d of %s raised %s", attempt, request, type(error).__name__)
+            answer = Answer(None, None)
+        if answer.status == HTTP_OK:
+            yield attempt, answer
+            return
+        yield attempt, Answer(answer.status, credentials.redact(answer.body))
 
 
 def _fetch(transport: SourceTransport, retry: Retry, rows: Iterator[Record]) -> Iterator[Record]:
     for row in rows:
         request, credentials = SourceRequest(**row["request"]), Credentials(**row["credentials"])
-        for attempt in retry:
-            try:
-                status, body = transport(request, credentials)
-            except Exception as error:
-                # The message may quote credentials, so only the error's type is logged.
-                log.warning("attempt %d of %s raised %s", attempt, request, type(error).__name__)
-                status, body = None, None
-            yield {
-                "request_id": row["request_id"],
-                "branch_code": request.branch_code,
-                "entity": request.entity,
-                "attempt": attempt,
-                "http_status": status,
-                "body": body if status == HTTP_OK else credentials.redact(body),
-                "landed_at": datetime.now(UTC),
-            }
-            if status == HTTP_OK:
+        for page in count(1):
+            for attempt, answer in _attempts(transport, retry, request, credentials):
+                yield {
+                    "request_id": row["request_id"],
+                    "branch_code": request.branch_code,
+                    "entity": request.entity,
+                    "page": page,
+                    "attempt": attempt,
+                    "http_status": answer.status,
+                    "body": answer.body,
+                    "landed_at": datetime.now(UTC),
+                }
+            if answer.cursor is None:
                 break
+            request = replace(request, cursor=answer.cursor)
 
 
 def scan_entities(
@@ -93,8 +117,10 @@ def scan_entities(
 ) -> DataFrame:
     """One raw response per attempt of each request, from ``connections`` parallel tasks.
 
-    Requests are dealt out one by one, so a large branch does not hold up a single task. Every
-    action on the result calls the source again: write it once and read it from there.
+    Requests are dealt out one by one, so a large branch does not hold up a single task, and a
+    large window comes page by page. Each ``page`` is a request of its own, and ``planned_id`` is
+    the id in ``requests``. Every action on the result calls the source again: write it once and
+    read it from there.
     """
     request = F.struct(
         F.col(BRANCH).alias("branch_code"),
@@ -110,5 +136,11 @@ def scan_entities(
             F.struct(*CREDENTIAL_COLUMNS).alias("credentials"),
         )
     )
-    responses = map_records(calls, partial(_fetch, transport, retry), API_RESPONSES)
-    return responses.withColumn("response_id", F.xxhash64("request_id", "attempt"))
+    schema = StructType([*API_RESPONSES, StructField("page", INT)])
+    later_page = F.when(F.col("page") > 1, F.xxhash64("request_id", F.lit("page"), "page"))
+    return (
+        map_records(calls, partial(_fetch, transport, retry), schema)
+        .withColumn("planned_id", F.col("request_id"))
+        .withColumn("request_id", F.coalesce(later_page, "request_id"))
+        .withColumn("response_id", F.xxhash64("request_id", "attempt"))
+    )

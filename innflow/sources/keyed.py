@@ -1,127 +1,65 @@
 """Upserts into Parquet, which cannot change a row in place."""
 
-import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from innflow.folders import Folder, Journal
-from innflow.operators.shaping import union_all
 from innflow.operators.sizing import is_small
-from innflow.sources.evolution import widen
-from innflow.workspace import materialize
+from innflow.operators.versions import latest_per_key
+from innflow.sources.layers import LayeredTable, Rewrite
 
-# Files under this size are rewritten by every merge, so that they never pile up.
-SMALL_FILE_BYTES = 2 << 20
-
-Combine = Callable[[DataFrame], DataFrame]
-FileSizes = dict[str, int]
+_MERGE = "_merge"
 
 
 class KeyedTable:
     """A table with one row per non-null key, changed by merging batches into it.
 
-    A small batch rewrites only the files that hold one of its keys, without shuffling them. A large
-    one would touch nearly all files anyway, and meets the whole table in a single shuffle.
+    ``combine`` reduces any mix of rows, its own results included, to one per key. Without it, a
+    batch must have one row per key, which replaces the stored one.
 
-    A merge writes to a new folder and then notes which files now make up the table, so one that
-    stops midway leaves the previous table readable. Superseded files stay on disk, so read the
-    table through ``read()``. Housekeeping may delete any data file that is not in ``files()``.
+    A merge writes only its batch, as a new layer, so one that stops leaves the table as it was.
+    A key's rows are combined when layers are compacted and when the table is read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], combine: Rewrite | None = None
+    ):
         self.keys = list(keys)
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
-        self._merges = Journal(spark, f"{self.path}/_merges")
+        self._replaces = combine is None
+        self._combine = combine or partial(latest_per_key, keys=self.keys, order=[_MERGE])
+        self.storage = LayeredTable(spark, path, self._combine)
 
     def version(self) -> int:
         """The number of merges that have finished."""
-        return len(self._merges)
-
-    def files(self) -> list[str]:
-        """The files that hold the current rows, relative to the table's folder."""
-        return list(self._current()["files"])
-
-    def read(self) -> DataFrame:
-        current = self._current()
-        return self._scan(current["files"], StructType.fromJson(current["schema"]))
+        return self.storage.state()["version"]
 
-    def merge(
-        self,
-        batch: DataFrame,
-        combine: Combine | None = None,
-        batch_id: int | None = None,
-    ) -> None:
-        """Insert the batch's new keys and update the others.
+    def merge(self, batch: DataFrame, batch_id: int | None = None, **remarks: Any) -> None:
+        """Insert the batch's new keys and update the others, and note any remarks with that.
 
-        ``combine`` reduces any mix of stored and new rows to one per key. Without it, the batch
-        must have one row per key, which replaces the stored one. A ``batch_id`` that is not above
-        the last one merged marks a replay, which changes nothing.
+        A ``batch_id`` that is not above the last one merged marks a replay, which changes nothing.
         """
-        current = self._merges.last() or {"files": {}, "batch_id": -1}
-        if batch_id is not None and batch_id <= current["batch_id"]:
-            return
-
-        if current["files"]:
-            schema = StructType.fromJson(current["schema"])
-            kept, rows = self._merged(current["files"], schema, materialize(batch), combine)
-        else:
-            kept, rows = {}, combine(batch) if combine else batch
-            schema = rows.schema
-        self._merges.append(
-            {
-                "schema": widen(schema, rows.schema).jsonValue(),
-                "files": kept | self._write(rows),
-                "batch_id": current["batch_id"] if batch_id is None else batch_id,
-            }
-        )
-
-    def _merged(
-        self, files: FileSizes, schema: StructType, batch: DataFrame, combine: Combine | None
-    ) -> tuple[FileSizes, DataFrame]:
-        """The files that can stay as they are, and the rows that take the place of the others."""
-        keys = batch.select(*self.keys)
-        if is_small(keys):
-            keys = F.broadcast(keys)
-            kept = self._files_without(keys, files, schema)
-        elif combine:
-            return {}, combine(union_all([self._scan(files, schema), batch]))
+        if batch_id is not None:
+            if batch_id <= self.storage.state().get("batch_id", -1):
+                return
+            remarks["batch_id"] = batch_id
+        if self._replaces:
+            rows = batch.withColumn(_MERGE, F.lit(self.version()))
         else:
-            kept = {}
-
-        stored = self._scan(files.keys() - kept.keys(), schema)
-        if combine:
-            batch = combine(union_all([stored.join(keys, self.keys, "left_semi"), batch]))
-        return kept, union_all([stored.join(keys, self.keys, "left_anti"), batch])
-
-    def _current(self) -> dict:
-        current = self._merges.last()
-        if current is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return current
+            rows = self._combine(batch)
+        self.storage.add(rows, **remarks)
 
-    def _scan(self, files: Collection[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in files))
-
-    def _files_without(self, keys: DataFrame, files: FileSizes, schema: StructType) -> FileSizes:
-        """The large files that hold none of the keys. Only their key columns are read."""
-        large = {name: size for name, size in files.items() if size >= SMALL_FILE_BYTES}
-        if not large:
-            return {}
-        hits = (
-            self._scan(large, schema)
-            .select(*self.keys, F.substring_index("_metadata.file_path", "/", -2).alias("_file"))
-            .join(keys, self.keys, "left_semi")
-            .select("_file")
-            .distinct()
-        )
-        return {name: large[name] for name in large.keys() - {hit for (hit,) in hits.collect()}}
-
-    def _write(self, rows: DataFrame) -> FileSizes:
-        folder = f"merge-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return {f"{folder}/{name}": size for name, size in self._folder.entries(folder).items()}
+    def read(self) -> DataFrame:
+        """While the later layers are small, only the rows that they change are shuffled."""
+        layers = self.storage.layers()
+        if len(layers) <= 1:
+            return self.storage.read(layers).drop(_MERGE)
+        oldest, *later = layers
+        base, changes = self.storage.read([oldest]), self.storage.read(later)
+        keys = changes.select(*self.keys)
+        if 4 * sum(map(layers.get, later)) > layers[oldest] or not is_small(keys):
+            return self._combine(self.storage.read(layers)).drop(_MERGE)
+        changed, same = (base.join(F.broadcast(keys), self.keys, how) for how in ("semi", "anti"))
+        return self._combine(changes.unionByName(changed)).unionByName(same).drop(_MERGE)

@@ -1,15 +1,22 @@
 """Sending requests from executors so that a stop loses none and a restart repeats few."""
 
+import json
 import math
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import batched
 
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innflow.folders import Folder
 from innflow.schemas import INT, TEXT, struct
+from innflow.sources.files import open_folder
 from innflow.sources.retry import Retry
 from innflow.sources.tables import Table, Warehouse
 from innflow.sources.transport import Rejected, Request, Send, Transport
@@ -30,8 +37,9 @@ class DeliveryInterrupted(RuntimeError):
 class Delivery:
     """How to send: through which transport, over how many connections, in how large steps.
 
-    Receipts are committed after each wave, so a killed job repeats about ``wave_size`` requests
-    at most. ``max_waves`` ends a delivery early, for a service with a quota per run.
+    Each connection logs its receipts after every ``chunk_size`` requests, so a killed job or task
+    repeats at most that many per connection. They enter the receipts table wave by wave.
+    ``max_waves`` ends a delivery early, for a service with a quota per run.
     """
 
     transport: Transport
@@ -39,6 +47,7 @@ class Delivery:
     retry: Retry = Retry()
     wave_size: int = 1_000_000
     max_waves: int | None = None
+    chunk_size: int = 200
 
 
 def _send_one(connected: Callable[[], Send], request: Request, retry: Retry) -> Record:
@@ -67,22 +76,51 @@ def _send_all(delivery: Delivery, token: str | None, rows: Iterator[Record]) ->
                 return
 
 
+def _send_and_log(
+    delivery: Delivery, token: str | None, log_uri: str, rows: Iterable[Record]
+) -> Iterator[Record]:
+    """Skip what earlier attempts of this task have logged, and log the rest chunk by chunk."""
+    filesystem, root = open_folder(log_uri)
+    folder = f"{root}/{TaskContext.get().partitionId()}"
+    filesystem.create_dir(folder)
+    logged = {}
+    for file in filesystem.get_file_info(fs.FileSelector(folder)):
+        if not file.base_name.startswith("_"):
+            with filesystem.open_input_stream(file.path) as lines:
+                logged |= {it["request_key"]: it for it in map(json.loads, lines.read().splitlines())}
+    yield from logged.values()
+
+    receipts = _send_all(delivery, token, (row for row in rows if row["key"] not in logged))
+    for chunk in batched(receipts, delivery.chunk_size):
+        settled = "".join(f"{json.dumps(it)}\n" for it in chunk if it["status"] != FAILED)
+        name = f"{uuid.uuid4().hex}.json"
+        with filesystem.open_output_stream(f"{folder}/_{name}") as draft:
+            draft.write(settled.encode())
+        filesystem.move(f"{folder}/_{name}", f"{folder}/{name}")
+        yield from chunk
+
+
 class Outbox:
     """A feed's stored requests and their receipts, in named dispatches.
 
     A request needs ``request_key``, ``route`` and ``payload``; other columns are kept for the
-    record. Delivery is at least once: a task that is lost midway sends its share of the wave
+    record. Delivery is at least once: what a lost task had sent but not yet logged is sent
     again, under the same keys.
     """
 
     def __init__(self, warehouse: Warehouse, feed: str):
         self.requests = warehouse.table("outbox", feed, partition_by=["dispatch"])
         self.receipts = warehouse.table("receipts", feed, partition_by=list(_RECEIPT_PARTITIONS))
+        self._spark = warehouse.spark
+        self._log_path = partial(warehouse.path, "receipt_logs", feed)
+
+    def holds(self, dispatch: str) -> bool:
+        return self.requests.has_partition(dispatch=dispatch)
 
     def store(self, dispatch: str, build: Callable[[], DataFrame]) -> None:
         """Store the requests that ``build`` gives, unless an earlier try already has."""
         self.receipts.create(struct(**_RECEIPT, **_RECEIPT_PARTITIONS))
-        if not self.requests.has_partition(dispatch=dispatch):
+        if not self.holds(dispatch):
             self.requests.write_partition(build(), dispatch=dispatch)
 
     def pending(self, dispatch: str) -> DataFrame:
@@ -110,6 +148,7 @@ class Outbox:
         Nothing is sent if authentication fails. ``add_credential`` adds a ``credential`` column on
         the way out, so that none is stored.
         """
+        self._recover(dispatch)
         token = delivery.transport.authenticate()
         run = 1 + max(map(int, self.receipts.partition_values(dispatch=dispatch)), default=0)
         for number, wave in enumerate(self._waves(self.pending(dispatch), delivery.wave_size)):
@@ -119,9 +158,9 @@ class Outbox:
             fields = [F.col("request_key").alias("key"), "route", "payload"]
             if add_credential:
                 calls, fields = add_credential(calls), [*fields, "credential"]
-            receipts = map_records(
-                calls.select(*fields), partial(_send_all, delivery, token), struct(**_RECEIPT)
-            )
+            log = Folder(self._spark, self._log_path(dispatch, f"{run}-{number}"))
+            task = partial(_send_and_log, delivery, token, log.uri)
+            receipts = map_records(calls.select(*fields), task, struct(**_RECEIPT))
             place = {"dispatch": dispatch, "delivery_run": run, "wave": number}
             self.receipts.write_partition(receipts, **place)
             failures = self.receipts.read_partition(**place).where(F.col("status") == FAILED)
@@ -129,6 +168,17 @@ class Outbox:
                 raise DeliveryInterrupted(f"dispatch {dispatch} stopped on repeated {error}")
         return True
 
+    def _recover(self, dispatch: str) -> None:
+        """Enter the logged receipts of any wave that was killed before it could commit them."""
+        logs = Folder(self._spark, self._log_path(dispatch))
+        for name in logs.entries():
+            run, wave = map(int, name.split("-"))
+            place = {"dispatch": dispatch, "delivery_run": run, "wave": wave}
+            if not self.receipts.has_partition(**place):
+                reader = self._spark.read.option("recursiveFileLookup", "true")
+                logged = reader.json(f"{logs.path}/{name}", struct(**_RECEIPT))
+                self.receipts.write_partition(logged.dropDuplicates(["request_key"]), **place)
+
     @staticmethod
     def _waves(pending: DataFrame, wave_size: int) -> Iterator[DataFrame]:
         """Cut the requests into even waves, each in its own folder so that none is read twice."""

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from innflow.folders import Folder, Journal, partition_name, partition_value, safe_name
-from innflow.functions.columns import named
+from innflow.functions.columns import named, quoted
 from innflow.session import concurrently
 from innflow.sources.evolution import nullable, widen
 from innflow.sources.keyed import KeyedTable
+from innflow.sources.layers import Rewrite
+
+_CATALOG = "catalog:"
 
 
 class MissingTable(LookupError):
@@ -24,8 +27,6 @@ class InputTables:
     ``location`` is a folder of ``<name>.parquet`` files or folders, or ``catalog:<database>``.
     """
 
-    _CATALOG = "catalog:"
-
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._location = str(location).rstrip("/")
@@ -37,8 +38,8 @@ class InputTables:
         return self._scans[name]
 
     def _scan(self, name: str) -> DataFrame:
-        if self._location.startswith(self._CATALOG):
-            table = f"{self._location.removeprefix(self._CATALOG)}.`{name.replace('`', '``')}`"
+        if self._location.startswith(_CATALOG):
+            table = f"{self._location.removeprefix(_CATALOG)}.{quoted(name)}"
             if self.spark.catalog.tableExists(table):
                 return self.spark.table(table)
         elif Folder(self.spark, self._location).exists(file := f"{safe_name(name)}.parquet"):
@@ -46,6 +47,22 @@ class InputTables:
         raise MissingTable(f"no table {name!r} in {self._location}")
 
 
+class Databases:
+    """Several databases of input tables: ``databases["db_crm"]["guests"]``.
+
+    ``location`` is a folder with a subfolder per database, or ``catalog:`` for Spark's catalog.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._location = str(location).rstrip("/")
+
+    def __getitem__(self, name: str) -> InputTables:
+        if self._location.startswith(_CATALOG):
+            return InputTables(self._spark, _CATALOG + quoted(name))
+        return InputTables(self._spark, f"{self._location}/{safe_name(name)}")
+
+
 class Table:
     """A Parquet folder that any Spark job can read, with its schema noted beside it.
 
@@ -211,8 +228,10 @@ class Warehouse:
     def table(self, *names: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.path(*names), partition_by)
 
-    def keyed_table(self, *names: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(*names), keys)
+    def keyed_table(
+        self, *names: str, keys: Sequence[str], combine: Rewrite | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(*names), keys, combine)
 
     def journal(self, name: str) -> Journal:
         return Journal(self.spark, self.path("journals", name))

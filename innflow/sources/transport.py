@@ -5,8 +5,10 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
+from itertools import count
 from typing import Protocol
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from innflow.folders import Folder
@@ -72,3 +74,30 @@ class FileTransport:
         """Every request written so far, repeats included. Credentials are never written."""
         schema = struct(request_key=TEXT, route=TEXT, payload=TEXT)
         return spark.read.json(self.uri, schema, mode="DROPMALFORMED")
+
+
+class Killed(BaseException):
+    """Ends a task as a kill would: no request is retried, and nothing more is recorded."""
+
+
+@dataclass(frozen=True)
+class KillingTransport:
+    """Kills the job once a connection has sent ``limit`` requests, to rehearse a restart."""
+
+    transport: Transport
+    limit: int
+
+    def authenticate(self) -> str | None:
+        return self.transport.authenticate()
+
+    @contextmanager
+    def connect(self, token: str | None) -> Iterator[Send]:
+        sent = count(self.limit if TaskContext.get().attemptNumber() else 0)
+        with self.transport.connect(token) as send:
+
+            def send_unless_killed(request: Request) -> None:
+                if next(sent) == self.limit:
+                    raise Killed
+                send(request)
+
+            yield send_unless_killed

@@ -70,9 +70,9 @@ class ResponseStream:
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
         unusable = responses.is_unanswered() | ~F.col("entity").isin(list(self._entities))
-        parsed = responses.parse_responses(batch, self._entities.values())
+        parsed = responses.parse_responses(batch)
         parsed = materialize(parsed.withColumn("body", F.when(unusable, F.col("body"))))
-        outputs = {self.set_aside: parsed.where(unusable).drop(*self._entities)}
+        outputs = {self.set_aside: parsed.where(unusable).drop("records")}
         now = datetime.now(UTC)
         for name, entity in self._entities.items():
             records = responses.parsed_records(parsed, entity)
@@ -109,12 +109,13 @@ class CurrentGuestStream:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self.profiles = warehouse.keyed_table("streamed", "current_guests", keys=["id"])
+        current = partial(current_versions, keys=["id"], first_landed_at=F.min("first_landed_at"))
+        self.profiles = warehouse.keyed_table(
+            "streamed", "current_guests", keys=["id"], combine=current
+        )
 
     def start(self, guests: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         return start_batches(guests, self.load, self._warehouse, "current_guests", every)
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
-        current = partial(current_versions, keys=["id"], first_landed_at=F.min("first_landed_at"))
-        versions = batch.withColumn("first_landed_at", F.col("landed_at"))
-        self.profiles.merge(versions, current, batch_id)
+        self.profiles.merge(batch.withColumn("first_landed_at", F.col("landed_at")), batch_id)

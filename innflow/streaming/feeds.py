@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from innflow.plans.email_feed import EmailFeed
 from innflow.plans.sms_feed import SmsFeed
 from innflow.sources.outbox import Delivery
-from innflow.streaming.runtime import start_batches
+from innflow.streaming.runtime import batch_name, start_batches
 
 
 def _require_whole_delivery(delivery: Delivery) -> None:
@@ -23,7 +23,7 @@ def stream_messages(
     _require_whole_delivery(delivery)
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        feed.send_rows(batch, f"batch-{batch_id}", delivery)
+        feed.send_rows(batch, batch_name(feed.warehouse, feed.name, batch_id), delivery)
 
     return start_batches(signups, send, feed.warehouse, feed.name, every)
 
@@ -35,6 +35,6 @@ def stream_subscriptions(
     _require_whole_delivery(delivery)
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        feed.send_new(batch, f"batch-{batch_id}", delivery)
+        feed.send_new(batch, batch_name(feed.warehouse, feed.name, batch_id), delivery)
 
     return start_batches(quizzes, send, feed.warehouse, feed.name, every)

@@ -5,37 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innflow.operators.sizing import collect_config, narrow_to, row_bytes
-from innflow.operators.skew import for_writing
+from innflow.operators.sizing import narrow_to, row_bytes
+from innflow.sources.layers import LayeredTable, clustered_by
 from innflow.sources.tables import Warehouse
 from innflow.workspace import materialize
 
+# A batch with more days than this is a backfill, and is compared with all days.
+MAX_LISTED_DAYS = 400
+
 
 class FirstArrivals:
     """A table of the first row that a stream delivered for each key.
 
     A watermark would forget old keys, and a state store without one would keep every key on the
-    executors for ever. Here the keys rest in Parquet, by the month of a ``day`` that all repeats
-    of a key share, and a batch reads only the key columns of the months that it touches.
+    executors for ever. Here the keys rest in a few compacted layers of Parquet, in the order of a
+    ``day`` that all repeats of a key share. A batch reads only the key columns of its own days.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], day: Column):
-        self.table = warehouse.table("streamed", name, partition_by=["month", "batch_id"])
         self._keys = list(keys)
         self._day = day
+        path = warehouse.path("streamed", name)
+        self.table = LayeredTable(warehouse.spark, path, clustered_by("day_no", *keys))
 
     def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return those of ``rows``, one per key, whose key no earlier batch had."""
-        rows = materialize(
-            rows.withColumns({"month": F.trunc(self._day, "month"), "batch_id": F.lit(batch_id)})
-        )
-        self.table.create(rows.schema)
-        key_bytes = rows.groupBy("month").agg(F.sum(row_bytes(*self._keys)))
-        months = dict(collect_config(key_bytes, "months"))
-
-        stored = self.table.read_partitions([{"month": month} for month in months])
-        earlier = stored.where(F.col("batch_id") < batch_id).select(*self._keys)
-        repeats = narrow_to(earlier, rows, self._keys, known_bytes=sum(months.values()))
-        new = rows.join(repeats, self._keys, "left_anti")
-        self.table.replace_partitions(for_writing(new, "month"))
-        return self.table.read_partitions([{"month": it, "batch_id": batch_id} for it in months])
+        if batch_id > self.table.state().get("batch_id", -1):
+            stamps = {"day_no": F.unix_date(self._day), "batch_id": F.lit(batch_id).cast("bigint")}
+            rows = rows.withColumns(stamps)
+            self.table.add(self._unseen(rows) if self.table.layers() else rows, batch_id=batch_id)
+        return self.table.read().where(F.col("batch_id") == batch_id)
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        rows, earlier, key_bytes = materialize(rows), self.table.read(), None
+        by_day = rows.groupBy("day_no").agg(F.sum(row_bytes(*self._keys)))
+        days = dict(by_day.limit(MAX_LISTED_DAYS + 1).collect())
+        if len(days) <= MAX_LISTED_DAYS:
+            listed = F.col("day_no").isin([day for day in days if day is not None])
+            earlier, key_bytes = earlier.where(listed | F.isnull("day_no")), sum(days.values())
+        repeats = narrow_to(earlier.select(*self._keys), rows, self._keys, key_bytes)
+        return rows.join(repeats, self._keys, "left_anti")

@@ -25,14 +25,16 @@ class IntakeStream:
         self._span = span
         day = utc_day(F.col("window_start"))
         self._fills = FirstArrivals(warehouse, "intake_fills", ["fill_id"], day)
-        self.windows = warehouse.keyed_table("streamed", "intake_windows", keys=["window_start"])
+        self.windows = warehouse.keyed_table(
+            "streamed", "intake_windows", keys=["window_start"], combine=window_totals
+        )
 
     def start(self, signups: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         fills = windowed_fills(signups, self._span)
         return start_batches(fills, self.load, self._warehouse, "intake_windows", every)
 
     def load(self, fills: DataFrame, batch_id: int) -> None:
-        self.windows.merge(self._fills.admit(fills.distinct(), batch_id), window_totals, batch_id)
+        self.windows.merge(self._fills.admit(fills.distinct(), batch_id), batch_id)
 
 
 class FileTotalStream:

@@ -53,7 +53,8 @@ class DailyCountStream:
         self._suite = suite
         self._name = f"counts-{suite.db_name}-{suite.table_name}"
         keys = [self._DAY, "column_name", "rule_name"]
-        self._counts = warehouse.keyed_table("streamed", self._name, keys=keys)
+        add_up = partial(quality.sum_counts, period=self._DAY)
+        self._counts = warehouse.keyed_table("streamed", self._name, keys=keys, combine=add_up)
         self._values = FirstArrivals(
             warehouse, f"{self._name}-values", [*keys, "checked_value"], F.col(self._DAY)
         )
@@ -69,7 +70,7 @@ class DailyCountStream:
             values = quality.checked_values(rows, unique, keep=[self._DAY]).distinct()
             new_values = self._values.admit(values, batch_id)
         gains = quality.additive_counts(rows, self._suite, self._DAY, new_values)
-        self._counts.merge(gains, partial(quality.sum_counts, period=self._DAY), batch_id)
+        self._counts.merge(gains, batch_id)
 
     def report(self) -> DataFrame:
         return quality.with_diff(self._counts.read())

@@ -1,5 +1,6 @@
 """Reading landed files as a stream, and starting a job on its micro-batches."""
 
+import json
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
@@ -49,6 +50,16 @@ def write_batch(spark: SparkSession, batch_id: int, outputs: Mapping[Table, Data
     concurrently(spark, write, outputs)
 
 
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return warehouse.path("checkpoints", name)
+
+
+def batch_name(warehouse: Warehouse, name: str, batch_id: int) -> str:
+    """A name that a replay of the batch gets again, but no batch of another checkpoint does."""
+    metadata = Folder(warehouse.spark, _checkpoint(warehouse, name)).read("metadata")
+    return f"{json.loads(metadata)['id']}-batch-{batch_id}"
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -68,4 +79,4 @@ def start_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-    return writer.option("checkpointLocation", warehouse.path("checkpoints", name)).start()
+    return writer.option("checkpointLocation", _checkpoint(warehouse, name)).start()

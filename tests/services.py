@@ -26,6 +26,9 @@ class HotelSystem:
             raise TimeoutError(f"no answer for {credentials.access_token}")
         if attempt <= self._failures or credentials.access_token != f"secret-{request.branch_code}":
             return 500, f"cannot serve {credentials.access_token}"
+        if request.entity == "Services":
+            stay = {"Id": "stay", "IsActive": True, "Data": {"Discriminator": "Bookable"}}
+            return 200, json.dumps({"Services": [stay, stay | {"Id": "a", "IsActive": False}]})
         record = {
             "Id": f"{request.branch_code}-{request.basis}-{request.start_utc}",
             "FirstName": " ANN ",
@@ -38,6 +41,12 @@ class HotelSystem:
         return 200, json.dumps({request.entity: [record]})
 
 
+def paged_hotel_system(request, credentials):
+    """Answers with three pages of one record each."""
+    page = int(request.cursor or 1)
+    return 200, json.dumps({request.entity: [{"Id": page}]}), str(page + 1) if page < 3 else None
+
+
 class LockedService(FileTransport):
     def authenticate(self):
         raise AuthenticationError("the service refused the key")

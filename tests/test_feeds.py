@@ -4,6 +4,7 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import PySparkException
 
 from innflow.operators.subscriptions import assign_batches
 from innflow.plans.email_feed import EmailFeed
@@ -14,7 +15,8 @@ from innflow.queries.settings import QUIZ_LIST, WELCOME
 from innflow.schemas import QUIZ_FORMS, SIGNUP_FORMS
 from innflow.sources.outbox import Delivery, DeliveryInterrupted
 from innflow.sources.retry import Retry
-from innflow.sources.transport import AuthenticationError, FileTransport
+from innflow.sources.tables import Warehouse
+from innflow.sources.transport import AuthenticationError, FileTransport, KillingTransport
 from tests.services import (
     LockedService,
     UnreachableService,
@@ -101,11 +103,19 @@ def test_a_lost_worker_loses_no_message(spark, warehouse, signups, inbox):
     assert Counter(received_keys(spark, inbox).values()) == {1: 39, 2: 1}
 
 
-def test_a_stopped_delivery_resumes_without_repeats(spark, data_dir):
+def test_a_killed_delivery_resumes_and_resends_nothing_confirmed(spark, data_dir):
     delivered = rows_of(feeds.email_delivery_resume(spark, data_dir))
     outbox = duck(data_dir).sql(f"WITH {MESSAGES} SELECT DISTINCT fill_id, email FROM messages")
     assert [row[:2] for row in delivered] == sorted(outbox.fetchall())
-    assert {row[2:] for row in delivered} == {(1, 1), (2, 1)}
+    assert {row[2:] for row in delivered} - {(2, 2)} == {(1, 1), (2, 1)}
+
+
+def test_a_kill_within_a_wave_repeats_less_than_a_chunk(spark, warehouse, signups, inbox):
+    feed, service = EmailFeed(warehouse, WELCOME), FileTransport(spark, inbox)
+    with pytest.raises(PySparkException, match="Killed"):
+        feed.send_recent(signups, CLOCK, Delivery(KillingTransport(service, 33), 1, chunk_size=5))
+    assert feed.send_recent(signups, CLOCK, Delivery(service)).count() == 40
+    assert Counter(received_keys(spark, inbox).values()) == {1: 37, 2: 3}
 
 
 def test_even_two_requests_can_be_cut_into_two_waves(spark, warehouse, signups, inbox):
@@ -138,7 +148,7 @@ def test_the_ledger_never_runs_ahead_of_the_service(spark, warehouse, inbox):
     assert feed.ledger.read().count() == 50 * len(received_keys(spark, inbox)) > 0
 
     delivery = Delivery(FileTransport(spark, inbox))
-    with stopping_at(feed.ledger, "write_partition"):
+    with stopping_at(feed.ledger, "add"):
         feed.send_new(forms, "daily", delivery)
     for _ in range(2):
         feed.send_new(forms, "daily", delivery)
@@ -146,6 +156,14 @@ def test_the_ledger_never_runs_ahead_of_the_service(spark, warehouse, inbox):
     assert list(received_keys(spark, inbox).values()) == [1, 1, 1]
 
 
+def test_a_new_warehouse_on_an_old_ledger_loses_no_entry(spark, tmp_path, inbox):
+    delivery, ledger = Delivery(FileTransport(spark, inbox)), str(tmp_path / "ledger")
+    for name, times in (("first", {0: 5, 1: 5}), ("second", {1: 5, 2: 5})):
+        feed = SmsFeed(Warehouse(spark, tmp_path / name), QUIZ_LIST, ledger)
+        sent = feed.send_new(quizzes(spark, times), "batch-0", delivery)
+    assert (sent.count(), feed.ledger.read().count()) == (1, 3)
+
+
 def test_resending_everything_records_only_what_is_newer(spark, warehouse, inbox):
     feed, delivery = SmsFeed(warehouse, QUIZ_LIST, shards=4), Delivery(FileTransport(spark, inbox))
     feed.send_new(quizzes(spark, {0: 100, 1: 100}), "first", delivery)

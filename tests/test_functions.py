@@ -15,9 +15,9 @@ def check(spark, function, cases, kind="string"):
     assert evaluate(spark, function(F.col("value")), values, kind) == list(expected)
 
 
-def test_white_space_is_pythons_less_the_separator_controls():
-    python = {chr(code) for code in range(0x10000) if chr(code).isspace()}
-    assert set(text.WHITE_SPACE) == python - set("\x1c\x1d\x1e\x1f")
+def test_white_space_is_that_of_isspace_less_the_separator_controls():
+    spaces = {chr(code) for code in range(0x10000) if chr(code).isspace()}
+    assert set(text.WHITE_SPACE) == spaces - set("\x1c\x1d\x1e\x1f")
 
 
 def test_scrub_blanks_placeholders_even_inside_a_name(spark):

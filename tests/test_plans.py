@@ -8,7 +8,7 @@ import pytest
 from innflow.operators import forms, quality, responses
 from innflow.operators.branches import BranchRegistry
 from innflow.operators.cleansing import cleanse_customers
-from innflow.operators.entities import BILLS, ENTITIES, RESERVATIONS
+from innflow.operators.entities import BILLS, RESERVATIONS
 from innflow.operators.extraction import extract
 from innflow.operators.phones import DialPlan
 from innflow.operators.rules import suite_for
@@ -33,10 +33,10 @@ def pushed_filters(df):
     return " ".join(re.findall(r"PushedFilters: (.*), ReadSchema", executed_plan(df)))
 
 
-def test_customers_are_cleansed_without_python_or_a_shuffle(inputs):
+def test_customers_are_cleansed_without_a_udf_or_a_shuffle(inputs):
     plan = executed_plan(cleanse_customers(inputs["guests"], DialPlan(inputs["countries"])))
     assert set(shuffle_keys(plan)) == {"prefix"}
-    assert not re.search("Python|Arrow|NestedLoop|SortMergeJoin", plan)
+    assert not re.search("BatchEval|Arrow|NestedLoop|SortMergeJoin", plan)
 
 
 def test_fuzzy_country_names_are_hash_lookups(spark, inputs):
@@ -65,9 +65,10 @@ def test_time_ranges_reach_the_scan(inputs):
 def test_a_body_is_parsed_once(inputs):
     raw, registry = inputs["api_responses"], BranchRegistry(inputs["branches"])
     bills = extract(responses.records_to_table(raw, BILLS), BILLS, registry, INCREMENTAL_SYNC)
-    unanswered = responses.parse_responses(raw, ENTITIES.values()).where(responses.is_unanswered())
+    unanswered = responses.parse_responses(raw).where(responses.is_unanswered())
     for df in (bills, unanswered, responses.field_inventory(raw)):
-        assert executed_plan(df).count("parseJson") == 1
+        plan = executed_plan(df)
+        assert plan.count("ArrowEval") == 1 >= plan.count("parseJson")
     assert "EqualTo(entity,Bills)" in pushed_filters(bills)
 
 

@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from innflow import schemas
 from innflow.operators.branches import BranchRegistry
@@ -19,9 +20,10 @@ from innflow.queries.feeds_sql import AUDIENCE
 from innflow.queries.settings import LAYOUT, QUIZ_LIST, WELCOME
 from innflow.queries.shared_sql import spaced, utc
 from innflow.sources.outbox import Delivery
-from innflow.sources.tables import InputTables
+from innflow.sources.tables import InputTables, Warehouse
 from innflow.sources.transport import FileTransport
 from innflow.streaming import entities, feeds, monitors, quality
+from innflow.streaming.first_arrivals import FirstArrivals
 from innflow.streaming.replay import in_arrival_order
 from innflow.streaming.runtime import read_landing
 from tests.support import Stop, at, data_set, duck, frame, rows_of
@@ -172,6 +174,31 @@ def test_a_fill_counts_once_in_its_window(warehouse, run_with_a_replay):
     assert windows == [(0, 2, 1, 1), (300, 1, 0, 0), (86_400 * 400, 1, 1, 1)]
 
 
+def test_a_time_in_milliseconds_does_not_stop_a_stream(warehouse, run_with_a_replay):
+    far = fill(9, "ann@example.com", 1_709_600_000_000)
+    job = monitors.IntakeStream(warehouse)
+    run_with_a_replay(job.start, (job, "load"), schemas.SIGNUP_FORMS, [far], [far, *FILLS[0]])
+    assert rows_of(job.windows.read().drop("window_start")) == [(1, 1, 1)] * 3
+
+
+def test_the_files_that_a_batch_reads_stay_few(spark, warehouse):
+    seen = FirstArrivals(warehouse, "ids", ["id"], F.date_from_unix_date(F.col("id").cast("int")))
+    for batch_id in range(50):
+        seen.admit(spark.range(batch_id // 2, batch_id + 1, numPartitions=1), batch_id)
+        assert len(seen.table.read().inputFiles()) <= 8
+    assert rows_of(seen.table.read(), "id", "batch_id") == [(n, n) for n in range(50)]
+
+
+def test_streams_with_different_checkpoints_never_share_a_request_key(spark, tmp_path):
+    service, landing = FileTransport(spark, tmp_path / "inbox"), str(tmp_path / "landing")
+    frame(spark, schemas.SIGNUP_FORMS, FILLS[0]).write.parquet(landing)
+    for name in ("first", "second"):
+        feed = EmailFeed(Warehouse(spark, tmp_path / name), WELCOME)
+        signups = read_landing(spark, landing, schemas.SIGNUP_FORMS)
+        feeds.stream_messages(signups, feed, Delivery(service)).awaitTermination()
+    assert len(set(rows_of(service.received(spark), "request_key"))) == 4
+
+
 def test_a_file_counts_once_in_its_table(spark, warehouse, run_with_a_replay):
     def file(name, text):
         return (f"Landing/dx_CRM_prod_Landing/{name}", len(text), MONDAY, text)

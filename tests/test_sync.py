@@ -8,27 +8,30 @@ from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from innflow import schemas
 from innflow.folders import Journal
 from innflow.operators.branches import BRANCH, BranchRegistry
-from innflow.operators.entities import ENTITIES, RATES, RESERVATIONS, SyncMode, SyncRun
+from innflow.operators.entities import BILLS, ENTITIES, RATES, RESERVATIONS, SyncMode, SyncRun
 from innflow.operators.extraction import date_windows, extraction_grid
 from innflow.operators.preparation import default_transforms
-from innflow.operators.responses import document_counts
+from innflow.operators.responses import document_counts, records_to_table
 from innflow.plans import sync
 from innflow.plans.catch_up import CatchUp
+from innflow.plans.fetch import FetchFailed, Source
 from innflow.plans.raw_feed import send_raw_records
-from innflow.plans.sync import EntitySync, LandedEntities, entity_table
+from innflow.plans.sync import EntitySync, LandedEntities
 from innflow.queries.shared_sql import RECORDS, field
-from innflow.queries.sync import load_with_inferred_schema
+from innflow.queries.sync import append_with_new_fields, load_with_inferred_schema
 from innflow.sources.api import Credentials, SourceRequest
+from innflow.sources.entity_tables import EntityTable
 from innflow.sources.outbox import Delivery
 from innflow.sources.retry import Retry
 from innflow.sources.snapshots import scan_json_documents
 from innflow.sources.tables import InputTables
-from tests.services import HotelSystem, KeyCheckingService
+from tests.services import HotelSystem, KeyCheckingService, paged_hotel_system
 from tests.support import at, data_files, data_set, duck, frame, rows_of, stopping_at
 
 NOW = at("2025-01-08")
@@ -51,9 +54,10 @@ def branches(spark, bookable=("H1", "H2")):
 
 
 def answers(spark, entity, records_by_branch):
+    """Responses with lists of records, or with bodies that are given as text."""
     rows = [
-        (number, number, branch, entity, 1, 200, json.dumps({entity: records}), NOW)
-        for number, (branch, records) in enumerate(records_by_branch.items())
+        (n, n, branch, entity, 1, 200, it if isinstance(it, str) else json.dumps({entity: it}), NOW)
+        for n, (branch, it) in enumerate(records_by_branch.items())
     ]
     return frame(spark, schemas.API_RESPONSES, rows)
 
@@ -88,14 +92,14 @@ def test_request_filters():
 def test_all_entities_go_from_the_source_to_their_tables(spark, warehouse):
     registry, run = branches(spark), SyncRun(NOW)
     requests = extraction_grid(registry, ENTITIES.values(), run)
-    landed = sync.fetch_responses(requests, registry, HotelSystem(failures=3), warehouse, NO_PAUSE)
+    landed = Source(HotelSystem(failures=3), warehouse, NO_PAUSE).fetch(requests, registry)
     attempts = Counter(rows_of(landed, "attempt", "http_status"))
     assert attempts == {(1, None): 18, (2, 500): 18, (3, 500): 18, (4, 200): 18}
     assert "secret" not in str(rows_of(landed)) + repr(Credentials("secret", "secret", "secret"))
 
     transforms = default_transforms(InputTables(spark, data_set("sf0.001"))["countries"])
     unanswered = EntitySync(warehouse, registry, transforms).run(LandedEntities(landed), run)
-    tables = {name: entity_table(warehouse, name).read() for name in ENTITIES}
+    tables = {name: EntityTable(warehouse, name).read() for name in ENTITIES}
     assert unanswered.count() == 0
     assert [table.count() for table in tables.values()] == [2, 2, 2, 4, 4, 4]
     customers = rows_of(tables["Customers"], BRANCH, "first_name_clean", "send_marketing_emails")
@@ -107,8 +111,8 @@ def test_all_entities_go_from_the_source_to_their_tables(spark, warehouse):
 def test_a_request_that_fails_four_times_fails_the_fetch(spark, warehouse):
     registry = branches(spark)
     requests = extraction_grid(registry, [RATES], SyncRun(NOW))
-    with pytest.raises(sync.FetchFailed, match="2 requests failed 4 times"):
-        sync.fetch_responses(requests, registry, HotelSystem(failures=4), warehouse, NO_PAUSE)
+    with pytest.raises(FetchFailed, match="2 requests failed 4 times"):
+        Source(HotelSystem(failures=4), warehouse, NO_PAUSE).fetch(requests, registry)
     assert [folder.name for folder in Path(warehouse.root).iterdir()] == ["fetched"]
 
 
@@ -156,13 +160,13 @@ def test_catching_up_redoes_only_the_interrupted_run(spark, warehouse):
 
 
 def test_raw_records_go_out_under_their_own_branchs_token(spark, warehouse, tmp_path):
-    records = {code: [{"Id": code, "DueUtc": "1T2"}] for code in ("H1", "H2", "unknown")}
+    text = '{"Sum": 12.50,\n "Id": "%s", "Sum": 1.2345678901234567890e3, "DueUtc": "1T\\u0032"}'
+    records = {code: f'{{"Bills": [ {text % code} ]}}' for code in ("H1", "H2", "unknown")}
     service = KeyCheckingService(spark, tmp_path / "sent")
     sent = send_raw_records(
         answers(spark, "Bills", records), branches(spark), warehouse, "all", Delivery(service)
     )
-    received = [json.loads(payload) for (payload,) in rows_of(service.received(spark), "payload")]
-    assert received == records["H1"] + records["H2"]
+    assert rows_of(service.received(spark), "payload") == [(text % "H1",), (text % "H2",)]
     assert "secret" not in str(rows_of(sent))
 
 
@@ -175,10 +179,10 @@ def test_inferred_tables_take_their_types_from_the_json_and_grow(spark, warehous
     for records in (first, second):
         tables = sync.append_inferred(answers(spark, "Vouchers", {"H1": records}), warehouse, NOW)
 
-    loaded = tables["Vouchers"].read()
+    loaded = tables["vouchers"].read()
     assert dict(loaded.drop("_source").dtypes) == {
         **dict.fromkeys(["AtUtc", "Bare", "Id", "Mixed", "Never", "New"], "string"),
-        "Sum": "struct<Net:double,Tax:boolean>",
+        "Sum": "struct<Net:decimal(38,18),Tax:boolean>",
         "a.b `c": "array<array<bigint>>",
         "id__2": "bigint",
     }
@@ -194,7 +198,7 @@ def test_a_field_that_changes_its_type_gets_a_second_column(spark, warehouse):
     batches = [{"Sum": 1, "Tags": [1]}, {"Sum": 1.5, "Tags": [{"a": 1}]}, {"Sum": 2.5, "sum": "x"}]
     for record in batches:
         tables = sync.append_inferred(answers(spark, "Vouchers", {"H1": [record]}), warehouse, NOW)
-    assert rows_of(tables["Vouchers"].read(), "Sum", "Sum__2", "sum__3", "Tags", "Tags__2") == [
+    assert rows_of(tables["vouchers"].read(), "Sum", "Sum__2", "sum__3", "Tags", "Tags__2") == [
         (1, None, None, [1], None),
         (None, 1.5, None, None, [{"a": 1}]),
         (None, 2.5, "x", None, None),
@@ -210,17 +214,19 @@ def test_inferred_tables_hold_every_value_of_the_sample(spark):
 
     data_dir = data_set("sf0.01")
     sql = f"WITH {RECORDS} SELECT response_id, position, record FROM records ORDER BY ALL"
-    expected = [as_stored(json.loads(row[2])) for row in duck(data_dir).sql(sql).fetchall()]
-    loaded = load_with_inferred_schema(spark, data_dir).orderBy("response_id", "position")
-    fields = loaded.drop("entity", BRANCH, "response_id", "position", "insert_timestamp")
-    assert [as_stored(row) for row in fields.toArrow().to_pylist()] == expected
+    expected = [json.loads(row[2], parse_float=Decimal) for row in duck(data_dir).sql(sql).fetchall()]
+    loaded = load_with_inferred_schema(spark, data_dir)
+    rows = loaded.orderBy("_source.response_id", "_source.position").toArrow().to_pylist()
+    records = [row[row["_source"]["entity"].lower()] for row in rows]
+    assert list(map(as_stored, records)) == list(map(as_stored, expected))
 
 
 def test_inferred_tables_hold_every_awkward_record(spark, awkward_dir):
     sql = f"WITH {RECORDS} SELECT response_id, position, {field('Id')}, {field('id')} FROM records"
     loaded = load_with_inferred_schema(spark, awkward_dir)
     expected = sorted(duck(awkward_dir).sql(sql).fetchall())
-    assert rows_of(loaded, "response_id", "position", "Id", "id__2") == expected
+    ids = [F.coalesce(*(f"{it}.{name}" for it in loaded.columns[1:])) for name in ("Id", "id__2")]
+    assert rows_of(loaded, "_source.response_id", "_source.position", *ids) == expected
 
 
 def test_an_unreadable_document_gives_no_data(spark, tmp_path):
@@ -229,6 +235,112 @@ def test_an_unreadable_document_gives_no_data(spark, tmp_path):
     (tmp_path / "H 1").mkdir()
     for number, content in enumerate(contents):
         (tmp_path / "H 1" / f"Bills_{number}.json").write_bytes(content)
-    counts = document_counts(scan_json_documents(spark, str(tmp_path)), "body").drop("body")
+    documents = scan_json_documents(spark, str(tmp_path))
+    counts = document_counts(documents, ["response_id", "branch_code", "entity"])
     unreadable = [(number, "H 1", "Bills", False, 0, 0) for number in (1, 2, 3)]
     assert rows_of(counts) == [(0, "H 1", "Bills", True, 3, 1), *unreadable]
+
+
+def test_a_huge_body_and_repeated_keys_lose_no_record(spark):
+    record = F.concat(F.lit('{"Id": "a", "Note": "'), F.repeat(F.lit("x"), 100_000), F.lit('"},'))
+    copies = F.repeat(record, (F.col("attempt") * 1500).cast("int"))
+    huge = answers(spark, "Bills", {"H1": []}).repartition(1)
+    huge = huge.withColumn("body", F.concat(F.lit('{"Bills": ['), copies, F.lit("{}]}")))
+    assert rows_of(records_to_table(huge, BILLS).groupBy("Id").count()) == [("a", 1500), (None, 1)]
+
+    body = '{"Bills": 1, "Bills": [{"Id": "a"}, {"Id": "b", "State": "x", "State": "y"}]}'
+    repeated = records_to_table(answers(spark, "Bills", {"H1": body}), BILLS)
+    assert rows_of(repeated, "Id", "State") == [("a", None), ("b", "y")]
+
+
+def test_a_parser_limit_raises_instead_of_hiding_records(spark):
+    deep = '{"Bills": [{"Id": "a", "Deep": ' + "[" * 200_000 + "]" * 200_000 + "}]}"
+    with pytest.raises(PySparkException, match="RecursionError"):
+        records_to_table(answers(spark, "Bills", {"H1": deep}), BILLS).collect()
+
+
+def bill(name, created="2025-01-07T01:00:00Z"):
+    return {"Id": name, "CreatedUtc": created}
+
+
+def test_a_rerun_loads_a_recovered_response_and_doubles_nothing(spark, warehouse):
+    def run(second_answer):
+        raw = answers(spark, "Bills", {"H1": [bill("a")], "H2": second_answer})
+        return EntitySync(warehouse, branches(spark)).run(LandedEntities(raw), SyncRun(NOW), ["Bills"])
+
+    assert rows_of(run("<html>down</html>"), "branch_code") == [("H2",)]
+    with stopping_at(sync, "commit"):
+        run([bill("b")])
+    assert rows_of(EntityTable(warehouse, "Bills").read(), "Id") == [("a",)]
+    assert run([bill("b")]).count() == 0
+    assert rows_of(EntityTable(warehouse, "Bills").read(), "Id") == [("a",), ("b",)]
+
+
+def test_one_unreadable_input_leaves_every_table_unchanged(spark, warehouse):
+    job, run = EntitySync(warehouse, branches(spark)), SyncRun(NOW, SyncMode.FULL)
+    created = "2024-05-05T00:00:00Z"
+    stays = bookings(spark, (created, ""))
+
+    def load(name, reservations):
+        raw = answers(spark, "Bills", {"H1": [bill(name, created)]})
+        job.run(LandedEntities(raw, {"Reservations": reservations}), run, ["Bills", "Reservations"])
+
+    load("old", stays)
+    with pytest.raises(PySparkException):
+        load("new", stays.repartition(2).where(F.assert_true(F.spark_partition_id() < 0).isNull()))
+    assert rows_of(EntityTable(warehouse, "Bills").read(), "Id") == [("old",)]
+    assert EntityTable(warehouse, "Reservations").read().count() == 1
+
+
+def test_only_records_in_the_window_are_staged(spark):
+    old = bill("old", "2020-01-01T00:00:00Z")
+    raw = answers(spark, "Bills", {"H1": [old, bill("new")], "H2": [old]})
+    staged = sync.stage_responses(raw, [BILLS], SyncRun(NOW))
+    assert rows_of(staged, "record", "record_count") == [(json.dumps(bill("new")), 2), (None, 1)]
+
+
+def test_a_full_sync_from_the_source_asks_for_services_and_keeps_every_field(spark, warehouse):
+    listed = branches(spark, bookable=()).branches.drop("services", "service_ids")
+    run = SyncRun(NOW, SyncMode.FULL, years=range(2023, 2024))
+    Source(HotelSystem(), warehouse, NO_PAUSE).sync(listed, run, {}, ["Rates", "Bills"])
+    rates, bills = (EntityTable(warehouse, name).read() for name in ("Rates", "Bills"))
+    assert rows_of(rates, "ServiceId", "FirstName") == [("stay", " ANN ")] * 2
+    assert rows_of(bills, "Amount.GrossValue") == [(Decimal("1.5"),)] * 2 * 73
+
+
+def test_undeclared_fields_are_kept_at_any_depth_without_replacing_a_column(spark, warehouse):
+    item = {"Id": "a", "ID": "b", "pull": 7, "PaidUtc": "1T2", "ConsumedUtc": "2025-01-07T01:00:00Z"}
+    raw = answers(spark, "AccountingItems", {"H1": [item | {"Amount": {"Tax": {"Rate": 19}}}]})
+    job = EntitySync(warehouse, branches(spark))
+    job.run(LandedEntities(raw), SyncRun(NOW), ["AccountingItems"])
+    loaded = EntityTable(warehouse, "AccountingItems").read()
+    columns = "Id", "ID__2", "pull", "pull__2", "PaidUtc", "Amount.Tax.Rate"
+    assert rows_of(loaded, *columns) == [("a", "b", "consumed", 7, "1 2", 19)]
+
+
+def test_a_large_window_lands_page_by_page(spark, warehouse):
+    registry = branches(spark)
+    requests = extraction_grid(registry, [RATES], SyncRun(NOW))
+    pages = Source(paged_hotel_system, warehouse).fetch(requests, registry)
+    assert len(set(rows_of(pages, "request_id"))) == 6
+    assert rows_of(document_counts(pages, ["planned_id"]), "id_count") == [(3,), (3,)]
+
+
+def test_a_field_is_read_from_whichever_column_it_went_to(spark, tmp_path):
+    old = answers(spark, "Bills", {"H1": [{"ID": "x", "Id": "a", "Number": 3, "Id__2": "y"}]})
+    new = answers(spark, "Bills", {"H1": [{"Id": "b", "Number": "003", "batch_no": 0}]})
+    raw = old.withColumn("landed_at", F.lit(at("2020-01-01"))).union(new)
+    raw.write.parquet(f"{tmp_path}/api_responses.parquet")
+    loaded = append_with_new_fields(spark, tmp_path)
+    assert rows_of(loaded, "batch_no", "id", "bill_number") == [(1, "a", "3"), (2, "b", "003")]
+
+
+def test_entities_with_clashing_fields_load_side_by_side(spark, tmp_path):
+    rooms = answers(spark, "Rooms", {"H1": [{"Id": "r", "Position": 2, "_source": 0.1}]})
+    raw = rooms.union(answers(spark, "Keys", {"H1": [{"Id": 5}]}))
+    raw.write.parquet(f"{tmp_path}/api_responses.parquet")
+    columns = "_source.position", "keys.Id", "rooms.Id", "rooms.Position", "rooms._source__2"
+    assert rows_of(load_with_inferred_schema(spark, tmp_path), *columns) == [
+        (1, 5, None, None, None),
+        (1, None, "r", 2, Decimal("0.1")),
+    ]

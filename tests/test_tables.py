@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from innflow.operators import sizing
 from innflow.operators.versions import latest_per_key
-from innflow.sources import keyed
+from innflow.sources import layers
 from innflow.sources.evolution import SchemaConflict
 from innflow.sources.snapshots import scan_json_snapshots, write_json_snapshots
 from innflow.sources.tables import InputTables, MissingTable, Table
 from innflow.workspace import CHECKPOINT_SETTING, materialize, shared_folder
-from tests.support import at, data_files, frame, rows_of
+from tests.support import at, data_files, executed_plan, frame, rows_of
 
 
 @pytest.fixture
@@ -115,33 +115,48 @@ def test_merges_insert_and_update(
     spark, warehouse, monkeypatch, broadcast_limit, combine, kept_version
 ):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", broadcast_limit)
-    table = warehouse.keyed_table("current", keys=["id"])
+    table = warehouse.keyed_table("current", keys=["id"], combine=combine)
     for batch in ([], [(1, 5), (2, 5), (3, 5)], [(1, 6), (2, 4), (4, 1)], []):
-        table.merge(versions(spark, batch), combine)
+        table.merge(versions(spark, batch))
     assert rows_of(table.read()) == [(1, 6), (2, kept_version), (3, 5), (4, 1)]
 
 
-def test_a_merge_rewrites_only_the_files_with_its_keys(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(keyed, "SMALL_FILE_BYTES", 0)
-    table = warehouse.keyed_table("current", keys=["id"])
-    table.merge(versions(spark, [(1, 1)]), newest)
-    cold = set(table.files())
-    table.merge(versions(spark, [(2, 1), (3, 1)]), newest)
-    warm = set(table.files()) - cold
-    table.merge(versions(spark, [(2, 2)]), newest)
-    assert cold <= set(table.files()) and not warm <= set(table.files())
-    assert rows_of(table.read()) == [(1, 1), (2, 2), (3, 1)]
+@pytest.mark.parametrize("combine", [newest, None])
+def test_a_small_merge_writes_little_and_its_read_shuffles_little(spark, warehouse, combine):
+    def rows(step, version):
+        ids = spark.range(0, 500_000, step)
+        return ids.select("id", F.lit(version).alias("version"), F.xxhash64("id").alias("value"))
+
+    table = warehouse.keyed_table("current", keys=["id"], combine=combine)
+    table.merge(rows(1, 1))
+    table.merge(rows(5_000, 2))
+    whole, change = table.storage.layers().values()
+    assert change < 0.05 * whole
+    counts = table.read().groupBy("version").count()
+    assert rows_of(counts) == [(1, 499_900), (2, 100)]
+    assert "LeftAnti, BuildRight" in executed_plan(counts)
+
+
+def test_compaction_keeps_layers_few_and_rewrites_cheap():
+    sizes, written = {}, 0
+    for batch in range(10_000):
+        sizes[batch] = 1
+        if due := layers.due_for_compaction(sizes):
+            sizes[batch] = sum(sizes.pop(name) for name in due)
+            written += sizes[batch]
+        assert len(sizes) <= 16
+    assert written < 14 * 10_000
 
 
 def test_a_merge_that_stops_leaves_the_previous_table(spark, warehouse):
-    table = warehouse.keyed_table("current", keys=["id"])
-    table.merge(versions(spark, [(1, 1)]), newest, batch_id=0)
+    table = warehouse.keyed_table("current", keys=["id"], combine=newest)
+    table.merge(versions(spark, [(1, 1)]), batch_id=0)
     with pytest.raises(PySparkException):
-        table.merge(versions(spark, [(1, 2)]), failing, batch_id=1)
+        table.merge(failing(versions(spark, [(1, 2)])), batch_id=1)
     assert rows_of(table.read()) == [(1, 1)]
 
-    table.merge(versions(spark, [(1, 2)]), newest, batch_id=1)
-    table.merge(versions(spark, [(1, 3)]), newest, batch_id=1)
+    table.merge(versions(spark, [(1, 2)]), batch_id=1)
+    table.merge(versions(spark, [(1, 3)]), batch_id=1)
     assert rows_of(table.read()) == [(1, 2)]
 
 
