@@ -82,40 +82,70 @@ def run_schedule(sources: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def next_files(sources: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per source and file that its next run takes, with the ``files_left`` after that run.
+def _locate_cursors(sources: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sources, each with the files ``passed`` by its cursor, and the files by ``file_no``.
 
     Cursors are sorted in among their table's files. The number of files up to a cursor then tells
     where its source stands, whether or not the cursor still names a file.
     """
     is_file = F.col("source_name").isNull()
-    cursors = _with_file_count(sources, files).select(
-        "table_name",
-        cursor().alias("object_key"),
-        "source_name",
-        "load_mode",
-        "file_count",
-        _files_per_run().alias("files_per_run"),
+    settings = ["source_name", "table_name", "load_mode", "file_count", "files_per_run"]
+    cursors = (
+        _with_file_count(sources, files)
+        .withColumn("files_per_run", _files_per_run())
+        .select(*settings, cursor().alias("object_key"))
     )
     both = union_all([files.select("table_name", "object_key", "size_bytes"), cursors])
     order = ["object_key", F.asc_nulls_first("source_name")]
     numbered = materialize(running_totals(both, "table_name", order, file_no=is_file.cast("int")))
+    return (
+        numbered.where(~is_file).select(*settings, F.col("file_no").alias("passed")),
+        numbered.where(is_file).select("table_name", "file_no", "object_key", "size_bytes"),
+    )
 
-    last = F.least(F.col("file_no") + F.col("files_per_run"), F.col("file_count"))
-    spans = numbered.where(~is_file).select(
-        "source_name",
-        "table_name",
-        "load_mode",
-        F.col("object_key").alias("cursor"),
-        (F.col("file_no") + 1).alias("first"),
-        last.alias("last"),
-        (F.col("file_count") - last).alias("files_left"),
+
+def _files_between(sources: DataFrame, files: DataFrame, first: Column, last: Column) -> DataFrame:
+    numbers = expand_range(sources, "file_no", first, last)
+    return numbers.join(files, ["table_name", "file_no"]).drop("file_no")
+
+
+def next_files(sources: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per source and file that its next run takes, with the ``files_left`` after it."""
+    sources, files = _locate_cursors(sources, files)
+    last = F.least(F.col("passed") + F.col("files_per_run"), F.col("file_count"))
+    sources = sources.withColumn("files_left", F.col("file_count") - last)
+    return _files_between(sources, files, F.col("passed") + 1, last)
+
+
+def files_until_idle(sources: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The outcome of running all sources until none finds a file, without making those runs.
+
+    Gives each source that has pending files, with its ``runs``, ``files_taken`` and
+    ``new_last_path``, and one row per source and file whose lines are left at the end. A table's
+    last replacement always brings its last file, and spares what is appended from that run on.
+    """
+    sources, files = _locate_cursors(sources, files)
+    pending, last = F.col("file_count") - F.col("passed"), F.col("file_count")
+    busy = sources.where(pending > 0).withColumns(
+        {"files_taken": pending, "runs": F.ceil(pending / F.col("files_per_run"))}
     )
-    by_number = numbered.where(is_file).select("table_name", "file_no", "object_key", "size_bytes")
-    return (
-        expand_range(spans, "file_no", F.col("first"), F.col("last"))
-        .join(by_number, ["table_name", "file_no"])
-        .drop("first", "last", "file_no")
+    replacing = busy.where(~appends()).groupBy("table_name")
+    final = replacing.agg(F.max(F.struct("runs", "source_name")).alias("final"))
+    lasting = busy.join(splittable(final), "table_name", "left").where(
+        appends() | (F.col("source_name") == F.col("final.source_name"))
+    )
+    overwritten = F.coalesce(F.col("final.runs") - 1, F.lit(0)) * F.col("files_per_run")
+    first = F.when(appends(), F.col("passed") + overwritten + 1).otherwise(last)
+    ends = files.drop("size_bytes").toDF("table_name", "file_count", "new_last_path")
+    return busy.join(ends, ["table_name", "file_count"]), _files_between(lasting, files, first, last)
+
+
+def table_totals(lines: DataFrame) -> DataFrame:
+    """Per raw table: its rows, the files that they came from, and their length in code points."""
+    return lines.groupBy("table_name").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("object_key").alias("file_count"),
+        F.sum(F.length("line")).alias("text_length"),
     )
 
 
@@ -153,15 +183,12 @@ def with_writer_count(files: DataFrame) -> DataFrame:
 
 
 def data_lines(texts: DataFrame, layout: Layout) -> DataFrame:
-    """One row per data ``line`` of the pieces of production files.
-
-    ``line_order`` rises through a file. In a file that is read whole, it is the line's number.
-    """
+    """One row per data ``line`` of production files. ``line_order`` is its number in its file."""
     return (
         texts.select("*", F.posexplode(split_lines(F.col("file_text"))).alias("_index", "line"))
-        .withColumn("line_order", F.col("piece_offset") + F.col("_index") + 1)
+        .withColumn("line_order", F.col("lines_before") + F.col("_index") + 1)
         .where(F.col("line_order") > layout.header_lines())
-        .drop("_index", "piece_offset", "file_text")
+        .drop("_index", "piece_offset", "lines_before", "file_text")
     )
 
 

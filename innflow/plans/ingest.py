@@ -1,5 +1,7 @@
 """Loading landed files into raw tables: incrementally, as a reload, or as typed rows."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,17 +9,12 @@ from innflow.functions.columns import zero_if_null
 from innflow.operators import ingestion, routing
 from innflow.operators.routing import Layout
 from innflow.operators.sizing import broadcast_if_small, narrow_to
-from innflow.operators.skew import for_writing
-from innflow.schemas import BIGINT, TEXT, struct
 from innflow.sources.files import Landing, tasks_for
+from innflow.sources.raw_lines import RAW_LINE, RawLines
 from innflow.sources.tables import Warehouse
 from innflow.tasks import spread
 from innflow.workspace import materialize
 
-RAW_LINE = struct(table_name=TEXT, source_name=TEXT, object_key=TEXT, line_order=BIGINT, line=TEXT)
-
-_STARTED, _FINISHED = {"state": "started"}, {"state": "finished"}
-
 _LOAD_KEYS = ["table_name", "source_name", "object_key"]
 _LINE_COLUMNS = ["table_name", "object_key", "line_order", "line"]
 _SETTINGS = ["load_mode", "incremental", "files_to_process", "last_path"]
@@ -26,18 +23,17 @@ _SETTINGS = ["load_mode", "incremental", "files_to_process", "last_path"]
 class Ingest:
     """The raw tables of a warehouse, and the sources that fill them from a landing area.
 
-    Each raw table is one folder of ``lines``, so one Spark job loads any number of them.
-    ``sources`` holds each source's settings and cursor.
+    ``lines`` holds all raw tables, and ``sources`` each source's settings and cursor. A load's
+    lines are committed together with a report of what it means for the sources, which change only
+    after that. A job that finds a report unapplied applies it, so no restart loads a file twice.
     """
 
     def __init__(self, warehouse: Warehouse, landing: Landing, layout: Layout):
+        self._warehouse = warehouse
         self._landing = landing
         self._layout = layout
-        self.lines = warehouse.table("raw_lines", partition_by=["table_name"])
-        self.lines.create(RAW_LINE)
+        self.lines = RawLines(warehouse)
         self.sources = warehouse.keyed_table("ingest_sources", keys=["source_name"])
-        self._choice = warehouse.table("ingest_last_choice")
-        self._runs = warehouse.journal("ingest_runs")
 
     def register(self, sources: DataFrame) -> None:
         """Add the sources that are not stored yet. The others keep their settings and cursors."""
@@ -56,34 +52,32 @@ class Ingest:
 
         An appending source adds its files' lines. Any other makes its last file the table's
         content, before the appends; of two such sources, the one with the later file wins.
-        Cursors move only after that. A run that follows an unfinished one completes that run's
-        choice of files, and skips the lines that are already there.
+        A run that follows a stopped one only completes that one.
         """
+        if (stopped := self._finish_load()) is not None:
+            return stopped
         sources = self.sources.read().where("incremental")
-        resumed = self._runs.last() == _STARTED
-        if not resumed:
-            self._choice.replace(ingestion.next_files(sources, self._files()))
-            self._runs.append(_STARTED)
-        taken = self._choice.read()
-        if resumed:
-            unmoved = sources.select("source_name", ingestion.cursor().alias("cursor"))
-            taken = taken.join(unmoved, unmoved.columns, "left_semi")
-
+        taken = materialize(ingestion.next_files(sources, self._files()))
         texts = materialize(self._texts(ingestion.mark_replacing(taken)))
-        replacing = taken.where(~ingestion.appends()).select("table_name").distinct()
-        self._replace(replacing, texts.where("replaces"))
-        lines = self._lines(texts.where(ingestion.appends()))
-        if resumed:
-            written = narrow_to(self.lines.read(), taken, _LOAD_KEYS)
-            missing = lines.join(written, [*_LOAD_KEYS, "line_order"], "left_anti")
-            lines = for_writing(missing, "table_name")
-        self.lines.append(lines)
-
-        summary = materialize(ingestion.run_summary(sources, texts, self._layout))
-        cursors = summary.select("source_name", F.col("new_last_path").alias("last_path"))
-        self._update_sources(cursors)
-        self._runs.append(_FINISHED)
-        return summary
+        return self._load(
+            texts.where(ingestion.appends() | F.col("replaces")),
+            taken.where(~ingestion.appends()),
+            ingestion.run_summary(sources, texts, self._layout),
+        )
+
+    def load_until_idle(self) -> DataFrame:
+        """Do in one load what repeating ``load_new_files`` does until no source finds a file.
+
+        Returns the ``runs`` and ``files_taken`` of each source that had pending files.
+        """
+        self._finish_load()
+        sources = self.sources.read().where("incremental")
+        busy, lasting = ingestion.files_until_idle(sources, self._files())
+        return self._load(
+            self._texts(lasting.select(*_LOAD_KEYS, "size_bytes")),
+            busy.where(~ingestion.appends()),
+            busy.select("source_name", "table_name", "runs", "files_taken", "new_last_path"),
+        )
 
     def reload(self, actions: DataFrame) -> DataFrame:
         """Clear and load again each table of the ``reload_actions``, and store the new settings.
@@ -91,6 +85,7 @@ class Ingest:
         Append mode loads all of a table's files and any other mode the last. Returns a row per
         table, with the rows that it holds afterwards.
         """
+        self._finish_load()
         files = self._files()
         available = files.groupBy("table_name").agg(
             F.count("*").alias("file_count"), F.max("object_key").alias("last_path")
@@ -100,11 +95,10 @@ class Ingest:
         chosen = files.join(broadcast_if_small(tables), "table_name").where(
             ingestion.appends() | (F.col("object_key") == F.col("last_path"))
         )
-        self._replace(tables, self._texts(chosen.select(*_LOAD_KEYS, "size_bytes")))
-
         cursors = tables.select("table_name", F.coalesce("last_path", F.lit("")).alias("last_path"))
         settings = actions.drop("last_path").join(cursors, "table_name")
-        self._update_sources(settings.select("source_name", *_SETTINGS))
+        report = settings.select("source_name", *(F.col(it).alias(f"new_{it}") for it in _SETTINGS))
+        self._load(self._texts(chosen.select(*_LOAD_KEYS, "size_bytes")), tables, report)
 
         file_count = F.coalesce("file_count", F.lit(0))
         stored = narrow_to(self.lines.read(), tables, ["table_name"]).groupBy("table_name").count()
@@ -127,19 +121,28 @@ class Ingest:
         chosen = materialize(ingestion.with_writer_count(files))
         salt = F.pmod(F.xxhash64(*_LOAD_KEYS, "piece_offset"), F.col("writers"))
         texts = self._landing.texts(chosen.drop("size_bytes"))
-        return spread(texts, "table_name", salt, tasks=tasks_for(chosen))
-
-    def _lines(self, texts: DataFrame) -> DataFrame:
-        return ingestion.data_lines(texts, self._layout).select(*RAW_LINE.names)
-
-    def _replace(self, tables: DataFrame, texts: DataFrame) -> None:
-        """The tables are named too, because one whose files have no lines must end empty."""
-        names = (row.table_name for row in tables.select("table_name").toLocalIterator())
-        self.lines.replace_partitions(self._lines(texts), scope=names)
-
-    def _update_sources(self, changes: DataFrame) -> None:
-        kept = self.sources.read().drop(*set(changes.columns) - {"source_name"})
-        self.sources.merge(kept.join(changes, "source_name"))
+        dealt = spread(texts, "table_name", salt, tasks=tasks_for(chosen))
+        return dealt.sortWithinPartitions("table_name")
+
+    def _load(self, texts: DataFrame, cleared: DataFrame, report: DataFrame) -> DataFrame:
+        """``report`` has a row per source, with a column ``new_<name>`` per setting to change."""
+        report_name = uuid.uuid4().hex
+        self._warehouse.table("ingest_reports", report_name).replace(report)
+        lines = ingestion.data_lines(texts, self._layout).select(*RAW_LINE)
+        self.lines.load(lines, cleared.select("table_name").distinct(), report=report_name)
+        return self._finish_load()
+
+    def _finish_load(self) -> DataFrame | None:
+        """Apply the last load's report to the sources and return it, unless that has been done."""
+        name = self.lines.storage.state().get("report")
+        if name == self.sources.storage.state().get("report"):
+            return None
+        report = self._warehouse.table("ingest_reports", name).read()
+        changed = [it for it in _SETTINGS if f"new_{it}" in report.columns]
+        changes = report.select("source_name", *(F.col(f"new_{it}").alias(it) for it in changed))
+        kept = self.sources.read().drop(*changed)
+        self.sources.merge(kept.join(changes, "source_name"), report=name)
+        return report
 
 
 class ParsedLines:

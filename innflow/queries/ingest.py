@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innflow.operators import ingestion, reconciliation, routing
+from innflow.operators.shaping import union_all
 from innflow.plans.ingest import Ingest, ParsedLines
 from innflow.plans.reconcile import Reconciliation
 from innflow.queries.settings import LAYOUT, new_warehouse
@@ -89,6 +90,22 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_new_files()
 
 
+def ingest_until_idle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both lists of sources until none finds a file, and total what each table then holds."""
+    inputs = InputTables(spark, data_dir)
+    sources = union_all(
+        inputs[table].withColumn("source_name", F.concat_ws(":", F.lit(table), key))
+        for table, key in (("ingest_sources", "source_name"), ("added_sources", "source_id"))
+    )
+    ingest = Ingest(new_warehouse(spark), LandedTable(inputs["landed_files"]), LAYOUT)
+    ingest.register(sources)
+    work = ingest.load_until_idle().groupBy("table_name")
+    work = work.agg(F.max("runs").alias("rounds"), F.sum("files_taken").alias("files_taken"))
+    tables = sources.where("incremental").select("table_name").distinct()
+    held = ingestion.table_totals(ingest.lines.read())
+    return tables.join(work, "table_name", "left").join(held, "table_name", "left").fillna(0)
+
+
 def parse_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse all production files into typed rows, and count each file's good and bad lines."""
     return ParsedLines(new_warehouse(spark)).replace(_landing(spark, data_dir), LAYOUT)

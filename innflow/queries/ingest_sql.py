@@ -226,3 +226,39 @@ FULL JOIN (SELECT table_name, count(*) sources FROM ingest_sources GROUP BY ALL)
 FULL JOIN (SELECT *, true AS listed FROM table_stats) USING (table_name)
 WHERE gaps <> ''
 """
+
+INGEST_UNTIL_IDLE = f"""
+WITH {FILES},
+sources AS (
+    SELECT row_number() OVER () AS source_no, coalesce(load_mode = 'append', false) AS appends, *
+    FROM (FROM ingest_sources UNION ALL BY NAME FROM added_sources) WHERE incremental
+),
+taken AS (
+    SELECT *, row_number() OVER (PARTITION BY source_no ORDER BY object_key) AS place,
+        if(files_to_process >= 1, (place - 1) // files_to_process + 1, 1) AS run
+    FROM sources JOIN files USING (table_name) WHERE object_key > coalesce(last_path, '')
+),
+replacements AS (
+    SELECT DISTINCT ON (table_name) * FROM taken WHERE NOT appends ORDER BY run DESC, object_key DESC
+),
+lasting AS (
+    FROM replacements
+    UNION ALL
+    SELECT taken.* FROM taken LEFT JOIN replacements USING (table_name)
+    WHERE taken.appends AND taken.run >= coalesce(replacements.run, 0)
+),
+work AS (SELECT table_name, max(run) AS runs, count(*) AS files FROM taken GROUP BY ALL),
+held AS (
+    SELECT table_name, count(*) AS lines, count(DISTINCT object_key) AS files,
+        sum(length(line)) AS length
+    FROM (
+        SELECT *, unnest(regexp_split_to_array(file_text, '\\r?\\n')[headers + 1:linecount]) AS line
+        FROM lasting
+    )
+    GROUP BY ALL
+)
+SELECT DISTINCT table_name, coalesce(runs, 0) AS rounds, coalesce(work.files, 0) AS files_taken,
+    coalesce(lines, 0) AS row_count, coalesce(held.files, 0) AS file_count,
+    coalesce(length, 0)::BIGINT AS text_length
+FROM sources LEFT JOIN work USING (table_name) LEFT JOIN held USING (table_name)
+"""

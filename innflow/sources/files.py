@@ -6,6 +6,7 @@ whole tree in one process. Reconciliation needs every file, so executors list an
 
 import io
 import itertools
+import os
 import posixpath
 from collections.abc import Iterator
 from functools import cached_property, partial
@@ -13,25 +14,29 @@ from typing import Protocol
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from innflow.folders import Folder
+from innflow.functions.columns import zero_if_null
 from innflow.functions.lines import line_count
 from innflow.operators.sizing import broadcast_if_small
 from innflow.schemas import BIGINT, FLAG, INSTANT, TEXT, struct
 from innflow.sources.tables import Table
 from innflow.tasks import Record, map_records, spread
-from innflow.workspace import new_folder
+from innflow.workspace import new_folder, stored
 
 PIECE_BYTES = 16 << 20
 BYTES_PER_TASK = 1 << 30
 
+_LOOKUPS_AT_ONCE = 1_000
+
 # Hadoop's names for the schemes that Arrow calls otherwise.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _FILE = {"object_key": TEXT, "size_bytes": BIGINT, "last_modified": INSTANT}
+_PIECE = ["object_key", "piece_offset"]
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -54,7 +59,7 @@ class Landing(Protocol):
     def texts(self, chosen: DataFrame | None = None) -> DataFrame:
         """``listing`` plus each file's content, in one or more pieces of whole lines.
 
-        A piece is ``file_text`` and its ``piece_offset``, which is 0 at the start of a file.
+        A piece is ``file_text``, its ``piece_offset`` and the ``lines_before`` it in its file.
         Given ``chosen``, only the files whose keys it holds are read, and its columns are kept.
         """
 
@@ -82,20 +87,41 @@ class LandedTable:
         return self._files.select(*_FILE, line_count(F.col("file_text")).alias("linecount"))
 
     def texts(self, chosen: DataFrame | None = None) -> DataFrame:
-        return _only(self._files, chosen).withColumn("piece_offset", F.lit(0).cast("bigint"))
+        start = dict.fromkeys(["piece_offset", "lines_before"], F.lit(0).cast("bigint"))
+        return _only(self._files, chosen).withColumns(start)
+
+
+def _details(entry: fs.FileInfo) -> Record:
+    is_folder = entry.type == fs.FileType.Directory
+    return {"size_bytes": entry.size, "last_modified": entry.mtime, "is_folder": is_folder}
+
+
+def _entries(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, Record]]:
+    """A mounted folder is streamed, by name only. Arrow can list other stores only as a whole."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, {"is_folder": entry.is_dir()}) for entry in entries)
+    else:
+        listed = filesystem.get_file_info(fs.FileSelector(folder))
+        yield from ((entry.base_name, _details(entry)) for entry in listed)
 
 
 def _list_folders(uri: str, folders: Iterator[Record]) -> Iterator[Record]:
     filesystem, root = open_folder(uri)
     for folder in folders:
-        selector = fs.FileSelector(posixpath.join(root, folder["object_key"]).rstrip("/"))
-        for entry in filesystem.get_file_info(selector):
-            yield {
-                "object_key": posixpath.join(folder["object_key"], entry.base_name),
-                "size_bytes": entry.size,
-                "last_modified": entry.mtime,
-                "is_folder": entry.type == fs.FileType.Directory,
-            }
+        path = posixpath.join(root, folder["object_key"]).rstrip("/")
+        for name, details in _entries(filesystem, path):
+            yield {"object_key": posixpath.join(folder["object_key"], name), **details}
+
+
+def _look_up(uri: str, files: Iterator[Record]) -> Iterator[Record]:
+    """Fetch the sizes and times that the listing left out. Files that have gone are dropped."""
+    filesystem, root = open_folder(uri)
+    for some in itertools.batched(files, _LOOKUPS_AT_ONCE):
+        yield from (file for file in some if file["size_bytes"] is not None)
+        keys = [file["object_key"] for file in some if file["size_bytes"] is None]
+        entries = zip(keys, filesystem.get_file_info([f"{root}/{key}" for key in keys]), strict=True)
+        yield from ({"object_key": key, **_details(it)} for key, it in entries if it.is_file)
 
 
 def _read_pieces(uri: str, span: int, pieces: Iterator[Record]) -> Iterator[tuple[Record, bytes]]:
@@ -159,29 +185,42 @@ class LandingFolder:
             if subfolders.isEmpty():
                 break
             folders = spread(subfolders, "object_key")
-        return tree.read().where(~F.col("is_folder")).select(*_FILE)
+        names = spread(tree.read().where(~F.col("is_folder")).select(*_FILE), "object_key")
+        return stored(map_records(names, partial(_look_up, self._uri), struct(**_FILE)), "files")
 
     def _pieces(self, files: DataFrame) -> DataFrame:
         last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
         offsets = F.sequence(F.lit(0), last_byte, F.lit(self._piece_bytes))
-        pieces = files.withColumn("piece_offset", F.explode(offsets))
-        return spread(pieces, "object_key", "piece_offset", tasks=tasks_for(files))
+        return files.withColumn("piece_offset", F.explode(offsets))
+
+    def _counted_pieces(self, files: DataFrame, tasks: int) -> DataFrame:
+        pieces = spread(self._pieces(files), *_PIECE, tasks=tasks)
+        schema = struct(**_FILE, piece_offset=BIGINT, linecount=BIGINT)
+        return map_records(pieces, partial(_count_lines, self._uri, self._piece_bytes), schema)
 
     def listing(self) -> DataFrame:
         return self._files
 
     def inventory(self) -> DataFrame:
-        task = partial(_count_lines, self._uri, self._piece_bytes)
-        counted = map_records(self._pieces(self._files), task, struct(**_FILE, linecount=BIGINT))
+        counted = self._counted_pieces(self._files, tasks_for(self._files))
         return counted.groupBy(*_FILE).agg(F.sum("linecount").alias("linecount"))
 
     def texts(self, chosen: DataFrame | None = None) -> DataFrame:
-        pieces = self._pieces(_only(self._files, chosen))
+        files = _only(self._files, chosen)
+        tasks = tasks_for(files)
+        # Only the files with several pieces are read twice, first to count their pieces' lines.
+        large = files.where(F.col("size_bytes") > self._piece_bytes).select(*_FILE).distinct()
+        so_far = F.sum("linecount").over(Window.partitionBy("object_key").orderBy("piece_offset"))
+        earlier = self._counted_pieces(large, tasks).select(
+            *_PIECE, (so_far - F.col("linecount")).alias("lines_before")
+        )
+        pieces = self._pieces(files).join(earlier, _PIECE, "left")
+        pieces = spread(pieces.withColumns(zero_if_null("lines_before")), *_PIECE, tasks=tasks)
         schema = StructType([*pieces.schema, StructField("file_text", TEXT)])
         return map_records(pieces, partial(_decode_pieces, self._uri, self._piece_bytes), schema)
 
     def documents(self) -> DataFrame:
         """Each file's key and whole ``file_text``, which is null if the file is not UTF-8."""
-        keys = spread(self._files.select("object_key"), "object_key")
+        keys = spread(self._files.select("object_key"), "object_key", tasks=tasks_for(self._files))
         schema = struct(object_key=TEXT, file_text=TEXT)
         return map_records(keys, partial(_decode_whole, self._uri), schema)

@@ -305,6 +305,7 @@ class _Maker:
             "landed_files": list(files.values()),
             "ingest_sources": [self.source(number, list(files)) for number in range(90)],
             "table_stats": [{"table_name": name, "row_count": it} for name, it in counts.items()],
+            "added_sources": [self.source(n, list(files)) | {"source_id": n} for n in range(12)],
         }
 
 

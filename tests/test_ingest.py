@@ -11,6 +11,8 @@ from innflow.plans.ingest import Ingest, ParsedLines
 from innflow.plans.reconcile import Reconciliation
 from innflow.queries.settings import LAYOUT
 from innflow.sources.files import LandingFolder
+from innflow.sources.raw_lines import RawLines
+from innflow.sources.tables import Warehouse
 from tests.support import data_files, frame, rows_of, stopping_at
 
 SOURCES = """
@@ -63,7 +65,7 @@ def test_every_file_and_line_is_found_however_files_are_cut(land, piece_bytes):
 
     chosen = route_files(landing.listing(), LAYOUT).select("object_key", "table_name").dropna()
     lines = rows_of(data_lines(landing.texts(chosen), LAYOUT), "line_order", "line")
-    assert [it for _, it in lines] == ["zoë", "", "a line longer than a piece", "x\ry", "unended"]
+    assert lines == list(enumerate(["zoë", "", "a line longer than a piece", "x\ry", "unended"], 2))
 
 
 def test_routes(spark):
@@ -123,7 +125,7 @@ def test_each_run_takes_the_next_files_and_a_restart_loads_none_twice(spark, war
         return job
 
     job = ingest(FILES)
-    job.lines.append(frame(spark, "table_name string, line string", [("db_raw.c", "old")]))
+    job.lines.load(frame(spark, "table_name string, line string", [("db_raw.c", "old")]))
     with stopping_at(job.sources, "merge"):
         job.load_new_files()
     assert rows_of(job.sources.read(), "last_path") == [(key("C_9.csv"),), (None,), (None,)]
@@ -140,6 +142,40 @@ def test_each_run_takes_the_next_files_and_a_restart_loads_none_twice(spark, war
     ]
 
 
+def test_loading_until_idle_equals_repeated_runs_even_across_a_stop(spark, tmp_path, land):
+    sources = [
+        source("slow appender", "a", limit=1),
+        source("replacer", "a", "replace", limit=2),
+        source("quick appender", "b"),
+        source("late replacer", "b", None, limit=1, cursor="B_1.csv"),
+        source("alone", "c", limit=2),
+    ]
+    landing = land(FILES)
+    stepwise, at_once = (Ingest(Warehouse(spark, tmp_path / it), landing, LAYOUT) for it in "xy")
+    for job in (stepwise, at_once):
+        job.register(frame(spark, SOURCES, sources))
+    for _ in range(3):
+        stepwise.load_new_files()
+    with stopping_at(at_once.sources, "merge"):
+        at_once.load_until_idle()
+    assert at_once.load_until_idle().count() == 0
+    expected = {"a": ["a2", "a3", "a3"], "b": ["b3"], "c": ["c1", "c2", "c3"]}
+    assert contents(at_once) == contents(stepwise) == expected
+    assert rows_of(at_once.sources.read()) == rows_of(stepwise.sources.read())
+
+
+def test_clearing_many_tables_takes_as_many_jobs_as_clearing_few(spark, warehouse):
+    lines, jobs = RawLines(warehouse), []
+    names = spark.range(2000).selectExpr("concat('table', id) AS table_name", "'old' AS line", "id")
+    lines.load(names.drop("id"))
+    for tables in (5, 1500):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"clear-{tables}")
+        lines.load(names.drop("id").limit(0), names.where(f"id < {tables}"))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"clear-{tables}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (jobs, lines.read().count()) == ([1, 1], 500)
+
+
 def test_a_reload_touches_only_flagged_tables_and_can_be_repeated(spark, warehouse, land):
     wrong_mode = ("no files", "db_raw.d", "replace", "append", False, True, 7, "gone")
     appending = [source("one", "a"), source("two", "a"), source("fine", "c")]
@@ -150,11 +186,11 @@ def test_a_reload_touches_only_flagged_tables_and_can_be_repeated(spark, warehou
     job = Ingest(warehouse, landing, LAYOUT)
     job.register(sources)
     old = [(f"db_raw.{table}", "old") for table in "abcd"]
-    job.lines.append(frame(spark, "table_name string, line string", old))
+    job.lines.load(frame(spark, "table_name string, line string", old))
 
-    before = data_files(job.lines.path)
+    before = data_files(job.lines.storage.path)
     actions = Reconciliation(sources, stats, landing, LAYOUT).store_actions(warehouse)
-    assert data_files(job.lines.path) == before
+    assert data_files(job.lines.storage.path) == before
     for _ in range(2):
         job.reload(actions)
         assert contents(job) == {"a": ["a1", "a2", "a3"], "b": ["b3"], "c": ["old"]}
