@@ -22,16 +22,18 @@ MAX_NAME_LENGTH = 19
 HELD_OUT_DIGITS = ("0", "1", "2")
 
 
-def distinct_first_names(guests: DataFrame) -> DataFrame:
+def distinct_first_names(people: DataFrame, column: str = "first_name") -> DataFrame:
     """The distinct cleaned first names that are plausibly names."""
-    names = guests.select(scrub(F.col("first_name")).alias(NAME))
+    names = people.select(scrub(F.col(column)).alias(NAME))
     return names.where(F.length(NAME) <= MAX_NAME_LENGTH).distinct()
 
 
-def dictionary_genders(guests: DataFrame, given_names: DataFrame) -> DataFrame:
-    """The guests' first names that the dictionary has an answer for. None is ever guessed."""
+def dictionary_genders(
+    people: DataFrame, given_names: DataFrame, column: str = "first_name"
+) -> DataFrame:
+    """The people's first names that the dictionary has an answer for. None is ever guessed."""
     answers = given_names.where(F.col("gender").isNotNull())
-    return distinct_first_names(guests).join(
+    return distinct_first_names(people, column).join(
         answers.select(F.col("given_name").alias(NAME), "gender"), NAME
     )
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,15 +75,26 @@ def estimate_distinct_values(df: DataFrame) -> DataFrame:
     )
 
 
+def _row_identity(df: DataFrame) -> list[Column]:
+    """A row's file and its place there, or without files its place in its partition."""
+    try:
+        metadata = df.metadataColumn("_metadata")
+        df.select(metadata["row_index"])
+    except AnalysisException:
+        return [F.monotonically_increasing_id()]
+    return [metadata["file_path"], metadata["row_index"]]
+
+
 def sampled_pass_rates(
     df: DataFrame, suite: Suite, sample_rows: int = 20_000, seed: int = 0
 ) -> DataFrame:
     """Each row-level check's pass rate on a uniform sample of about that many rows.
 
-    The sample is the same on every run that reads the table in the same partitions.
+    The sample is the same on every run, however a stored table is cut into partitions.
     """
     total = df.count()
-    sample = df if total <= sample_rows else df.sample(fraction=sample_rows / total, seed=seed)
+    lot = F.pmod(F.xxhash64(F.lit(seed), *_row_identity(df)), F.lit(max(total, 1)))
+    sample = df.where(lot < sample_rows)
     return rule_counts(sample, suite.row_checks()).select(
         *suite_names(suite),
         "column_name",

@@ -114,6 +114,20 @@ def tag_violations(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return flagged.select(*source_columns, F.concat_ws("", *tags).alias(TAGS))
 
 
+def tag_counts(tagged: DataFrame, suite: Suite) -> DataFrame:
+    """One row per check, with the ``tagged_rows`` that carry its tag."""
+    tags = F.concat(F.lit(";"), TAGS)
+    counts = (
+        record(
+            column_name=f"{check.column}_{check.rule.name}",
+            tagged_rows=F.count_if(tags.contains(f";{check.tag}")),
+        )
+        for check in suite.checks
+    )
+    wide = tagged.agg(F.array(*counts).alias("_counts"))
+    return wide.select(*suite_names(suite), F.inline("_counts"))
+
+
 def is_clean() -> Column:
     """Whether a tagged row breaks no rule."""
     return F.col(TAGS) == ""

@@ -125,7 +125,7 @@ def rule_suites(config: DataFrame, rules: Mapping[str, Rule] = BUILT_IN_RULES) -
     columns = ["db_name", "table_name", "column_name", "rule_name", "rule_param"]
     tables = defaultdict(dict)
     for db_name, table_name, column, rule_name, param in collect_config(
-        config.select(*columns), "configured rules"
+        config.select(*columns).distinct(), "configured rules"
     ):
         place = f"{db_name}.{table_name}.{column}"
         rule = rules.get(rule_name)

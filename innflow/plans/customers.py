@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from innflow.operators import gender
 from innflow.operators.audiences import combine_customers
+from innflow.operators.sizing import broadcast_if_small
 from innflow.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,23 @@ def rebuild_gender_lookup(
     return _rebuild(warehouse, "name_gender", gender.dictionary_genders(guests, given_names))
 
 
+def rebuild_enriched_customers(
+    combined: DataFrame, given_names: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Replace ``name_gender`` from the combined customers, and then ``enriched_customers``.
+
+    That table, which is returned, adds each customer's ``gender`` and whether they are known from
+    a ``form_only``.
+    """
+    name = "firstname_clean"
+    answers = gender.dictionary_genders(combined, given_names, name)
+    lookup = _rebuild(warehouse, "name_gender", answers).withColumnRenamed(gender.NAME, name)
+    enriched = combined.join(broadcast_if_small(lookup), name, "left").select(
+        *combined.columns, "gender", (F.col("guest_count") == 0).alias("form_only")
+    )
+    return _rebuild(warehouse, "enriched_customers", enriched)
+
+
 def rebuild_gender_predictions(
     guests: DataFrame, given_names: DataFrame, warehouse: Warehouse
 ) -> DataFrame:

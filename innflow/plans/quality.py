@@ -12,11 +12,13 @@ from innflow.operators import quality
 from innflow.operators.rules import BUILT_IN_RULES, Rule, RuleConfigError, Suite, rule_suites
 from innflow.operators.shaping import union_all
 from innflow.session import concurrently
-from innflow.sources.tables import InputTables, Warehouse
+from innflow.sources.tables import Databases, InputTables, Warehouse
 
 VERDICT = "quality_verdict"
 CLEAN, QUARANTINE = "clean", "quarantine"
 
+Tables = Databases | InputTables | Mapping[str, DataFrame]
+
 
 class SplitTables:
     """The clean and the quarantine table of one suite: all source columns plus the tags.
@@ -58,6 +60,9 @@ class SplitTables:
 class QualityJob:
     """The configured rules, bound to their tables.
 
+    Given ``Databases``, each rule reads its table in the database that it names. Given one set of
+    tables, a rule's database is only a label.
+
     Building the job checks the whole configuration, so an unknown rule, table or column or a
     missing parameter raises ``RuleConfigError`` before anything is written.
     """
@@ -65,7 +70,7 @@ class QualityJob:
     def __init__(
         self,
         config: DataFrame,
-        tables: InputTables | Mapping[str, DataFrame],
+        tables: Tables,
         warehouse: Warehouse,
         rules: Mapping[str, Rule] = BUILT_IN_RULES,
     ):
@@ -73,14 +78,15 @@ class QualityJob:
         self.suites = rule_suites(config, rules)
         if not self.suites:
             raise RuleConfigError("no rules are configured")
-        self.tables = {suite.table_name: self._bind(suite, tables) for suite in self.suites}
+        self._bound = [(self._bind(suite, tables), suite) for suite in self.suites]
         self.results = warehouse.table("validation_results", partition_by=["report_time"])
         self.history = warehouse.table("validation_history", partition_by=["report_day"])
 
     @staticmethod
-    def _bind(suite: Suite, tables: InputTables | Mapping[str, DataFrame]) -> DataFrame:
+    def _bind(suite: Suite, tables: Tables) -> DataFrame:
         try:
-            table = tables[suite.table_name]
+            database = tables[suite.db_name] if isinstance(tables, Databases) else tables
+            table = database[suite.table_name]
         except LookupError:
             raise RuleConfigError(f"unknown table {suite.db_name}.{suite.table_name}") from None
         suite.require_columns(table)
@@ -88,7 +94,7 @@ class QualityJob:
 
     def over_suites(self, operator: Callable[[DataFrame, Suite], DataFrame]) -> DataFrame:
         """The rows that ``operator`` gives for each configured table and its suite."""
-        return union_all(operator(self.tables[suite.table_name], suite) for suite in self.suites)
+        return union_all(operator(table, suite) for table, suite in self._bound)
 
     def store_report(self, day: date, arrivals: Mapping[str, str] | None = None) -> None:
         """Store the day's count report in place of any earlier one. Other days stay.
@@ -114,10 +120,17 @@ class QualityJob:
 
     def run(self, day: date) -> DataFrame:
         """Store the day's report and split every table. Returns the report with the split sizes."""
-        splits = [SplitTables(self.warehouse, suite) for suite in self.suites]
-        steps = [partial(split.replace, self.tables[split.suite.table_name]) for split in splits]
+        splits = {SplitTables(self.warehouse, suite): table for table, suite in self._bound}
+        steps = [partial(split.replace, table) for split, table in splits.items()]
         concurrently(self.warehouse.spark, call, [partial(self.store_report, day), *steps])
 
         report = self.results.read_partition(report_time=quality.report_time(day))
         sizes = union_all(split.sizes() for split in splits)
         return report.join(sizes, ["db_name", "table_name"])
+
+    def tag_counts(self) -> DataFrame:
+        """Per check, named as in the report: the stored quarantined rows that break it."""
+        return union_all(
+            quality.tag_counts(SplitTables(self.warehouse, suite).quarantine(), suite)
+            for suite in self.suites
+        )

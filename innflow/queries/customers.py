@@ -132,6 +132,15 @@ def name_gender_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_table_with_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the customers of all three sources, each with the gender of their first name."""
+    inputs, warehouse = InputTables(spark, data_dir), new_warehouse(spark)
+    sources = inputs["guests"], inputs["signup_forms"], inputs["quiz_forms"]
+    combined = customers.rebuild_combined_customers(*sources, warehouse)
+    enriched = customers.rebuild_enriched_customers(combined, inputs["given_names"], warehouse)
+    return enriched.select("email_clean", "firstname_clean", "gender", "form_only")
+
+
 def name_gender_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned gender for the dictionary's names and for the guests' names that it lacks."""
     inputs = InputTables(spark, data_dir)

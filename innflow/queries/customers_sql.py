@@ -212,3 +212,9 @@ SELECT given_name AS name_lowercase, gender FROM given_names
 WHERE gender IS NOT NULL AND length(given_name) <= 19
     AND given_name IN (SELECT {scrubbed("first_name")} FROM guests)
 """
+
+CUSTOMER_TABLE_WITH_GENDER = f"""
+SELECT email_clean, firstname_clean, gender, guest_count = 0 AS form_only
+FROM ({COMBINE_CUSTOMER_SOURCES})
+LEFT JOIN (FROM given_names WHERE length(given_name) < 20) ON given_name = firstname_clean
+"""

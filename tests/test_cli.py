@@ -36,8 +36,8 @@ def run(warehouse, tmp_path):
         ("quality", "validation_results"),
         ("sync --mode full --years 2023-2024 --entities Companies", "companies"),
         ("catch-up Companies", "companies_by_run"),
-        ("load-inferred", "inferred/Bills"),
-        ("customers", "name_gender_predictions"),
+        ("load-inferred", "inferred/bills"),
+        ("customers", "enriched_customers"),
         ("email-feed --send-to-folder {folder}/sent", "receipts/email-welcome"),
         ("sms-feed --send-to-folder {folder}/sent --shards 2", "ledgers/sms-list-1"),
         ("sms-feed --send-to-folder {folder}/sent --within 10 --skip-unsubscribed", "outbox"),
@@ -45,6 +45,7 @@ def run(warehouse, tmp_path):
         ("reconcile --own --reload", "raw_lines"),
         ("reconcile --tables db_raw.kiosk", "load_reconciliation"),
         ("ingest", "ingest_sources"),
+        ("ingest --until-idle", "raw_lines"),
         ("parse", "parsed_lines"),
     ],
 )

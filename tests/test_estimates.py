@@ -66,6 +66,16 @@ def test_a_large_sorted_table_of_copies_is_sampled_evenly_and_repeatably(spark):
     assert profiling.sampled_pass_rates(df.limit(0), suite).first().pass_rate_estimate is None
 
 
+def test_a_sample_does_not_depend_on_how_files_are_split(spark, tmp_path, configure):
+    codes = spark.range(100_000).select(F.hex("id").alias("code"))
+    codes.write.parquet(path := str(tmp_path / "codes"))
+    suite, samples = Suite("db", "codes", [Check("code", BUILT_IN_RULES["valid_numbers_only"])]), []
+    for split_bytes in ("10k", "100m"):
+        configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+        samples.append(profiling.sampled_pass_rates(spark.read.parquet(path), suite).first())
+    assert samples[0] == samples[1]
+
+
 def test_reach_per_day_month_and_in_total(spark, data_dir):
     by_day = defaultdict(list)
     for day, address in submissions(data_dir):

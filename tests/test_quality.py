@@ -9,6 +9,7 @@ from innflow.operators.profiling import suggest_rules
 from innflow.operators.quality import TAGS, quarantine_rows, rule_counts, tag_violations
 from innflow.operators.rules import BUILT_IN_RULES, Check, RuleConfigError, Suite, custom_rule
 from innflow.plans.quality import QualityJob, SplitTables
+from innflow.sources.tables import Databases
 from tests.support import frame, rows_of
 
 CONFIG = "db_name string, table_name string, column_name string, rule_name string, rule_param int"
@@ -101,3 +102,16 @@ def test_without_rules_all_rows_are_clean_and_both_tables_exist(spark, warehouse
     folder = warehouse.path("validated", "db", "people")
     quarantine = spark.read.parquet(f"{folder}/quality_verdict=quarantine")
     assert (quarantine.columns, quarantine.count()) == (["name", "age", TAGS], 0)
+
+
+def test_each_rule_reads_the_table_of_its_own_database(spark, warehouse, people):
+    for name, rows in (("north", people), ("south", people.limit(1))):
+        spark.sql(f"CREATE DATABASE {name}")
+        rows.write.saveAsTable(f"{name}.people")
+    rules = [(name, "people", "name", "distinct_values", None) for name in ("north", "south", "west")]
+    with pytest.raises(RuleConfigError, match="unknown table west.people"):
+        QualityJob(frame(spark, CONFIG, rules), Databases(spark, "catalog:"), warehouse)
+
+    job = QualityJob(frame(spark, CONFIG, rules[:2]), Databases(spark, "catalog:"), warehouse)
+    assert rows_of(job.run(DAY), "db_name", "total_rows_count") == [("north", 4), ("south", 1)]
+    assert rows_of(job.tag_counts(), "db_name", "tagged_rows") == [("north", 2), ("south", 0)]
