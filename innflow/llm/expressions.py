@@ -16,7 +16,7 @@ def prefix_sums(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, level: Column) -> Column:
         distance = F.pow(2, level).cast("int")
-        return F.transform(sums, lambda it, at: it + F.coalesce(F.get(sums, at - distance), F.lit(0)))
+        return F.transform(sums, lambda it, at: F.coalesce(it + F.get(sums, at - distance), it))
 
     def scan(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))

@@ -23,7 +23,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from innflow.llm.frequencies import most_frequent
 from innflow.llm.maxent import Shape, Softmaxes
@@ -47,7 +46,8 @@ _BLOCKS = 256
 _FAN_IN = 4096
 
 _SUMS = """
-    n_tokens bigint, n_head bigint, log_counts double, log_lift double, rare array<string>
+    doc_id bigint, n_tokens bigint, n_head bigint, log_counts double, log_lift double,
+    rare array<string>
 """
 
 
@@ -225,9 +225,8 @@ class LanguageModel:
                     }
                 )
 
-        texts = docs.select("doc_id", text_or_empty())
-        schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SUMS)])
-        sums = map_batches(texts, task, schema).withColumn("row", F.monotonically_increasing_id())
+        texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
+        sums = map_batches(texts, task, _SUMS).withColumn("row", F.monotonically_increasing_id())
         return stored(sums, "text-scores")
 
 

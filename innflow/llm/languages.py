@@ -18,7 +18,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from innflow.llm.frequencies import most_frequent
 from innflow.llm.words import BATCH_BYTES, Words, enumerate_groups, hash_strings, small_batches
@@ -51,8 +50,8 @@ def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     if order == _WHOLE_WORD:
         return np.arange(len(words)), hash_strings(words).view(np.int64)
     edge = " " * (order > 1)
-    padded = (edge + (edge * 2).join(words.to_numpy(zero_copy_only=False)) + edge).encode("utf-32-le")
-    points = np.frombuffer(padded, "<u4")
+    padded = edge + (edge * 2).join(words.to_numpy(zero_copy_only=False)) + edge
+    points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
     lengths = pc.utf8_length(words).to_numpy() + 2 * len(edge)
     word, index = enumerate_groups(lengths)
     starts = np.flatnonzero(index + order <= lengths[word])
@@ -139,11 +138,11 @@ class LanguageIdentifier:
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, batch_bytes):
-                lang, score = shared.value._predict(batch["text"])
-                yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": lang, "score": score})
+                columns = [batch["doc_id"], *shared.value._predict(batch["text"])]
+                yield pa.record_batch(columns, ["doc_id", "lang_pred", "score"])
 
-        schema = StructType([docs.schema["doc_id"]]).add("lang_pred", "string").add("score", "double")
-        return map_batches(docs.select("doc_id", _letters()), task, schema)
+        texts = docs.select(F.col("doc_id").cast("bigint"), _letters())
+        return map_batches(texts, task, "doc_id bigint, lang_pred string, score double")
 
 
 def train_language_identifier(

@@ -135,5 +135,5 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mixed corpus: each row with all its columns, as often as it is taken."""
         taken = self._units.where(F.col("copies") > 0).select(*ROW_KEY, "copies")
-        copies = F.explode(F.sequence(F.lit(1), "copies"))
-        return with_decisions(self._docs, taken, "source").withColumn("copy", copies).select("row.*")
+        decided = with_decisions(self._docs, taken, "source")
+        return decided.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -35,15 +35,15 @@ BLOCK_NUMBERS = 1 << 20
 _CELLS_AT_ONCE = 1 << 21
 
 
-def _squared_norm() -> Column:
-    return F.aggregate("vector", F.lit(0.0), lambda total, it: total + F.pow(it, 2))
+def _norm() -> Column:
+    return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, it: total + F.pow(it, 2)))
 
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
     """The rows with an id and a vector whose inner products are sure to fit the ``number`` type."""
-    limit = 2.0**62 if number == "bigint" else 1e300
+    limit = 2.0**31 if number == "bigint" else 1e150
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast(f"array<{number}>"))
-    return rows.where(F.col("vec_id").isNotNull() & (_squared_norm() < limit))
+    return rows.where(F.col("vec_id").isNotNull() & (_norm() < limit))
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], columns: int) -> Iterator[pa.RecordBatch]:
@@ -144,6 +144,18 @@ def _deal(
     return keyed(queries, "share", "block"), keyed(data, "block", "share")
 
 
+def _fit_sphere(queries: DataFrame, data: DataFrame) -> Sphere:
+    """Measure all vectors, and take the pivots from the data rows whose ids hash lowest."""
+    lot = F.xxhash64("vec_id") / 2.0**64
+    rows, norm, least_lot = data.agg(F.count("*"), F.max(_norm()), F.min(lot)).first()
+    dimensions = data.union(queries).agg(F.max(F.size("vector"))).first()[0]
+    space = Sphere(dimensions, norm)
+    pivots = min(math.isqrt(rows), MAX_PIVOTS)
+    wanted = pivots * SAMPLE_PER_PIVOT
+    sample = data.where(lot <= least_lot + 2 * wanted / rows).orderBy(lot).limit(wanted).toArrow()
+    return space.with_pivots(space.matrix(sample["vector"].combine_chunks()), pivots)
+
+
 def _candidates(
     queries: DataFrame, data: DataFrame, k: int, group_queries: int, block_numbers: int
 ) -> DataFrame:
@@ -151,21 +163,15 @@ def _candidates(
     nothing = data.select(
         F.col("vec_id").alias("query_id"), "vec_id", F.get("vector", 0).alias("score")
     ).limit(0)
-    rows, squared_norm = data.agg(F.count("*"), F.max(_squared_norm())).first()
-    if not rows or queries.isEmpty():
+    if data.isEmpty() or queries.isEmpty():
         return nothing
-    dimensions = data.union(queries).agg(F.max(F.size("vector"))).first()[0]
-    space = Sphere(dimensions, math.sqrt(squared_norm))
-    pivots = min(math.isqrt(rows), MAX_PIVOTS)
-    sample_size, draw = pivots * SAMPLE_PER_PIVOT, F.xxhash64("vec_id")
-    # The least hash of each residue is a sample that no task has to sort for.
-    sample = data.groupBy(F.pmod(draw, F.lit(sample_size)).alias("residue"))
-    sample = sample.agg(F.min_by("vector", draw).alias("vector")).toArrow().sort_by("residue")
-    space = space.with_pivots(space.matrix(sample["vector"].combine_chunks()), pivots)
+    space = _fit_sphere(queries, data)
     sphere = data.sparkSession.sparkContext.broadcast(space)
 
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     queries = stored(_locate(queries, sphere, as_queries=True), "search-queries")
-    cells = queries.groupBy("cell").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
+    radius = F.max("distance").alias("radius")
+    cells = queries.groupBy("cell").agg(F.count("*").alias("size"), radius)
     nearness = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "vec_id"))
     located = _locate(data, sphere, as_queries=False).select("vec_id", "cell", "distance")
     witnesses = located.withColumn("nearness", nearness).where(F.col("nearness") <= k + 1)
@@ -179,7 +185,7 @@ def _candidates(
         return pa.Table.from_batches([batch.cast(schema) for batch in found], schema)
 
     needed = stored(_route(data, sphere, routes), "search-data")
-    block_rows = max(block_numbers // (dimensions + 1), 1)
+    block_rows = max(block_numbers // (space.dimensions + 1), 1)
     left, right = _deal(queries, needed, routes, 2 * group_queries, block_rows)
     unit = "group", "share", "block"
     return left.groupBy(*unit).cogroup(right.groupBy(*unit)).applyInArrow(solve, nothing.schema)
@@ -204,8 +210,8 @@ def top_inner_products(
     """
     types = [side.schema["vector"].dataType.elementType for side in (queries, vectors)]
     number = "bigint" if all(isinstance(it, IntegralType) for it in types) else "double"
-    asked = _usable(queries, number).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    candidates = _candidates(asked, _usable(vectors, number), k, group_queries, block_numbers)
+    asked, data = _usable(queries, number), _usable(vectors, number)
+    candidates = _candidates(asked, data, k, group_queries, block_numbers)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = candidates.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

@@ -60,16 +60,17 @@ def _cut_documents(docs: DataFrame, tokenizer_file: str, window: int, end_id: in
 
 def _rank_over_all_parts(pieces: DataFrame, counts: DataFrame, window: int) -> DataFrame:
     """Add to ``rank`` the pieces of the same length in earlier parts, from one row per part."""
+
+    def up_to_its_length(entry: Column, at: Column) -> Column:
+        previous = F.coalesce(F.get("entries", at - 1)["length"], F.lit(-1))
+        return F.array_repeat(entry["earlier"], (entry["length"] - previous).cast("int"))
+
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    by_length = F.transform(
-        F.sequence(F.lit(0), F.lit(window).cast("bigint")),
-        lambda length: F.try_element_at("earlier", length),
-    )
     parts = (
-        counts.select("part", F.struct("length", earlier).alias("entry"))
+        counts.withColumn("earlier", earlier)
         .groupBy("part")
-        .agg(F.map_from_entries(F.collect_list("entry")).alias("earlier"))
-        .withColumn("earlier", by_length)
+        .agg(F.sort_array(F.collect_list(F.struct("length", "earlier"))).alias("entries"))
+        .select("part", F.flatten(F.transform("entries", up_to_its_length)).alias("earlier"))
     )
     known_bytes = counts.select("part").distinct().count() * (window + 1) * 8
     return pieces.join(broadcast_if_small(parts, known_bytes), "part").withColumn(
@@ -131,7 +132,9 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, window: int = WINDOW_TOKENS, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, window: int = WINDOW_TOKENS, pad_id: int = 0
+) -> DataFrame:
     """``(sequence_id, ids, doc_ids, lengths)``: padded windows, with their pieces in order."""
     parts = F.col("parts")
     joined = F.aggregate(parts["ids"], F.lit(b""), lambda head, tail: F.concat(head, tail))

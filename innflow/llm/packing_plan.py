@@ -16,7 +16,7 @@ MAX_SIZES = 512
 
 
 class Layout(NamedTuple):
-    """``sequences`` sequences that each hold, for every ``(length, n)``, n pieces of that length."""
+    """So many sequences that each hold, for every ``(length, n)``, n pieces of that length."""
 
     pieces: tuple[tuple[int, int], ...]
     sequences: int

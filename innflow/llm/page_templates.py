@@ -1,4 +1,4 @@
-"""Templates: nested equivalence classes of tokens, and the slot among them that holds the article."""
+"""Templates: nested equivalence classes of tokens, and the slot that holds the article."""
 
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -84,7 +84,7 @@ def _has_markup(members: Iterable[Token]) -> bool:
 def fixed_text(valid_classes: Collection[Sequence[Token]]) -> set[int]:
     """The texts that come and go with markup. A line that is merely common is content."""
     support = {token.key: token.support for members in valid_classes for token in members}
-    with_markup = {token.key for members in valid_classes if _has_markup(members) for token in members}
+    with_markup = {token.key for members in filter(_has_markup, valid_classes) for token in members}
     texts = (it for members in valid_classes for it in members if kind_of(it.key) == TEXT)
     return {it.key for it in texts if it.key in with_markup or it.support == support.get(it.parent)}
 

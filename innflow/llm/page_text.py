@@ -130,9 +130,8 @@ def deduce_templates(
         .groupBy("host")
         .agg(F.map_from_entries(F.collect_list(F.struct("number", "count"))).alias("breaks"))
     )
-    schema = "host string, template struct<main: bigint, fixed: array<bigint>>"
-    templates = map_records(classes.join(breaks, "host", "left"), _deduce, StructType.fromDDL(schema))
-    return stored(templates, "page-templates")
+    schema = StructType.fromDDL("host string, template struct<main: bigint, fixed: array<bigint>>")
+    return stored(map_records(classes.join(breaks, "host", "left"), _deduce, schema), "templates")
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:

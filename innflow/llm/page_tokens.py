@@ -67,7 +67,7 @@ def _key(parent: int, name: str, kind: int) -> int:
 
 @dataclass(slots=True)
 class Element:
-    """The counts cover all descendants. ``prose`` is the characters of text outside links."""
+    """With its descendants: its characters outside links, headlines, and marks of main content."""
 
     key: int
     tag: str
@@ -89,7 +89,7 @@ class Block(NamedTuple):
 
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's label in paths, the words that mark it as furniture, and whether it is hidden."""
+    """An element's label, the words that mark it as furniture, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     # Classes such as "has-sidebar" or "category-social" describe an element without naming it.
@@ -183,6 +183,7 @@ class _Reader:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
         self.page.tokens.append(element.key + END)
+        element.mains += element.tag == "article" and element.headlines
         if parent := element.parent:
             parent.prose += element.prose
             parent.headlines += element.headlines

@@ -74,7 +74,7 @@ _PRIOR_SHARE = 0.005
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``approval[c, r]``: the chance that a vote of rule r is in favour, for bad (0) and good (1)."""
+    """``approval``: each rule's chance to vote in favour, on bad (row 0) and on good texts."""
 
     rules: Sequence[Rule]
     good_share: float

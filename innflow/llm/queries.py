@@ -81,7 +81,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
     kept_words = F.array_join(words_of(F.col("text")), " ")
     return remove_repeated_passages(_documents(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed"
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
 
 

@@ -71,8 +71,12 @@ class SecretScanner:
         )
 
     def redact(self, docs: DataFrame, path: str = "source") -> DataFrame:
-        """All rows and columns of ``docs``, with the secrets in ``text`` redacted."""
-        redacted = F.col("row").withField("text", F.col("text"))
+        """All rows and columns of ``docs``, with secrets redacted and any ``n_chars`` adjusted."""
+        text, row = F.col("text"), F.col("row")
+        redacted = row.withField("text", text)
+        if "n_chars" in docs.columns:
+            length = F.when(text != row["text"], F.length(text)).otherwise(row["n_chars"])
+            redacted = redacted.withField("n_chars", length)
         return self._judge(docs, path).select(redacted.alias("row")).select("row.*")
 
     def _judge(self, docs: DataFrame, path: str) -> DataFrame:
@@ -104,10 +108,12 @@ class SecretScanner:
             .withColumn("gaps", F.when(F.size(matches) > 0, F.split(text, CANDIDATE)))
             .withColumn("candidates", F.transform(matches, candidate))
             .withColumn("features", F.transform("candidates", features))
-            .withColumns({"votes": forest_votes(self.forest, "features"), "ends": prefix_sums(spans)})
+            .withColumn("votes", forest_votes(self.forest, "features"))
+            .withColumn("ends", prefix_sums(spans))
         )
         findings = F.transform(F.arrays_zip("candidates", "ends", "votes"), finding)
-        rewritten = F.concat_ws("", F.zip_with("candidates", "votes", redacted), F.element_at(gaps, -1))
+        pieces = F.zip_with("candidates", "votes", redacted)
+        rewritten = F.concat_ws("", pieces, F.element_at(gaps, -1))
         return judged.select(
             "row",
             F.size(matches).alias("n_candidates"),

@@ -71,7 +71,7 @@ def seed_findings(spark: SparkSession, dictionary: Sequence[str], per_form: int
             "uuid": F.concat_ws("-", *(draw.hex(digits) for digits in (8, 4, 4, 4, 12))),
             "key": draw.alphanumeric(draw.number(16, 48)),
             "stand_in": draw.choice(PLACEHOLDER_WORDS.split()),
-            "weak": F.concat(F.initcap(words[0]), draw.number(1, 9999), draw.choice(["", "!", "#"])),
+            "weak": F.concat(F.initcap(words[0]), draw.number(1, 9999), draw.choice(["", *"!#"])),
             "any_path": draw.choice(_SAMPLE_PATHS + _OTHER_PATHS),
             "after": F.concat(draw.choice(['" ', " ", "\n"]), words[2]),
         }
@@ -80,6 +80,7 @@ def seed_findings(spark: SparkSession, dictionary: Sequence[str], per_form: int
     digest, uuid, key, stand_in = parts["digest"], parts["uuid"], parts["key"], parts["stand_in"]
     anywhere, unnamed = draw.either(credential, identifier, prose), draw.either(identifier, prose)
     prefix = draw.choice(KEY_PREFIXES.split())
+    cloud_key = F.concat(draw.choice(["AKIA", "ASIA"]), F.upper(draw.alphanumeric(16)))
     in_url = F.format_string("https://%s:", words[1])
     armoured = "-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----"
     masked = F.repeat(draw.choice("xX*0."), draw.number(8, 36))
@@ -98,7 +99,7 @@ def seed_findings(spark: SparkSession, dictionary: Sequence[str], per_form: int
         form(True, draw.either(F.upper(digest), uuid), credential),
         form(True, draw.either(key, draw.base64(draw.number(10, 64))), credential),
         form(True, F.concat(prefix, draw.either(key, F.upper(key))), anywhere),
-        form(True, F.concat(draw.choice(["AKIA", "ASIA"]), F.upper(draw.alphanumeric(16))), anywhere),
+        form(True, cloud_key, anywhere),
         form(True, F.format_string(armoured, F.repeat(key, draw.number(2, 40))), anywhere),
         form(True, draw.either(key, parts["weak"]), in_url),
         form(True, parts["weak"], credential, draw.choice(_OTHER_PATHS)),

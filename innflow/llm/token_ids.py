@@ -82,7 +82,7 @@ class Encoder:
         return ids.view(ID_TYPE), id_offsets[cuts.searchsorted(text_offsets)] // ID_TYPE.itemsize
 
     def _look_up(self, chunks: pa.Array) -> pa.Array:
-        """The ids of distinct chunks. The first chunks seen stay known: the common ones are early."""
+        """The ids of distinct chunks. The first ones seen stay known, as common ones come early."""
         matches = pc.index_in(self._chunks, chunks)
         known = matches.drop_null().to_numpy()
         unknown = np.setdiff1d(np.arange(len(chunks)), known, assume_unique=True)

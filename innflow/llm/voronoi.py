@@ -31,7 +31,7 @@ class Sphere:
         return rows
 
     def points(self, rows: np.ndarray, as_queries: bool = False) -> np.ndarray:
-        """Where the rows lie on the sphere. A zero query, which ties with all, lies at its centre."""
+        """Where the rows lie on the sphere. A zero query ties with all, and lies at the centre."""
         norms = np.linalg.norm(rows, axis=1, keepdims=True)
         if as_queries:
             return np.hstack([rows / np.where(norms > 0, norms, 1), np.zeros_like(norms)])
@@ -39,7 +39,7 @@ class Sphere:
         return np.hstack([rows / scale, np.sqrt(np.maximum(1 - (norms / scale) ** 2, 0))])
 
     def with_pivots(self, sample: np.ndarray, count: int, refinements: int = 4) -> Self:
-        """Take ``count`` of the sampled rows as pivots, and move them to the means of their cells."""
+        """Take ``count`` of the sampled rows as pivots, and move each to the mean of its cell."""
         points = self.points(sample)
         pivots = points[:count]
         for _ in range(refinements):

@@ -25,7 +25,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
         results.append(rows_of(docs))
     good, distinct, redacted, mixed, packed = results
 
-    assert Counter(it[0] for it in good if it[0] in range(99)) == Counter([6, 7, 7, 8, 8, 20, 21, 23])
+    assert [it[0] for it in good if it[0] in range(99)] == [6, 7, 7, 8, 8, 20, 21, 23]
     assert [it[0] for it in distinct if it[0] in range(99)] == [6, 7, 8, 20, 23]
     [changed] = set(redacted) - set(distinct)
     assert changed[:2] == (23, planted[3][1].replace(TOKEN, "[REDACTED]"))

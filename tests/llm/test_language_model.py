@@ -51,7 +51,7 @@ def test_odd_rows_and_rare_tokens_get_exact_counts(spark):
     assert len(found) == len(expected) and all(row[:4] in expected for row in found)
     assert all(-math.inf < row[4] < 0 for row in found)
 
-    # Every output's mass is its tokens' smoothed counts, plus room for unseen words if it is shared.
+    # An output's mass is its tokens' smoothed counts, plus room for unseen words if it is shared.
     tokens, counts = zip(*rows_of(model.vocabulary), strict=True)
     each_once = Tokens(np.array([len(tokens)]), np.arange(len(tokens)), pa.array(tokens))
     _, outputs, _ = model.lexicon.value.read(each_once)

@@ -53,7 +53,8 @@ def test_odd_rows_are_planned_and_taken_as_planned(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     mix = Mix(docs, queries.weigh_in_turn)
     plan, mixed = rows_of(mix.plan()), rows_of(mix.documents())
-    assert Counter(it[:2] for it in plan) == Counter((it[0], len(split(it[1]))) for it in odd_rows())
+    sizes = Counter((it[0], len(split(it[1]))) for it in odd_rows())
+    assert Counter(it[:2] for it in plan) == sizes
     assert {it[6]: it[3] for it in plan} == pytest.approx(brute_force_targets(odd_rows())[1])
     assert set(mixed) <= set(rows_of(docs))
     planned = Counter(it[:2] for it in plan for _ in range(it[5]))

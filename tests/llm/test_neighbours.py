@@ -6,9 +6,10 @@ import pytest
 
 from innflow.llm import queries
 from innflow.llm.neighbours import top_inner_products
+from innflow.llm.queries_sql import NEAREST_EMBEDDINGS
 from innflow.llm.voronoi import plan_routes
 from tests.llm.corpus import sample_rows, with_clashing_columns
-from tests.support import data_set, frame, rows_of
+from tests.support import assert_matches_sql, data_set, frame, rows_of
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -29,6 +30,7 @@ def test_sample_embeddings_match_brute_force(spark):
     found = queries.nearest_embeddings(spark, data_set("sf0.01"))
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert rows_of(found) == expected_for_embeddings(sample_rows("embeddings"))
+    assert_matches_sql(found.toArrow(), NEAREST_EMBEDDINGS, data_set("sf0.01"))
 
 
 def test_unusable_vectors_take_no_part_and_odd_ones_do(spark, tmp_path):
@@ -52,6 +54,12 @@ def test_clusters_ties_and_a_hot_vector_are_searched_exactly_in_small_pieces(spa
     assert rows_of(found) == list(brute_force(asked, rows, 5))
 
 
+def test_blocks_and_shares_may_stay_empty(spark):
+    rows = [(n, [n % 3, 1]) for n in range(12)]
+    found = top_inner_products(frame(spark, VECTORS, rows), frame(spark, VECTORS, rows), 20, 1, 1)
+    assert rows_of(found) == list(brute_force(rows, rows, 20))
+
+
 def test_float_vectors_get_float_scores(spark):
     rows = frame(spark, "vec_id int, vector array<float>", [(1, [0.5]), (2, [0.25]), (3, [-2.0])])
     found = rows_of(top_inner_products(rows, rows, 1))

@@ -71,7 +71,8 @@ def test_one_awkward_length_is_cut_unless_padding_is_accepted(spark):
 
 
 def test_assembled_sequences_hold_their_pieces_and_padding(spark):
-    pieces = pack_documents(documents(spark, [(n, prose(n, n)) for n in range(1, 30)]), TOKENIZER, 32)
+    docs = documents(spark, [(n, prose(n, n)) for n in range(1, 30)])
+    pieces = pack_documents(docs, TOKENIZER, 32)
     expected = defaultdict(bytes)
     for sequence, _, ids in rows_of(pieces, "sequence_id", "offset", "ids"):
         expected[sequence] += ids

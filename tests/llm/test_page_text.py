@@ -18,10 +18,11 @@ LAYOUTS = {
     "plain.example": """
         <div><h1>The Plain Gazette</h1><a href="/">Home</a> <a href="/{n}">Issue {n}</a></div>
         <div><div>{aside}</div><div><h1>{title}</h1><p>Share this story with a friend.</p>{body}
-        {optional}</div><div><h3>Letters</h3>{letters}</div></div><div>All rights reserved.</div>""",
+        {optional}</div><div><h3>Letters</h3>{letters}</div></div>
+        <div>All rights reserved.</div>""",
     "table.example": """
-        <table><tr><td><a href="/">Home</a><br><a href="/a">Archive</a><td class="c2"><h1>{title}</h1>
-        {body}<td>{aside}<tr><td>{legal}</table>""",
+        <table><tr><td><a href="/">Home</a><br><a href="/a">Archive</a><td class="c2">
+        <h1>{title}</h1>{body}<td>{aside}<tr><td>{legal}</table>""",
     "apart.example": """
         <h1>{title}</h1><div class="q">{legal}<br>{legal}</div><div class="r">{body}</div>
         <div class="s">{aside}</div>""",
@@ -82,6 +83,7 @@ def test_odd_rows_get_defined_texts(spark):
         ('<div class="has-sidebar"><p>x<div id="userComments"><article>reply</div></div>', "x"),
         ('<article><p>x<div class="ad-slot">buy</div><ul><li>y<li>z</ul></article>', "x y z"),
         ("<main><p>Some text<ul><li><a href=a>More</a><li><a href=b>Other</a></ul>", "Some text"),
+        ('<div class="sidebar-left"><article><h1>T</h1>x</article></div><footer>Imprint', "T x"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
     ],
     ids=lambda value: value[:20],

@@ -7,9 +7,10 @@ import pytest
 
 from innflow.llm import queries
 from innflow.llm.passages import rabin_karp, remove_repeated_passages
+from innflow.llm.queries_sql import REPEATED_PASSAGES
 from innflow.llm.words import hash_strings
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, split, with_clashing_columns
-from tests.support import data_set, executed_plan, rows_of
+from tests.support import assert_matches_sql, data_set, executed_plan, rows_of
 
 
 def brute_force(rows, window):
@@ -23,9 +24,10 @@ def brute_force(rows, window):
 
 
 def test_sample_documents_match_brute_force(spark):
-    result = queries.repeated_passages(spark, data_set("sf0.01")).drop("removed")
+    result = queries.repeated_passages(spark, data_set("sf0.01"))
     expected = brute_force(sample_rows(), 35)
     assert rows_of(result) == [(*it[:3], sha256(it[3].encode()).hexdigest()) for it in expected]
+    assert_matches_sql(result.toArrow(), REPEATED_PASSAGES, data_set("sf0.01"))
 
 
 @pytest.mark.parametrize("window", [1, 3, 35])

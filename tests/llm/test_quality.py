@@ -34,8 +34,8 @@ def test_sample_counts_are_exact_and_verdicts_agree_with_labels(spark):
 
 
 def test_odd_rows_are_measured_exactly(spark):
-    lines = [(20, "a\r\na\n \n \na\r\n#*$%&|<>"), (21, "w " * 8), (22, "w " * 9), (23, "a b c " * 9)]
-    rows = odd_rows() + lines
+    texts = ["a\r\na\n \n \na\r\n#*$%&|<>", "w " * 8, "w " * 9, "a b c " * 9]
+    rows = [*odd_rows(), *enumerate(texts, 20)]
     signals = measure_quality(with_clashing_columns(documents(spark, rows)))
     found = rows_of(fit_label_model(signals).judge(signals), *BASE, "base_failed")
     assert Counter(found) == Counter(brute_force(*row[:2]) for row in rows)
