@@ -6,7 +6,6 @@ nulls in any column, empty and very long texts and repeated rows, and gives no r
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from innflow.llm.mixing import Mix
 from innflow.llm.near_copies import drop_near_copies
@@ -28,9 +27,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials and count ``n_chars`` anew. Every row stays, and a null text stays null."""
-    redacted = train_secret_scanner(docs).redact(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Redact credentials. Every row stays, and one without any, or without a text, is unchanged."""
+    return train_secret_scanner(docs).redact(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
