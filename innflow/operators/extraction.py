@@ -112,7 +112,9 @@ def filter_entity_window(
     )
 
 
-def is_pulled(text: Column, entity_name: Column, entities: Sequence[Entity], run: SyncRun) -> Column:
+def is_pulled(
+    text: Column, entity_name: Column, entities: Sequence[Entity], run: SyncRun
+) -> Column:
     """A first test of a record's JSON text, which fails if no pull of ``run`` can take it."""
 
     def in_range(parsed: Column, entity: Entity) -> Column:

@@ -120,7 +120,8 @@ def typed_records(records: DataFrame, found: StructType, stored: StructType | No
     by case, gets a numbered column of its own.
     """
     types = _fit_fields(found, stored, [LINEAGE])
-    return records.withColumn("record", F.parse_json("record").try_cast(types.json).cast(types.table))
+    typed = F.parse_json("record").try_cast(types.json).cast(types.table)
+    return records.withColumn("record", typed)
 
 
 def field_text(table: DataFrame, field: str) -> Column:

@@ -137,7 +137,8 @@ def files_until_idle(sources: DataFrame, files: DataFrame) -> tuple[DataFrame, D
     overwritten = F.coalesce(F.col("final.runs") - 1, F.lit(0)) * F.col("files_per_run")
     first = F.when(appends(), F.col("passed") + overwritten + 1).otherwise(last)
     ends = files.drop("size_bytes").toDF("table_name", "file_count", "new_last_path")
-    return busy.join(ends, ["table_name", "file_count"]), _files_between(lasting, files, first, last)
+    advanced = busy.join(ends, ["table_name", "file_count"])
+    return advanced, _files_between(lasting, files, first, last)
 
 
 def table_totals(lines: DataFrame) -> DataFrame:

@@ -62,11 +62,13 @@ def join_file_summary(sources: DataFrame, files: DataFrame) -> DataFrame:
 def join_last_file(sources: DataFrame, files: DataFrame) -> DataFrame:
     """Add the lines of the file that each source's cursor names, and if it is an initial load."""
     last_files = files.select(
-        F.col("object_key").alias("last_path"),
+        F.col("object_key").alias("_key"),
         F.col("linecount").alias("last_file_linecount"),
         "initial_load",
     )
-    return sources.join(last_files, "last_path", "left")
+    # Sources without a cursor would all meet in one task, so each gets a key that no file has.
+    key = F.when(F.col("last_path") != "", F.col("last_path")).otherwise(F.md5("source_name"))
+    return sources.join(last_files, key == F.col("_key"), "left").drop("_key")
 
 
 def load_fractions(sources: DataFrame, layout: Layout) -> DataFrame:

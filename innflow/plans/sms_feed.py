@@ -1,7 +1,5 @@
 """The SMS feed: subscribe consenting phones in bulk, and remember what has been sent."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +48,7 @@ class SmsFeed:
             if self.ledger.layers():
                 unseen = materialize(subscriptions.unseen_in_ledger(unseen, self.ledger.read()))
             if unseen.isEmpty():
-                return unseen.withColumns({name: F.lit(None).cast(it) for name, it in _PLACE.items()})
+                return unseen.withColumns({it: F.lit(None).cast(_PLACE[it]) for it in _PLACE})
             self._store(dispatch, self._batched(unseen).withColumn("recorded", F.lit(True)))
         return self._deliver(dispatch, delivery)
 

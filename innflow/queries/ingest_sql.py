@@ -239,7 +239,8 @@ taken AS (
     FROM sources JOIN files USING (table_name) WHERE object_key > coalesce(last_path, '')
 ),
 replacements AS (
-    SELECT DISTINCT ON (table_name) * FROM taken WHERE NOT appends ORDER BY run DESC, object_key DESC
+    SELECT DISTINCT ON (table_name) * FROM taken WHERE NOT appends
+    ORDER BY run DESC, object_key DESC
 ),
 lasting AS (
     FROM replacements

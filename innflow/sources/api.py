@@ -61,7 +61,7 @@ class SourceRequest:
 
 
 class Answer(NamedTuple):
-    """With a ``cursor``, the body is only one page, and a request with that cursor gets the next."""
+    """With a ``cursor``, the body is one page, and a request with that cursor gets the next."""
 
     status: int | None
     body: str | None

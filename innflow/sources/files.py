@@ -120,8 +120,10 @@ def _look_up(uri: str, files: Iterator[Record]) -> Iterator[Record]:
     for some in itertools.batched(files, _LOOKUPS_AT_ONCE):
         yield from (file for file in some if file["size_bytes"] is not None)
         keys = [file["object_key"] for file in some if file["size_bytes"] is None]
-        entries = zip(keys, filesystem.get_file_info([f"{root}/{key}" for key in keys]), strict=True)
-        yield from ({"object_key": key, **_details(it)} for key, it in entries if it.is_file)
+        entries = filesystem.get_file_info([f"{root}/{key}" for key in keys])
+        for key, entry in zip(keys, entries, strict=True):
+            if entry.is_file:
+                yield {"object_key": key, **_details(entry)}
 
 
 def _read_pieces(uri: str, span: int, pieces: Iterator[Record]) -> Iterator[tuple[Record, bytes]]:

@@ -87,7 +87,8 @@ def _send_and_log(
     for file in filesystem.get_file_info(fs.FileSelector(folder)):
         if not file.base_name.startswith("_"):
             with filesystem.open_input_stream(file.path) as lines:
-                logged |= {it["request_key"]: it for it in map(json.loads, lines.read().splitlines())}
+                earlier = map(json.loads, lines.read().splitlines())
+            logged |= {receipt["request_key"]: receipt for receipt in earlier}
     yield from logged.values()
 
     receipts = _send_all(delivery, token, (row for row in rows if row["key"] not in logged))

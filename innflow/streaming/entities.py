@@ -25,8 +25,9 @@ from innflow.workspace import materialize
 class EntityStream:
     """Prepares one entity's landed records as a sync would, and appends them to ``table``.
 
-    With ``repeats_within``, a version that lands again within that time is dropped. Spark then
-    keeps each version in its state for that long, and ignores rows that arrive later than that.
+    With ``repeats_within``, a version that the stream sees again within that time is dropped.
+    Spark keeps each version in its state for that long. The time is the stream's own, so that no
+    row is ever too late to be loaded.
     """
 
     def __init__(self, sync: EntitySync, entity: Entity, repeats_within: timedelta | None = None):
@@ -41,7 +42,8 @@ class EntityStream:
         if self._repeats_within:
             version = [BRANCH, entity.column("Id"), *map(entity.time_column, entity.bases)]
             delay = f"{int(self._repeats_within.total_seconds())} seconds"
-            rows = rows.withWatermark("landed_at", delay).dropDuplicatesWithinWatermark(version)
+            timed = rows.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", delay)
+            rows = timed.dropDuplicatesWithinWatermark(version).drop("_seen")
         prepared = prepare_entity(rows, entity.name, sync.transforms, F.current_timestamp())
         return start_batches(prepared, self.load, sync.warehouse, entity.table_name, every)
 

@@ -108,7 +108,7 @@ def test_each_rule_reads_the_table_of_its_own_database(spark, warehouse, people)
     for name, rows in (("north", people), ("south", people.limit(1))):
         spark.sql(f"CREATE DATABASE {name}")
         rows.write.saveAsTable(f"{name}.people")
-    rules = [(name, "people", "name", "distinct_values", None) for name in ("north", "south", "west")]
+    rules = [(db, "people", "name", "distinct_values", None) for db in ("north", "south", "west")]
     with pytest.raises(RuleConfigError, match="unknown table west.people"):
         QualityJob(frame(spark, CONFIG, rules), Databases(spark, "catalog:"), warehouse)
 

@@ -116,12 +116,13 @@ def test_a_version_is_remembered_however_late_it_comes_again(warehouse, run_with
     assert rows_of(job.undated.read(), "updated_utc") == [("",), ("soon",)]
 
 
-def test_a_watermark_drops_the_repeats_of_overlapping_pulls(spark, warehouse, run_with_a_replay):
+def test_a_watermark_drops_repeats_but_no_late_row(spark, warehouse, run_with_a_replay):
     registry = BranchRegistry(InputTables(spark, data_set("sf0.001"))["branches"])
     job = entities.EntityStream(EntitySync(warehouse, registry), RESERVATIONS, timedelta(days=2))
-    first, second = [version(EARLY, MONDAY)] * 2, [version(EARLY, TUESDAY), version(LATE, TUESDAY)]
+    first = [version(EARLY, NEXT_YEAR)] * 2
+    second = [version(EARLY, TUESDAY), version(LATE, MONDAY)]
     run_with_a_replay(job.start, (job, "load"), schemas.RESERVATIONS, first, second)
-    assert rows_of(job.table.read(), "landed_at") == [(MONDAY,), (TUESDAY,)]
+    assert rows_of(job.table.read(), "landed_at") == [(MONDAY,), (NEXT_YEAR,)]
 
 
 def test_a_late_older_profile_never_wins(warehouse, run_with_a_replay):

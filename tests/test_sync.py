@@ -214,7 +214,7 @@ def test_inferred_tables_hold_every_value_of_the_sample(spark):
 
     data_dir = data_set("sf0.01")
     sql = f"WITH {RECORDS} SELECT response_id, position, record FROM records ORDER BY ALL"
-    expected = [json.loads(row[2], parse_float=Decimal) for row in duck(data_dir).sql(sql).fetchall()]
+    expected = [json.loads(it[2], parse_float=Decimal) for it in duck(data_dir).sql(sql).fetchall()]
     loaded = load_with_inferred_schema(spark, data_dir)
     rows = loaded.orderBy("_source.response_id", "_source.position").toArrow().to_pylist()
     records = [row[row["_source"]["entity"].lower()] for row in rows]
@@ -266,7 +266,8 @@ def bill(name, created="2025-01-07T01:00:00Z"):
 def test_a_rerun_loads_a_recovered_response_and_doubles_nothing(spark, warehouse):
     def run(second_answer):
         raw = answers(spark, "Bills", {"H1": [bill("a")], "H2": second_answer})
-        return EntitySync(warehouse, branches(spark)).run(LandedEntities(raw), SyncRun(NOW), ["Bills"])
+        job = EntitySync(warehouse, branches(spark))
+        return job.run(LandedEntities(raw), SyncRun(NOW), ["Bills"])
 
     assert rows_of(run("<html>down</html>"), "branch_code") == [("H2",)]
     with stopping_at(sync, "commit"):
@@ -309,8 +310,9 @@ def test_a_full_sync_from_the_source_asks_for_services_and_keeps_every_field(spa
 
 
 def test_undeclared_fields_are_kept_at_any_depth_without_replacing_a_column(spark, warehouse):
-    item = {"Id": "a", "ID": "b", "pull": 7, "PaidUtc": "1T2", "ConsumedUtc": "2025-01-07T01:00:00Z"}
-    raw = answers(spark, "AccountingItems", {"H1": [item | {"Amount": {"Tax": {"Rate": 19}}}]})
+    item = {"Id": "a", "ID": "b", "pull": 7, "PaidUtc": "1T2", "Amount": {"Tax": {"Rate": 19}}}
+    item["ConsumedUtc"] = "2025-01-07T01:00:00Z"
+    raw = answers(spark, "AccountingItems", {"H1": [item]})
     job = EntitySync(warehouse, branches(spark))
     job.run(LandedEntities(raw), SyncRun(NOW), ["AccountingItems"])
     loaded = EntityTable(warehouse, "AccountingItems").read()
