@@ -50,7 +50,8 @@ class Softmaxes:
     """Both factors, for the outputs' prior ``masses``. Zero ``weights`` predict just the prior."""
 
     def __init__(self, shape: Shape, masses: np.ndarray, weights: np.ndarray):
-        self.shape, self.weights = shape, weights
+        # An unpickled array has a dtype object of its own, which makes add.at ten times slower.
+        self.shape, self.weights = shape, weights.view(np.float32)
         by_class = masses.reshape(shape.width, shape.width)
         # Softmax 0 chooses the class, and softmax 1 + c the member of class c.
         priors = np.vstack([by_class.sum(axis=1), by_class])
