@@ -182,15 +182,27 @@ def _blocks_in(page: Page, key: int) -> list[Block]:
     return _without_link_lists([it for it in page.blocks if start < it.position < end])
 
 
+def _article_blocks(page: Page, main: int, fixed: Collection[int]) -> list[Block]:
+    """The blocks of the template's main slot, unless the page shows that it has another layout."""
+
+    def varying(blocks: list[Block]) -> set[str]:
+        return {block.element.tag for block in blocks if block.key not in fixed}
+
+    expected = [] if main == ROOT else _blocks_in(page, main)
+    if "h1" in varying(expected):
+        return expected
+    own = _blocks_in(page, main_slot(describe_tokens(page), fixed))
+    fits = varying(expected) and ("h1" not in varying(own) or expected[0] in own)
+    return expected if fits else own
+
+
 def main_text(page: Page, template: Template | None) -> str:
     """What the page puts into the template's main slot, with its headline if that stands before.
 
-    A page without a template, or one that leaves the main slot empty, is its own template.
+    A page that has no template, leaves the slot empty or has its article elsewhere is its own.
     """
-    fixed = set(template.fixed) if template else set()
-    blocks = _blocks_in(page, template.main) if template and template.main != ROOT else []
-    if all(block.key in fixed for block in blocks):
-        blocks = _blocks_in(page, main_slot(describe_tokens(page), fixed))
+    main, fixed = (template.main, set(template.fixed)) if template else (ROOT, set())
+    blocks = _article_blocks(page, main, fixed)
 
     # Where neither the headline nor most blocks vary, the host's pages are copies of one article,
     # and what they share is that article.

@@ -65,7 +65,7 @@ def _key(parent: int, name: str, kind: int) -> int:
     return xxh3_64_intdigest(name, parent) >> 3 << 2 | kind
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """With its descendants: its characters outside links, headlines, and marks of main content."""
 

@@ -28,6 +28,9 @@ LAYOUTS = {
         <div class="s">{aside}</div>""",
 }
 
+# A page that uses its host's main slot for something else.
+STRAY_LAYOUT = '<div class="r">{aside}</div><div><h1>{title}</h1>{body}</div>'
+
 
 def extract(spark, rows):
     pages = with_clashing_columns(frame(spark, "page_id bigint, url string, html string", rows))
@@ -47,6 +50,7 @@ def test_templates_remove_what_markup_does_not_name(spark):
     rows, expected = [], []
     for n in range(36):
         host, layout = list(LAYOUTS.items())[n % 3]
+        layout = STRAY_LAYOUT if n == 35 else layout
         blocks = [prose(n, 5), *(prose(100 * n + at, 30) for at in range(2 + n % 4))]
         blocks[2:2] = ["A line that many writers quote."] * (n % 5 < 3)
         parts = {
