@@ -1,7 +1,6 @@
 """Warehouse tables: plain Parquet folders, written with Spark's append and overwrite modes."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from functools import partial
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql.types import StringType, StructType
 
 from innflow.folders import Folder, Journal, partition_name, partition_value, safe_name
 from innflow.functions.columns import named, quoted
-from innflow.session import concurrently
 from innflow.sources.evolution import nullable, widen
 from innflow.sources.keyed import KeyedTable
 from innflow.sources.layers import Rewrite
@@ -130,24 +128,23 @@ class Table:
         self._writer(batch).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content and schema."""
+        """Make ``rows`` the whole content and schema of a table with few partitions or none."""
         self.create(rows.schema)
-        if len(self.partition_by) == 1 and (stored := self.partition_values()):
-            self._swap_partitions(rows, stored)
+        if len(self.partition_by) == 1 and (stored := self._folder.entries()):
+            before = {name: self._folder.entries(name) for name in stored}
+            self._swap_partitions(rows)
+            for name, files in before.items():
+                if self._folder.entries(name) == files:
+                    self._overwrite(self._no_rows(rows.schema), 1, name)
         else:
             writer = self._writer(rows).option("partitionOverwriteMode", "static")
             writer.mode("overwrite").parquet(self.path)
         self._note(nullable(rows.schema))
 
-    def replace_partitions(self, rows: DataFrame, scope: Iterable[object] = ()) -> None:
-        """Replace the partitions that ``rows`` has rows for, and leave the others as they are.
-
-        Values in ``scope`` that get no rows end empty. It needs a single partition column.
-        """
-        if scope and len(self.partition_by) != 1:
-            raise ValueError(f"a scope cannot name partitions by {self.partition_by}")
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has rows for, and leave the others as they are."""
         self._admit(rows.schema)
-        self._swap_partitions(rows, scope)
+        self._swap_partitions(rows)
 
     def write_partition(self, rows: DataFrame, **values: object) -> None:
         """Stamp ``rows`` with values of the leading partition columns and make them its content.
@@ -183,16 +180,10 @@ class Table:
         writer = rows.drop(*self.partition_by[:depth]).write.partitionBy(*self.partition_by[depth:])
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
-    def _swap_partitions(self, rows: DataFrame, scope: Iterable[object]) -> None:
+    def _swap_partitions(self, rows: DataFrame) -> None:
         """Spark swaps the new files in after all input has been read, but skips empty results."""
-        folders = {partition_value(name): name for name in self._folder.entries()}
-        in_scope = [folders[it] for it in map(str, scope) if it in folders] if folders else []
-        before = {name: self._folder.entries(name) for name in in_scope}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        if untouched := [name for name in in_scope if self._folder.entries(name) == before[name]]:
-            nothing = self._no_rows(rows.schema)
-            concurrently(self.spark, partial(self._overwrite, nothing, 1), untouched)
 
     def _overwrite(self, rows: DataFrame, depth: int, folder: str) -> None:
         writer = self._writer(rows, depth).option("partitionOverwriteMode", "static")

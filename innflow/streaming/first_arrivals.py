@@ -34,7 +34,8 @@ class FirstArrivals:
             stamps = {"day_no": F.unix_date(self._day), "batch_id": F.lit(batch_id).cast("bigint")}
             rows = rows.withColumns(stamps)
             self.table.add(self._unseen(rows) if self.table.layers() else rows, batch_id=batch_id)
-        return self.table.read().where(F.col("batch_id") == batch_id)
+        newest_layer = list(self.table.layers())[-1:]
+        return self.table.read(newest_layer).where(F.col("batch_id") == batch_id)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         rows, earlier, key_bytes = materialize(rows), self.table.read(), None

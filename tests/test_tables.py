@@ -9,8 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from innflow.operators import sizing
+from innflow.operators.branches import BRANCH
 from innflow.operators.versions import latest_per_key
 from innflow.sources import layers
+from innflow.sources.entity_tables import EntityTable
 from innflow.sources.evolution import SchemaConflict
 from innflow.sources.snapshots import scan_json_snapshots, write_json_snapshots
 from innflow.sources.tables import InputTables, MissingTable, Table
@@ -40,17 +42,25 @@ def test_partition_values_come_back_as_written(by_branch):
         assert rows_of(by_branch.read_partition(branch=branch)) == [(branch, n)]
 
 
-def test_replacing_partitions_empties_those_in_scope_and_spares_the_rest(spark, by_branch):
+def test_replacing_partitions_spares_the_rest(spark, by_branch):
     spared = data_files(f"{by_branch.path}/branch=007")
-    by_branch.replace_partitions(stays(spark, [("new", 9)]), scope=["new", "a/b 5%", "", "absent"])
-    assert rows_of(by_branch.read()) == [("007", 1), ("new", 9)]
+    by_branch.replace_partitions(stays(spark, [("new", 9), ("a/b 5%", 8), ("", 7)]))
+    assert rows_of(by_branch.read()) == [("", 7), ("007", 1), ("a/b 5%", 8), ("new", 9)]
     assert data_files(f"{by_branch.path}/branch=007") == spared
 
 
+def test_replacing_branches_empties_those_without_rows_and_spares_the_rest(spark, warehouse):
+    table = EntityTable(warehouse, "Stays")
+    table.append(stays(spark, [("007", 1), ("a/b 5%", 2), ("", 3)]).toDF(BRANCH, "n"))
+    new = stays(spark, [("new", 9)]).toDF(BRANCH, "n")
+    table.replace_branches(new, ["new", "a/b 5%", "", "absent"])
+    assert rows_of(table.read()) == [("007", 1), ("new", 9)]
+
+
 def test_a_failed_replacement_keeps_the_old_rows(spark, by_branch):
     before = rows_of(by_branch.read())
     with pytest.raises(PySparkException):
-        by_branch.replace_partitions(failing(stays(spark, [("007", 9)])), scope=["007", ""])
+        by_branch.replace_partitions(failing(stays(spark, [("007", 9)])))
     with pytest.raises(PySparkException):
         by_branch.replace(failing(stays(spark, [("007", 9)])))
     assert rows_of(by_branch.read()) == before
