@@ -5,8 +5,8 @@
    those that stand alone there are cleared. The first count can therefore do with short hashes.
 3. A document's repeated windows are merged into maximal intervals, which are cut out.
 
-There are about as many windows as words, too many for a row each. They travel in blocks, one per
-batch of documents and range of hashes, at about six bytes a window. A batch sends a hash at most
+There are about as many windows as words, too many for a row each. They travel in blocks to the
+task that counts their range of hashes, at about six bytes a window. A batch sends a hash at most
 twice, so a passage that stands in every document does not swell the range that it falls into.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from innflow.functions.columns import record
+from innflow.llm.block_shuffle import BLOCKS, BlockShuffle, Items
 from innflow.llm.expressions import let
 from innflow.llm.rows import ROW_KEY, row_key, text_or_empty
 from innflow.llm.words import Words, enumerate_groups, hash_strings, small_batches, word_count
@@ -37,7 +38,6 @@ _HASH_BYTES = 4
 _DIGEST_BYTES = 10
 
 _BASE = 0x9E3779B97F4A7C15
-_BLOCKS = "hash_range bigint, keys binary, places binary, windows bigint"
 
 
 def rabin_karp(symbols: np.ndarray, window: int) -> np.ndarray:
@@ -52,25 +52,20 @@ def rabin_karp(symbols: np.ndarray, window: int) -> np.ndarray:
     return (sums[window:] - sums[:-window]) * powers[window - 1 :]
 
 
-def _pack(places: np.ndarray) -> bytes:
-    """Rows of integers as differences, byte plane by byte plane, which a shuffle compresses."""
-    steps = np.diff(places, axis=0, prepend=0)
-    return ((steps << 1) ^ (steps >> 63)).view(np.uint8).T.tobytes()
+def _to_their_documents(places: np.ndarray, shuffle: BlockShuffle) -> pa.Table:
+    lots = places[:, 0].view(np.uint64) * np.uint64(_BASE) >> 32
+    return shuffle.send(lots, Items(places, np.empty((len(places), 0), np.uint8)))
 
 
-def _unpack(packed: bytes, rows: int) -> np.ndarray:
-    folded = np.frombuffer(packed, np.uint8).reshape(-1, rows).T.copy().view(np.uint64)
-    return np.cumsum((folded >> 1) ^ -(folded & 1), axis=0).view(np.int64)
-
-
-def _number_keys(keys: bytes, count: int) -> np.ndarray:
-    """Number ``count`` keys of equal width from 0, in the order in which they first occur."""
-    array = pa.Array.from_buffers(pa.binary(len(keys) // count), count, [None, pa.py_buffer(keys)])
+def _number_keys(keys: np.ndarray) -> np.ndarray:
+    """Number the distinct rows of bytes from 0, in the order in which they first occur."""
+    count, width = keys.shape
+    array = pa.Array.from_buffers(pa.binary(width), count, [None, pa.py_buffer(keys.tobytes())])
     return array.dictionary_encode().indices.to_numpy()
 
 
 def _blocks(
-    hashes: np.ndarray, keys: np.ndarray, places: np.ndarray, ranges: int, send_surplus: bool
+    hashes: np.ndarray, windows: Items, shuffle: BlockShuffle, send_surplus: bool
 ) -> Iterator[pa.RecordBatch]:
     """Deal one batch's windows to the ranges of their hashes.
 
@@ -79,29 +74,19 @@ def _blocks(
     """
     if not len(hashes):
         return
-    numbers = _number_keys(np.hstack([hashes[:, None].view(np.uint8), keys]).tobytes(), len(keys))
+    places, keys = windows
+    numbers = _number_keys(np.hstack([hashes[:, None].view(np.uint8), keys]))
     decisive = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
     lasts = np.flatnonzero(decisive)
     np.maximum.at(lasts, numbers, np.arange(len(numbers)))
     decisive[lasts] = True
-    surplus, by_document = ~decisive & send_surplus, places[:, 0].view(np.uint64)
-    for chosen, spread, counted in ((decisive, hashes, True), (surplus, by_document, False)):
-        target = (spread[chosen] % ranges).astype(np.min_scalar_type(ranges))
-        order = np.flatnonzero(chosen)[np.argsort(target, kind="stable")]
-        used, sizes = np.unique(target, return_counts=True)
-        parts = np.split(order, np.cumsum(sizes))[:-1]
-        yield pa.record_batch(
-            {
-                "hash_range": used.astype(np.int64),
-                "keys": pa.array([keys[it].tobytes() * counted for it in parts], pa.binary()),
-                "places": pa.array([_pack(places[it]) for it in parts], pa.binary()),
-                "windows": sizes,
-            }
-        )
+    yield from shuffle.send(hashes[decisive], Items(places[decisive], keys[decisive])).to_batches()
+    if send_surplus:
+        yield from _to_their_documents(places[~decisive], shuffle).to_batches()
 
 
 def _screening_blocks(
-    batches: Iterable[pa.RecordBatch], window: int, ranges: int
+    batches: Iterable[pa.RecordBatch], window: int, shuffle: BlockShuffle
 ) -> Iterator[pa.RecordBatch]:
     """Every window as ``(row_id, start)``, under the high bytes of its rolling hash."""
     for batch in small_batches(batches):
@@ -111,11 +96,11 @@ def _screening_blocks(
         hashes = rabin_karp(hash_strings(distinct)[codes], window)[words.offsets[row] + start]
         keys = hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, -_HASH_BYTES:]
         places = np.column_stack([batch["row_id"].to_numpy()[row], start])
-        yield from _blocks(hashes, keys, places, ranges, send_surplus=True)
+        yield from _blocks(hashes, Items(places, keys), shuffle, send_surplus=True)
 
 
 def _confirming_blocks(
-    batches: Iterable[pa.RecordBatch], window: int, ranges: int
+    batches: Iterable[pa.RecordBatch], window: int, shuffle: BlockShuffle
 ) -> Iterator[pa.RecordBatch]:
     """The windows at ``starts`` as ``(row_id, row_digest, start)``, under their text's digest."""
     for batch in small_batches(batches):
@@ -130,33 +115,41 @@ def _confirming_blocks(
         hashes = digests.view("<u8")[::2].copy()
         keys = digests.view(np.uint8).reshape(-1, 16)[:, -_DIGEST_BYTES:]
         places = np.column_stack([*(batch[name].to_numpy()[row] for name in ROW_KEY), start])
-        yield from _blocks(hashes, keys, places, ranges, send_surplus=False)
-
-
-def _counted_starts(blocks: DataFrame, owner: list[str], repeating: bool) -> DataFrame:
-    """Per ``owner``, the ascending ``starts`` of the windows whose key repeats, or does not."""
-
-    def count_range(table: pa.Table) -> pa.Table:
-        sizes, keys = table["windows"].to_numpy(), table["keys"].to_pylist()
-        places = np.concatenate(list(map(_unpack, table["places"].to_pylist(), sizes)))
-        counted = np.repeat([bool(it) for it in keys], sizes)
-        repeated = ~counted
-        if counted.any():
-            numbers = _number_keys(b"".join(keys), counted.sum())
-            repeated[counted] = np.bincount(numbers)[numbers] > 1
-        found = pa.table(list(places[repeated == repeating].T), [*owner, "start"])
-        grouped = found.group_by(owner, use_threads=False).aggregate([("start", "list")])
-        return grouped.rename_columns({"start_list": "starts"})
-
-    schema = ", ".join([*(f"{name} bigint" for name in owner), "starts array<bigint>"])
-    starts = F.sort_array(F.array_distinct(F.flatten(F.collect_list("starts"))))
-    return (
-        blocks.groupBy("hash_range")
-        .applyInArrow(count_range, schema)
-        .repartition("row_id")
-        .groupBy(*owner)
-        .agg(starts.alias("starts"))
-    )
+        yield from _blocks(hashes, Items(places, keys), shuffle, send_surplus=False)
+
+
+def _counted_runs(
+    blocks: DataFrame, shuffle: BlockShuffle, owner: list[str], repeating: bool
+) -> DataFrame:
+    """Per ``owner``, the windows whose key repeats, or does not, in runs of consecutive starts."""
+
+    def wanted(windows: Items) -> np.ndarray:
+        if not windows.keys.size:
+            return windows.numbers
+        numbers = _number_keys(windows.keys)
+        return windows.numbers[(np.bincount(numbers)[numbers] > 1) == repeating]
+
+    def count_keys(arrived: list[Items]) -> pa.Table:
+        return _to_their_documents(np.concatenate([wanted(it) for it in arrived]), shuffle)
+
+    def gather_runs(arrived: list[Items]) -> pa.Table:
+        [(places, _)] = arrived
+        places = places[np.lexsort(places.T[::-1])]
+        owners, starts = places[:, :-1], places[:, -1]
+        new_owner = np.append(True, (owners[1:] != owners[:-1]).any(axis=1))
+        new_run = new_owner | (np.diff(starts, prepend=0) > 1)
+        offsets = np.flatnonzero(np.append(new_owner[new_run], True))
+        ends = starts[new_run], starts[np.roll(new_run, -1)]
+        runs = [pa.ListArray.from_arrays(offsets, it) for it in ends]
+        return pa.table([*owners[new_owner].T, *runs], [*owner, "firsts", "lasts"])
+
+    schema = "".join(f"{name} bigint, " for name in owner) + "firsts array<long>, lasts array<long>"
+    return shuffle.receive(shuffle.receive(blocks, count_keys, BLOCKS), gather_runs, schema)
+
+
+def _starts() -> Column:
+    """The ascending starts that the runs from ``firsts`` to ``lasts`` stand for."""
+    return F.flatten(F.zip_with("firsts", "lasts", lambda first, last: F.sequence(first, last)))
 
 
 def _merge_windows(starts: Column, window: int) -> Column:
@@ -208,22 +201,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     """
     texts = docs.select("doc_id", *row_key(), text_or_empty())
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(math.ceil(text_bytes / TEXT_BYTES_PER_RANGE), 2 * partitions)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shuffle = BlockShuffle(max(math.ceil(text_bytes / TEXT_BYTES_PER_RANGE), cores))
 
-    screen = partial(_screening_blocks, window=window, ranges=ranges)
-    hashed = map_batches(texts.select("row_id", "text"), screen, _BLOCKS)
-    suspects = _counted_starts(hashed, ["row_id"], repeating=True)
+    screen = partial(_screening_blocks, window=window, shuffle=shuffle)
+    hashed = map_batches(texts.select("row_id", "text"), screen, BLOCKS)
+    suspects = _counted_runs(hashed, shuffle, ["row_id"], repeating=True)
 
     # Both uses of this join read all its rows and columns, so that they share its shuffles.
     suspected = texts.join(suspects.hint("shuffle_hash"), "row_id", "left")
+    suspected = suspected.withColumn("starts", _starts())
     needed_text = F.when(F.col("starts").isNotNull(), F.col("text")).otherwise("")
-    confirm = partial(_confirming_blocks, window=window, ranges=ranges)
-    digested = map_batches(suspected.withColumn("text", needed_text), confirm, _BLOCKS)
+    confirm = partial(_confirming_blocks, window=window, shuffle=shuffle)
+    digested = map_batches(suspected.withColumn("text", needed_text), confirm, BLOCKS)
     cleared = (
-        _counted_starts(digested, ROW_KEY, repeating=False)
+        _counted_runs(digested, shuffle, ROW_KEY, repeating=False)
         .groupBy("row_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("row_digest", "starts"))).alias("cleared"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("row_digest", _starts()))).alias("cleared"))
     )
 
     own = F.filter("starts", lambda start: start + window <= F.col("n_words"))

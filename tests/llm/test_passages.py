@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from innflow.llm import queries
+from innflow.llm import block_shuffle, passages, queries
 from innflow.llm.passages import rabin_karp, remove_repeated_passages
 from innflow.llm.queries_sql import REPEATED_PASSAGES
 from innflow.llm.words import hash_strings
@@ -53,6 +53,15 @@ def test_a_passage_in_every_document_of_many_partitions_goes(spark):
     assert rows_of(result, "doc_id", "text") == [(n, f"first{n} last{n}") for n in range(600)]
 
 
+def test_windows_meet_across_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(block_shuffle, "FAN_OUT", 3)
+    monkeypatch.setattr(passages, "TEXT_BYTES_PER_RANGE", 40_000)
+    rows = sample_rows()[:300]
+    result = remove_repeated_passages(documents(spark, rows).repartition(3))
+    found = [(*row[:3], " ".join(split(row[4]))) for row in rows_of(result)]
+    assert found == list(brute_force(rows, 35))
+
+
 def test_colliding_rolling_hashes_remove_nothing(spark):
     # The Thue-Morse sequence and its complement collide under every polynomial modulo 2**64.
     texts = [[pair[n.bit_count() % 2] for n in range(1024)] for pair in ("ab", "ba")]
