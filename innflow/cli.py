@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 from innflow import commands
 from innflow.operators.entities import ENTITIES, SyncMode, SyncRun
 from innflow.operators.rules import RuleConfigError
-from innflow.plans.sync import FetchFailed
+from innflow.plans.fetch import FetchFailed
 from innflow.queries.catalog import QUERIES
 from innflow.session import build_session
 from innflow.sources.outbox import DeliveryInterrupted
