@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from innflow.functions import consent, documents, emails, lines, phones, text, times
 from innflow.functions.columns import look_up, named
+from innflow.tasks import ship_package
 from tests.support import at, evaluate, frame, rows_of
 
 
@@ -136,7 +137,8 @@ def test_a_document_is_exactly_one_json_object(spark):
     # Deliberately corrupted bodies, made up for the test.
     broken = ["", "[]", "null", '{"a":1', '{"a":1} x', "{}{}", "{}]", "{},1", "{'a':1}", None]
     cases = [("{}", True), ('\n {"a":\n[1]} ', True), *((body, False) for body in broken)]
-    check(spark, lambda value: documents.parse_document(value).isNotNull(), cases)
+    ship_package(spark)
+    check(spark, lambda value: documents.split_document(value, F.lit("a"))["readable"], cases)
 
 
 def test_json_types(spark):
