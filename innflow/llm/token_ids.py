@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from functools import lru_cache
 from itertools import chain
 
@@ -19,12 +20,31 @@ CACHE_BYTES = 48 << 20
 
 _BYTES_PER_CALL = 128 << 10
 
-# The UTF-8 bytes with which a white-space character can begin.
+# The UTF-8 bytes with which a white-space character can begin, and the ASCII letters and signs.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
 
+_SEPARATORS = " \n.,"
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether no token can reach across the point before a space that a visible sign follows."""
+
+def _word_borders(data: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
+    """Places that no byte-level token reaches across, whatever surrounds them.
+
+    They lie before a space that something visible follows, on both sides of a lone line feed, and
+    between a letter and a full stop or comma.
+    """
+
+    def before_visible(sign: str) -> np.ndarray:
+        at = np.flatnonzero(data[:-1] == ord(sign))
+        return at[~_MAY_BEGIN_SPACE[data[at + 1]] & ~starts_text[at + 1]]
+
+    feeds, stops = before_visible("\n"), np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    feeds, stops = feeds[_IS_VISIBLE[data[feeds - 1]]], stops[_IS_LETTER[data[stops - 1]]]
+    return np.concatenate([before_visible(" "), feeds, feeds + 1, stops])
+
+
+def _respects_word_borders(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
@@ -32,7 +52,7 @@ def _splits_before_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or set(_SEPARATORS) & set(token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -65,7 +85,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(definition))
+        self._by_word = _respects_word_borders(json.loads(definition))
         self._chunks = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,8 +94,7 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == 0x20)
-            is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+            is_cut[_word_borders(data, is_cut)] = True
         cuts = np.flatnonzero(is_cut)
         chunks = cut_at(data, cuts).dictionary_encode()
         ids, id_offsets = _buffers(self._look_up(chunks.dictionary).take(chunks.indices))

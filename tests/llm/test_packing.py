@@ -103,7 +103,7 @@ def test_least_squares_finds_a_packing_that_greed_misses():
 def test_encoder_equals_the_tokenizer(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
-    parts = [*" \n\t\r\x1c\x85\xa0 　'sé1.😀", "  ", " the", "'ll", "<|endoftext|>"]
+    parts = [*" \n\t\r\x1c\x85\xa0 　'sé1.,😀", "  ", " the", "'ll", "<|endoftext|>"]
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(parts)).map("".join) | st.text(), min_size=1))
