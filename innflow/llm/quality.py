@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from innflow.llm.expressions import with_fields
 from innflow.llm.rows import ROW_KEY, row_key, text_or_empty, with_decisions
 from innflow.llm.signals import text_signals
-from innflow.operators.sizing import collect_config
 from innflow.workspace import stored
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
+# Bounds the table of vote patterns at about half a million rows.
+MAX_RULES = 12
+
 
 class Rule(NamedTuple):
     """Two SQL conditions over the signals: when to vote for a document, and when against it."""
@@ -123,8 +125,10 @@ def fit_label_model(
     signals: DataFrame, rules: Sequence[Rule] = RULES, iterations: int = 200
 ) -> LabelModel:
     """Estimate the rules' accuracies from the votes on all rows. No rows give the prior beliefs."""
+    if len(rules) > MAX_RULES:
+        raise ValueError(f"at most {MAX_RULES} rules can be weighed together")
     patterns = signals.groupBy(*(rule.vote().alias(f"vote_{n}") for n, rule in enumerate(rules)))
-    table = np.array(sorted(collect_config(patterns.count(), "patterns of votes")), np.int64)
+    table = np.array(sorted(patterns.count().collect()), np.int64)
     votes, counts = np.split(table.reshape(-1, len(rules) + 1), [len(rules)], axis=1)
     belief = _PRIOR_DOCUMENTS + _PRIOR_SHARE * counts.sum()
 
