@@ -11,10 +11,21 @@ REPEAT_WINDOW = 8
 
 _SYMBOL = r"[#*$%&|<>]"
 _LETTERLESS_WORD = r"[^\p{L}\s](?<!\S\S)[^\p{L}\s]*+(?!\S)"
-_SENTENCE_END = r"""[.!?:;"')\]»”…。！？।؟]\s*+\z"""
+_SENTENCE_ENDS = """.!?:;"')]»”…。！？।؟"""
 
 
-def _repeated_words(words: Column) -> Column:
+def _may_repeat(word_hashes: Column) -> Column:
+    """Whether two windows have the same hash. Each pass doubles the words that a hash covers."""
+
+    def widen(hashes: Column, width: Column) -> Column:
+        later = F.slice(hashes, width + 1, F.size(hashes))
+        return F.zip_with(hashes, later, lambda left, right: F.xxhash64(left, right))
+
+    widths = F.lit([1 << power for power in range(REPEAT_WINDOW.bit_length() - 1)])
+    return F.size(F.array_distinct(F.aggregate(widths, word_hashes, widen))) < F.size(word_hashes)
+
+
+def _repeated_words(words: Column, hashes: Column) -> Column:
     """How many words lie in a window that the text has more than once."""
 
     def window_at(start: Column) -> Column:
@@ -32,36 +43,40 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda text, at: record(text=text, start=at))
-        total = let(let(F.sort_array(numbered), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), total).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    windows = F.transform(starts, lambda start: record(text=window_at(start), start=start))
+    total = let(let(F.sort_array(windows), repeated_starts), covered)
+    return F.when((F.size(words) > REPEAT_WINDOW) & _may_repeat(hashes), total).otherwise(0)
+
 
-    last_start = F.size(words) - REPEAT_WINDOW
-    windows = F.transform(F.sequence(F.lit(0), last_start), window_at)
-    return F.when(last_start > 0, let(windows, count)).otherwise(0)
+def _ends_a_sentence(line: Column) -> Column:
+    return F.lit(_SENTENCE_ENDS).contains(F.right(F.btrim(line, F.lit(" \t\v\f\r")), F.lit(1)))
 
 
 def text_signals(text: Column) -> Column:
     """A struct of counts for a non-null text. Only lines with a word count as lines."""
 
-    def measure(words: Column, lines: Column) -> Column:
+    def measure(words: Column, hashes: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeated_words(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_repeat_words": _repeated_words(words, hashes),
+            "n_distinct_words": F.size(F.array_distinct(hashes)),
             "n_letterless_words": F.regexp_count(text, F.lit(_LETTERLESS_WORD)),
             "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")),
             "n_exclamations": F.regexp_count(text, F.lit("!")),
             "n_lines": F.size(lines),
-            "n_ended_lines": F.size(F.filter(lines, lambda line: line.rlike(_SENTENCE_END))),
+            "n_ended_lines": F.size(F.filter(lines, _ends_a_sentence)),
         }
         return record(**{name: count.cast("bigint") for name, count in counts.items()})
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words_of(text), lambda words: let(lines, lambda it: measure(words, it)))
+    def with_words(words: Column) -> Column:
+        hashed = F.transform(words, lambda word: F.xxhash64(word))
+        worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        return let(hashed, lambda hashes: let(worded, lambda lines: measure(words, hashes, lines)))
+
+    return let(words_of(text), with_words)
