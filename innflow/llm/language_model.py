@@ -139,13 +139,13 @@ def _mean_change(
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Softmaxes(lexicon.value.shape, lexicon.value.masses, start.value.copy())
-        seen, tokens = np.zeros(len(model.weights), np.int64), 0
+        tokens = 0
         for batch in small_batches(batches):
             features, outputs, _ = lexicon.value.read(Tokens.of(batch["text"]))
-            model.descend(features, outputs, rate, seen)
+            model.descend(features, outputs, rate)
             tokens += len(outputs)
         if tokens:
-            blocks = np.array_split((model.weights - start.value) * tokens, _BLOCKS)
+            blocks = np.array_split((model.weights - start.value).ravel() * tokens, _BLOCKS)
             changes = [block.tobytes() for block in blocks]
             yield pa.record_batch(
                 {"block": np.arange(_BLOCKS), "tokens": [tokens] * _BLOCKS, "change": changes}

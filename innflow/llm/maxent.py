@@ -1,8 +1,9 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax.
 
 An output is a class and a member of it: P(output | history) = P(class | history) * P(member |
-class, history). Each factor's logits are its log prior plus one row of weights per feature. A
-feature finds its row by hashing, so the model's size does not depend on the corpus.
+class, history), and further levels group classes again. Each factor's logits are its log prior plus
+one row of weights per feature. A feature finds its row by hashing, so the model's size does not
+depend on the corpus, and a token touches only a few short rows.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ import numpy as np
 from innflow.llm.words import enumerate_groups
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_MINIBATCH = 4096
+_MINIBATCH = 2048
 
 # A row's first updates are as careful as if it had been seen this often.
 _WARM_START = 400
@@ -20,21 +21,25 @@ _WARM_START = 400
 
 @dataclass(frozen=True)
 class Shape:
-    """``contexts`` lists each feature's distances back: (1, 2) is a trigram and (2,) a skip."""
+    """``levels`` softmaxes of an even ``width``, each with ``2 ** hash_bits`` rows of weights.
+
+    ``contexts`` lists each feature's distances back: (1, 2) is a trigram and (2,) a skip.
+    """
 
     width: int = 32
+    levels: int = 2
     hash_bits: int = 15
     contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
 
     @property
     def outputs(self) -> int:
-        return self.width**2
+        return self.width**self.levels
 
     def zeros(self) -> np.ndarray:
-        return np.zeros((2 << self.hash_bits, self.width), np.float32)
+        return np.zeros((self.levels, 1 << self.hash_bits, self.width), np.float32)
 
     def features(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """A hash per context and token, for texts of these lengths. Histories stay in their text."""
+        """A hash per context and token, for texts of these lengths. No history leaves its text."""
         _, position = enumerate_groups(lengths)
         symbols = symbols.astype(np.uint64) + 1
         hashes = np.empty((len(self.contexts), len(symbols)), np.uint64)
@@ -46,57 +51,74 @@ class Shape:
         return hashes
 
 
-class Softmaxes:
-    """Both factors, for the outputs' prior ``masses``. Zero ``weights`` predict just the prior."""
+class _Factor:
+    """One level: for each class of the level above, a softmax over that class's members."""
 
-    def __init__(self, shape: Shape, masses: np.ndarray, weights: np.ndarray):
-        # An unpickled array has a dtype object of its own, which makes add.at ten times slower.
-        self.shape, self.weights = shape, weights.view(np.float32)
-        by_class = masses.reshape(shape.width, shape.width)
-        # Softmax 0 chooses the class, and softmax 1 + c the member of class c.
-        priors = np.vstack([by_class.sum(axis=1), by_class])
-        priors = (priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
+    def __init__(self, shape: Shape, level: int, masses: np.ndarray, weights: np.ndarray):
+        self._shape, self._weights = shape, weights
+        self._outputs_per_member = shape.width ** (shape.levels - level - 1)
+        members = masses.reshape(-1, shape.width, self._outputs_per_member).sum(axis=2)
+        priors = (members / members.sum(axis=1, keepdims=True)).astype(np.float32)
         self._log_priors = np.log(priors)
-        self._step_scales = 1 / np.sqrt(priors + 1 / shape.outputs)
+        self._step_scales = 1 / np.sqrt(priors + 1e-3)
+        self._seen = np.full(len(weights), _WARM_START)
 
     def _predict(self, features: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For two choices per token: the softmax, its weight rows, probabilities and the truth."""
-        classes, members = np.divmod(outputs, self.shape.width)
-        softmax = np.concatenate([np.zeros_like(classes), classes + 1])
-        hashes = (np.tile(features, 2) + softmax.astype(np.uint64)) * _MULTIPLIER
-        rows = (hashes >> (64 - self.shape.hash_bits)).view(np.int64)
-        rows[:, len(outputs) :] += 1 << self.shape.hash_bits
-        logits = self._log_priors.take(softmax, axis=0)
+        """Per token: its class, its weight rows, all members' probabilities, and its own cell."""
+        classes, members = np.divmod(outputs // self._outputs_per_member, self._shape.width)
+        hashes = (features + classes.astype(np.uint64)) * _MULTIPLIER
+        rows = (hashes >> (64 - self._shape.hash_bits)).view(np.int64)
+        logits = self._log_priors.take(classes, axis=0)
         for feature_rows in rows:
-            logits += self.weights.take(feature_rows, axis=0)
+            logits += self._weights.take(feature_rows, axis=0)
         odds = np.exp(logits.clip(-60, 20, out=logits), out=logits)
         odds /= np.einsum("ij->i", odds)[:, None]
-        return softmax, rows, odds, np.concatenate([classes, members])
+        return classes, rows, odds, np.arange(0, odds.size, self._shape.width) + members
+
+    def probabilities(self, features: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        _, _, probabilities, own_cells = self._predict(features, outputs)
+        return probabilities.take(own_cells)
+
+    def step(self, features: np.ndarray, outputs: np.ndarray, rate: float) -> None:
+        """One gradient step, which shrinks with how often each row has been seen."""
+        classes, rows, gradient, own_cells = self._predict(features, outputs)
+        gradient.ravel()[own_cells] -= 1
+        gradient *= self._step_scales.take(classes, axis=0)
+        before = self._seen.take(rows)
+        np.add.at(self._seen, rows.ravel(), 1)
+        seen = self._seen.take(rows)
+        # The second term keeps a row that fills a minibatch from overshooting.
+        steps = -1 / (np.sqrt(seen) / rate + (seen - before) * len(rows))
+        # Seen as complex numbers, weights are scattered two at a time.
+        pairs = self._weights.view(np.complex64)
+        cells = np.tile(np.arange(pairs.shape[1]), len(outputs))
+        for feature_rows, step in zip(rows, steps.astype(np.float32), strict=True):
+            touched = np.repeat(feature_rows * pairs.shape[1], pairs.shape[1]) + cells
+            np.add.at(pairs.ravel(), touched, (gradient * step[:, None]).view(np.complex64).ravel())
+
+
+class Softmaxes:
+    """All factors, for the outputs' prior ``masses``. Zero ``weights`` predict just the prior."""
+
+    def __init__(self, shape: Shape, masses: np.ndarray, weights: np.ndarray):
+        self.weights = weights
+        self._factors = [_Factor(shape, level, masses, it) for level, it in enumerate(weights)]
 
     def log10_probabilities(self, features: np.ndarray, outputs: np.ndarray) -> np.ndarray:
-        scores = np.empty(len(outputs))
-        for start in range(0, len(outputs), _MINIBATCH):
-            some = slice(start, start + _MINIBATCH)
-            _, _, probabilities, truth = self._predict(features[:, some], outputs[some])
-            chosen = probabilities[np.arange(len(truth)), truth].astype(np.float64)
-            scores[some] = np.log10(chosen).reshape(2, -1).sum(axis=0)
-        return scores
-
-    def descend(
-        self, features: np.ndarray, outputs: np.ndarray, rate: float, seen: np.ndarray
-    ) -> None:
-        """One shuffled pass of gradient steps, which shrink with how often a row was ``seen``."""
+        probabilities = np.ones(len(outputs))
+        for factor in self._factors:
+            for some in _minibatches(len(outputs)):
+                probabilities[some] *= factor.probabilities(features[:, some], outputs[some])
+        return np.log10(probabilities)
+
+    def descend(self, features: np.ndarray, outputs: np.ndarray, rate: float) -> None:
+        """Update the weights in one shuffled pass over the tokens."""
         order = np.random.default_rng(len(outputs)).permutation(len(outputs))
-        cells = np.arange(self.shape.width)
-        for start in range(0, len(order), _MINIBATCH):
-            some = order[start : start + _MINIBATCH]
-            softmax, rows, gradient, truth = self._predict(features[:, some], outputs[some])
-            gradient[np.arange(len(truth)), truth] -= 1
-            gradient *= self._step_scales.take(softmax, axis=0)
-            together = np.bincount(rows.ravel(), minlength=len(seen))
-            seen += together
-            # The second term keeps a row that fills a minibatch from overshooting.
-            steps = -1 / (np.sqrt(seen[rows] + _WARM_START) / rate + together[rows] * len(rows))
-            for feature_rows, step in zip(rows, steps.astype(np.float32), strict=True):
-                touched = (feature_rows * len(cells))[:, None] + cells
-                np.add.at(self.weights.ravel(), touched.ravel(), (gradient * step[:, None]).ravel())
+        features, outputs = features.take(order, axis=1), outputs.take(order)
+        for factor in self._factors:
+            for some in _minibatches(len(outputs)):
+                factor.step(features[:, some], outputs[some], rate)
+
+
+def _minibatches(tokens: int) -> list[slice]:
+    return [slice(start, start + _MINIBATCH) for start in range(0, tokens, _MINIBATCH)]
