@@ -2,37 +2,50 @@
 
 A word that some language knows scores its log frequency in each language. Any other word scores
 the mean over its known n-grams of the greatest length that has any. A language that lacks a known
-feature gets a floor below every stored frequency. A text's language is the one with the best sum.
+feature gets a floor below every possible frequency. A text's language is the one with the best sum.
 
-Frequencies are counted over all labelled texts. The model keeps the ``max_features`` highest, so
-that it can be broadcast and prediction needs no shuffle; rarer words take the n-gram route.
+The model is the stored counts of every word and n-gram. Tasks hold only the commonest words, and
+rarer ones get their counts from a join. The n-grams are broadcast if they are few, and joined
+otherwise. A ``gain`` is a log frequency above the floor in fixed point, so every route and every
+partitioning gives the same sums.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innflow.llm.frequencies import most_frequent
-from innflow.llm.words import BATCH_BYTES, Words, enumerate_groups, hash_strings, small_batches
-from innflow.operators.sizing import collect_config
+from innflow.llm.words import (
+    BATCH_BYTES,
+    Words,
+    enumerate_groups,
+    hash_strings,
+    offsets_of,
+    small_batches,
+)
+from innflow.operators.sizing import collect_config, splittable
 from innflow.tasks import map_batches
 from innflow.workspace import stored
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 
-# Pairs of a feature and a language that a model holds, at 24 bytes each.
-MAX_FEATURES = 500_000
+# Pairs of a feature and a language that tasks hold, at 24 bytes each. No result depends on these.
+HEAD_WORDS = 1 << 18
+BROADCAST_GRAMS = 1 << 21
 
-# How far, in log10, a feature that a language lacks lies below the rarest stored one.
+# How far, in log10, a feature that a language lacks lies below one that was seen once.
 _PENALTY = 0.7
+_FIXED_POINT = 1 << 16
 
 _WHOLE_WORD = 0
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -45,10 +58,8 @@ def _letters() -> Column:
     return F.when(text.rlike(r"\p{L}"), spaced).otherwise("").alias("text")
 
 
-def _features(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words themselves, or their n-grams with a space at both ends: word index and hash."""
-    if order == _WHOLE_WORD:
-        return np.arange(len(words)), hash_strings(words).view(np.int64)
+def _grams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of the words with a space at both ends: each one's word index and hash."""
     edge = " " * (order > 1)
     padded = edge + (edge * 2).join(words.to_numpy(zero_copy_only=False)) + edge
     points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
@@ -69,84 +80,227 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counts.aggregate([([], "count_all")]).to_batches()
 
 
-def _count_features(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for order in range(longest + 1):
-            word, hashes = _features(batch["word"], order)
+        for order in range(1, longest + 1):
+            word, hashes = _grams(batch["word"], order)
             found = pa.table(batch.select(["lang", "count"]).take(word))
-            found = found.append_column("feature", pa.array(hashes))
-            sums = found.group_by(["lang", "feature"], use_threads=False)
-            sums = sums.aggregate([("count", "sum")])
+            found = found.append_column("gram", pa.array(hashes))
+            sums = found.group_by(["lang", "gram"], use_threads=False).aggregate([("count", "sum")])
             yield from sums.append_column("order", pa.repeat(order, len(sums))).to_batches()
 
 
+def _list_grams(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, BATCH_BYTES // 4):
+        words = Words(batch["text"])
+        text, place = enumerate_groups(words.counts)
+        for order in range(1, longest + 1):
+            word, hashes = _grams(words.flat, order)
+            found = batch["row"].take(text[word]), place[word], pa.repeat(order, len(word)), hashes
+            yield pa.record_batch(list(found), ["row", "place", "order", "gram"])
+
+
 @dataclass(frozen=True)
-class LanguageIdentifier:
-    """For each entry, sorted by feature: how far its log frequency in a language tops the floor."""
+class _Gains:
+    """Entries that a task holds, sorted by feature. A feature is here with all its languages."""
 
-    languages: list[str]
-    longest_gram: int
     features: np.ndarray
-    language_numbers: np.ndarray
+    languages: np.ndarray
     gains: np.ndarray
+    n_languages: int
+
+    @classmethod
+    def of(cls, features: np.ndarray, entries: pa.Table, n_languages: int) -> Self:
+        order = np.argsort(features)
+        languages, gains = (entries[name].to_numpy()[order] for name in ("lang", "gain"))
+        return cls(features[order], languages, gains, n_languages)
 
     @cached_property
     def _index(self) -> tuple[pd.Index, np.ndarray, np.ndarray]:
         distinct, firsts, entries = np.unique(self.features, return_index=True, return_counts=True)
         return pd.Index(distinct), firsts, entries
 
-    def score_words(self, words: pa.Array) -> np.ndarray:
+    def means(self, word: np.ndarray, features: np.ndarray, n_words: int) -> np.ndarray:
         """A row per word and a column per language; zeros for a word with no known feature."""
         index, firsts, entries = self._index
-        scores = np.zeros((len(words), len(self.languages)))
-        pending = np.arange(len(words))
-        for order in (_WHOLE_WORD, *range(self.longest_gram, 0, -1)):
-            word, hashes = _features(words.take(pending), order)
-            found = index.get_indexer(hashes)
-            word, found = word[found >= 0], found[found >= 0]
-            known = np.bincount(word, minlength=len(pending))
-            feature, offset = enumerate_groups(entries[found])
-            entry, word = firsts[found][feature] + offset, word[feature]
-            cells = pending[word] * len(self.languages) + self.language_numbers[entry]
-            np.add.at(scores.ravel(), cells, self.gains[entry] / known[word])
-            pending = pending[known == 0]
-        return scores
-
-    def _predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        names = pa.array([*self.languages, UNDETERMINED])
-        if not self.languages:
-            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
-        words = Words(pc.utf8_lower(texts))
-        distinct, codes = words.encoded()
-        text, _ = enumerate_groups(words.counts)
-        by_language = self.score_words(distinct).T
-        sums = np.array([np.bincount(text, scores[codes], len(texts)) for scores in by_language])
-        # Words are not independent, so the evidence grows only with the root of their number.
-        odds = 10.0 ** ((sums - sums.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1)))
-        best = np.where(words.counts > 0, sums.argmax(axis=0), len(self.languages))
-        return names.take(best), (words.counts > 0) / odds.sum(axis=0)
-
-    def identify(self, docs: DataFrame) -> DataFrame:
+        found = index.get_indexer(features)
+        word, found = word[found >= 0], found[found >= 0]
+        feature, offset = enumerate_groups(entries[found])
+        entry = firsts[found][feature] + offset
+        sums = np.zeros((n_words, self.n_languages), np.int64)
+        cells = word[feature] * self.n_languages + self.languages[entry]
+        np.add.at(sums.ravel(), cells, self.gains[entry])
+        return sums // np.maximum(np.bincount(word, minlength=n_words), 1)[:, None]
+
+
+def _sums_per_text(words: Words, codes: np.ndarray, gains: np.ndarray) -> pa.Array:
+    """Per text, a list with each language's sum of the ``gains`` of its distinct words."""
+    text, _ = enumerate_groups(words.counts)
+    sums = np.column_stack([np.bincount(text, it[codes], len(words.counts)) for it in gains.T])
+    offsets = np.arange(len(sums) + 1) * gains.shape[1]
+    return pa.ListArray.from_arrays(offsets, sums.astype(np.int64).ravel())
+
+
+@dataclass(frozen=True)
+class LanguageIdentifier:
+    """Each ``word`` and each ``gram`` with its ``gain`` in every ``lang`` that has it.
+
+    ``lang`` is an index into ``languages``, which begin with the one with the most training texts.
+    """
+
+    languages: list[str]
+    longest_gram: int
+    words: DataFrame
+    grams: DataFrame
+
+    def identify(
+        self, docs: DataFrame, head_words: int = HEAD_WORDS, broadcast_grams: int = BROADCAST_GRAMS
+    ) -> DataFrame:
         """``(doc_id, lang_pred, score)`` for every row, from its whole text and nothing else.
 
         ``score`` is a confidence from 0 to 1. A text that is null or has no letter, and every text
         if nothing was learned, is ``und`` with score 0. Ties go to the language with the most
         training texts. Ids and repeated rows play no part, and further columns are ignored.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        batch_bytes = BATCH_BYTES // (1 + len(self.languages) // 16)
+        texts = docs.select(F.col("doc_id").cast("bigint"), _letters())
+        if not self.languages:
+            verdict = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+            return texts.select("doc_id").withColumns(verdict)
+
+        rows = self._score_common_words(texts, head_words)
+        unseen_words = F.array_join(F.collect_list(F.when(F.isnull("lang"), F.col("word"))), " ")
+        rare = stored(
+            rows.select("row", F.explode("rare").alias("word"))
+            .join(self.words.hint("shuffle_hash"), "word", "left")
+            .groupBy("row", "lang")
+            .agg(F.sum("gain").alias("gain"), unseen_words.alias("text")),
+            "language-rare-words",
+        )
+        unseen = rare.where(F.isnull("lang")).select("row", "text")
+        fits = self.grams.count() <= broadcast_grams
+        backed_off = self._back_off_in_tasks(unseen) if fits else self._back_off_by_join(unseen)
+        known = rare.where(F.isnotnull("lang")).select("row", "lang", "gain")
+        return self._verdicts(rows, known.union(backed_off))
+
+    @property
+    def _batch_bytes(self) -> int:
+        return BATCH_BYTES // (1 + len(self.languages) // 16)
+
+    def _head(self, limit: int) -> _Gains:
+        """At most ``limit`` entries: those of the commonest words, in all their languages."""
+        common = most_frequent(self.words, "count", limit).select(F.xxhash64("word").alias("key"))
+        entries = self.words.join(F.broadcast(common), F.xxhash64("word") == F.col("key"), "semi")
+        entries = entries.withColumn("peak", F.max("count").over(Window.partitionBy("word")))
+        head = most_frequent(entries, "peak", limit)
+
+        def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = hash_strings(batch["word"]).view(np.int64)
+                yield batch.set_column(0, "key", pa.array(keys))
+
+        schema = "key bigint, lang bigint, gain bigint"
+        table = map_batches(head.select("word", "lang", "gain"), hashed, schema).toArrow()
+        return _Gains.of(table["key"].to_numpy(), table, len(self.languages))
+
+    def _score_common_words(self, texts: DataFrame, head_words: int) -> DataFrame:
+        """Each text's ``sums`` without its ``rare`` words, under a unique ``row`` number."""
+        head = texts.sparkSession.sparkContext.broadcast(self._head(head_words))
+        batch_bytes = self._batch_bytes
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, batch_bytes):
-                columns = [batch["doc_id"], *shared.value._predict(batch["text"])]
-                yield pa.record_batch(columns, ["doc_id", "lang_pred", "score"])
+                words = Words(pc.utf8_lower(batch["text"]))
+                distinct, codes = words.encoded()
+                keys = hash_strings(distinct).view(np.int64)
+                gains = head.value.means(np.arange(len(keys)), keys, len(keys))
+                is_rare = ~gains.any(axis=1)[codes]
+                starts = offsets_of(is_rare)[words.offsets]
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"],
+                        "n_words": words.counts.astype(np.int64),
+                        "sums": _sums_per_text(words, codes, gains),
+                        "rare": pa.ListArray.from_arrays(starts, distinct.take(codes[is_rare])),
+                    }
+                )
 
-        texts = docs.select(F.col("doc_id").cast("bigint"), _letters())
-        return map_batches(texts, task, "doc_id bigint, lang_pred string, score double")
+        schema = "doc_id bigint, n_words bigint, sums array<bigint>, rare array<string>"
+        rows = map_batches(texts, task, schema).withColumn("row", F.monotonically_increasing_id())
+        return stored(rows, "language-sums")
+
+    def _back_off_in_tasks(self, unseen: DataFrame) -> DataFrame:
+        """``(row, lang, gain)`` for texts of unseen words, with all n-grams broadcast."""
+        table = self.grams.select("gram", "lang", "gain").toArrow()
+        held = _Gains.of(table["gram"].to_numpy(), table, len(self.languages))
+        grams = unseen.sparkSession.sparkContext.broadcast(held)
+        batch_bytes, longest = self._batch_bytes, self.longest_gram
+
+        def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches, batch_bytes):
+                words = Words(batch["text"])
+                distinct, codes = words.encoded()
+                gains = np.zeros((len(distinct), grams.value.n_languages), np.int64)
+                for order in range(longest, 0, -1):
+                    pending = np.flatnonzero(~gains.any(axis=1))
+                    word, hashes = _grams(distinct.take(pending), order)
+                    gains[pending] = grams.value.means(word, hashes, len(pending))
+                sums = _sums_per_text(words, codes, gains)
+                yield pa.record_batch({"row": batch["row"], "sums": sums})
+
+        sums = map_batches(unseen, task, "row bigint, sums array<bigint>")
+        return sums.select("row", F.posexplode("sums").alias("lang", "gain")).where("gain > 0")
+
+    def _back_off_by_join(self, unseen: DataFrame) -> DataFrame:
+        """The same gains for any number of n-grams. Spark splits the frequent ones' partitions."""
+        counts_once = F.col("lang") == F.min("lang").over(Window.partitionBy("gram"))
+        entries = self.grams.select("gram", "lang", "gain", counts_once.alias("counts_once"))
+        task = partial(_list_grams, longest=self.longest_gram)
+        word = Window.partitionBy("row", "place")
+        mean = F.call_function("div", F.col("gain"), F.sum("known").over(word))
+        return (
+            map_batches(unseen, task, "row bigint, place bigint, order bigint, gram bigint")
+            .join(splittable(entries), "gram")
+            .groupBy("row", "place", "order", "lang")
+            .agg(F.sum("gain").alias("gain"), F.count_if("counts_once").alias("known"))
+            .withColumn("longest", F.max("order").over(word))
+            .where(F.col("order") == F.col("longest"))
+            .select("row", "lang", mean.alias("gain"))
+        )
+
+    def _verdicts(self, rows: DataFrame, further: DataFrame) -> DataFrame:
+        """Add the ``further`` gains to the rows' sums, and name the language with the best."""
+        added = (
+            further.repartition("row")
+            .groupBy("row", "lang")
+            .agg(F.sum("gain").alias("gain"))
+            .groupBy("row")
+            .agg(F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("added"))
+        )
+
+        def total(gain: Column, lang: Column) -> Column:
+            return gain + F.coalesce(F.try_element_at("added", lang.cast("bigint")), F.lit(0))
+
+        def add_odds(odds: Column, gain: Column) -> Column:
+            # Words are not independent, so the evidence grows only with the root of their number.
+            return odds + F.pow(10, (gain - F.col("best")) / _FIXED_POINT / F.sqrt("n_words"))
+
+        place = F.array_position("sums", F.col("best")).cast("int")
+        name, has_words = F.element_at(F.lit(self.languages), place), F.col("n_words") > 0
+        score = 1 / F.aggregate("sums", F.lit(0.0), add_odds)
+        return (
+            rows.join(added, "row", "left")
+            .withColumn("sums", F.transform("sums", total))
+            .withColumn("best", F.array_max("sums"))
+            .select(
+                "doc_id",
+                F.when(has_words, name).otherwise(UNDETERMINED).alias("lang_pred"),
+                F.when(has_words, score).otherwise(0.0).alias("score"),
+            )
+        )
 
 
 def train_language_identifier(
-    docs: DataFrame, longest_gram: int = LONGEST_GRAM, max_features: int = MAX_FEATURES
+    docs: DataFrame, longest_gram: int = LONGEST_GRAM
 ) -> LanguageIdentifier:
     """Learn from the ``text`` of every row whose ``lang`` is not null. Repeats count each time."""
     labelled = docs.where(F.col("lang").isNotNull())
@@ -157,22 +311,23 @@ def train_language_identifier(
     texts = labelled.select(number.alias("lang"), _letters())
     words = map_batches(texts, _count_words, "lang bigint, word string, count_all bigint")
     words = words.groupBy("lang", "word").agg(F.sum("count_all").alias("count"))
-    features = map_batches(
+    words = stored(words.withColumn("order", F.lit(_WHOLE_WORD)), "language-words")
+    grams = map_batches(
         words,
-        partial(_count_features, longest=longest_gram),
-        "lang bigint, feature bigint, count_sum bigint, order bigint",
+        partial(_count_grams, longest=longest_gram),
+        "lang bigint, gram bigint, count_sum bigint, order bigint",
     )
-    counts = features.groupBy("lang", "order", "feature").agg(F.sum("count_sum").alias("count"))
-    counts = stored(counts, "language-features")
+    grams = grams.groupBy("lang", "order", "gram").agg(F.sum("count_sum").alias("count"))
+    grams = stored(grams, "language-grams")
 
-    totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total"))
-    shares = counts.join(F.broadcast(totals), ["lang", "order"]).select(
-        "feature", "lang", (F.col("count") / F.col("total")).alias("share")
-    )
-    kept = most_frequent(shares, "share", max_features).toArrow()
-    kept = kept.sort_by([("feature", "ascending"), ("lang", "ascending")])
-    log_shares = np.log10(kept["share"].to_numpy())
-    gains = log_shares - log_shares.min(initial=0) + _PENALTY
+    counts = words.unionByName(grams, allowMissingColumns=True)
+    totals = np.ones((len(languages), longest_gram + 1), np.int64)
+    for lang, order, total in counts.groupBy("lang", "order").agg(F.sum("count")).collect():
+        totals[lang, order] = total
+    cell = (F.col("lang") * totals.shape[1] + F.col("order")).cast("int")
+    log_share = F.log10(F.col("count") / F.get(F.lit(totals.ravel()), cell))
+    floor = -math.log10(totals.max(initial=1)) - _PENALTY
+    gain = F.rint((log_share - floor) * _FIXED_POINT).cast("bigint")
     return LanguageIdentifier(
-        languages, longest_gram, kept["feature"].to_numpy(), kept["lang"].to_numpy(), gains
+        languages, longest_gram, words.withColumn("gain", gain), grams.withColumn("gain", gain)
     )

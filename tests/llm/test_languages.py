@@ -1,11 +1,59 @@
-import pyarrow as pa
+import math
+import re
+from collections import Counter, defaultdict
+
 import pytest
 
 from innflow.llm import queries
 from innflow.llm.languages import train_language_identifier
-from tests.llm.corpus import documents, in_fold, odd_rows, sample_rows, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    in_fold,
+    odd_rows,
+    sample_rows,
+    split,
+    with_clashing_columns,
+)
 from tests.support import data_set, rows_of
 
+# The whole model in the tasks, and none of it.
+BOUNDS = [{}, {"head_words": 0, "broadcast_grams": 0}]
+
+
+def features(word, order):
+    padded = f" {word} " if order > 1 else word
+    return [padded[at : at + order] for at in range(len(padded) - order + 1)] if order else [word]
+
+
+def letter_runs(text):
+    return re.findall(r"[^\W\d_]+", text.lower())
+
+
+def brute_force(training, texts):
+    sizes = Counter(row[2] for row in training)
+    languages = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
+    counts, totals = defaultdict(Counter), Counter()
+    words = Counter((row[2], word) for row in training for word in letter_runs(row[1]))
+    for (lang, word), times in words.items():
+        for order in range(6):
+            for feature in features(word, order):
+                counts[order, feature][lang] += times
+                totals[order, lang] += times
+    floor = -math.log10(max(totals.values())) - 0.7
+
+    for words in map(letter_runs, texts):
+        sums = dict.fromkeys(languages, 0.0)
+        for word in words:
+            for order in (0, 5, 4, 3, 2, 1):
+                known = [counts[order, it] for it in features(word, order) if (order, it) in counts]
+                for lang, count in (entry for it in known for entry in it.items()):
+                    sums[lang] += (math.log10(count / totals[order, lang]) - floor) / len(known)
+                if known:
+                    break
+        best = max(sums, key=sums.get)
+        odds = (10 ** ((it - sums[best]) / math.sqrt(len(words))) for it in sums.values())
+        yield (best, 1 / sum(odds)) if words else ("und", 0.0)
+
 
 def test_held_out_sample_documents_are_identified(spark):
     found = rows_of(queries.document_languages(spark, data_set("sf0.01")))
@@ -16,21 +64,28 @@ def test_held_out_sample_documents_are_identified(spark):
     assert all(0 <= row[3] <= 1 for row in found)
 
 
-def test_known_words_come_first_and_unknown_ones_back_off(spark):
+@pytest.mark.parametrize("bounds", BOUNDS)
+def test_known_words_come_first_and_unknown_ones_back_off(spark, bounds):
     rows = [(1, "abcde abcde abcdf zzz", "x"), (2, "abcd qrs qrs qrs", "y"), (3, "zzz zzz", None)]
     model = train_language_identifier(documents(spark, rows))
-    scores = model.score_words(pa.array(["abcde", "zzz", "abcd", "qbcde", "mrm", "www"]))
-    assert scores[0, 0] - scores[1, 0] == pytest.approx(0.30103)
-    known_to = [[lang for lang, it in zip("xy", row, strict=True) if it] for row in scores]
-    assert known_to == [["x"], ["x"], ["y"], ["x"], ["y"], []]
-
-
-def test_a_small_model_stays_within_its_bound_and_still_works(spark):
-    rows = sample_rows()
-    model = train_language_identifier(documents(spark, rows[:700]), max_features=2000)
-    assert 1500 < len(model.features) <= 2000
-    found = rows_of(model.identify(documents(spark, rows[700:])))
-    assert sum(got[1] == row[2] for got, row in zip(found, rows[700:], strict=True)) >= 290
+    words = documents(spark, enumerate(["abcde", "zzz", "abcd", "qbcde", "mrm", "www"]))
+    _, languages, scores = zip(*rows_of(model.identify(words, **bounds)), strict=True)
+    odds = [score / (1 - score) for score in scores]
+    assert odds[0] / odds[1] == pytest.approx(2, rel=1e-4)
+    assert "".join(languages) == "xxyxyx"
+    assert min(odds[:5]) > odds[5] == 1
+
+
+def test_results_equal_brute_force_however_little_the_tasks_hold(spark):
+    training = sample_rows()[:300]
+    texts = [" ".join(split(row[1])[3:6]) for row in sample_rows()[300:]]
+    model = train_language_identifier(documents(spark, training))
+    docs = documents(spark, enumerate(texts))
+    usual, *others = (rows_of(model.identify(docs, **it)) for it in [*BOUNDS, {"head_words": 500}])
+    assert others == [usual, usual]
+    languages, scores = zip(*brute_force(training, texts), strict=True)
+    assert tuple(row[1] for row in usual) == languages
+    assert [row[2] for row in usual] == pytest.approx(scores, abs=1e-4)
 
 
 def test_odd_rows_get_defined_results(spark):
