@@ -16,14 +16,15 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.llm.cube import LANDING_UNITS, fly, land
-from innflow.llm.rows import ROW_KEY, row_key, text_or_empty, with_decisions
+from innflow.llm.rows import ROW_KEY, keyed_rows, row_key, text_or_empty, with_decisions
 from innflow.llm.words import word_count
+from innflow.operators.ordering import expand_range, running_totals
 from innflow.operators.shaping import union_all
-from innflow.operators.sizing import broadcast_if_small
+from innflow.operators.sizing import broadcast_if_small, splittable
 from innflow.tasks import ship_package
 from innflow.workspace import stored
 
@@ -57,8 +58,7 @@ def _fly_groups(units: DataFrame, seed: int, level: int) -> DataFrame:
         group = group.sort_by([(name, "ascending") for name in ROW_KEY])
         first_key = [abs(group[name][0].as_py()) for name in ROW_KEY]
         random = np.random.default_rng([seed, level, *first_key])
-        documents = group["rows"].to_numpy().astype(float)
-        totals = documents * group["size"].to_numpy(), documents
+        totals = group["size"].to_numpy().astype(float), np.ones(len(group))
         chances = fly(group["chance"].to_numpy(), *totals, random)
         if group["groups"][0].as_py() == 1:
             chances = land(chances, *totals, random)
@@ -77,7 +77,7 @@ def _balanced_sample(units: DataFrame, most_units: int, group_units: int, seed:
         groups = F.ceil(F.col("source_units") / group_units)
         group = F.pmod(F.xxhash64(*ROW_KEY, F.lit(seed), F.lit(level)), groups)
         grouping = groups.alias("groups"), group.alias("group")
-        units = units.select(*ROW_KEY, "source", "rows", "size", "chance", *grouping)
+        units = units.select(*ROW_KEY, "source", "size", "chance", *grouping)
         flown = _fly_groups(units, seed, level)
         chosen.append(flown.where(F.col("chance") == 1).select(*ROW_KEY))
         if most_units <= group_units:
@@ -87,12 +87,19 @@ def _balanced_sample(units: DataFrame, most_units: int, group_units: int, seed:
         units = units.withColumn("source_units", F.col("groups") * LANDING_UNITS)
 
 
+def _copies_in_turn() -> Column:
+    """The share of a unit's ``copies`` that falls to the ``turn``-th of its ``rows``, from 1."""
+    shared = F.col("copies") + F.col("rows") - F.col("turn")
+    return F.call_function("div", shared, F.col("rows")).cast("int")
+
+
 class Mix:
     """How often each document is taken, for a mix of ``total_share`` times the corpus's words.
 
     A null text has size 0 and a long one counts whole. A null source is a source of its own. A
     source with no words or no weight gets nothing. Rows that agree in id, text and source count
-    each time but are decided together; null ids are no obstacle. Further columns play no part.
+    each time and share their copies evenly, so however many they are, they move their source's
+    total by less than one document. Null ids are no obstacle. Further columns change no count.
     """
 
     def __init__(
@@ -116,24 +123,34 @@ class Mix:
         )
         sources = source_targets(stored(weigh(sources), "mix-sources"), total_share, max_epochs)
         most_units = sources.agg(F.max("source_units")).first()[0] or 0
+        self._has_repeats = not units.where(F.col("rows") > 1).isEmpty()
 
-        rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+        expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("rows")
         lookup = broadcast_if_small(sources.withColumnRenamed("source", "name"))
         units = units.join(lookup, F.col("source").eqNullSafe(F.col("name")))
-        open_units = units.withColumn("chance", rate % 1).where(F.col("chance") > 0)
+        open_units = units.withColumn("chance", expected % 1).where(F.col("chance") > 0)
         extra = _balanced_sample(open_units, most_units, group_units, seed)
         self._units = units.join(extra.withColumn("extra", F.lit(1)), ROW_KEY, "left").withColumn(
-            "copies", (F.floor(rate) + F.coalesce("extra", F.lit(0))).cast("int")
+            "copies", F.floor(expected) + F.coalesce("extra", F.lit(0))
         )
 
     def plan(self) -> DataFrame:
         """``(doc_id, size, source_size, target, taken, copies, source)`` for every row."""
         taken = (F.col("size") * F.col("copies")).alias("taken")
-        each_row = self._units.withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
+        each_row = expand_range(self._units, "turn", F.lit(1), F.col("rows"))
+        each_row = each_row.withColumn("copies", _copies_in_turn())
         return each_row.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
     def documents(self) -> DataFrame:
         """The mixed corpus: each row with all its columns, as often as it is taken."""
-        taken = self._units.where(F.col("copies") > 0).select(*ROW_KEY, "copies")
-        decided = with_decisions(self._docs, taken, "source")
+        taken = self._units.where(F.col("copies") > 0).select(*ROW_KEY, "rows", "copies")
+        keyed, is_repeated = keyed_rows(self._docs, "source"), F.col("rows") > 1
+        decided = with_decisions(keyed, splittable(taken.where(~is_repeated)))
+        decided = decided.select("row", "copies")
+        if self._has_repeats:
+            repeats = with_decisions(keyed, splittable(taken.where(is_repeated)))
+            repeats = repeats.withColumn("unit", F.struct(*ROW_KEY))
+            lot = F.xxhash64(F.col("row").cast("string"))
+            in_turn = running_totals(repeats, "unit", [lot], turn=F.lit(1))
+            decided = decided.union(in_turn.select("row", _copies_in_turn())).where("copies > 0")
         return decided.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

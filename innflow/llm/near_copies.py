@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from innflow.llm.rows import ROW_KEY, row_key, text_or_empty, with_decisions
+from innflow.llm.rows import ROW_KEY, keyed_rows, row_key, text_or_empty, with_decisions
 from innflow.llm.words import Words, enumerate_groups, slices_by_size, small_batches
 from innflow.operators.components import connected_components, least_connected
 from innflow.operators.shaping import union_all
@@ -177,8 +177,8 @@ def drop_near_copies(
     """
     rows = _fingerprints(docs, shingle_words)
     _, firsts = _groups(rows, max_distance)
-    kept = with_decisions(docs, firsts.select("first.*").select(*ROW_KEY))
-    # Dropping repeats sorts the texts, so it is left out where nothing repeats.
+    keyed = keyed_rows(docs)
+    # Repeats go before the shuffle. That sorts the texts, so it is left out where nothing repeats.
     if not rows.groupBy(*ROW_KEY).count().where(F.col("count") > 1).isEmpty():
-        kept = kept.dropDuplicates(ROW_KEY)
-    return kept.select("row.*")
+        keyed = keyed.dropDuplicates(ROW_KEY)
+    return with_decisions(keyed, firsts.select("first.*").select(*ROW_KEY)).select("row.*")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.llm.expressions import with_fields
-from innflow.llm.rows import ROW_KEY, row_key, text_or_empty, with_decisions
+from innflow.llm.rows import text_or_empty
 from innflow.llm.signals import text_signals
 from innflow.workspace import stored
 
@@ -149,8 +149,9 @@ def fit_label_model(
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows that a model fitted on ``docs`` keeps, with all their columns unchanged.
 
-    Measuring a text costs far more than moving it, so verdicts are stored and joined back.
+    Measuring a text costs far more than writing it, so the rows are stored beside their signals.
+    Each text is measured once, and none is shuffled.
     """
-    signals = stored(measure_quality(docs.select(*row_key(), "text")).drop("text"), "signals")
-    kept = fit_label_model(signals, rules).judge(signals).where("kept")
-    return with_decisions(docs, kept.select(*ROW_KEY).distinct()).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    signals = stored(measure_quality(rows).drop("text"), "signals")
+    return fit_label_model(signals, rules).judge(signals).where("kept").select("row.*")

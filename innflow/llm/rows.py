@@ -19,11 +19,14 @@ def row_key(*others: str) -> list[Column]:
     return [F.coalesce("doc_id", digest).alias("row_id"), digest.alias("row_digest")]
 
 
-def with_decisions(docs: DataFrame, decisions: DataFrame, *others: str) -> DataFrame:
-    """Each document whose ``row_key`` is in ``decisions`` as the struct ``row``, beside those.
+def keyed_rows(docs: DataFrame, *others: str) -> DataFrame:
+    """Each document beside its ``row_key``, as a struct ``row`` in which no name can clash."""
+    return docs.select(F.struct("*").alias("row"), *row_key(*others))
 
-    The struct keeps the document's own column names out of the way. The narrow side is hashed,
-    so texts are shuffled once and never sorted.
+
+def with_decisions(keyed: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Those of the ``keyed_rows`` whose key is in ``decisions``, beside their decision.
+
+    The narrow side is hashed, so texts are shuffled once and never sorted.
     """
-    keyed = docs.select(F.struct("*").alias("row"), *row_key(*others))
     return keyed.join(decisions.hint("shuffle_hash"), ROW_KEY)
