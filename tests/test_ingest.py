@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from innflow.operators.ingestion import data_lines
 from innflow.operators.reconciliation import Tolerance, flag_reloads, load_fractions
@@ -68,6 +69,19 @@ def test_every_file_and_line_is_found_however_files_are_cut(land, piece_bytes):
     assert lines == list(enumerate(["zoë", "", "a line longer than a piece", "x\ry", "unended"], 2))
 
 
+def test_a_folder_with_a_third_of_the_files_is_read_by_all_tasks(spark, land):
+    folders = ["hot" if n % 3 == 0 else f"cold/{n % 20}" for n in range(1_800)]
+    texts = {f"{folder}/{n}.csv": "line\n" * (n % 5) for n, folder in enumerate(folders)}
+    landing = land(texts)
+    lines = sorted((name, text.count("\n")) for name, text in texts.items())
+    assert rows_of(landing.inventory(), "object_key", "linecount") == lines
+
+    read = rows_of(landing.texts(), "object_key", F.spark_partition_id())
+    tasks = [task for name, task in read if name.startswith("hot/")]
+    fair_share = len(tasks) / spark.sparkContext.defaultParallelism
+    assert len(tasks) == 600 and max(map(tasks.count, tasks)) < 1.5 * fair_share + 10
+
+
 def test_routes(spark):
     routes = {
         key("SEU_FACT_SALES_3_2024_20240401_001.csv"): ("db_raw.fact_sales", None, False),
