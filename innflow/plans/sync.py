@@ -96,24 +96,16 @@ class EntitySync:
         The tables change only at the end, and all at once.
         """
         entities = [entity_named(name) for name in entity_names]
+        in_tables = [it for it in entities if it.name in source.tables]
         in_responses = [it for it in entities if it.name not in source.tables]
-        staged = stage_responses(source.responses, in_responses, run)
-        raw = staged.where(F.col("record").isNotNull())
-
-        def stage(entity: Entity) -> Load:
-            if entity.name in source.tables:
-                return self._stage(source.tables[entity.name], entity, run)
-            own = raw.where(F.col("entity") == entity.name)
-            found = infer_record_types(own).get(entity.name, StructType())
-            return self._stage(responses.declared_fields(own, entity, "record"), entity, run, found)
-
-        outcomes = responses.request_outcomes(staged.where("is_first"))
-        listed = self.warehouse.table("unanswered_requests")
-        list_unanswered = partial(listed.replace, outcomes.where(responses.is_unanswered()))
-        steps = [*(partial(stage, entity) for entity in entities), list_unanswered]
-        *loads, _ = concurrently(self.warehouse.spark, call, steps)
-        commit(self.warehouse, loads)
-        return listed.read()
+        unanswered = self.warehouse.table("unanswered_requests")
+        steps = [
+            partial(self._stage_responses, source.responses, in_responses, run, unanswered),
+            *(partial(self._stage, source.tables[it.name], it, run) for it in in_tables),
+        ]
+        from_responses, *from_tables = concurrently(self.warehouse.spark, call, steps)
+        commit(self.warehouse, from_responses + from_tables)
+        return unanswered.read()
 
     def load(self, records: DataFrame, entity: Entity, run: SyncRun) -> EntityTable:
         """Load those of one entity's typed records that ``run`` covers."""
@@ -127,6 +119,23 @@ class EntitySync:
         table.append(self._prepared(assign_branch(records, entity, self.registry), entity, as_of))
         return table
 
+    def _stage_responses(
+        self, raw: DataFrame, entities: Sequence[Entity], run: SyncRun, unanswered: Table
+    ) -> list[Load]:
+        """A load per entity from one reading of the responses, whose failures are listed too."""
+        staged = stage_responses(raw, entities, run)
+
+        def stage(entity: Entity) -> Load:
+            own = staged.where(F.col("record").isNotNull() & (F.col("entity") == entity.name))
+            found = infer_record_types(own).get(entity.name, StructType())
+            return self._stage(responses.declared_fields(own, entity, "record"), entity, run, found)
+
+        outcomes = responses.request_outcomes(staged.where("is_first"))
+        list_unanswered = partial(unanswered.replace, outcomes.where(responses.is_unanswered()))
+        steps = [*(partial(stage, entity) for entity in entities), list_unanswered]
+        *loads, _ = concurrently(self.warehouse.spark, call, steps)
+        return loads
+
     def _stage(
         self, records: DataFrame, entity: Entity, run: SyncRun, found: StructType | None = None
     ) -> Load:
