@@ -1,20 +1,24 @@
 """Scoring texts with a maximum-entropy language model that is trained on the corpus.
 
 Tokens are the words, with A-Z lower-cased, and one end token. The commonest tokens are outputs of
-the softmaxes themselves. All others share an output by their ending and divide its probability by
-their counts, leaving a share for unseen words, so the model is a distribution over every token.
+the softmaxes themselves. All others share an output by their ending, below which a tree has a leaf
+for every training token and one for unseen words, so the model is a distribution over every token.
+Each choice on the way to a leaf depends on the preceding tokens as they are spelt. The softmaxes
+also see those tokens' outputs, which tell something even after a word that is rare or new.
 
 Training is iterative parameter mixing: in each step every task descends on its own texts from the
 common weights, and the changes are averaged. Every training token is used once.
 
-Tasks know the counts of a bounded head of the vocabulary. Rarer tokens get their exact counts from
-a join, which has no hot keys because the frequent tokens never enter it.
+Tasks know a bounded head of the vocabulary, and one leaf per output for the rest. Rarer tokens take
+their history to a join, which gives them their exact count and their leaf in the tree of that rest.
+It has no hot keys because the frequent tokens never enter it.
 """
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +29,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.llm.frequencies import most_frequent
-from innflow.llm.maxent import Shape, Softmaxes
+from innflow.llm.maxent import Forks, Shape, Softmaxes, WordTrees
 from innflow.llm.rows import text_or_empty
-from innflow.llm.words import Words, offsets_of, small_batches
+from innflow.llm.words import Words, hash_strings, offsets_of, small_batches
+from innflow.operators.ordering import order_rows
 from innflow.tasks import map_batches
 from innflow.workspace import stored
 
@@ -45,9 +50,12 @@ _ENDING_BYTES = 3
 _BLOCKS = 256
 _FAN_IN = 4096
 
-_SUMS = """
-    doc_id bigint, n_tokens bigint, n_head bigint, log_counts double, log_lift double,
-    rare array<string>
+# Rare tokens are worked on in batches of at least this many, which share the paths to their leaves.
+_RARE_AT_ONCE = 1 << 17
+
+_RARE = "rare array<struct<token: string, history: binary>>"
+_SUMS = f"""
+    doc_id bigint, n_tokens bigint, n_head bigint, log_counts double, log_lift double, {_RARE}
 """
 
 
@@ -72,12 +80,14 @@ class Lexicon:
 
     shape: Shape
     head: pa.Array
-    head_counts: np.ndarray
     output_of_group: np.ndarray
     masses: np.ndarray
+    trees: WordTrees
+    head_leaves: np.ndarray
+    leaf_counts: np.ndarray
 
     def read(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's features, its output, and its count if it is in the head, else 0."""
+        """Each token's features, output and leaf. The leaf for an output's rest has the count 0."""
         own = self.shape.outputs // 2
         ranks = pc.index_in(self.head, tokens.distinct)
         rank = np.full(len(tokens.distinct), -1)
@@ -87,8 +97,44 @@ class Lexicon:
         checksums = np.fromiter(map(zlib.crc32, endings.dictionary.to_pylist()), np.int64)
         by_ending = own + checksums[endings.indices.to_numpy()] % own
         outputs = self.output_of_group[np.where((rank >= 0) & (rank < own), rank, by_ending)]
-        outputs, counts = outputs[tokens.codes], np.append(self.head_counts, 0)[rank][tokens.codes]
-        return self.shape.features(outputs, tokens.lengths), outputs, counts
+        leaves = self.trees.firsts[outputs]
+        leaves[rank >= 0] = self.head_leaves[rank[rank >= 0]]
+        features = self.shape.features(hash_strings(tokens.distinct)[tokens.codes], tokens.lengths)
+        return features, outputs[tokens.codes], leaves[tokens.codes]
+
+    def with_backoff(self, features: np.ndarray, outputs: np.ndarray, tokens: Tokens) -> np.ndarray:
+        """The features, and the same contexts once more over the preceding tokens' outputs."""
+        return np.vstack([features, self.shape.features(outputs, tokens.lengths)])
+
+    def shared_output(self) -> Column:
+        """The output that the ending of ``token`` leads to."""
+        own = self.shape.outputs // 2
+        return F.get(F.lit(self.output_of_group[own:]), _ending_group(own).cast("int"))
+
+
+def _ending_group(groups: int) -> Column:
+    ending = F.substring(F.col("token").cast("binary"), -_ENDING_BYTES, _ENDING_BYTES)
+    return F.crc32(ending) % groups
+
+
+def _rare_lists(tokens: Tokens, features: np.ndarray, is_rare: np.ndarray) -> pa.Array:
+    """Per text, its rare tokens, each with the high halves of its features as ``history``."""
+    at = np.flatnonzero(is_rare)
+    halves = pa.py_buffer((features[:, at].T >> 32).astype("<u4").tobytes())
+    histories = pa.Array.from_buffers(pa.binary(4 * len(features)), len(at), [None, halves])
+    fields = [tokens.distinct.take(tokens.codes[at]), histories.cast(pa.binary())]
+    rare = pa.StructArray.from_arrays(fields, ["token", "history"])
+    return pa.ListArray.from_arrays(at.searchsorted(offsets_of(tokens.lengths)), rare)
+
+
+def _read_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Large batches of the rows of rare tokens, each with the features in its ``history``."""
+    tables = (pa.table(batch) for batch in batches if len(batch))
+    for rows in tables:
+        while len(rows) < _RARE_AT_ONCE and (more := next(tables, None)):
+            rows = pa.concat_tables([rows, more])
+        halves = np.frombuffer(b"".join(rows["history"].to_numpy()), "<u4")
+        yield rows, halves.reshape(len(rows), -1).T.astype(np.uint64) << 32
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,14 +147,13 @@ def _build_lexicon(vocabulary: DataFrame, shape: Shape, head_tokens: int) -> Lex
     """Half of the outputs go to single tokens and half to endings. Classes are frequency bands."""
     own = shape.outputs // 2
     short = vocabulary.where(F.octet_length("token") <= HEAD_TOKEN_BYTES)
-    head = most_frequent(short, "count", head_tokens).toArrow()
-    head = head.sort_by([("count", "descending"), ("token", "ascending")])
+    head = most_frequent(short, "count", head_tokens).withColumn("group", _ending_group(own))
+    head = head.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     tokens, counts = head["token"].combine_chunks(), head["count"].to_numpy()
 
-    ending = F.substring(F.col("token").cast("binary"), -_ENDING_BYTES, _ENDING_BYTES)
     shared = (
         vocabulary.where(~F.col("token").isin(tokens[:own].to_pylist()))
-        .groupBy(F.crc32(ending) % own)
+        .groupBy(_ending_group(own))
         .agg(F.sum(F.col("count") + SMOOTHING))
     )
     masses = np.full(shape.outputs, SMOOTHING)
@@ -116,7 +161,73 @@ def _build_lexicon(vocabulary: DataFrame, shape: Shape, head_tokens: int) -> Lex
     for group, mass in shared.collect():
         masses[own + group] += mass
     by_mass = np.argsort(-masses, kind="stable")
-    return Lexicon(shape, tokens, counts, np.argsort(by_mass), masses[by_mass])
+    output_of_group, masses = np.argsort(by_mass), masses[by_mass]
+
+    ranks = np.arange(len(tokens))
+    outputs = output_of_group[np.where(ranks < own, ranks, own + head["group"].to_numpy())]
+    rests = masses - np.bincount(outputs, counts + SMOOTHING, shape.outputs)
+    with_rest = np.flatnonzero(rests)
+    outputs, leaf_counts = np.append(with_rest, outputs), np.append(0 * with_rest, counts)
+    order = np.argsort(outputs, kind="stable")
+    leaf_masses = np.append(rests[with_rest], counts + SMOOTHING)
+    trees = WordTrees(outputs[order], leaf_masses[order], np.ones_like(order))
+    leaves = np.argsort(order)[len(with_rest) :]
+    return Lexicon(shape, tokens, output_of_group, masses, trees, leaves, leaf_counts[order])
+
+
+def _build_tail(vocabulary: DataFrame, lexicon: Lexicon) -> tuple[DataFrame, WordTrees]:
+    """``(token, count, leaf)`` beyond the head, and trees whose last leaf is for unseen words."""
+    counts = lexicon.leaf_counts[lexicon.head_leaves]
+    is_common = F.col("count") >= int(counts.min()) if len(counts) else F.lit(False)
+    rare = vocabulary.where(~is_common | (F.octet_length("token") > HEAD_TOKEN_BYTES))
+    rare = rare.withColumn("output", lexicon.shared_output())
+    ranked = order_rows(rare, [F.asc("output"), F.desc("count"), F.asc("token")])
+    leaf = (F.col("position") - 1 + F.col("output")).alias("leaf")
+
+    # An output with n occurrences has fewer than sqrt(2n) different counts.
+    runs = rare.groupBy("output", "count").agg(F.count("*")).toArrow()
+    unseen = [(output, 0, 1) for output in range(lexicon.shape.outputs)]
+    runs = np.vstack([np.column_stack([it.to_numpy() for it in runs.columns]), unseen])
+    outputs, counts, words = runs[np.lexsort([-runs[:, 1], runs[:, 0]])].T
+    tail = stored(ranked.select("token", "count", leaf), "rare-tokens")
+    return tail, WordTrees(outputs, counts + SMOOTHING, words)
+
+
+def _learn_head(
+    lexicon: Broadcast, batches: Iterable[pa.RecordBatch], weights: np.ndarray, rate: float
+) -> Iterator[int]:
+    softmaxes = Softmaxes(lexicon.value.shape, lexicon.value.masses, weights[0])
+    forks = Forks(lexicon.value.trees, weights[1])
+    for batch in small_batches(batches):
+        tokens = Tokens.of(batch["text"])
+        features, outputs, leaves = lexicon.value.read(tokens)
+        softmaxes.descend(lexicon.value.with_backoff(features, outputs, tokens), outputs, rate)
+        forks.descend(features, leaves, rate)
+        yield len(outputs)
+
+
+def _learn_tail(
+    trees: Broadcast, batches: Iterable[pa.RecordBatch], weights: np.ndarray, rate: float
+) -> Iterator[int]:
+    forks = Forks(trees.value, weights)
+    for rows, features in _read_rare(batches):
+        forks.descend(features, rows["leaf"].to_numpy(), rate)
+        yield len(rows)
+
+
+def _rare_examples(texts: DataFrame, lexicon: Broadcast, tail: DataFrame) -> DataFrame:
+    """``(step, leaf, history)`` for every occurrence of a token beyond the head."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            tokens = Tokens.of(batch["text"])
+            features, _, leaves = lexicon.value.read(tokens)
+            rare = _rare_lists(tokens, features, lexicon.value.leaf_counts[leaves] == 0)
+            yield pa.record_batch({"step": batch["step"], "rare": rare})
+
+    rare = map_batches(texts, task, f"step bigint, {_RARE}").select("step", F.inline("rare"))
+    placed = rare.join(tail.hint("shuffle_hash"), "token")
+    return stored(placed.select("step", "leaf", "history"), "rare-examples")
 
 
 def _add_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,28 +243,26 @@ def _add_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _mean_change(
-    texts: DataFrame, lexicon: Broadcast, weights: np.ndarray, rate: float
+    examples: DataFrame, learn: Callable[..., Iterator[int]], weights: np.ndarray, rate: float
 ) -> np.ndarray | float:
-    """What descending on each partition of ``texts`` does to the weights, averaged by tokens."""
-    start = texts.sparkSession.sparkContext.broadcast(weights)
+    """What learning from each partition of ``examples`` does to the weights, averaged by tokens.
+
+    ``learn`` updates the weights in place and yields the number of tokens in each batch.
+    """
+    start = examples.sparkSession.sparkContext.broadcast(weights)
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Softmaxes(lexicon.value.shape, lexicon.value.masses, start.value.copy())
-        tokens = 0
-        for batch in small_batches(batches):
-            features, outputs, _ = lexicon.value.read(Tokens.of(batch["text"]))
-            model.descend(features, outputs, rate)
-            tokens += len(outputs)
-        if tokens:
-            blocks = np.array_split((model.weights - start.value).ravel() * tokens, _BLOCKS)
+        own = start.value.copy()
+        if tokens := sum(learn(batches, own, rate)):
+            blocks = np.array_split((own - start.value).ravel() * tokens, _BLOCKS)
             changes = [block.tobytes() for block in blocks]
             yield pa.record_batch(
                 {"block": np.arange(_BLOCKS), "tokens": [tokens] * _BLOCKS, "change": changes}
             )
 
-    sums = map_batches(texts, descend, "block bigint, tokens bigint, change binary")
+    sums = map_batches(examples, descend, "block bigint, tokens bigint, change binary")
     sums = sums.withColumn("shard", F.spark_partition_id().cast("bigint"))
-    shards = texts.rdd.getNumPartitions()
+    shards = examples.rdd.getNumPartitions()
     while shards > 1:
         merged = sums.withColumn("shard", F.floor(F.col("shard") / _FAN_IN))
         sums = map_batches(merged.repartition("shard", "block"), _add_changes, sums.schema)
@@ -164,6 +273,19 @@ def _mean_change(
     return np.concatenate(means).reshape(weights.shape) if means else 0.0
 
 
+def _fit(
+    examples: DataFrame,
+    learn: Callable[..., Iterator[int]],
+    weights: np.ndarray,
+    steps: int,
+    rate: float,
+) -> Broadcast:
+    for step in range(steps):
+        share = examples.where(F.col("step") == step)
+        weights = weights + _mean_change(share, learn, weights, rate / np.sqrt(step + 1))
+    return examples.sparkSession.sparkContext.broadcast(weights)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model. ``vocabulary`` is the stored table of every training token's count."""
@@ -173,6 +295,9 @@ class LanguageModel:
     distinct_tokens: int
     lexicon: Broadcast
     weights: Broadcast
+    tail: DataFrame
+    tail_trees: Broadcast
+    tail_weights: Broadcast
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, n_known, base_score, score)`` for every row.
@@ -184,10 +309,13 @@ class LanguageModel:
         rows = self._score_with_head(docs)
         log_count = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
         rare = (
-            rows.select("row", F.explode("rare").alias("token"))
-            .join(self.vocabulary.hint("shuffle_hash"), "token", "left")
+            self._score_with_tail(rows)
             .groupBy("row")
-            .agg(F.count("count").alias("n_rare"), _exact_sum(log_count).alias("rare_log_counts"))
+            .agg(
+                F.count("count").alias("n_rare"),
+                _exact_sum(log_count).alias("rare_log_counts"),
+                _exact_sum(F.col("lift")).alias("rare_lift"),
+            )
         )
         log_total = np.log10(self.train_tokens + SMOOTHING * (self.distinct_tokens + 1))
         log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0))
@@ -196,7 +324,7 @@ class LanguageModel:
             "n_tokens",
             (F.col("n_head") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
             (log_counts - F.col("n_tokens") * float(log_total)).alias("base_score"),
-            (log_counts + F.col("log_lift")).alias("score"),
+            (log_counts + F.col("log_lift") + F.coalesce("rare_lift", F.lit(0))).alias("score"),
         )
 
     def _score_with_head(self, docs: DataFrame) -> DataFrame:
@@ -204,16 +332,19 @@ class LanguageModel:
         lexicon, weights = self.lexicon, self.weights
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = Softmaxes(lexicon.value.shape, lexicon.value.masses, weights.value)
+            model = Softmaxes(lexicon.value.shape, lexicon.value.masses, weights.value[0])
+            forks = Forks(lexicon.value.trees, weights.value[1])
             log_masses = np.log10(lexicon.value.masses)
             for batch in small_batches(batches):
                 tokens = Tokens.of(batch["text"])
-                features, outputs, counts = lexicon.value.read(tokens)
-                lift = model.log10_probabilities(features, outputs) - log_masses[outputs]
+                features, outputs, leaves = lexicon.value.read(tokens)
+                counts = lexicon.value.leaf_counts[leaves]
+                both = lexicon.value.with_backoff(features, outputs, tokens)
+                lift = model.log10_probabilities(both, outputs) - log_masses[outputs]
+                lift += forks.log10_lifts(features, leaves)
                 starts, in_head = offsets_of(tokens.lengths)[:-1], counts > 0
                 n_head = np.add.reduceat(in_head, starts, dtype=np.int64)
                 log_counts = np.add.reduceat(np.log10(counts + SMOOTHING) * in_head, starts)
-                rare = tokens.distinct.take(tokens.codes[~in_head])
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
@@ -221,7 +352,7 @@ class LanguageModel:
                         "n_head": n_head,
                         "log_counts": log_counts,
                         "log_lift": np.add.reduceat(lift, starts),
-                        "rare": pa.ListArray.from_arrays(offsets_of(tokens.lengths - n_head), rare),
+                        "rare": _rare_lists(tokens, features, ~in_head),
                     }
                 )
 
@@ -229,6 +360,25 @@ class LanguageModel:
         sums = map_batches(texts, task, _SUMS).withColumn("row", F.monotonically_increasing_id())
         return stored(sums, "text-scores")
 
+    def _score_with_tail(self, rows: DataFrame) -> DataFrame:
+        """``(row, count, lift)`` for every ``rare`` token. An unseen one has no count."""
+        trees, weights = self.tail_trees, self.tail_weights
+
+        def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            forks = Forks(trees.value, weights.value)
+            for rare, features in _read_rare(batches):
+                lift = pa.array(forks.log10_lifts(features, rare["leaf"].to_numpy()))
+                yield from rare.select(["row", "count"]).append_column("lift", lift).to_batches()
+
+        output = self.lexicon.value.shared_output().cast("int")
+        leaf = F.coalesce("leaf", F.get(F.lit(trees.value.firsts[1:] - 1), output))
+        placed = (
+            rows.select("row", F.inline("rare"))
+            .join(self.tail.hint("shuffle_hash"), "token", "left")
+            .select("row", "count", "history", leaf.alias("leaf"))
+        )
+        return map_batches(placed, task, "row bigint, count bigint, lift double")
+
 
 def _exact_sum(value: Column) -> Column:
     """A sum in fixed point, which does not depend on the order in which partitions arrive."""
@@ -253,9 +403,11 @@ def train_language_model(
     vocabulary = stored(counts.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
     total, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
     lexicon = spark.sparkContext.broadcast(_build_lexicon(vocabulary, shape, head_tokens))
-    weights = shape.zeros()
-    for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        weights = weights + _mean_change(share, lexicon, weights, rate / np.sqrt(step + 1))
-    trained = spark.sparkContext.broadcast(weights)
-    return LanguageModel(vocabulary, total or 0, distinct, lexicon, trained)
+    tail, trees = _build_tail(vocabulary, lexicon.value)
+    trees = spark.sparkContext.broadcast(trees)
+
+    texts = texts.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(steps)))
+    weights = _fit(texts, partial(_learn_head, lexicon), np.stack([shape.zeros()] * 2), steps, rate)
+    rare = _rare_examples(texts, lexicon, tail)
+    forks = _fit(rare, partial(_learn_tail, trees), shape.zeros(), steps, rate)
+    return LanguageModel(vocabulary, total or 0, distinct, lexicon, weights, tail, trees, forks)

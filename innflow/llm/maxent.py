@@ -4,13 +4,17 @@ An output is a class and a member of it: P(output | history) = P(class | history
 class, history), and further levels group classes again. Each factor's logits are its log prior plus
 one row of weights per feature. A feature finds its row by hashing, so the model's size does not
 depend on the corpus, and a token touches only a few short rows.
+
+An output may stand for many words. A binary tree with a leaf for each of them then goes on from
+there, and its forks are two-way softmaxes on the same features.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from innflow.llm.words import enumerate_groups
+from innflow.llm.words import enumerate_groups, offsets_of
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MINIBATCH = 2048
@@ -120,5 +124,88 @@ class Softmaxes:
                 factor.step(features[:, some], outputs[some], rate)
 
 
+class WordTrees:
+    """A binary tree per output, from runs of so many ``words`` that each have the same mass.
+
+    Runs come in the order of their ``outputs``, and leaves are numbered in that order. Forks are
+    computed from the runs when needed, so trees of any size take little memory.
+    """
+
+    def __init__(self, outputs: np.ndarray, masses: np.ndarray, words: np.ndarray):
+        self.firsts = offsets_of(np.bincount(outputs, words).astype(np.int64))
+        self._run_starts = offsets_of(words).astype(np.float64)
+        self._mass_before = np.append(0, np.cumsum(masses * words))
+
+    def outputs(self, leaves: np.ndarray) -> np.ndarray:
+        return self.firsts.searchsorted(leaves, "right") - 1
+
+    def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each leaf's depth and, per fork above it, its number, prior log odds and turn (±1)."""
+        outputs = self.outputs(leaves)
+        before = self.firsts[outputs] - 1
+        low, high = np.ones_like(before), self.firsts[outputs + 1] - before
+        at, forks = np.arange(len(leaves)), []
+        while not forks or len(at):
+            several = high - low > 1
+            at, low, high = at[several], low[several], high[several]
+            # The geometric mean of the ranks keeps the paths of common words short.
+            cut = np.maximum((np.sqrt(low) * np.sqrt(high)).astype(np.int64), low + 1)
+            ends = before[at] + np.stack([low, cut, high])
+            left, right = np.diff(np.interp(ends, self._run_starts, self._mass_before), axis=0)
+            goes_right = leaves[at] >= ends[1]
+            turns = np.where(goes_right, np.float32(1), np.float32(-1))
+            forks.append((at, cut, np.log(right / left).astype(np.float32), turns))
+            low, high = np.where(goes_right, cut, low), np.where(goes_right, high, cut)
+        owners, *columns = map(np.concatenate, zip(*forks, strict=True))
+        order = np.argsort(owners, kind="stable")
+        return np.bincount(owners, minlength=len(leaves)), *(it[order] for it in columns)
+
+
+class Forks:
+    """The choice of a word within its output. Zero ``weights`` choose by the words' masses."""
+
+    def __init__(self, trees: WordTrees, weights: np.ndarray):
+        # Without the view, an unpickled array's own copy of its type makes np.add.at slow.
+        self._trees, self._weights = trees, weights.view(np.float32).ravel()
+        self._bits = weights.size.bit_length() - 1
+        self._seen = np.full(weights.size, _WARM_START, np.float32)
+
+    def _visits(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple]:
+        """Per minibatch and fork passed: the token, weight cells, prior, log odds and turn."""
+        distinct, codes = np.unique(leaves, return_inverse=True)
+        depths, numbers, priors, turns = self._trees.paths(distinct)
+        starts, outputs = offsets_of(depths), self._trees.outputs(distinct).astype(np.uint64)
+        for some in _minibatches(len(leaves)):
+            own = codes[some]
+            tokens, depth = enumerate_groups(depths[own])
+            forks = starts[own][tokens] + depth
+            hashes = (features[:, some] + outputs[own]) * _MULTIPLIER
+            cells = (hashes >> (64 - self._bits)).view(np.int64).take(tokens, axis=1)
+            cells += numbers.take(forks)
+            cells &= (1 << self._bits) - 1
+            prior = priors.take(forks)
+            logits = (prior + self._weights.take(cells).sum(axis=0)).clip(-60, 60)
+            yield some, tokens, cells, prior, logits, turns.take(forks)
+
+    def log10_lifts(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """How much likelier its history makes each word than its share of its output's mass."""
+        lifts = np.zeros(len(leaves))
+        for some, tokens, _, prior, logits, turns in self._visits(features, leaves):
+            gains = np.log10(1 + np.exp(-turns * prior)) - np.log10(1 + np.exp(-turns * logits))
+            lifts[some] = np.bincount(tokens, gains, len(lifts[some]))
+        return lifts
+
+    def descend(self, features: np.ndarray, leaves: np.ndarray, rate: float) -> None:
+        """Update the weights in one shuffled pass, with steps that shrink like a factor's."""
+        order = np.random.default_rng(len(leaves)).permutation(len(leaves))
+        for _, _, cells, _, logits, turns in self._visits(features.take(order, 1), leaves[order]):
+            before = self._seen.take(cells)
+            np.add.at(self._seen, cells.ravel(), np.float32(1))
+            seen = self._seen.take(cells)
+            errors = turns / (1 + np.exp(turns * logits))
+            steps = errors / (np.sqrt(seen) / np.float32(rate) + (seen - before) * len(cells))
+            np.add.at(self._weights, cells.ravel(), steps.ravel())
+
+
 def _minibatches(tokens: int) -> list[slice]:
     return [slice(start, start + _MINIBATCH) for start in range(0, tokens, _MINIBATCH)]

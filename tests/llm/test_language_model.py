@@ -1,12 +1,13 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from innflow.llm import queries
+from innflow.llm import maxent, queries
 from innflow.llm.language_model import Tokens, train_language_model
 from innflow.llm.maxent import Shape, Softmaxes
 from tests.llm.corpus import (
@@ -74,6 +75,35 @@ def test_word_order_and_skips_are_learned_across_partitions(spark):
     assert right > max(wrong_skip, backwards) + 3
 
 
+@pytest.mark.parametrize("head_tokens", [41, 1000], ids=["joined", "broadcast"])
+def test_words_with_one_ending_differ_as_targets_and_as_history(spark, head_tokens):
+    common = [f"c{n}" for n in range(40)]
+    texts = [" ".join(common * 200), *["c0 singing c1", "c2 ringing c3"] * 60]
+    training = documents(spark, enumerate(texts)).coalesce(1)
+    # A trigram would span a word and the one before it, and so mix the two roles.
+    shape = replace(SMALL, contexts=((1,), (2,), (3,)))
+    model = train_language_model(training, shape, head_tokens=head_tokens)
+    assert ("singing" in model.lexicon.value.head.to_pylist()) == (head_tokens > 41)
+
+    # The gap is longer than any context, so each pair differs in one of the two roles only.
+    gap = " c9 c9 c9 "
+    forms = ["c0 {}" + gap + "c2 {}" + gap, gap + "{} c1" + gap + "{} c3" + gap]
+    pairs = [("singing", "ringing"), ("ringing", "singing")]
+    probes = documents(spark, enumerate(form.format(*it) for form in forms for it in pairs))
+    scores = [score for _, score in rows_of(model.score(probes), "doc_id", "score")]
+    assert scores[0] > scores[1] + 0.02 and scores[2] > scores[3] + 0.02
+
+
+def test_the_words_of_an_output_form_a_distribution_for_any_weights():
+    outputs, masses, words = np.array([[0, 1, 1, 1], [7, 90, 3, 1], [1, 2, 40, 5000]])
+    weights = np.random.default_rng(1).normal(size=SMALL.zeros().shape).astype(np.float32)
+    history = SMALL.features(np.array([5, 9, 2, 7]), np.array([4]))[:, [3] * words.sum()]
+    forks = maxent.Forks(maxent.WordTrees(outputs, masses, words), weights)
+    lifts = forks.log10_lifts(history, np.arange(words.sum()))
+    totals = np.bincount(outputs.repeat(words), masses.repeat(words) * 10**lifts)
+    assert totals == pytest.approx([7, 5300], 1e-5)
+
+
 def test_outputs_form_a_distribution_for_any_weights():
     pick = np.random.default_rng(1)
     weights = pick.normal(size=SMALL.zeros().shape).astype(np.float32)
