@@ -18,9 +18,11 @@ PLACEHOLDER_WORDS = "example sample dummy fake test placeholder changeme your in
 # Published prefixes of cloud, code-hosting, chat and payment keys, and of JSON web tokens.
 KEY_PREFIXES = "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- sk_live_ sk- hf_ eyJ"
 
-# What leads from a name to its value.
-ASSIGNMENT = r"""[:=]>?[ \t]{0,3}+["'`]?+"""
+# What leads from a name to its value, at the start of a candidate's match.
+LEAD = r"""^["'`]?+[ \t]*+(?:[:=]>?[ \t]*+)?+["'`]?+"""
 
+_ASSIGNMENT = r"[:=]>?[ \t]*+"
+_QUOTES = "\"'`"
 _ARMOUR = r"-----{} [A-Z ]{{0,30}}PRIVATE KEY(?: BLOCK)?-----"
 _PRIVATE_KEY = (
     _ARMOUR.format("BEGIN")
@@ -29,8 +31,7 @@ _PRIVATE_KEY = (
 _QUOTED_VALUE = r"""(?<=["'`])(?!\w++://)[^\s"'`]{6,}+"""
 _PLAIN_VALUE = r"""(?!\w*+:?//)(?:(?!@[\w-]{1,63}+[.:/]\w|&\w{1,63}+=)[^\s"'`,;]){6,}+"""
 _LONG_RUN = r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w+/-]{8,}+)*+(?:={1,2}+(?![\w\"']))?"
-
-CANDIDATE = f"{_PRIVATE_KEY}|{ASSIGNMENT}(?!-----)(?:{_QUOTED_VALUE}|{_PLAIN_VALUE})|{_LONG_RUN}"
+_VALUE = f"[{_QUOTES}]?+(?!-----)(?:{_QUOTED_VALUE}|{_PLAIN_VALUE})"
 
 NEIGHBOUR_CHARS = 48
 DICTIONARY_WORDS = 4096
@@ -48,6 +49,31 @@ def any_word(words: Iterable[str]) -> str:
     return "".join(branches)
 
 
+def _quoted_phrase(unless: str) -> str:
+    """A quote and all up to its partner in the same line, if ``unless`` matches nowhere in it."""
+    phrases = (
+        rf"{it}(?!\w++://)(?:(?!{unless})(?:\\.|[^{it}\r\n])){{6,}}+(?={it})" for it in _QUOTES
+    )
+    return f"(?:{'|'.join(phrases)})"
+
+
+def _candidate_pattern() -> str:
+    """Private keys, assigned values, long runs, quoted phrases and words after a credential word.
+
+    The last two give way to a candidate inside them, which would be lost among harmless text.
+    """
+    evident = f"{_PRIVATE_KEY}|{_ASSIGNMENT}{_VALUE}|{_LONG_RUN}"
+    name = f"(?:(?<![a-z])|(?=[A-Z]))(?i:{any_word(CREDENTIAL_WORDS.split())})"
+    named = rf"(?=[ \t:={_QUOTES}])(?<={name})"
+    word = rf"[ \t]++(?![:=]|\S*?(?:{evident})){_VALUE}"
+    passphrase = rf"[{_QUOTES}]?+[ \t]*+(?:{_ASSIGNMENT})?+{_quoted_phrase(evident)}"
+    phrase = _ASSIGNMENT + _quoted_phrase(f"{evident}|{named}(?:{passphrase}|{word})")
+    return f"{named}(?:{passphrase}|{word})|{phrase}|{evident}"
+
+
+CANDIDATE = _candidate_pattern()
+
+
 def learn_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
     """At most ``size`` words of 4 to 16 lower-case letters: those in the most documents."""
     words = F.regexp_extract_all("text", F.lit(r"(?<!\S)[a-z]{4,16}+(?!\S)"), 0)
@@ -61,6 +87,7 @@ def candidate_features(
 ) -> Column:
     """An array of numbers for a candidate, the text on both sides of it, and its file's path."""
     length = F.greatest(F.length(value), F.lit(1))
+    before = F.regexp_replace(before, r"[ \t]{2,}+", " ")
     before, after = F.right(before, F.lit(NEIGHBOUR_CHARS)), F.left(after, F.lit(NEIGHBOUR_CHARS))
     credential, identifier, placeholder = (
         any_word(it.split()) for it in (CREDENTIAL_WORDS, IDENTIFIER_WORDS, PLACEHOLDER_WORDS)
@@ -86,5 +113,6 @@ def candidate_features(
         before.rlike(rf"(?i){credential}\W*\z|://[^\s/]+:\z"),
         before.rlike(rf"(?i)(?<![a-z]){identifier}\W*\z"),
         F.concat_ws(" ", before, after).rlike(rf"(?i)(?<![\w.]){placeholder}(?![\w.])"),
+        F.regexp_count(value, F.lit(r"[ \t]++")),
     ]
     return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))

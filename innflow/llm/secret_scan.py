@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from innflow.functions.columns import record
 from innflow.llm.expressions import prefix_sums
 from innflow.llm.secret_features import (
-    ASSIGNMENT,
     CANDIDATE,
+    LEAD,
     candidate_features,
     learn_dictionary,
 )
@@ -83,8 +83,8 @@ class SecretScanner:
         text, matches, gaps = F.col("row.text"), F.col("matches"), F.col("gaps")
 
         def candidate(match: Column, at: Column) -> Column:
-            lead = F.regexp_extract(match, f"^{ASSIGNMENT}", 0)
-            value = F.regexp_replace(match, f"^{ASSIGNMENT}", "")
+            lead = F.regexp_extract(match, LEAD, 0)
+            value = F.regexp_replace(match, LEAD, "")
             return record(before=F.concat(gaps[at], lead), value=value, after=gaps[at + 1])
 
         def features(it: Column, at: Column) -> Column:

@@ -86,7 +86,10 @@ def seed_findings(spark: SparkSession, dictionary: Sequence[str], per_form: int
     masked = F.repeat(draw.choice("xX*0."), draw.number(8, 36))
     variable = draw.choice(["${API_KEY}", "$TOKEN", "<password>", "{{secret}}", "[REDACTED]"])
     compound = F.replace(F.concat_ws(" ", *words[:4]), F.lit(" "), draw.choice(["", *"_-/."]))
+    phrase = F.array_join(F.slice(F.array(*words), 1, draw.number(2, 5)), " ")
     unknown_word = F.regexp_replace(F.lower(key), "[0-9]", "e")
+    unknown_words = F.regexp_replace(F.left(unknown_word, F.length(phrase)), "(.{5}).(?=.)", "$1 ")
+    phrase = draw.either(phrase, F.initcap(phrase), unknown_words)
 
     def form(
         is_secret: bool, value: Column, before: Column, path: Column = parts["any_path"]
@@ -114,5 +117,9 @@ def seed_findings(spark: SparkSession, dictionary: Sequence[str], per_form: int
         form(False, draw.either(words[0], F.initcap(words[0]), stand_in), anywhere),
         form(False, draw.either(unknown_word, F.upper(unknown_word), parts["weak"]), unnamed),
         form(False, F.concat(draw.number(10**5, 10**9), draw.choice(["", ".0", "-01"])), unnamed),
+        form(True, phrase, credential, draw.choice(_OTHER_PATHS)),
+        form(False, phrase, unnamed),
+        form(False, F.concat_ws(" ", stand_in, phrase), credential),
+        form(False, F.concat(words[0], draw.choice(".:!?)")), anywhere),
     ]
     return parts.select(row_per(forms))
