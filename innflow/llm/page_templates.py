@@ -196,12 +196,15 @@ def _article_blocks(page: Page, main: int, fixed: Collection[int]) -> list[Block
     return expected if fits else own
 
 
-def main_text(page: Page, template: Template | None) -> str:
+def main_text(page: Page, template: Template | None, layout: Template | None = None) -> str:
     """What the page puts into the template's main slot, with its headline if that stands before.
 
     A page that has no template, leaves the slot empty or has its article elsewhere is its own.
+    The template of its minor ``layout`` refines the host's, unless that layout is just its copies.
     """
     main, fixed = (template.main, set(template.fixed)) if template else (ROOT, set())
+    if layout:
+        main, fixed = layout.main, fixed.union(layout.fixed)
     blocks = _article_blocks(page, main, fixed)
 
     # Where neither the headline nor most blocks vary, the host's pages are copies of one article,
@@ -209,6 +212,8 @@ def main_text(page: Page, template: Template | None) -> str:
     headlines = [block for block in blocks if block.element.tag == "h1"]
     mostly_fixed = 2 * sum(block.key in fixed for block in blocks) > len(blocks)
     are_copies = mostly_fixed and all(block.key in fixed for block in headlines)
+    if are_copies and layout:
+        return main_text(page, template)
     kept = [block for block in blocks if are_copies or block.key not in fixed]
     if kept and not headlines:
         before = (it for it in page.blocks if it.position < kept[0].position)

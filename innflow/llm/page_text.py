@@ -9,10 +9,12 @@
 
 Vectors are compared by a sum of hashes, which is added up on the map side, so no step gathers the
 pages of a host. A host has at most ``1 / min_share`` times as many frequent tokens as its average
-page has tokens, which bounds its template.
+page has tokens, which bounds its template. Pages with markup that recurs but is not that frequent
+are grouped by it, and each such layout is deduced like a host of its own, until none is left.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +31,7 @@ from innflow.llm.page_templates import (
     main_text,
     split_by_element,
 )
-from innflow.llm.page_tokens import read_page
+from innflow.llm.page_tokens import START, read_page
 from innflow.operators.sizing import broadcast_if_small, splittable
 from innflow.tasks import Record, map_records
 from innflow.workspace import stored
@@ -50,16 +52,20 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), pattern, 1)).alias("host")
 
 
+def _page() -> Column:
+    return F.xxhash64("page_id", "url", "html").alias("page")
+
+
 def _outline(pages: Iterator[Record]) -> Iterator[Record]:
     for row in pages:
         page = read_page(row.pop("html"))
         yield row | {"sequence": page.tokens, "tokens": describe_tokens(page)}
 
 
-def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per host, its ``classes`` with their ``support`` and their ``members`` in page order."""
+def _recurring_tokens(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """Per host, the totals of the tokens in ``min_pages`` pages, and whether each is frequent."""
     cell = F.xxhash64("page", "occurrences").cast("decimal(20, 0)")
-    tokens = (
+    return (
         outlines.select("host", "page", F.inline("tokens"))
         .groupBy("host", "key")
         .agg(
@@ -70,11 +76,28 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
         )
         .where(F.col("support") >= min_pages)
         .join(splittable(outlines.groupBy("host").count()), "host")
-        .where(F.col("support") >= min_share * F.col("count"))
+        .withColumn("frequent", F.col("support") >= min(min_share, 1) * F.col("count"))
     )
+
+
+def _minor_layouts(outlines: DataFrame, markup: DataFrame) -> DataFrame:
+    """The outlines with any of this ``markup``, under the host ``<host>/<its commonest key>``."""
+    layouts = (
+        outlines.select("host", "page", F.explode("tokens.key").alias("key"))
+        .join(broadcast_if_small(markup.select("host", "key", "support")), ["host", "key"])
+        .groupBy("host", "page")
+        .agg(F.max(F.struct("support", "key"))["key"].alias("key"))
+    )
+    placed = outlines.join(splittable(layouts), ["host", "page"])
+    return placed.withColumn("host", F.concat_ws("/", "host", "key")).drop("key")
+
+
+def _frequent_classes(tokens: DataFrame) -> DataFrame:
+    """Per host, its ``classes`` with their ``support`` and their ``members`` in page order."""
     placed = F.struct("position", F.struct(*Token._fields).alias("token"))
     return (
-        tokens.groupBy("host", "support", "vector")
+        tokens.where("frequent")
+        .groupBy("host", "support", "vector")
         .agg(F.sort_array(F.collect_list(placed))["token"].alias("members"))
         .groupBy("host")
         .agg(F.sort_array(F.collect_list(F.struct("support", "members"))).alias("classes"))
@@ -101,8 +124,8 @@ def _deduce(hosts: Iterator[Record]) -> Iterator[Record]:
 
 def _extract(pages: Iterator[Record]) -> Iterator[Record]:
     for row in pages:
-        template = row["template"] and Template(**row["template"])
-        text = main_text(read_page(row["html"]), template)
+        template, layout = (row[it] and Template(**row[it]) for it in ("template", "layout"))
+        text = main_text(read_page(row["html"]), template, layout)
         yield {"page_id": row["page_id"], "url": row["url"], "text": text}
 
 
@@ -114,13 +137,42 @@ def _hosted(pages: DataFrame) -> DataFrame:
 def deduce_templates(
     pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
 ) -> DataFrame:
-    """``(host, template)`` for the hosts with enough pages. Only pages with markup count."""
+    """``(host, page, template)`` for the hosts with enough pages. Only pages with markup count.
+
+    A host's own template has a null ``page``. That of a minor layout has a row for each of its
+    pages, under the page's fingerprint.
+    """
     known = _hosted(pages).where((F.col("host") != "") & (F.col("html") != ""))
-    numbered = known.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html")
+    numbered = known.select("host", _page(), "html")
     schema = f"host string, page bigint, sequence array<bigint>, tokens array<{_TOKEN}>"
     outlines = stored(map_records(numbered, _outline, StructType.fromDDL(schema)), "page-outlines")
-    classes = stored(_frequent_classes(outlines, min_pages, min_share), "token-classes")
+    tokens = stored(_recurring_tokens(outlines, min_pages, min_share), "page-tokens")
+    no_page = F.lit(None).cast("bigint").alias("page")
+    of_hosts = _templates(outlines, tokens).select("host", no_page, "template")
+
+    # A layout has under ``min_share`` of the pages that it is taken from, so passes are few.
+    is_markup = (F.col("key").bitwiseAND(3) == START) & F.col("parent").isNotNull()
+    passes = []
+    while not (markup := tokens.where(is_markup & ~F.col("frequent"))).isEmpty():
+        outlines = stored(_minor_layouts(outlines, markup), "page-outlines")
+        tokens = stored(_recurring_tokens(outlines, min_pages, min_share), "page-tokens")
+        templates = broadcast_if_small(_templates(outlines, tokens))
+        passes.append(outlines.select("host", "page").join(templates, "host"))
+    if not passes:
+        return of_hosts
+    main = F.max_by("template.main", F.length("host")).alias("main")
+    fixed = F.sort_array(F.flatten(F.collect_set("template.fixed"))).alias("fixed")
+    of_pages = (
+        reduce(DataFrame.union, passes)
+        .groupBy(F.substring_index("host", "/", 1).alias("site"), "page")
+        .agg(F.struct(main, fixed).alias("template"))
+    )
+    return stored(of_hosts.union(of_pages), "templates")
+
 
+def _templates(outlines: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``(host, template)`` from the frequent ones of the ``tokens``."""
+    classes = stored(_frequent_classes(tokens), "token-classes")
     keys = classes.select("host", F.transform("classes", lambda it: it.members.key).alias("keys"))
     checked = outlines.select("host", "sequence").join(broadcast_if_small(keys), "host")
     breaks = (
@@ -142,6 +194,13 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     URL is null, has no host or has one without a template is its own template. Ids play no part,
     repeated rows get the same text, and further columns are ignored.
     """
-    joined = _hosted(pages).join(broadcast_if_small(templates), "host", "left")
+    of_hosts = templates.where(F.col("page").isNull()).drop("page")
+    of_pages = templates.where(F.col("page").isNotNull()).withColumnRenamed("template", "layout")
+    joined = (
+        _hosted(pages)
+        .select("*", _page())
+        .join(broadcast_if_small(of_hosts), "host", "left")
+        .join(broadcast_if_small(of_pages), ["host", "page"], "left")
+    )
     schema = StructType.fromDDL("page_id bigint, url string, text string")
     return map_records(joined, _extract, schema)

@@ -66,6 +66,20 @@ def test_templates_remove_what_markup_does_not_name(spark):
     assert [text for _, _, text in extract(spark, rows)] == expected
 
 
+def test_layouts_with_a_small_share_of_their_host_lose_their_notices(spark):
+    usual = '<div class="news"><h1>{}</h1><p>Share this story.</p><p>{}</p><p>{}</p></div>'
+    minor = '<div class="blog"><h1>{}</h1><p>Views are our own.</p><p>{}</p><p>{}</p></div>'
+    nested = minor.replace("</h1>", '</h1><div class="z">From the archive.</div>')
+    quoting = usual.replace("<p>{}</p></div>", "<blockquote>{}</blockquote></div>")
+    rows, expected = [], []
+    for n, layout in enumerate([usual] * 500 + [minor] * 45 + [nested] * 4 + [quoting] * 4):
+        seed = -9000 if layout == quoting else n
+        blocks = [prose(seed, 6), prose(seed + 1000, 30), prose(seed + 2000, 30)]
+        rows.append((n, f"https://large.example/{n}", layout.format(*blocks)))
+        expected.append(" ".join(blocks))
+    assert [text for _, _, text in extract(spark, rows)] == expected
+
+
 def test_odd_rows_get_defined_texts(spark):
     copy, long = "<h1>Same</h1><p>Same text</p>", prose(1, 40_000)
     rows = [(1, None, "<p>No address"), (2, "nonsense", None), (3, "http://a.example", "")]
