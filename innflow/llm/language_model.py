@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.llm.frequencies import most_frequent
-from innflow.llm.maxent import Forks, Shape, Softmaxes, WordTrees
+from innflow.llm.maxent import Forks, Shape, Softmaxes, WordTrees, aligned_copy
 from innflow.llm.rows import text_or_empty
 from innflow.llm.words import Words, hash_strings, offsets_of, small_batches
 from innflow.operators.ordering import order_rows
@@ -50,6 +50,10 @@ _ENDING_BYTES = 3
 _BLOCKS = 256
 _FAN_IN = 4096
 
+# A task's weight changes are as large as the model, however little it has read. So where there are
+# more partitions than cores, a task learns from up to this many before it sends them.
+_PARTITIONS_PER_TASK = 8
+
 # Rare tokens are worked on in batches of at least this many, which share the paths to their leaves.
 _RARE_AT_ONCE = 1 << 17
 
@@ -242,17 +246,24 @@ def _add_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([{"block": block, **sums, "shard": shard}])
 
 
+def _learning_tasks(examples: DataFrame) -> int:
+    """As few tasks as keep every core busy, none with more than its share of partitions."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    partitions = max(examples.rdd.getNumPartitions(), 1)
+    return min(partitions, cores * -(-partitions // (cores * _PARTITIONS_PER_TASK)))
+
+
 def _mean_change(
     examples: DataFrame, learn: Callable[..., Iterator[int]], weights: np.ndarray, rate: float
 ) -> np.ndarray | float:
-    """What learning from each partition of ``examples`` does to the weights, averaged by tokens.
+    """What each task's learning from its ``examples`` does to the weights, averaged by tokens.
 
     ``learn`` updates the weights in place and yields the number of tokens in each batch.
     """
     start = examples.sparkSession.sparkContext.broadcast(weights)
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = start.value.copy()
+        own = aligned_copy(start.value)
         if tokens := sum(learn(batches, own, rate)):
             blocks = np.array_split((own - start.value).ravel() * tokens, _BLOCKS)
             changes = [block.tobytes() for block in blocks]
@@ -260,9 +271,10 @@ def _mean_change(
                 {"block": np.arange(_BLOCKS), "tokens": [tokens] * _BLOCKS, "change": changes}
             )
 
+    shards = _learning_tasks(examples)
+    examples = examples.coalesce(shards)
     sums = map_batches(examples, descend, "block bigint, tokens bigint, change binary")
     sums = sums.withColumn("shard", F.spark_partition_id().cast("bigint"))
-    shards = examples.rdd.getNumPartitions()
     while shards > 1:
         merged = sums.withColumn("shard", F.floor(F.col("shard") / _FAN_IN))
         sums = map_batches(merged.repartition("shard", "block"), _add_changes, sums.schema)
@@ -332,8 +344,9 @@ class LanguageModel:
         lexicon, weights = self.lexicon, self.weights
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = Softmaxes(lexicon.value.shape, lexicon.value.masses, weights.value[0])
-            forks = Forks(lexicon.value.trees, weights.value[1])
+            own = aligned_copy(weights.value)
+            model = Softmaxes(lexicon.value.shape, lexicon.value.masses, own[0])
+            forks = Forks(lexicon.value.trees, own[1])
             log_masses = np.log10(lexicon.value.masses)
             for batch in small_batches(batches):
                 tokens = Tokens.of(batch["text"])

@@ -11,6 +11,7 @@ there, and its forks are two-way softmaxes on the same features.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -19,9 +20,17 @@ from innflow.llm.words import enumerate_groups, offsets_of
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MINIBATCH = 2048
 
+# Gradients are added up in blocks of this many rows, which stay in the processor's cache.
+_BLOCK_ROWS = 1024
+_CACHE_LINE_BYTES = 128
+
 # A row's first updates are as careful as if it had been seen this often.
 _WARM_START = 400
 
+# Trees with at most this many leaves keep all their paths, at about 100 bytes a leaf.
+_KEPT_LEAVES = 300_000
+_LEAVES_AT_ONCE = 1 << 14
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -44,13 +53,15 @@ class Shape:
 
     def features(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A hash per context and token, for texts of these lengths. No history leaves its text."""
-        _, position = enumerate_groups(lengths)
-        symbols = symbols.astype(np.uint64) + 1
+        symbols, starts = symbols.astype(np.uint64) + 1, offsets_of(lengths)
         hashes = np.empty((len(self.contexts), len(symbols)), np.uint64)
         for number, distances in enumerate(self.contexts):
             hashes[number] = (number + 1) << 32
             for distance in distances:
-                hashes[number] += np.roll(symbols, distance) * (position >= distance)
+                texts, position = enumerate_groups(np.minimum(lengths, distance))
+                earlier = np.roll(symbols, distance)
+                earlier[starts[texts] + position] = 0
+                hashes[number] += earlier
                 hashes[number] *= _MULTIPLIER
         return hashes
 
@@ -68,7 +79,7 @@ class _Factor:
         self._seen = np.full(len(weights), _WARM_START)
 
     def _predict(self, features: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per token: its class, its weight rows, all members' probabilities, and its own cell."""
+        """Per token: its class, its weight rows, all members' odds, their sum and its own cell."""
         classes, members = np.divmod(outputs // self._outputs_per_member, self._shape.width)
         hashes = (features + classes.astype(np.uint64)) * _MULTIPLIER
         rows = (hashes >> (64 - self._shape.hash_bits)).view(np.int64)
@@ -76,29 +87,65 @@ class _Factor:
         for feature_rows in rows:
             logits += self._weights.take(feature_rows, axis=0)
         odds = np.exp(logits.clip(-60, 20, out=logits), out=logits)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return classes, rows, odds, np.arange(0, odds.size, self._shape.width) + members
+        own_cells = np.arange(0, odds.size, self._shape.width) + members
+        return classes, rows, odds, np.einsum("ij->i", odds), own_cells
 
     def probabilities(self, features: np.ndarray, outputs: np.ndarray) -> np.ndarray:
-        _, _, probabilities, own_cells = self._predict(features, outputs)
-        return probabilities.take(own_cells)
+        _, _, odds, sums, own_cells = self._predict(features, outputs)
+        return odds.take(own_cells) / sums
 
     def step(self, features: np.ndarray, outputs: np.ndarray, rate: float) -> None:
         """One gradient step, which shrinks with how often each row has been seen."""
-        classes, rows, gradient, own_cells = self._predict(features, outputs)
+        classes, rows, gradient, sums, own_cells = self._predict(features, outputs)
+        gradient /= sums[:, None]
         gradient.ravel()[own_cells] -= 1
         gradient *= self._step_scales.take(classes, axis=0)
-        before = self._seen.take(rows)
-        np.add.at(self._seen, rows.ravel(), 1)
-        seen = self._seen.take(rows)
+        touched, uses, tokens = _tokens_by_row(rows)
+        self._seen[touched] = seen = self._seen.take(touched) + uses
         # The second term keeps a row that fills a minibatch from overshooting.
-        steps = -1 / (np.sqrt(seen) / rate + (seen - before) * len(rows))
-        # Seen as complex numbers, weights are scattered two at a time.
-        pairs = self._weights.view(np.complex64)
-        cells = np.tile(np.arange(pairs.shape[1]), len(outputs))
-        for feature_rows, step in zip(rows, steps.astype(np.float32), strict=True):
-            touched = np.repeat(feature_rows * pairs.shape[1], pairs.shape[1]) + cells
-            np.add.at(pairs.ravel(), touched, (gradient * step[:, None]).view(np.complex64).ravel())
+        steps = -1 / (np.sqrt(seen) / rate + uses * len(rows))
+        _add_to_rows(self._weights, touched, uses, steps.astype(np.float32), tokens, gradient)
+
+
+def _tokens_by_row(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A minibatch's distinct rows, how often each is used, and by which tokens, row after row."""
+    token_bits, feature_bits = ((size - 1).bit_length() for size in reversed(rows.shape))
+    keys = (rows << feature_bits | np.arange(len(rows))[:, None]) << token_bits
+    keys |= np.arange(rows.shape[1])
+    keys = np.sort(keys.astype(np.uint32) if keys.max() < 1 << 32 else keys, axis=None)
+    ordered = keys >> feature_bits + token_bits
+    bounds = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
+    tokens = keys & (1 << token_bits) - 1
+    return ordered.take(bounds[:-1]).astype(np.int64), np.diff(bounds), tokens.astype(np.int64)
+
+
+def _add_to_rows(
+    weights: np.ndarray,
+    rows: np.ndarray,
+    uses: np.ndarray,
+    steps: np.ndarray,
+    tokens: np.ndarray,
+    gradient: np.ndarray,
+) -> None:
+    """Add to each row its step times the gradient of each of its tokens, in their order.
+
+    Rows with about as many uses are filled up with zeros to a dense block. Summing that is much
+    faster than scattering single weights.
+    """
+    gradient = np.vstack([gradient, np.zeros_like(gradient[0])])
+    whole_rows = weights.view(f"V{weights[0].nbytes}").ravel()
+    starts, doublings = offsets_of(uses), np.frexp((uses - 1).astype(np.float32))[1]
+    for doubling in np.flatnonzero(np.bincount(doublings)).tolist():
+        alike, turn = np.flatnonzero(doublings == doubling), np.arange(1 << doubling)[:, None]
+        users = tokens.take(starts.take(alike) + turn, mode="clip")
+        users[turn >= uses.take(alike)] = len(gradient) - 1
+        own, own_steps = rows.take(alike), steps.take(alike)
+        for some in _minibatches(len(alike), max(_BLOCK_ROWS >> doubling, 1)):
+            block = gradient.take(users[:, some], axis=0)
+            block *= own_steps[some].repeat(weights.shape[1]).reshape(block.shape[1:])
+            block[0] += weights.take(own[some], axis=0)
+            sums = block.sum(axis=0) if doubling else block[0]
+            whole_rows.put(own[some], sums.view(whole_rows.dtype))
 
 
 class Softmaxes:
@@ -118,10 +165,10 @@ class Softmaxes:
     def descend(self, features: np.ndarray, outputs: np.ndarray, rate: float) -> None:
         """Update the weights in one shuffled pass over the tokens."""
         order = np.random.default_rng(len(outputs)).permutation(len(outputs))
-        features, outputs = features.take(order, axis=1), outputs.take(order)
+        shuffled, outputs = [hashes.take(order) for hashes in features], outputs.take(order)
         for factor in self._factors:
             for some in _minibatches(len(outputs)):
-                factor.step(features[:, some], outputs[some], rate)
+                factor.step(np.array([hashes[some] for hashes in shuffled]), outputs[some], rate)
 
 
 class WordTrees:
@@ -153,13 +200,28 @@ class WordTrees:
             ends = before[at] + np.stack([low, cut, high])
             left, right = np.diff(np.interp(ends, self._run_starts, self._mass_before), axis=0)
             goes_right = leaves[at] >= ends[1]
-            turns = np.where(goes_right, np.float32(1), np.float32(-1))
-            forks.append((at, cut, np.log(right / left).astype(np.float32), turns))
+            turns = np.where(goes_right, np.int8(1), np.int8(-1))
+            forks.append((at, cut.astype(np.int32), np.log(right / left).astype(np.float32), turns))
             low, high = np.where(goes_right, cut, low), np.where(goes_right, high, cut)
         owners, *columns = map(np.concatenate, zip(*forks, strict=True))
         order = np.argsort(owners, kind="stable")
         return np.bincount(owners, minlength=len(leaves)), *(it[order] for it in columns)
 
+    def shared_paths(self, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each leaf's index among some distinct ones, and their ``outputs`` and ``paths``."""
+        if self.firsts[-1] <= _KEPT_LEAVES:
+            return leaves, *self._all_paths
+        distinct, codes = np.unique(leaves, return_inverse=True)
+        return codes, *self._outputs_and_paths(distinct)
+
+    @cached_property
+    def _all_paths(self) -> tuple[np.ndarray, ...]:
+        return self._outputs_and_paths(np.arange(self.firsts[-1]))
+
+    def _outputs_and_paths(self, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+        parts = np.array_split(leaves, len(leaves) // _LEAVES_AT_ONCE + 1)
+        return self.outputs(leaves), *map(np.concatenate, zip(*map(self.paths, parts), strict=True))
+
 
 class Forks:
     """The choice of a word within its output. Zero ``weights`` choose by the words' masses."""
@@ -172,20 +234,21 @@ class Forks:
 
     def _visits(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple]:
         """Per minibatch and fork passed: the token, weight cells, prior, log odds and turn."""
-        distinct, codes = np.unique(leaves, return_inverse=True)
-        depths, numbers, priors, turns = self._trees.paths(distinct)
-        starts, outputs = offsets_of(depths), self._trees.outputs(distinct).astype(np.uint64)
+        codes, outputs, depths, numbers, priors, turns = self._trees.shared_paths(leaves)
+        starts, outputs = offsets_of(depths), outputs.astype(np.uint64)
         for some in _minibatches(len(leaves)):
             own = codes[some]
-            tokens, depth = enumerate_groups(depths[own])
-            forks = starts[own][tokens] + depth
+            passed = depths.take(own)
+            tokens = np.arange(len(own)).repeat(passed)
+            forks = (starts.take(own) - offsets_of(passed)[:-1]).take(tokens)
+            forks += np.arange(len(forks))
             hashes = (features[:, some] + outputs[own]) * _MULTIPLIER
             cells = (hashes >> (64 - self._bits)).view(np.int64).take(tokens, axis=1)
-            cells += numbers.take(forks)
+            cells += numbers.take(forks).astype(np.int64)
             cells &= (1 << self._bits) - 1
             prior = priors.take(forks)
             logits = (prior + self._weights.take(cells).sum(axis=0)).clip(-60, 60)
-            yield some, tokens, cells, prior, logits, turns.take(forks)
+            yield some, tokens, cells, prior, logits, turns.take(forks).astype(np.float32)
 
     def log10_lifts(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """How much likelier its history makes each word than its share of its output's mass."""
@@ -207,5 +270,13 @@ class Forks:
             np.add.at(self._weights, cells.ravel(), steps.ravel())
 
 
-def _minibatches(tokens: int) -> list[slice]:
-    return [slice(start, start + _MINIBATCH) for start in range(0, tokens, _MINIBATCH)]
+def aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that a row of weights spans as few as it can."""
+    memory = np.empty(weights.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(weights.shape, np.float32, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+    copy[:] = weights
+    return copy
+
+
+def _minibatches(items: int, size: int = _MINIBATCH) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, items, size)]

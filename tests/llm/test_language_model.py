@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from innflow.llm import maxent, queries
+from innflow.llm import language_model, maxent, queries
 from innflow.llm.language_model import Tokens, train_language_model
 from innflow.llm.maxent import Shape, Softmaxes
 from tests.llm.corpus import (
@@ -94,6 +94,46 @@ def test_words_with_one_ending_differ_as_targets_and_as_history(spark, head_toke
     assert scores[0] > scores[1] + 0.02 and scores[2] > scores[3] + 0.02
 
 
+def test_small_partitions_share_one_set_of_weight_changes_and_lose_no_row(spark):
+    context = spark.sparkContext
+    cores, senders, rows = context.defaultParallelism, *map(context.accumulator, (0, 0))
+
+    def learn(batches, weights, rate):
+        senders.add(1)
+        weights += rate
+        for batch in batches:
+            rows.add(len(batch))
+            yield len(batch)
+
+    examples = spark.range(0, 100 * cores, numPartitions=5 * cores).selectExpr("id % 1 AS step")
+    weights = language_model._fit(examples, learn, SMALL.zeros(), steps=1, rate=0.5)
+    assert (senders.value, rows.value) == (cores, 100 * cores)
+    assert (weights.value == 0.5).all()
+
+
+@pytest.mark.parametrize("tokens", [1, 7, 2048])
+def test_updates_in_blocks_equal_updates_one_by_one(tokens):
+    pick = np.random.default_rng(tokens)
+    rows = pick.zipf(1.3, (6, tokens)) % 4096
+    weights, gradient = (pick.normal(size=(n, 8)).astype(np.float32) for n in (4096, tokens))
+    steps, expected = pick.random(4096, np.float32), weights.copy()
+    np.add.at(expected, rows, gradient * steps[rows, None])
+    touched, uses, users = maxent._tokens_by_row(rows)
+    maxent._add_to_rows(weights, touched, uses, steps[touched], users, gradient)
+    assert np.array_equal(weights, expected)
+
+
+def test_kept_paths_give_the_lifts_of_computed_ones(monkeypatch):
+    pick = np.random.default_rng(1)
+    trees = maxent.WordTrees(*np.array([[0, 1, 1, 2], [7, 90, 3, 1], [1, 2, 40, 40_000]]))
+    forks = maxent.Forks(trees, pick.normal(size=SMALL.zeros().shape).astype(np.float32))
+    leaves = np.append(np.arange(50), pick.integers(40_043, size=5000))
+    history = SMALL.features(leaves, np.array([1, 2, len(leaves) - 3]))
+    kept = forks.log10_lifts(history, leaves)
+    monkeypatch.setattr(maxent, "_KEPT_LEAVES", 0)
+    assert np.array_equal(forks.log10_lifts(history, leaves), kept)
+
+
 def test_the_words_of_an_output_form_a_distribution_for_any_weights():
     outputs, masses, words = np.array([[0, 1, 1, 1], [7, 90, 3, 1], [1, 2, 40, 5000]])
     weights = np.random.default_rng(1).normal(size=SMALL.zeros().shape).astype(np.float32)
