@@ -14,6 +14,7 @@ from innflow.functions.documents import ANY_OBJECT, json_type, split_document
 from innflow.functions.text import sorted_list
 from innflow.operators.entities import Entity
 from innflow.operators.versions import latest_per_key
+from innflow.session import limit_arrow_batches
 from innflow.tasks import ship_package
 
 HTTP_OK = 200
@@ -29,6 +30,7 @@ def succeeded() -> Column:
 def _with_records(responses: DataFrame, body: Column, verbatim: bool = False) -> DataFrame:
     """Add ``readable`` and ``records`` through a generator, so that each body is split once."""
     ship_package(responses.sparkSession)
+    limit_arrow_batches(responses.sparkSession)
     return responses.select("*", row_per([split_document(body, F.col("entity"), verbatim)]))
 
 

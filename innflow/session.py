@@ -6,6 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The JVM and the Python worker each hold several copies of a batch, all outside the heap.
+ARROW_BATCH_BYTES = 4 << 20
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,6 +38,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on send rows to Python in small batches, unless the session names its own size.
+
+    Spark reads the size when a query runs, so it cannot be set for one frame alone. A larger row
+    still travels whole.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
