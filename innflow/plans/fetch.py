@@ -46,7 +46,7 @@ class Source:
 
         Raises ``FetchFailed`` if a request never succeeded.
         """
-        landed = self.warehouse.table("fetched", uuid.uuid4().hex)
+        landed = self.warehouse.table("fetched", uuid.uuid4().hex, large_rows=True)
         attempts = self.retry.attempts
         landed.replace(
             scan_entities(requests, registry, self.transport, self.retry, self.connections)

@@ -14,6 +14,16 @@ from innflow.sources.layers import Rewrite
 
 _CATALOG = "catalog:"
 
+# Spark reads thousands of rows at once whatever their size, but never past the end of a row group.
+# The writer has to look at its size often, since a run of short rows says nothing about the next.
+_LARGE_ROW_OPTIONS = {
+    "parquet.block.size": 2 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+    # The writer would hold each row group's least and greatest value until the file ends.
+    "parquet.column.statistics.enabled": False,
+}
+
 
 class MissingTable(LookupError):
     """An input table does not exist."""
@@ -69,11 +79,19 @@ class Table:
     written to. Text partition columns do not tell null from ``''``; both read back as ``''``.
 
     Rows are written as they lie. Where they go to many partitions, pass them ``for_writing``.
+    With ``large_rows``, such as whole documents, they are written and read a few at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        large_rows: bool = False,
+    ):
         self.spark = spark
         self.partition_by = tuple(partition_by)
+        self._options = _LARGE_ROW_OPTIONS if large_rows else {}
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._schemas = Journal(spark, f"{self.path}.schema")
@@ -178,6 +196,7 @@ class Table:
     def _writer(self, rows: DataFrame, depth: int = 0) -> DataFrameWriter:
         """A writer for the folder that lies ``depth`` partition columns down."""
         writer = rows.drop(*self.partition_by[:depth]).write.partitionBy(*self.partition_by[depth:])
+        writer = writer.options(**self._options)
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
     def _swap_partitions(self, rows: DataFrame) -> None:
@@ -216,8 +235,10 @@ class Warehouse:
             raise ValueError(f"empty name in {names}")
         return "/".join([self.root, *map(safe_name, names)])
 
-    def table(self, *names: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(*names), partition_by)
+    def table(
+        self, *names: str, partition_by: Sequence[str] = (), large_rows: bool = False
+    ) -> Table:
+        return Table(self.spark, self.path(*names), partition_by, large_rows)
 
     def keyed_table(
         self, *names: str, keys: Sequence[str], combine: Rewrite | None = None

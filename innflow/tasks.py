@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from innflow.session import ARROW_BATCH_BYTES
+
 Record = dict[str, Any]
 
 _BATCH_ROWS = 10_000
-_BATCH_CHARACTERS = 16 << 20
 
 _shipping_lock = threading.Lock()
 
@@ -60,7 +61,7 @@ def map_records(
         for result in task(row for batch in batches for row in batch.to_pylist()):
             results.append(result)
             characters += sum(len(it) for it in result.values() if isinstance(it, str | bytes))
-            if len(results) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
+            if len(results) >= _BATCH_ROWS or characters >= ARROW_BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(results, arrow_schema)
                 results, characters = [], 0
         if results:

@@ -1,12 +1,14 @@
 """Fetching and loading entities. All tokens and records are made up for the tests."""
 
 import json
+import random
 from collections import Counter
 from datetime import date
 from decimal import Decimal
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -328,6 +330,21 @@ def test_a_large_window_lands_page_by_page(spark, warehouse):
     assert rows_of(document_counts(pages, ["planned_id"]), "id_count") == [(3,), (3,)]
 
 
+def test_long_pages_land_in_small_row_groups_even_after_many_empty_ones(spark, warehouse):
+    def transport(request, _):
+        page = int(request.cursor or 0)
+        rates = [{"Id": str(page), "Name": random.Random(page).randbytes(100_000).hex()}]
+        body = json.dumps({"Rates": rates} if page >= 200 else {})
+        return 200, body, str(page + 1) if page < 259 else None
+
+    registry = branches(spark)
+    requests = extraction_grid(registry, [RATES], SyncRun(NOW))
+    pages = Source(transport, warehouse, connections=1).fetch(requests, registry)
+    [file] = map(pq.read_metadata, data_files(warehouse.path("fetched")))
+    assert max(file.row_group(n).total_byte_size for n in range(file.num_row_groups)) < 5 << 20
+    assert rows_of(document_counts(pages, ["planned_id"]), "id_count") == [(60,), (60,)]
+
+
 def test_a_field_is_read_from_whichever_column_it_went_to(spark, tmp_path):
     old = answers(spark, "Bills", {"H1": [{"ID": "x", "Id": "a", "Number": 3, "Id__2": "y"}]})
     new = answers(spark, "Bills", {"H1": [{"Id": "b", "Number": "003", "batch_no": 0}]})
