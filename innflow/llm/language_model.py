@@ -78,6 +78,28 @@ class Tokens(NamedTuple):
         return cls(words.counts + 1, codes, pa.concat_arrays([distinct, pa.array([_END])]))
 
 
+class HeadIndex:
+    """Finds tokens in the head by their hashes, without a pass over the head for every batch."""
+
+    def __init__(self, head: pa.Array):
+        hashes = hash_strings(head)
+        self._head, self._ranks = head, np.argsort(hashes).astype(np.int32)
+        self._hashes = hashes[self._ranks]
+
+    def ranks(self, tokens: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each token's place in the head, or -1. Where hashes are equal, the spelling decides."""
+        ranks, order = np.full(len(tokens), -1), np.argsort(hashes)
+        if not len(self._head):
+            return ranks
+        places = self._hashes[:-1].searchsorted(hashes := hashes[order])
+        is_found = self._hashes[places] == hashes
+        ranks[order[is_found]] = self._ranks[places[is_found]]
+        spelt = self._head.take(pa.array(ranks, mask=ranks < 0))
+        if len(mistaken := pc.indices_nonzero(pc.not_equal(spelt, tokens)).to_numpy()):
+            ranks[mistaken] = pc.index_in(tokens.take(mistaken), self._head).fill_null(-1)
+        return ranks
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The head of the vocabulary, commonest first, and how tokens map to the model's outputs."""
@@ -89,13 +111,12 @@ class Lexicon:
     trees: WordTrees
     head_leaves: np.ndarray
     leaf_counts: np.ndarray
+    index: HeadIndex
 
     def read(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's features, output and leaf. The leaf for an output's rest has the count 0."""
-        own = self.shape.outputs // 2
-        ranks = pc.index_in(self.head, tokens.distinct)
-        rank = np.full(len(tokens.distinct), -1)
-        rank[ranks.drop_null().to_numpy()] = pc.indices_nonzero(ranks.is_valid()).to_numpy()
+        own, hashes = self.shape.outputs // 2, hash_strings(tokens.distinct)
+        rank = self.index.ranks(tokens.distinct, hashes)
         spelt = tokens.distinct.cast(pa.binary())
         endings = pc.binary_slice(spelt, -_ENDING_BYTES, 1 << 31).dictionary_encode()
         checksums = np.fromiter(map(zlib.crc32, endings.dictionary.to_pylist()), np.int64)
@@ -103,7 +124,7 @@ class Lexicon:
         outputs = self.output_of_group[np.where((rank >= 0) & (rank < own), rank, by_ending)]
         leaves = self.trees.firsts[outputs]
         leaves[rank >= 0] = self.head_leaves[rank[rank >= 0]]
-        features = self.shape.features(hash_strings(tokens.distinct)[tokens.codes], tokens.lengths)
+        features = self.shape.features(hashes[tokens.codes], tokens.lengths)
         return features, outputs[tokens.codes], leaves[tokens.codes]
 
     def with_backoff(self, features: np.ndarray, outputs: np.ndarray, tokens: Tokens) -> np.ndarray:
@@ -176,7 +197,8 @@ def _build_lexicon(vocabulary: DataFrame, shape: Shape, head_tokens: int) -> Lex
     leaf_masses = np.append(rests[with_rest], counts + SMOOTHING)
     trees = WordTrees(outputs[order], leaf_masses[order], np.ones_like(order))
     leaves = np.argsort(order)[len(with_rest) :]
-    return Lexicon(shape, tokens, output_of_group, masses, trees, leaves, leaf_counts[order])
+    index = HeadIndex(tokens)
+    return Lexicon(shape, tokens, output_of_group, masses, trees, leaves, leaf_counts[order], index)
 
 
 def _build_tail(vocabulary: DataFrame, lexicon: Lexicon) -> tuple[DataFrame, WordTrees]:

@@ -22,8 +22,12 @@ _MINIBATCH = 2048
 
 # Gradients are added up in blocks of this many rows, which stay in the processor's cache.
 _BLOCK_ROWS = 1024
+_HASHES_AT_ONCE = 1 << 13
 _CACHE_LINE_BYTES = 128
 
+# Rows with at most this many uses in a minibatch, which are nearly all, need no filling with zeros.
+_SINGLE_TURNS = 4
+
 # A row's first updates are as careful as if it had been seen this often.
 _WARM_START = 400
 
@@ -31,6 +35,9 @@ _WARM_START = 400
 _KEPT_LEAVES = 300_000
 _LEAVES_AT_ONCE = 1 << 14
 
+# A fork on a path: its number, negated where the path turns left, and its prior log odds.
+_FORK = np.dtype([("way", np.int32), ("prior", np.float32)])
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -71,52 +78,84 @@ class _Factor:
 
     def __init__(self, shape: Shape, level: int, masses: np.ndarray, weights: np.ndarray):
         self._shape, self._weights = shape, weights
-        self._outputs_per_member = shape.width ** (shape.levels - level - 1)
-        members = masses.reshape(-1, shape.width, self._outputs_per_member).sum(axis=2)
+        outputs_per_member = shape.width ** (shape.levels - level - 1)
+        choices = np.arange(shape.outputs) // outputs_per_member
+        self._classes, self._members = np.divmod(choices, shape.width)
+        members = masses.reshape(-1, shape.width, outputs_per_member).sum(axis=2)
         priors = (members / members.sum(axis=1, keepdims=True)).astype(np.float32)
         self._log_priors = np.log(priors)
         self._step_scales = 1 / np.sqrt(priors + 1e-3)
-        self._seen = np.full(len(weights), _WARM_START)
-
-    def _predict(self, features: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per token: its class, its weight rows, all members' odds, their sum and its own cell."""
-        classes, members = np.divmod(outputs // self._outputs_per_member, self._shape.width)
-        hashes = (features + classes.astype(np.uint64)) * _MULTIPLIER
-        rows = (hashes >> (64 - self._shape.hash_bits)).view(np.int64)
+        self._seen = np.full(len(weights), _WARM_START, np.float64)
+
+    def rows(self, features: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        """The row of weights for each feature and token, in as few bytes as can number them."""
+        rows = np.empty(features.shape, np.min_scalar_type(len(self._weights) - 1))
+        for some in _minibatches(len(outputs), _HASHES_AT_ONCE):
+            classes = self._classes.take(outputs[some]).view(np.uint64)
+            for feature, feature_rows in zip(features[:, some], rows[:, some], strict=True):
+                hashes = feature + classes
+                hashes *= _MULTIPLIER
+                hashes >>= 64 - self._shape.hash_bits
+                feature_rows[:] = hashes
+        return rows
+
+    def _predict(self, rows: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per token: its class, all members' odds, their sum and its own cell."""
+        classes = self._classes.take(outputs)
         logits = self._log_priors.take(classes, axis=0)
         for feature_rows in rows:
             logits += self._weights.take(feature_rows, axis=0)
         odds = np.exp(logits.clip(-60, 20, out=logits), out=logits)
-        own_cells = np.arange(0, odds.size, self._shape.width) + members
-        return classes, rows, odds, np.einsum("ij->i", odds), own_cells
+        own_cells = np.arange(0, odds.size, self._shape.width) + self._members.take(outputs)
+        return classes, odds, np.einsum("ij->i", odds), own_cells
 
-    def probabilities(self, features: np.ndarray, outputs: np.ndarray) -> np.ndarray:
-        _, _, odds, sums, own_cells = self._predict(features, outputs)
+    def probabilities(self, rows: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        _, odds, sums, own_cells = self._predict(rows, outputs)
         return odds.take(own_cells) / sums
 
-    def step(self, features: np.ndarray, outputs: np.ndarray, rate: float) -> None:
+    def step(self, rows: np.ndarray, outputs: np.ndarray, rate: float) -> None:
         """One gradient step, which shrinks with how often each row has been seen."""
-        classes, rows, gradient, sums, own_cells = self._predict(features, outputs)
+        classes, gradient, sums, own_cells = self._predict(rows, outputs)
         gradient /= sums[:, None]
         gradient.ravel()[own_cells] -= 1
         gradient *= self._step_scales.take(classes, axis=0)
-        touched, uses, tokens = _tokens_by_row(rows)
+        touched, uses, turns = _tokens_by_row(rows)
         self._seen[touched] = seen = self._seen.take(touched) + uses
         # The second term keeps a row that fills a minibatch from overshooting.
         steps = -1 / (np.sqrt(seen) / rate + uses * len(rows))
-        _add_to_rows(self._weights, touched, uses, steps.astype(np.float32), tokens, gradient)
+        _add_to_rows(self._weights, touched, uses, steps.astype(np.float32), turns, gradient)
+
+
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """How to sort non-negative integers. Numpy needs no comparisons for two bytes at a time."""
+    largest = int(values.max())
+    order = values.astype(np.uint16 if largest >> 8 else np.uint8).argsort(kind="stable")
+    return order.take(_stable_order(values.take(order) >> 16)) if largest >> 16 else order
+
 
+def _tokens_by_row(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A minibatch's distinct rows, busiest first, how often each is used, and by which tokens.
 
-def _tokens_by_row(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A minibatch's distinct rows, how often each is used, and by which tokens, row after row."""
-    token_bits, feature_bits = ((size - 1).bit_length() for size in reversed(rows.shape))
-    keys = (rows << feature_bits | np.arange(len(rows))[:, None]) << token_bits
-    keys |= np.arange(rows.shape[1])
-    keys = np.sort(keys.astype(np.uint32) if keys.max() < 1 << 32 else keys, axis=None)
-    ordered = keys >> feature_bits + token_bits
+    Tokens come in turns: every row's first, then the second of the rows that have one, and so on.
+    Late turns concern few rows, so several share an array. Its -1 marks a row that has run out.
+    """
+    order = _stable_order(rows.ravel())
+    ordered, tokens = rows.take(order), order - order // rows.shape[1] * rows.shape[1]
     bounds = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
-    tokens = keys & (1 << token_bits) - 1
-    return ordered.take(bounds[:-1]).astype(np.int64), np.diff(bounds), tokens.astype(np.int64)
+    uses = bounds[1:] - bounds[:-1]
+    busiest = _stable_order(uses.max() - uses)
+    starts, uses = bounds.take(busiest), uses.take(busiest)
+    turns, turn, busy = [], 0, len(uses)
+    while busy := np.count_nonzero(uses[:busy] > turn):
+        if turn < _SINGLE_TURNS:
+            users = tokens[turn:].take(starts[None, :busy])
+        else:
+            several = np.arange(turn, 2 * turn)[:, None]
+            users = tokens.take(starts[:busy] + several, mode="clip")
+            users[several >= uses[:busy]] = -1
+        turns.append(users)
+        turn += len(users)
+    return ordered.take(starts).astype(np.int64), uses, turns
 
 
 def _add_to_rows(
@@ -124,28 +163,36 @@ def _add_to_rows(
     rows: np.ndarray,
     uses: np.ndarray,
     steps: np.ndarray,
-    tokens: np.ndarray,
+    turns: list[np.ndarray],
     gradient: np.ndarray,
 ) -> None:
     """Add to each row its step times the gradient of each of its tokens, in their order.
 
-    Rows with about as many uses are filled up with zeros to a dense block. Summing that is much
-    faster than scattering single weights.
+    A block of rows is read once, takes all its turns and is written once. That is much faster than
+    scattering single weights.
     """
     gradient = np.vstack([gradient, np.zeros_like(gradient[0])])
     whole_rows = weights.view(f"V{weights[0].nbytes}").ravel()
-    starts, doublings = offsets_of(uses), np.frexp((uses - 1).astype(np.float32))[1]
-    for doubling in np.flatnonzero(np.bincount(doublings)).tolist():
-        alike, turn = np.flatnonzero(doublings == doubling), np.arange(1 << doubling)[:, None]
-        users = tokens.take(starts.take(alike) + turn, mode="clip")
-        users[turn >= uses.take(alike)] = len(gradient) - 1
-        own, own_steps = rows.take(alike), steps.take(alike)
-        for some in _minibatches(len(alike), max(_BLOCK_ROWS >> doubling, 1)):
-            block = gradient.take(users[:, some], axis=0)
-            block *= own_steps[some].repeat(weights.shape[1]).reshape(block.shape[1:])
-            block[0] += weights.take(own[some], axis=0)
-            sums = block.sum(axis=0) if doubling else block[0]
-            whole_rows.put(own[some], sums.view(whole_rows.dtype))
+    for some in _minibatches(len(rows), _BLOCK_ROWS):
+        block = weights.take(rows[some], axis=0)
+        scales = steps[some].repeat(weights.shape[1]).reshape(block.shape)
+        turns_left = int(uses[some.start])
+        for users in turns:
+            _add_scaled(block, gradient.take(users[:, some], axis=0), scales)
+            if (turns_left := turns_left - len(users)) <= 0:
+                break
+        whole_rows.put(rows[some], block.view(whole_rows.dtype))
+
+
+def _add_scaled(block: np.ndarray, gradients: np.ndarray, scales: np.ndarray) -> None:
+    """Add the ``gradients`` of some turns to as many of the block's first rows as they cover."""
+    busy, first = block[: gradients.shape[1]], gradients[0]
+    gradients *= scales[None, : len(busy)]
+    if len(gradients) == 1:
+        busy += first
+    else:
+        first += busy
+        gradients.sum(axis=0, out=busy)
 
 
 class Softmaxes:
@@ -158,17 +205,19 @@ class Softmaxes:
     def log10_probabilities(self, features: np.ndarray, outputs: np.ndarray) -> np.ndarray:
         probabilities = np.ones(len(outputs))
         for factor in self._factors:
+            rows = factor.rows(features, outputs)
             for some in _minibatches(len(outputs)):
-                probabilities[some] *= factor.probabilities(features[:, some], outputs[some])
+                probabilities[some] *= factor.probabilities(rows[:, some], outputs[some])
         return np.log10(probabilities)
 
     def descend(self, features: np.ndarray, outputs: np.ndarray, rate: float) -> None:
         """Update the weights in one shuffled pass over the tokens."""
         order = np.random.default_rng(len(outputs)).permutation(len(outputs))
-        shuffled, outputs = [hashes.take(order) for hashes in features], outputs.take(order)
+        shuffled = outputs.take(order)
         for factor in self._factors:
+            rows = factor.rows(features, outputs).take(order, axis=1)
             for some in _minibatches(len(outputs)):
-                factor.step(np.array([hashes[some] for hashes in shuffled]), outputs[some], rate)
+                factor.step(rows[:, some].copy(), shuffled[some], rate)
 
 
 class WordTrees:
@@ -186,8 +235,8 @@ class WordTrees:
     def outputs(self, leaves: np.ndarray) -> np.ndarray:
         return self.firsts.searchsorted(leaves, "right") - 1
 
-    def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each leaf's depth and, per fork above it, its number, prior log odds and turn (±1)."""
+    def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf's depth and, leaf after leaf, the forks above it."""
         outputs = self.outputs(leaves)
         before = self.firsts[outputs] - 1
         low, high = np.ones_like(before), self.firsts[outputs + 1] - before
@@ -200,12 +249,13 @@ class WordTrees:
             ends = before[at] + np.stack([low, cut, high])
             left, right = np.diff(np.interp(ends, self._run_starts, self._mass_before), axis=0)
             goes_right = leaves[at] >= ends[1]
-            turns = np.where(goes_right, np.int8(1), np.int8(-1))
-            forks.append((at, cut.astype(np.int32), np.log(right / left).astype(np.float32), turns))
+            passed = np.empty(len(at), _FORK)
+            passed["way"], passed["prior"] = np.where(goes_right, cut, -cut), np.log(right / left)
+            forks.append((at, passed))
             low, high = np.where(goes_right, cut, low), np.where(goes_right, high, cut)
-        owners, *columns = map(np.concatenate, zip(*forks, strict=True))
+        owners, passed = map(np.concatenate, zip(*forks, strict=True))
         order = np.argsort(owners, kind="stable")
-        return np.bincount(owners, minlength=len(leaves)), *(it[order] for it in columns)
+        return np.bincount(owners, minlength=len(leaves)), passed.take(order)
 
     def shared_paths(self, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each leaf's index among some distinct ones, and their ``outputs`` and ``paths``."""
@@ -227,47 +277,57 @@ class Forks:
     """The choice of a word within its output. Zero ``weights`` choose by the words' masses."""
 
     def __init__(self, trees: WordTrees, weights: np.ndarray):
-        # Without the view, an unpickled array's own copy of its type makes np.add.at slow.
-        self._trees, self._weights = trees, weights.view(np.float32).ravel()
+        self._trees, self._weights = trees, weights.ravel()
         self._bits = weights.size.bit_length() - 1
-        self._seen = np.full(weights.size, _WARM_START, np.float32)
-
-    def _visits(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[tuple]:
-        """Per minibatch and fork passed: the token, weight cells, prior, log odds and turn."""
-        codes, outputs, depths, numbers, priors, turns = self._trees.shared_paths(leaves)
-        starts, outputs = offsets_of(depths), outputs.astype(np.uint64)
-        for some in _minibatches(len(leaves)):
-            own = codes[some]
-            passed = depths.take(own)
-            tokens = np.arange(len(own)).repeat(passed)
-            forks = (starts.take(own) - offsets_of(passed)[:-1]).take(tokens)
-            forks += np.arange(len(forks))
-            hashes = (features[:, some] + outputs[own]) * _MULTIPLIER
-            cells = (hashes >> (64 - self._bits)).view(np.int64).take(tokens, axis=1)
-            cells += numbers.take(forks).astype(np.int64)
+
+    @cached_property
+    def _state(self) -> np.ndarray:
+        """Each weight and, as imaginary part, how often it was seen: one lookup fetches both."""
+        return self._weights + np.complex64(_WARM_START * 1j)
+
+    def _visits(self, features: np.ndarray, leaves: np.ndarray, order: np.ndarray) -> Iterator:
+        """Per minibatch, its tokens that pass forks, and per fork: token, cells, prior and turn."""
+        codes, outputs, depths, paths = self._trees.shared_paths(leaves)
+        forking = np.flatnonzero((depths > 0).take(codes).take(order))
+        bounds = forking.searchsorted(np.arange(0, len(order) + _MINIBATCH, _MINIBATCH))
+        order = order.take(forking)
+        codes = codes.take(order)
+        ends, depths = depths.cumsum().take(codes), depths.take(codes)
+        hashes = features.take(order, axis=1)
+        hashes += outputs.take(codes).view(np.uint64)
+        hashes *= _MULTIPLIER
+        hashes >>= 64 - self._bits
+        for some in map(slice, bounds[:-1], bounds[1:]):
+            passed = depths[some]
+            tokens = np.arange(len(passed)).repeat(passed)
+            forks = paths.take((ends[some] - passed.cumsum()).take(tokens) + np.arange(len(tokens)))
+            ways = forks["way"].astype(np.int64)
+            cells = hashes[:, some].view(np.int64).take(tokens, axis=1)
+            cells += abs(ways)
             cells &= (1 << self._bits) - 1
-            prior = priors.take(forks)
-            logits = (prior + self._weights.take(cells).sum(axis=0)).clip(-60, 60)
-            yield some, tokens, cells, prior, logits, turns.take(forks).astype(np.float32)
+            yield order[some], tokens, cells, forks["prior"], np.sign(ways).astype(np.float32)
 
     def log10_lifts(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """How much likelier its history makes each word than its share of its output's mass."""
-        lifts = np.zeros(len(leaves))
-        for some, tokens, _, prior, logits, turns in self._visits(features, leaves):
+        lifts, order = np.zeros(len(leaves)), np.arange(len(leaves))
+        for some, tokens, cells, prior, turns in self._visits(features, leaves, order):
+            logits = (prior + self._weights.take(cells).sum(axis=0)).clip(-60, 60)
             gains = np.log10(1 + np.exp(-turns * prior)) - np.log10(1 + np.exp(-turns * logits))
-            lifts[some] = np.bincount(tokens, gains, len(lifts[some]))
+            lifts[some] = np.bincount(tokens, gains, len(some))
         return lifts
 
     def descend(self, features: np.ndarray, leaves: np.ndarray, rate: float) -> None:
         """Update the weights in one shuffled pass, with steps that shrink like a factor's."""
-        order = np.random.default_rng(len(leaves)).permutation(len(leaves))
-        for _, _, cells, _, logits, turns in self._visits(features.take(order, 1), leaves[order]):
-            before = self._seen.take(cells)
-            np.add.at(self._seen, cells.ravel(), np.float32(1))
-            seen = self._seen.take(cells)
+        order, state = np.random.default_rng(len(leaves)).permutation(len(leaves)), self._state
+        for _, _, cells, prior, turns in self._visits(features, leaves, order):
+            before = state.take(cells)
+            np.add.at(state.imag, cells.ravel(), np.float32(1))
+            seen = state.take(cells).imag.copy()
+            logits = (prior + before.sum(axis=0).real).clip(-60, 60)
             errors = turns / (1 + np.exp(turns * logits))
-            steps = errors / (np.sqrt(seen) / np.float32(rate) + (seen - before) * len(cells))
-            np.add.at(self._weights, cells.ravel(), steps.ravel())
+            steps = errors / (np.sqrt(seen) / np.float32(rate) + (seen - before.imag) * len(cells))
+            np.add.at(state.real, cells.ravel(), steps.ravel())
+        self._weights[:] = state.real
 
 
 def aligned_copy(weights: np.ndarray) -> np.ndarray:

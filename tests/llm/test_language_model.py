@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from innflow.llm import language_model, maxent, queries
-from innflow.llm.language_model import Tokens, train_language_model
+from innflow.llm.language_model import HeadIndex, Tokens, train_language_model
 from innflow.llm.maxent import Shape, Softmaxes
 from tests.llm.corpus import (
     ascii_lower,
@@ -123,6 +123,52 @@ def test_updates_in_blocks_equal_updates_one_by_one(tokens):
     assert np.array_equal(weights, expected)
 
 
+@pytest.mark.parametrize("hash_bits", [3, 12, 18])
+def test_updates_stay_exact_for_any_table_size_and_a_row_that_all_tokens_use(hash_bits):
+    pick, size = np.random.default_rng(hash_bits), 1 << hash_bits
+    rows = pick.integers(size, size=(8, 1500))
+    rows[2] = size - 1
+    weights, gradient = (pick.normal(size=(n, 8)).astype(np.float32) for n in (size, 1500))
+    steps, expected = pick.random(size, np.float32), weights.copy()
+    np.add.at(expected, rows, gradient * steps[rows, None])
+    touched, uses, users = maxent._tokens_by_row(rows)
+    maxent._add_to_rows(weights, touched, uses, steps[touched], users, gradient)
+    assert np.array_equal(weights, expected)
+
+
+def test_words_without_forks_get_no_lift_and_leave_the_others_theirs():
+    pick = np.random.default_rng(1)
+    trees = maxent.WordTrees(*np.array([[0, 1, 1], [7, 90, 3], [1, 2, 40]]))
+    forks = maxent.Forks(trees, pick.normal(size=SMALL.zeros().shape).astype(np.float32))
+    leaves = np.append(np.zeros(3000, np.int64), pick.integers(43, size=3000))
+    history = SMALL.features(leaves, np.array([len(leaves)]))
+    lifts = forks.log10_lifts(history, leaves)
+    assert not lifts[leaves == 0].any() and lifts[leaves > 0].all()
+    alone = [forks.log10_lifts(history[:, [n]], leaves[[n]])[0] for n in range(0, 6000, 100)]
+    assert lifts[::100] == pytest.approx(alone, abs=1e-5)
+
+
+def test_the_cost_of_reading_a_short_text_does_not_grow_with_the_head(spark):
+    vocabulary = spark.range(50_000).selectExpr("concat('w', id) AS token", "id + 1 AS count")
+    lexicon = language_model._build_lexicon(vocabulary, SMALL, 50_000)
+    tokens, pool = Tokens.of(pa.array(["w7 unseen w49999"])), pa.default_memory_pool()
+    before = pool.total_bytes_allocated()
+    _, _, leaves = lexicon.read(tokens)
+    assert lexicon.leaf_counts[leaves].tolist() == [8, 0, 50_000, 0]
+    assert pool.total_bytes_allocated() - before < len(lexicon.head)
+
+
+@pytest.mark.parametrize("head", [["ab", "", "cd", "é", "ef"], ["cd"], []])
+def test_tokens_with_equal_hashes_keep_their_own_ranks(monkeypatch, head):
+    def lengths(strings):
+        return np.array([len(it) for it in strings.to_pylist()], np.uint64)
+
+    monkeypatch.setattr(language_model, "hash_strings", lengths)
+    tokens = pa.array(["ef", "gh", "", "longer", "cd", "e", "é", "ab"])
+    ranks = HeadIndex(pa.array(head, pa.string())).ranks(tokens, lengths(tokens))
+    assert ranks.tolist() == [head.index(it) if it in head else -1 for it in tokens.to_pylist()]
+
+
 def test_kept_paths_give_the_lifts_of_computed_ones(monkeypatch):
     pick = np.random.default_rng(1)
     trees = maxent.WordTrees(*np.array([[0, 1, 1, 2], [7, 90, 3, 1], [1, 2, 40, 40_000]]))
