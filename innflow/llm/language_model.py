@@ -29,10 +29,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innflow.llm.frequencies import most_frequent
-from innflow.llm.maxent import Forks, Shape, Softmaxes, WordTrees, aligned_copy
+from innflow.llm.maxent import Features, Forks, Shape, Softmaxes, WordTrees, aligned_copy
 from innflow.llm.rows import text_or_empty
-from innflow.llm.words import Words, hash_strings, offsets_of, small_batches
+from innflow.llm.words import (
+    BATCH_BYTES,
+    Words,
+    hash_strings,
+    offsets_of,
+    small_batches,
+    steady_texts,
+)
 from innflow.operators.ordering import order_rows
+from innflow.session import limit_arrow_batches
 from innflow.tasks import map_batches
 from innflow.workspace import stored
 
@@ -54,6 +62,10 @@ _FAN_IN = 4096
 # more partitions than cores, a task learns from up to this many before it sends them.
 _PARTITIONS_PER_TASK = 8
 
+# A token's features take many times its bytes. Learning needs a whole batch of them to shuffle, but
+# texts that are each read by themselves are taken this many bytes at a time.
+_READING_BYTES = BATCH_BYTES // 4
+
 # Rare tokens are worked on in batches of at least this many, which share the paths to their leaves.
 _RARE_AT_ONCE = 1 << 17
 
@@ -127,9 +139,9 @@ class Lexicon:
         features = self.shape.features(hashes[tokens.codes], tokens.lengths)
         return features, outputs[tokens.codes], leaves[tokens.codes]
 
-    def with_backoff(self, features: np.ndarray, outputs: np.ndarray, tokens: Tokens) -> np.ndarray:
+    def with_backoff(self, features: np.ndarray, outputs: np.ndarray, tokens: Tokens) -> Features:
         """The features, and the same contexts once more over the preceding tokens' outputs."""
-        return np.vstack([features, self.shape.features(outputs, tokens.lengths)])
+        return [*features, *self.shape.features(outputs, tokens.lengths)]
 
     def shared_output(self) -> Column:
         """The output that the ending of ``token`` leads to."""
@@ -224,12 +236,17 @@ def _learn_head(
 ) -> Iterator[int]:
     softmaxes = Softmaxes(lexicon.value.shape, lexicon.value.masses, weights[0])
     forks = Forks(lexicon.value.trees, weights[1])
-    for batch in small_batches(batches):
-        tokens = Tokens.of(batch["text"])
+
+    def learn(texts: pa.Array) -> int:
+        tokens = Tokens.of(texts)
+        # Arrow would keep the memory that splitting took, and numpy cannot use it.
+        pa.default_memory_pool().release_unused()
         features, outputs, leaves = lexicon.value.read(tokens)
         softmaxes.descend(lexicon.value.with_backoff(features, outputs, tokens), outputs, rate)
         forks.descend(features, leaves, rate)
-        yield len(outputs)
+        return len(outputs)
+
+    yield from map(learn, steady_texts(batches))
 
 
 def _learn_tail(
@@ -245,7 +262,7 @@ def _rare_examples(texts: DataFrame, lexicon: Broadcast, tail: DataFrame) -> Dat
     """``(step, leaf, history)`` for every occurrence of a token beyond the head."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _READING_BYTES):
             tokens = Tokens.of(batch["text"])
             features, _, leaves = lexicon.value.read(tokens)
             rare = _rare_lists(tokens, features, lexicon.value.leaf_counts[leaves] == 0)
@@ -277,7 +294,7 @@ def _learning_tasks(examples: DataFrame) -> int:
 
 def _mean_change(
     examples: DataFrame, learn: Callable[..., Iterator[int]], weights: np.ndarray, rate: float
-) -> np.ndarray | float:
+) -> np.ndarray:
     """What each task's learning from its ``examples`` does to the weights, averaged by tokens.
 
     ``learn`` updates the weights in place and yields the number of tokens in each batch.
@@ -287,11 +304,11 @@ def _mean_change(
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligned_copy(start.value)
         if tokens := sum(learn(batches, own, rate)):
-            blocks = np.array_split((own - start.value).ravel() * tokens, _BLOCKS)
-            changes = [block.tobytes() for block in blocks]
-            yield pa.record_batch(
-                {"block": np.arange(_BLOCKS), "tokens": [tokens] * _BLOCKS, "change": changes}
-            )
+            own -= start.value
+            own *= tokens
+            for block, change in enumerate(np.array_split(own.ravel(), _BLOCKS)):
+                row = {"block": block, "tokens": tokens, "change": change.tobytes()}
+                yield pa.RecordBatch.from_pylist([row])
 
     shards = _learning_tasks(examples)
     examples = examples.coalesce(shards)
@@ -301,10 +318,12 @@ def _mean_change(
         merged = sums.withColumn("shard", F.floor(F.col("shard") / _FAN_IN))
         sums = map_batches(merged.repartition("shard", "block"), _add_changes, sums.schema)
         shards = -(-shards // _FAN_IN)
-    blocks = sorted(sums.select("block", "tokens", "change").collect())
-    start.unpersist()
-    means = [np.frombuffer(change, np.float32) / tokens for _, tokens, change in blocks]
-    return np.concatenate(means).reshape(weights.shape) if means else 0.0
+    mean = np.zeros(weights.shape, np.float32)
+    blocks = np.array_split(mean.ravel(), _BLOCKS)
+    for block, tokens, change in sums.select("block", "tokens", "change").collect():
+        blocks[block][:] = np.frombuffer(change, np.float32) / tokens
+    start.destroy()
+    return mean
 
 
 def _fit(
@@ -340,6 +359,7 @@ class LanguageModel:
         counts alone. A null or wordless text is its end token; a long one is scored whole. Each
         row is scored by itself, whatever its id or repeats. Further columns are ignored.
         """
+        limit_arrow_batches(docs.sparkSession)
         rows = self._score_with_head(docs)
         log_count = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
         rare = (
@@ -370,7 +390,7 @@ class LanguageModel:
             model = Softmaxes(lexicon.value.shape, lexicon.value.masses, own[0])
             forks = Forks(lexicon.value.trees, own[1])
             log_masses = np.log10(lexicon.value.masses)
-            for batch in small_batches(batches):
+            for batch in small_batches(batches, _READING_BYTES):
                 tokens = Tokens.of(batch["text"])
                 features, outputs, leaves = lexicon.value.read(tokens)
                 counts = lexicon.value.leaf_counts[leaves]
@@ -434,6 +454,7 @@ def train_language_model(
     token and gives all outputs the same probability.
     """
     spark, texts = docs.sparkSession, docs.select(text_or_empty())
+    limit_arrow_batches(spark)
     counts = map_batches(texts, _count_tokens, "token string, count bigint")
     vocabulary = stored(counts.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
     total, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()

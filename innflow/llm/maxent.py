@@ -9,7 +9,7 @@ An output may stand for many words. A binary tree with a leaf for each of them t
 there, and its forks are two-way softmaxes on the same features.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -38,6 +38,9 @@ _LEAVES_AT_ONCE = 1 << 14
 # A fork on a path: its number, negated where the path turns left, and its prior log odds.
 _FORK = np.dtype([("way", np.int32), ("prior", np.float32)])
 
+# Per context, a hash for each token.
+type Features = np.ndarray | Sequence[np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -87,13 +90,13 @@ class _Factor:
         self._step_scales = 1 / np.sqrt(priors + 1e-3)
         self._seen = np.full(len(weights), _WARM_START, np.float64)
 
-    def rows(self, features: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    def rows(self, features: Features, outputs: np.ndarray) -> np.ndarray:
         """The row of weights for each feature and token, in as few bytes as can number them."""
-        rows = np.empty(features.shape, np.min_scalar_type(len(self._weights) - 1))
+        rows = np.empty((len(features), len(outputs)), np.min_scalar_type(len(self._weights) - 1))
         for some in _minibatches(len(outputs), _HASHES_AT_ONCE):
             classes = self._classes.take(outputs[some]).view(np.uint64)
-            for feature, feature_rows in zip(features[:, some], rows[:, some], strict=True):
-                hashes = feature + classes
+            for feature, feature_rows in zip(features, rows[:, some], strict=True):
+                hashes = feature[some] + classes
                 hashes *= _MULTIPLIER
                 hashes >>= 64 - self._shape.hash_bits
                 feature_rows[:] = hashes
@@ -125,6 +128,16 @@ class _Factor:
         steps = -1 / (np.sqrt(seen) / rate + uses * len(rows))
         _add_to_rows(self._weights, touched, uses, steps.astype(np.float32), turns, gradient)
 
+    def descend(
+        self, features: Features, outputs: np.ndarray, order: np.ndarray, rate: float
+    ) -> None:
+        """A step for each minibatch of the tokens in this ``order``."""
+        rows, shuffled = self.rows(features, outputs), outputs.take(order)
+        for feature_rows in rows:
+            feature_rows[:] = feature_rows.take(order)
+        for some in _minibatches(len(outputs)):
+            self.step(rows[:, some].copy(), shuffled[some], rate)
+
 
 def _stable_order(values: np.ndarray) -> np.ndarray:
     """How to sort non-negative integers. Numpy needs no comparisons for two bytes at a time."""
@@ -202,7 +215,7 @@ class Softmaxes:
         self.weights = weights
         self._factors = [_Factor(shape, level, masses, it) for level, it in enumerate(weights)]
 
-    def log10_probabilities(self, features: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    def log10_probabilities(self, features: Features, outputs: np.ndarray) -> np.ndarray:
         probabilities = np.ones(len(outputs))
         for factor in self._factors:
             rows = factor.rows(features, outputs)
@@ -210,14 +223,11 @@ class Softmaxes:
                 probabilities[some] *= factor.probabilities(rows[:, some], outputs[some])
         return np.log10(probabilities)
 
-    def descend(self, features: np.ndarray, outputs: np.ndarray, rate: float) -> None:
+    def descend(self, features: Features, outputs: np.ndarray, rate: float) -> None:
         """Update the weights in one shuffled pass over the tokens."""
         order = np.random.default_rng(len(outputs)).permutation(len(outputs))
-        shuffled = outputs.take(order)
         for factor in self._factors:
-            rows = factor.rows(features, outputs).take(order, axis=1)
-            for some in _minibatches(len(outputs)):
-                factor.step(rows[:, some].copy(), shuffled[some], rate)
+            factor.descend(features, outputs, order, rate)
 
 
 class WordTrees:

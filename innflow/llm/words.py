@@ -1,7 +1,8 @@
 """Words, as runs of anything but ASCII white space: in column expressions and in Arrow batches."""
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = 4 << 20
 
 _RUNS_AT_ONCE = 1 << 16
+_STRETCH_ROWS = 10_000
 
 
 def words_of(text: Column) -> Column:
@@ -42,6 +44,29 @@ def small_batches(
             yield batch[rows]
 
 
+def steady_texts(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.Array]:
+    """Every ``text``, about ``limit`` bytes at a time, grouped alike in whatever batches they come.
+
+    Each stretch of ``_STRETCH_ROWS`` rows is split as by ``small_batches``, but never held whole.
+    """
+
+    def parts() -> Iterator[tuple[tuple[int, int], pa.Array]]:
+        rows = size = 0
+        for batch in batches:
+            texts = batch["text"]
+            while len(texts):
+                stretch, filled = divmod(rows, _STRETCH_ROWS)
+                some, texts = texts[: _STRETCH_ROWS - filled], texts[_STRETCH_ROWS - filled :]
+                ends = offsets_of(pc.binary_length(some).to_numpy())[1:] + (size if filled else 0)
+                groups = np.unique(ends // limit, return_index=True, return_counts=True)
+                for group, first, count in zip(*groups, strict=True):
+                    yield (stretch, group), some.slice(first, count)
+                rows, size = rows + len(some), ends[-1]
+
+    for _, together in groupby(parts(), itemgetter(0)):
+        yield pa.concat_arrays([texts for _, texts in together])
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive groups of these sizes starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
